@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WINDOW = "10 seconds"
 
@@ -42,16 +44,91 @@ def arrival_window_counts(words: DataFrame, size: str = WINDOW) -> DataFrame:
     return window_counts(stamped, "arrived", size)
 
 
-def running_word_counts(words: DataFrame, order: tuple[str, ...] = ("ts", "id", "pos")) -> DataFrame:
+def _local_ranks(batches):
+    """Running count within one range partition, continued across Arrow batches."""
+    last_word, last_rank = None, 0
+    for pdf in batches:
+        if pdf.empty:
+            yield pdf.assign(local_rank=pd.Series(dtype="int64"))
+            continue
+        words = pdf["word"]
+        run_id = (words != words.shift()).cumsum()
+        rank = words.groupby(run_id).cumcount() + 1
+        if words.iloc[0] == last_word:
+            rank = rank + (run_id == run_id.iloc[0]).astype("int64") * last_rank
+        last_word, last_rank = words.iloc[-1], int(rank.iloc[-1])
+        yield pdf.assign(local_rank=rank.astype("int64"))
+
+
+def running_word_counts(words: DataFrame, order: tuple[str, ...] = ("ts", "id", "pos"),
+                        partitions: int | None = None) -> DataFrame:
     """Rolling count per word, one output per occurrence.
 
     ``count`` is the 1-based rank of the occurrence among the word's
-    occurrences ordered by ``order`` (nulls first).  This needs every
-    occurrence of a word in one ordered partition; where only totals are
-    needed, use an aggregate instead.
+    occurrences ordered by ``order`` (nulls first).
+
+    A window partitioned by word would send every occurrence of a hot word to
+    one task.  Instead the rows are range-partitioned on (word, order), so a
+    hot word spans several partitions, and ranked in three steps:
+
+    1. within each sorted partition, a running count per word (Arrow batches);
+    2. per partition, its first word and the length of its last word's run;
+       this table has one row per partition, so its size is bounded;
+    3. a word continued from earlier partitions adds the runs it had there.
     """
-    w = Window.partitionBy("word").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return words.withColumn("count", F.row_number().over(w).cast("bigint"))
+    keys = [F.col("word")] + [F.col(c).asc_nulls_first() for c in order]
+    n = partitions or words.sparkSession.sparkContext.defaultParallelism
+    ranged = (words.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumn("_part", F.spark_partition_id()))
+    schema = T.StructType(ranged.schema.fields + [T.StructField("local_rank", T.LongType())])
+    local = ranged.mapInPandas(_local_ranks, schema)
+
+    runs = ranged.groupBy("_part", "word").count()
+    per_part = runs.groupBy("_part").agg(
+        F.min("word").alias("first_word"),
+        F.max_by(F.struct("word", "count"), F.col("word")).alias("tail"),
+    )
+    offsets = _continued_offsets(per_part.select(
+        "_part", "first_word", F.col("tail.word").alias("_tail_word"),
+        F.col("tail.count").alias("_tail_count"),
+    ))
+    joined = local.join(
+        F.broadcast(offsets),
+        (local["_part"] == offsets["_p"]) & (local["word"] == offsets["_w"]),
+        "left",
+    )
+    return joined.select(
+        *words.columns,
+        (F.col("local_rank") + F.coalesce(F.col("_offset"), F.lit(0))).alias("count"),
+    )
+
+
+def _continued_offsets(per_part: DataFrame) -> DataFrame:
+    """Occurrences of each partition's first word in the partitions before it.
+
+    ``per_part`` has one row per non-empty partition.  Because rows are
+    range-partitioned on word first, a word's occurrences are contiguous, so
+    they are the tails of the immediately preceding partitions that end with
+    that word.
+    """
+    w = Window.orderBy("_part")
+    marked = per_part.select(
+        "_part", "first_word", "_tail_word", "_tail_count",
+        F.lag("_tail_word").over(w).alias("_prev_tail"),
+    )
+    # Group consecutive partitions into runs sharing the same tail word.
+    run_id = F.sum(F.when(F.col("_tail_word") == F.col("_prev_tail"), 0).otherwise(1)).over(
+        w.rowsBetween(Window.unboundedPreceding, 0))
+    marked = marked.withColumn("_run", run_id)
+    within = Window.partitionBy("_run").orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
+    marked = marked.withColumn("_run_total", F.sum("_tail_count").over(within))
+    prev = Window.orderBy("_part")
+    return marked.select(
+        F.col("_part").alias("_p"),
+        F.col("first_word").alias("_w"),
+        F.when(F.lag("_tail_word").over(prev) == F.col("first_word"),
+               F.lag("_run_total").over(prev)).alias("_offset"),
+    )
 
 
 def word_totals(words: DataFrame) -> DataFrame:

@@ -82,3 +82,357 @@ def trending_words_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trending words with letter-only (clean-mode) words."""
     counts = C.event_window_counts(content_words(spark, data_dir, mode="clean"))
     return Fl.filter_count_above(counts, TREND_ABOVE)
+
+
+# ---------------------------------------------------------------------------
+# Message filters.  Parameters default to an example subscription.
+
+EXAMPLE_BOXES = ((-130.0, 0.0, 30.0, 70.0), (170.0, -50.0, -170.0, 10.0))
+EXAMPLE_USERS = (7700000000000002, 7700000000000003, 1000000005)
+
+
+def archive_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive messages, one per post_id, with the fields subscriptions test."""
+    lon, lat = Fl.point_columns(F.col("coordinates.coordinates"))
+    return archive_messages(
+        posts(spark, data_dir), "text", "in_reply_to_user_id",
+        F.col("author.id").alias("author_id"), lon.alias("lon"), lat.alias("lat"),
+    )
+
+
+def filter_language(spark: SparkSession, data_dir: str, lang: str = "en") -> DataFrame:
+    """post_id of messages whose author's language is exactly ``lang``."""
+    msgs = archive_messages(posts(spark, data_dir), F.col("author.lang").alias("author_lang"))
+    return Fl.filter_language(msgs, lang, "author_lang").select("post_id")
+
+
+def filter_track_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """post_id of messages mentioning a tracked term as whole words."""
+    msgs = archive_messages(posts(spark, data_dir), "text")
+    return Fl.filter_track_terms(msgs, tracked_terms(spark, data_dir)).select("post_id")
+
+
+def filter_bounding_boxes(spark: SparkSession, data_dir: str, boxes=EXAMPLE_BOXES) -> DataFrame:
+    """post_id of messages whose point lies in one of ``boxes``."""
+    return Fl.filter_bounding_boxes(archive_points(spark, data_dir), boxes).select("post_id")
+
+
+def filter_followed_users(spark: SparkSession, data_dir: str, ids=EXAMPLE_USERS) -> DataFrame:
+    """post_id of messages written by, or replying to, one of ``ids``."""
+    return Fl.filter_followed_users(archive_points(spark, data_dir), ids).select("post_id")
+
+
+def filter_subscription(spark: SparkSession, data_dir: str, boxes=EXAMPLE_BOXES,
+                        ids=EXAMPLE_USERS) -> DataFrame:
+    """post_id of messages matching the tracked terms, ``boxes`` or ``ids``."""
+    return Fl.filter_subscription(archive_points(spark, data_dir), tracked_terms(spark, data_dir),
+                                  boxes, ids).select("post_id")
+
+
+# ---------------------------------------------------------------------------
+# Text
+
+def explode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitespace tokens of each message text: post_id, pos, token."""
+    msgs = archive_messages(posts(spark, data_dir), "text")
+    return Tx.explode_tokens(msgs, "text", ("post_id",)).select(
+        "post_id", F.col("pos").cast("int").alias("pos"), "token")
+
+
+def mask_non_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message text with every non-letter UTF-16 unit turned into a space."""
+    msgs = archive_messages(posts(spark, data_dir), "text")
+    return Tx.mask_non_letters(msgs, "text", "masked").select("post_id", "masked")
+
+
+def _location_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archive_messages(posts(spark, data_dir), F.col("author.location").alias("location"),
+                            where=F.col("author.lang") == F.lit("en"))
+
+
+def location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time counts of exact-mode words of English authors' locations.
+
+    A null location is rendered as the word 'null', as the stream renders it.
+    """
+    msgs = _location_messages(spark, data_dir)
+    source = F.coalesce(F.col("location"), F.lit("null"))
+    return C.word_totals(Tx.explode_words(msgs, source, ["post_id"], "exact"))
+
+
+def location_counts_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time counts of clean-mode location words; a null location gives none."""
+    msgs = _location_messages(spark, data_dir)
+    return C.word_totals(Tx.explode_words(msgs, F.col("location"), ["post_id"], "clean"))
+
+
+def trending_words_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trending words computed separately per author language code, as stored."""
+    msgs = english_messages(spark, data_dir, lang=None).where(F.col("author_lang").isNotNull())
+    words = Tx.explode_words(msgs, F.coalesce(F.col("text"), F.col("author_text")),
+                             [F.col("author_lang").alias("lang"), "ts"], "exact")
+    words = Tx.remove_stop_words(words, stop_words(spark, data_dir))
+    counts = C.window_counts(words, keys=("lang",))
+    return Fl.filter_count_above(counts, TREND_ABOVE)
+
+
+# ---------------------------------------------------------------------------
+# Counts and tables
+
+def filter_count_above(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """Window counts strictly above ``n``."""
+    return Fl.filter_count_above(event_window_counts(spark, data_dir), n)
+
+
+def counts_as_table(spark: SparkSession, data_dir: str, name: str = "trending") -> DataFrame:
+    """Trending (word, count) pairs, registered as the temporary view ``name``."""
+    from wordsurge.operators.outputs import counts_as_table as as_table
+
+    return as_table(trending_words(spark, data_dir), name)
+
+
+def table_where(spark: SparkSession, data_dir: str, predicate: str = "count > 25") -> DataFrame:
+    """The (word, count) table filtered by a SQL predicate given as text."""
+    return Fl.table_where(counts_as_table(spark, data_dir), predicate)
+
+
+def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling count per word, one row per occurrence, in (ts, id, pos) order."""
+    return C.running_word_counts(english_words(spark, data_dir)).select(
+        "id", "pos", "ts", "word", "count")
+
+
+def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest occurrence of every word (stop words kept): id, ts and pos."""
+    from wordsurge.operators.state import latest_word_occurrence
+
+    return latest_word_occurrence(english_words(spark, data_dir)).select("word", "id", "ts", "pos")
+
+
+def new_words_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10-second window of each word's first appearance and its count there."""
+    return C.new_words_per_window(english_words(spark, data_dir))
+
+
+def top_words_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent non-stop English words of each window."""
+    return C.top_words_per_window(event_window_counts(spark, data_dir), 10).select(
+        "window_start", F.col("rank").cast("int").alias("rank"), "word", "count")
+
+
+def arrival_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-stop English words counted in windows of processing time."""
+    return C.arrival_window_counts(content_words(spark, data_dir))
+
+
+def tracked_term_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages mentioning each tracked term, per 10-second window (any language)."""
+    from wordsurge.functions.time import floor_to
+
+    msgs = with_ts(archive_messages(posts(spark, data_dir), "text", "created_at"))
+    msgs = msgs.where(F.col("ts").isNotNull())
+    hits = Fl.term_matches(msgs, Fl.term_table(tracked_terms(spark, data_dir)), "post_id")
+    timed = hits.join(msgs.select("post_id", "ts"), "post_id")
+    return (timed.groupBy("term", floor_to(F.col("ts"), 10).alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("messages")))
+
+
+def _author_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    msgs = english_messages(spark, data_dir)
+    words = Tx.explode_words(msgs, F.coalesce(F.col("text"), F.col("author_text")),
+                             ["author_id", "ts"], "exact")
+    return Tx.remove_stop_words(words, stop_words(spark, data_dir))
+
+
+def distinct_authors_per_trending_word(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trending windows and words with the number of distinct authors who used them.
+
+    Occurrences are first reduced to (window, word, author) counts, so a loud
+    author contributes one row per window and word to the final aggregate.
+    """
+    from wordsurge.functions.time import floor_to
+
+    words = _author_words(spark, data_dir).where(F.col("ts").isNotNull())
+    per_author = words.groupBy(floor_to(F.col("ts"), 10).alias("window_start"), "word", "author_id") \
+        .agg(F.count(F.lit(1)).alias("n"))
+    return (per_author.groupBy("window_start", "word")
+            .agg(F.sum("n").alias("count"), F.count("author_id").alias("authors"))
+            .where(F.col("count") > TREND_ABOVE))
+
+
+def approx_distinct_authors_per_trending_word(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As distinct_authors_per_trending_word, with a HyperLogLog++ author estimate."""
+    from wordsurge.functions.time import floor_to
+    from wordsurge.operators.sketches import DISTINCT_RSD
+
+    words = _author_words(spark, data_dir).where(F.col("ts").isNotNull())
+    return (words.groupBy(floor_to(F.col("ts"), 10).alias("window_start"), "word")
+            .agg(F.count(F.lit(1)).alias("count"),
+                 F.approx_count_distinct("author_id", DISTINCT_RSD).cast("double").alias("authors"))
+            .where(F.col("count") > TREND_ABOVE)
+            .select("window_start", "word", "authors"))
+
+
+def approx_distinct_words_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct non-stop English words per 10-second window."""
+    from wordsurge.functions.time import floor_to
+    from wordsurge.operators.sketches import approx_distinct
+
+    words = content_words(spark, data_dir).where(F.col("ts").isNotNull())
+    words = words.withColumn("window_start", floor_to(F.col("ts"), 10))
+    return approx_distinct(words, ["window_start"], "word", "distinct_words")
+
+
+def approx_heavy_words_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, words with at least 0.2% of the hour's non-stop English occurrences."""
+    from wordsurge.functions.time import floor_to
+    from wordsurge.operators.sketches import heavy_words
+
+    words = content_words(spark, data_dir).where(F.col("ts").isNotNull())
+    words = words.withColumn("hour_start", floor_to(F.col("ts"), 3600))
+    return heavy_words(words, "hour_start", share=0.002, slack=0.0005)
+
+
+def approx_window_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of the window counts."""
+    from wordsurge.operators.sketches import count_quantiles
+
+    return count_quantiles(event_window_counts(spark, data_dir), (0.5, 0.9, 0.99))
+
+
+# ---------------------------------------------------------------------------
+# Patterns and outputs
+
+def match_followed_by(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word, each trending count above 15 with the next later count above 20."""
+    from wordsurge.operators.patterns import match_followed_by as match
+
+    return match(trending_words(spark, data_dir))
+
+
+def match_rising(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word, rising three-window patterns: >15, then >20, then higher still."""
+    from wordsurge.operators.patterns import match_rising as match
+
+    return match(trending_words(spark, data_dir))
+
+
+def match_rising_within(spark: SparkSession, data_dir: str, within_seconds: int = 60) -> DataFrame:
+    """Rising patterns that complete within ``within_seconds`` of their first window."""
+    from wordsurge.operators.patterns import match_rising as match
+
+    return match(trending_words(spark, data_dir), within_seconds=within_seconds)
+
+
+def format_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert line per rising-pattern match."""
+    from wordsurge.operators.patterns import format_alerts as fmt
+
+    return fmt(match_rising(spark, data_dir))
+
+
+def encode_count_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trending window counts as JSON records {"word","count","time"}."""
+    from wordsurge.operators.outputs import encode_count_records as encode
+
+    return encode(trending_words(spark, data_dir))
+
+
+def chart_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trending word's peak count and its height relative to the overall peak."""
+    from wordsurge.operators.outputs import chart_feed as feed
+
+    return feed(trending_words(spark, data_dir))
+
+
+def sink_kafka_strings(spark: SparkSession, data_dir: str, topic: str = "trending-words") -> DataFrame:
+    """The unkeyed (topic, value) frame of encoded trending records."""
+    from wordsurge.operators.outputs import kafka_string_frame
+
+    return kafka_string_frame(encode_count_records(spark, data_dir), topic)
+
+
+def sink_kafka_json_rows(spark: SparkSession, data_dir: str, topic: str = "trend-table",
+                         partitions: int = 4) -> DataFrame:
+    """The (topic, partition, value) frame of the (word, count) table as JSON rows."""
+    from wordsurge.operators.outputs import kafka_json_rows_frame
+
+    return kafka_json_rows_frame(counts_as_table(spark, data_dir), topic, partitions).select(
+        "topic", "partition", "value")
+
+
+def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the (word, count) table as untrimmed CSV and reads it back."""
+    from wordsurge.operators import outputs as O
+    from wordsurge.plans.workspace import run_dir
+
+    path = run_dir(spark, "sink_csv")
+    O.sink_csv(counts_as_table(spark, data_dir), path)
+    return O.read_csv(spark, path, "word STRING, count BIGINT")
+
+
+def sink_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the alert lines as a text folder and reads them back."""
+    from wordsurge.operators import outputs as O
+    from wordsurge.plans.workspace import run_dir
+
+    path = run_dir(spark, "sink_text")
+    O.sink_text(format_alerts(spark, data_dir), path)
+    return O.read_text(spark, path)
+
+
+# ---------------------------------------------------------------------------
+# Subscriptions
+
+def subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "subscriptions")
+
+
+def subscription_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(sub_id, post_id) for every archive message matching a stored subscription."""
+    from wordsurge.operators.subscriptions import subscription_matches as match
+
+    return match(archive_points(spark, data_dir), subscriptions(spark, data_dir)).select(
+        "sub_id", "post_id")
+
+
+def subscription_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trending words computed within each subscription's matched messages."""
+    matches = subscription_matches(spark, data_dir)
+    msgs = english_messages(spark, data_dir).join(matches, "post_id")
+    words = Tx.explode_words(msgs, F.coalesce(F.col("text"), F.col("author_text")),
+                             ["sub_id", "ts"], "exact")
+    words = Tx.remove_stop_words(words, stop_words(spark, data_dir))
+    return Fl.filter_count_above(C.window_counts(words, keys=("sub_id",)), TREND_ABOVE)
+
+
+# ---------------------------------------------------------------------------
+# Sources
+
+def source_word_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word list: one row per distinct non-empty line."""
+    from wordsurge.sources.word_lists import source_word_list as load
+
+    return load(read_table(spark, data_dir, "word_lists"))
+
+
+def source_bounded_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive as JSON message lines, one per posts row, repeats included."""
+    from wordsurge.sources.feed import archive_as_json_lines
+
+    return archive_as_json_lines(posts(spark, data_dir))
+
+
+def latest_author_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest profile of every author, merged into an author table keyed by author_id."""
+    from wordsurge.operators.state import upsert_latest
+    from wordsurge.plans.workspace import run_dir
+
+    profiles = posts(spark, data_dir).where(F.col("author.id").isNotNull()).select(
+        F.col("author.id").alias("author_id"), F.col("author.screen_name").alias("screen_name"),
+        F.col("author.lang").alias("lang"), F.col("author.location").alias("location"),
+        F.col("author.text").alias("text"), "post_id",
+    )
+    path = run_dir(spark, "author_table")
+    upsert_latest(None, profiles, "author_id", "post_id").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
