@@ -436,3 +436,51 @@ def latest_author_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "author_table")
     upsert_latest(None, profiles, "author_id", "post_id").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# Batch jobs writing tables and files
+
+def trend_archive_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Trending windows of the archive written as a table, replacing an earlier run."""
+    from wordsurge.plans.workspace import run_dir
+
+    path = out or run_dir(spark, "trend_archive")
+    trending_words(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def trend_alerts_archive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Rising-pattern alert lines of the archive written to a text folder and read back."""
+    from wordsurge.operators import outputs as O
+    from wordsurge.plans.workspace import run_dir
+
+    path = out or run_dir(spark, "alerts_archive")
+    O.sink_text(format_alerts(spark, data_dir), path)
+    return O.read_text(spark, path)
+
+
+def chart_feed_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The chart feed of the archive's trending table, as one CSV file with a header."""
+    from wordsurge.operators import outputs as O
+    from wordsurge.plans.workspace import run_dir
+
+    root = out or run_dir(spark, "chart_feed")
+    table = trend_archive_job(spark, data_dir, f"{root}/trending")
+    O.sink_csv(O.chart_feed(table), f"{root}/feed", header=True, single_file=True)
+    return O.read_csv(spark, f"{root}/feed", "word STRING, count BIGINT, height DOUBLE", header=True)
+
+
+def trend_table_export_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The archive's trending (word, count) table exported as CSV and as JSON rows.
+
+    Returns the CSV export read back.
+    """
+    from wordsurge.operators import outputs as O
+    from wordsurge.plans.workspace import run_dir
+
+    root = out or run_dir(spark, "trend_export")
+    table = O.counts_as_table(trend_archive_job(spark, data_dir, f"{root}/trending"))
+    O.sink_csv(table, f"{root}/csv")
+    O.sink_json_rows(table, f"{root}/json")
+    return O.read_csv(spark, f"{root}/csv", "word STRING, count BIGINT")

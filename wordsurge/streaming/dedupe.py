@@ -1,0 +1,59 @@
+"""Earliest line per message id on a stream.
+
+Redelivered lines repeat a message under a new line id, usually a little
+later.  Spark's built-in streaming de-duplication keeps whichever copy it
+meets first inside a micro-batch; where the kept line itself matters (its
+line id and arrival time are reported), this keyed state function keeps the
+earliest arrival (then the smallest line id) instead.  State per id lives
+until the watermark on ``arrival_ts`` passes the redelivery horizon.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+REDELIVERY_HORIZON = "6 hours"
+_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
+
+
+def _horizon_micros(horizon: str) -> int:
+    value, unit = horizon.split()
+    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600,
+             "day": 86400, "days": 86400}[unit.lower()]
+    return int(float(value) * scale * 1_000_000)
+
+
+def earliest_line_per_id(messages: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
+    """One row per message id (non-null ids only): its earliest line.
+
+    ``messages`` is a stream of parsed message lines.  The output has the same
+    columns and is append-only.
+    """
+    schema = messages.schema
+    horizon_us = _horizon_micros(horizon)
+
+    def keep_first(key: tuple, pdfs: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        frames = [p for p in pdfs if len(p)]
+        if not frames:
+            return
+        pdf = pd.concat(frames)
+        if not state.exists:
+            first = pdf.sort_values(["arrival_ts", "line_id"], kind="stable").head(1)
+            state.update((True,))
+            latest = pd.Timestamp(pdf["arrival_ts"].max()).value // 1000
+            state.setTimeoutTimestamp(latest // 1000 + horizon_us // 1000)
+            yield first
+
+    with_id = messages.where(F.col("id").isNotNull()).withWatermark("arrival_ts", horizon)
+    return with_id.groupBy("id").applyInPandasWithState(
+        keep_first, schema, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
