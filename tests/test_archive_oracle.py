@@ -2,10 +2,19 @@
 
 import pytest
 
-from wordsurge.plans import archive, archive_sql
 from tests.oracle import assert_same, duck
+from wordsurge.plans import archive, archive_sql
 
-JOBS = ["extract_words", "remove_stop_words", "event_window_counts", "trending_words"]
+JOBS = [
+    "extract_words", "remove_stop_words", "event_window_counts", "trending_words",
+    "trending_words_clean", "trending_words_by_language", "filter_count_above", "counts_as_table",
+    "table_where", "sink_csv", "top_words_per_window", "encode_count_records", "chart_feed",
+    "distinct_authors_per_trending_word", "running_word_counts", "latest_by_key",
+    "new_words_per_window", "tracked_term_window_counts", "source_word_list",
+    "latest_author_profile", "filter_language", "filter_track_terms", "filter_bounding_boxes",
+    "filter_followed_users", "filter_subscription", "explode_tokens", "mask_non_letters",
+    "location_counts", "location_counts_clean",
+]
 
 
 @pytest.fixture(scope="module")
@@ -16,4 +25,4 @@ def con(sf01):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_sql(spark, sf01, con, name):
     df = getattr(archive, name)(spark, sf01)
-    assert_same(df, con, getattr(archive_sql, name.upper()))
+    assert_same(df, con, getattr(archive_sql, name.upper()), digits=6)

@@ -71,15 +71,23 @@ def running_word_counts(words: DataFrame, order: tuple[str, ...] = ("ts", "id",
     one task.  Instead the rows are range-partitioned on (word, order), so a
     hot word spans several partitions, and ranked in three steps:
 
-    1. within each sorted partition, a running count per word (Arrow batches);
+    1. within each sorted partition (checkpointed, so every pass sees the
+       same partitions), a running count per word (Arrow batches);
     2. per partition, its first word and the length of its last word's run;
        this table has one row per partition, so its size is bounded;
     3. a word continued from earlier partitions adds the runs it had there.
     """
+    from wordsurge.workspace import ensure_rdd_checkpoint_dir
+
+    spark = words.sparkSession
     keys = [F.col("word")] + [F.col(c).asc_nulls_first() for c in order]
-    n = partitions or words.sparkSession.sparkContext.defaultParallelism
-    ranged = (words.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_part", F.spark_partition_id()))
+    n = partitions or spark.sparkContext.defaultParallelism
+    # Range bounds come from a sample, so two evaluations of the same plan
+    # may cut the rows differently.  Both passes below must see the same
+    # partitions: checkpoint the sorted ranges once to the shared folder.
+    ensure_rdd_checkpoint_dir(spark)
+    ranged = words.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    ranged = ranged.withColumn("_part", F.spark_partition_id())
     schema = T.StructType(ranged.schema.fields + [T.StructField("local_rank", T.LongType())])
     local = ranged.mapInPandas(_local_ranks, schema)
 

@@ -1,8 +1,8 @@
 """Batch jobs over the message archive (``posts``) and the word lists.
 
 Every job reads whole tables from ``data_dir`` and is one lazy plan: the
-optimizer prunes the archive to the few columns a job needs and pushes the
-author-language test into the Parquet scan.
+optimizer prunes the archive to the few columns a job needs, and messages
+are de-duplicated by post id on those columns only.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def tracked_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def english_messages(spark: SparkSession, data_dir: str, lang: str | None = "en") -> DataFrame:
     """English-author archive messages, one per post_id, with the fields words need."""
-    where = None if lang is None else (F.col("author.lang") == F.lit(lang))
+    where = None if lang is None else (F.col("author_lang") == F.lit(lang))
     msgs = archive_messages(
         posts(spark, data_dir),
         "created_at",
@@ -147,7 +147,8 @@ def mask_non_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _location_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_messages(posts(spark, data_dir), F.col("author.location").alias("location"),
-                            where=F.col("author.lang") == F.lit("en"))
+                            F.col("author.lang").alias("author_lang"),
+                            where=F.col("author_lang") == F.lit("en"))
 
 
 def location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,7 +365,7 @@ def sink_kafka_json_rows(spark: SparkSession, data_dir: str, topic: str = "trend
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the (word, count) table as untrimmed CSV and reads it back."""
     from wordsurge.operators import outputs as O
-    from wordsurge.plans.workspace import run_dir
+    from wordsurge.workspace import run_dir
 
     path = run_dir(spark, "sink_csv")
     O.sink_csv(counts_as_table(spark, data_dir), path)
@@ -374,7 +375,7 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the alert lines as a text folder and reads them back."""
     from wordsurge.operators import outputs as O
-    from wordsurge.plans.workspace import run_dir
+    from wordsurge.workspace import run_dir
 
     path = run_dir(spark, "sink_text")
     O.sink_text(format_alerts(spark, data_dir), path)
@@ -426,15 +427,17 @@ def source_bounded_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_author_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest profile of every author, merged into an author table keyed by author_id."""
     from wordsurge.operators.state import upsert_latest
-    from wordsurge.plans.workspace import run_dir
+    from wordsurge.workspace import run_dir
 
     profiles = posts(spark, data_dir).where(F.col("author.id").isNotNull()).select(
         F.col("author.id").alias("author_id"), F.col("author.screen_name").alias("screen_name"),
         F.col("author.lang").alias("lang"), F.col("author.location").alias("location"),
         F.col("author.text").alias("text"), "post_id",
+        F.struct("post_id", "ingested_at").alias("_version"),
     )
     path = run_dir(spark, "author_table")
-    upsert_latest(None, profiles, "author_id", "post_id").write.mode("overwrite").parquet(path)
+    upsert_latest(None, profiles, "author_id", "_version").drop("_version") \
+        .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -443,7 +446,7 @@ def latest_author_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_archive_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Trending windows of the archive written as a table, replacing an earlier run."""
-    from wordsurge.plans.workspace import run_dir
+    from wordsurge.workspace import run_dir
 
     path = out or run_dir(spark, "trend_archive")
     trending_words(spark, data_dir).write.mode("overwrite").parquet(path)
@@ -453,7 +456,7 @@ def trend_archive_job(spark: SparkSession, data_dir: str, out: str | None = None
 def trend_alerts_archive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rising-pattern alert lines of the archive written to a text folder and read back."""
     from wordsurge.operators import outputs as O
-    from wordsurge.plans.workspace import run_dir
+    from wordsurge.workspace import run_dir
 
     path = out or run_dir(spark, "alerts_archive")
     O.sink_text(format_alerts(spark, data_dir), path)
@@ -463,7 +466,7 @@ def trend_alerts_archive(spark: SparkSession, data_dir: str, out: str | None = N
 def chart_feed_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The chart feed of the archive's trending table, as one CSV file with a header."""
     from wordsurge.operators import outputs as O
-    from wordsurge.plans.workspace import run_dir
+    from wordsurge.workspace import run_dir
 
     root = out or run_dir(spark, "chart_feed")
     table = trend_archive_job(spark, data_dir, f"{root}/trending")
@@ -477,7 +480,7 @@ def trend_table_export_job(spark: SparkSession, data_dir: str, out: str | None =
     Returns the CSV export read back.
     """
     from wordsurge.operators import outputs as O
-    from wordsurge.plans.workspace import run_dir
+    from wordsurge.workspace import run_dir
 
     root = out or run_dir(spark, "trend_export")
     table = O.counts_as_table(trend_archive_job(spark, data_dir, f"{root}/trending"))

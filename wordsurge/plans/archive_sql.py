@@ -3,14 +3,23 @@
 Each constant states, over the tables ``posts`` and ``word_lists`` registered
 as views, what the job of the same name returns.  They are written from the
 definitions, independently of the Spark plans, and share a few fragments.
+
+A message is the earliest landed copy of its post_id (smallest ingested_at).
 """
 
+
+def first_landed(**fields: str) -> str:
+    """Subquery: one row per post_id with ``fields`` of its earliest landed copy."""
+    packed = ", ".join(f"'{k}': {v}" for k, v in fields.items())
+    cols = ", ".join(f"m.{k} AS {k}" for k in fields)
+    return (f"(SELECT post_id, {cols} FROM (SELECT post_id, arg_min({{{packed}}}, ingested_at) AS m "
+            f"FROM posts GROUP BY post_id))")
+
 # English messages, one per post_id, with the instant of created_at.
 ENGLISH_MESSAGES = r"""
 english AS (
-    SELECT post_id, any_value(created_at) AS created_at, any_value(text) AS text,
-           any_value(author.text) AS author_text, any_value(author.id) AS author_id
-    FROM posts WHERE author.lang = 'en' GROUP BY post_id
+    SELECT * FROM """ + first_landed(created_at="created_at", text="text", author_text="author.text",
+                                     author_id="author.id", lang="author.lang") + r""" WHERE lang = 'en'
 ),
 timed AS (
     SELECT *, CASE WHEN regexp_matches(created_at,
@@ -64,3 +73,212 @@ TRENDING_WORDS = (
     f"WITH {ENGLISH_MESSAGES},{EXACT_WORDS},{STOP},{WINDOW_COUNTS} "
     "SELECT * FROM counts WHERE count > 10"
 )
+
+# Messages, one per post_id, with the fields subscriptions test.
+POINTS = r"""
+points AS (
+    SELECT post_id, text, author_id, reply_to,
+           CASE WHEN len(coords) = 2 THEN coords[1] END AS lon,
+           CASE WHEN len(coords) = 2 THEN coords[2] END AS lat
+    FROM """ + first_landed(text="text", author_id="author.id", reply_to="in_reply_to_user_id",
+                            coords="coordinates.coordinates") + r"""
+)"""
+
+# Lower-cased letter/digit/underscore runs, with the JVM's dotted capital I.
+RUNS = r"""regexp_extract_all(lower(replace({0}, 'İ', 'i' || chr(775))), '[\p{{L}}\p{{N}}_]+')"""
+
+TERM_HITS = r"""
+terms AS (
+    SELECT DISTINCT line AS term FROM word_lists WHERE list_name = 'track' AND line <> ''
+),
+term_runs AS (
+    SELECT term, list_distinct(""" + RUNS.format("term") + r""") AS runs FROM terms
+),
+text_runs AS (
+    SELECT post_id, list_distinct(""" + RUNS.format("text") + r""") AS runs FROM points
+),
+term_hits AS (
+    SELECT DISTINCT p.post_id, t.term FROM text_runs p JOIN term_runs t
+      ON len(t.runs) > 0 AND len(list_intersect(t.runs, p.runs)) = len(t.runs)
+)"""
+
+BOX_HITS = r"""
+box_hits AS (
+    SELECT post_id FROM points
+    WHERE lon IS NOT NULL AND lat IS NOT NULL AND (
+        (lat BETWEEN 0 AND 70 AND lon BETWEEN -130 AND 30)
+        OR (lat BETWEEN -50 AND 10 AND (lon >= 170 OR lon <= -170)))
+)"""
+
+USER_HITS = r"""
+user_hits AS (
+    SELECT post_id FROM points
+    WHERE author_id IN (7700000000000002, 7700000000000003, 1000000005)
+       OR reply_to IN (7700000000000002, 7700000000000003, 1000000005)
+)"""
+
+FILTER_LANGUAGE = "SELECT post_id FROM " + first_landed(lang="author.lang") + " WHERE lang = 'en'"
+
+FILTER_TRACK_TERMS = f"WITH {POINTS},{TERM_HITS} SELECT DISTINCT post_id FROM term_hits"
+
+FILTER_BOUNDING_BOXES = f"WITH {POINTS},{BOX_HITS} SELECT post_id FROM box_hits"
+
+FILTER_FOLLOWED_USERS = f"WITH {POINTS},{USER_HITS} SELECT post_id FROM user_hits"
+
+FILTER_SUBSCRIPTION = (
+    f"WITH {POINTS},{TERM_HITS},{BOX_HITS},{USER_HITS} "
+    "SELECT post_id FROM term_hits UNION SELECT post_id FROM box_hits "
+    "UNION SELECT post_id FROM user_hits"
+)
+
+EXPLODE_TOKENS = r"""
+WITH msgs AS """ + first_landed(text="text") + r""",
+toks AS (SELECT post_id, regexp_extract_all(text, '[^ \t\n\r\f]+') AS t FROM msgs)
+SELECT post_id, CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS pos, unnest(t) AS token FROM toks
+"""
+
+MASK_NON_LETTERS = r"""
+WITH msgs AS """ + first_landed(text="text") + r"""
+SELECT post_id, regexp_replace(regexp_replace(text, '[\x{10000}-\x{10FFFF}]', '  ', 'g'),
+                               '\P{L}', ' ', 'g') AS masked FROM msgs
+"""
+
+# Exact-mode words of an arbitrary source column ``src`` of ``msgs``.
+_EXACT_OF = r"""
+tok_{0} AS (
+    SELECT *, unnest(toks) AS tok, generate_subscripts(toks, 1) AS tpos
+    FROM (SELECT *, list_filter(regexp_split_to_array({1}, '[ \t\n\r\f]+'), lambda x: x <> '') AS toks
+          FROM {2})
+),
+words_{0} AS (
+    SELECT * EXCLUDE (toks, tok),
+        regexp_replace(regexp_replace(
+            lower(regexp_replace(replace(replace(tok, chr(11), ''), 'İ', 'i' || chr(775)),
+                  '(\p{{L}}\p{{M}}*)Σ(\P{{L}}|$)', '\1ς\2', 'g')),
+            '[\x{{10000}}-\x{{10FFFF}}]', '  ', 'g'), '\P{{L}}', ' ', 'g') AS word
+    FROM tok_{0}
+)"""
+
+
+def exact_words_of(name: str, source: str, relation: str) -> str:
+    """CTEs ``tok_<name>`` and ``words_<name>``: exact-mode words of ``source``."""
+    return _EXACT_OF.format(name, source, relation)
+
+
+LOCATION_COUNTS = (
+    "WITH loc AS (SELECT * FROM " + first_landed(location="author.location", lang="author.lang")
+    + " WHERE lang = 'en'),"
+    + exact_words_of("loc", "coalesce(location, 'null')", "loc")
+    + " SELECT word, count(*) AS count FROM words_loc WHERE word <> '' GROUP BY word"
+)
+
+CLEAN_RUNS = r"""regexp_extract_all(lower(regexp_replace(replace({0}, 'İ', 'i' || chr(775)),
+                  '(\p{{L}}\p{{M}}*)Σ(\P{{L}}|$)', '\1ς\2', 'g')), '\p{{L}}+')"""
+
+LOCATION_COUNTS_CLEAN = (
+    "WITH loc AS (SELECT * FROM " + first_landed(location="author.location", lang="author.lang")
+    + " WHERE lang = 'en'), "
+    "w AS (SELECT unnest(" + CLEAN_RUNS.format("location") + ") AS word FROM loc) "
+    "SELECT word, count(*) AS count FROM w WHERE word <> 'null' GROUP BY word"
+)
+
+TRENDING_WORDS_CLEAN = (
+    f"WITH {ENGLISH_MESSAGES}, "
+    "w AS (SELECT ts, unnest(" + CLEAN_RUNS.format("coalesce(text, author_text)") + ") AS word FROM timed), "
+    "stop AS (SELECT DISTINCT line AS word FROM word_lists WHERE list_name = 'stop' AND line <> '') "
+    "SELECT to_timestamp(floor(epoch_us(ts) / 10000000) * 10) AS window_start, "
+    "to_timestamp(floor(epoch_us(ts) / 10000000) * 10 + 10) AS window_end, word, count(*) AS count "
+    "FROM w WHERE ts IS NOT NULL AND word <> 'null' AND word NOT IN (SELECT word FROM stop) "
+    "GROUP BY ALL HAVING count(*) > 10"
+)
+
+TRENDING_WORDS_BY_LANGUAGE = (
+    "WITH msgs AS (SELECT * FROM " + first_landed(created_at="created_at", src="coalesce(text, author.text)",
+                                                  lang="author.lang") + " WHERE lang IS NOT NULL), "
+    + r"""timed AS (
+    SELECT *, CASE WHEN regexp_matches(created_at,
+        '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Za-z]{3} [0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$')
+        THEN try_strptime(created_at, '%a %b %d %H:%M:%S %z %Y') END AS ts
+    FROM msgs
+),"""
+    + exact_words_of("m", "src", "timed")
+    + """, stop AS (SELECT DISTINCT line AS word FROM word_lists WHERE list_name = 'stop' AND line <> '')
+SELECT lang, to_timestamp(floor(epoch_us(ts) / 10000000) * 10) AS window_start,
+       to_timestamp(floor(epoch_us(ts) / 10000000) * 10 + 10) AS window_end, word, count(*) AS count
+FROM words_m WHERE ts IS NOT NULL AND word <> '' AND word NOT IN (SELECT word FROM stop)
+GROUP BY ALL HAVING count(*) > 10"""
+)
+
+_COUNTS = f"WITH {ENGLISH_MESSAGES},{EXACT_WORDS},{STOP},{WINDOW_COUNTS} "
+
+FILTER_COUNT_ABOVE = _COUNTS + "SELECT * FROM counts WHERE count > 20"
+
+COUNTS_AS_TABLE = _COUNTS + "SELECT word, count FROM counts WHERE count > 10"
+
+TABLE_WHERE = _COUNTS + "SELECT word, count FROM counts WHERE count > 10 AND count > 25"
+
+SINK_CSV = COUNTS_AS_TABLE
+
+TOP_WORDS_PER_WINDOW = _COUNTS + (
+    "SELECT window_start, CAST(rank AS INTEGER) AS rank, word, count FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word COLLATE C) AS rank "
+    "FROM counts) WHERE rank <= 10"
+)
+
+ENCODE_COUNT_RECORDS = _COUNTS + (
+    "SELECT window_start, word, json_object('word', word, 'count', count, "
+    "'time', epoch_ms(window_end))::VARCHAR AS value FROM counts WHERE count > 10"
+)
+
+CHART_FEED = _COUNTS + (
+    "SELECT word, max(count) AS count, max(count) / (SELECT max(count) FROM counts WHERE count > 10) "
+    "AS height FROM counts WHERE count > 10 GROUP BY word"
+)
+
+DISTINCT_AUTHORS_PER_TRENDING_WORD = (
+    f"WITH {ENGLISH_MESSAGES},{EXACT_WORDS},{STOP} "
+    "SELECT to_timestamp(floor(epoch_us(ts) / 10000000) * 10) AS window_start, word, "
+    "count(*) AS count, count(DISTINCT author_id) AS authors FROM content WHERE ts IS NOT NULL "
+    "GROUP BY ALL HAVING count(*) > 10"
+)
+
+_WORDS = f"WITH {ENGLISH_MESSAGES},{EXACT_WORDS} "
+
+RUNNING_WORD_COUNTS = _WORDS + (
+    "SELECT id, pos, ts, word, row_number() OVER (PARTITION BY word ORDER BY ts ASC NULLS FIRST, "
+    "id, pos) AS count FROM words"
+)
+
+LATEST_BY_KEY = _WORDS + (
+    "SELECT word, arg_max(id, (coalesce(epoch_us(ts), -9223372036854775807), id, pos)) AS id, "
+    "arg_max(ts, (coalesce(epoch_us(ts), -9223372036854775807), id, pos)) AS ts, "
+    "arg_max(pos, (coalesce(epoch_us(ts), -9223372036854775807), id, pos)) AS pos FROM words GROUP BY word"
+)
+
+NEW_WORDS_PER_WINDOW = _WORDS + (
+    ", w AS (SELECT word, to_timestamp(floor(epoch_us(ts) / 10000000) * 10) AS window_start "
+    "FROM words WHERE ts IS NOT NULL) "
+    "SELECT word, window_start, count(*) AS count FROM w "
+    "WHERE (word, window_start) IN (SELECT (word, min(window_start)) FROM w GROUP BY word) "
+    "GROUP BY ALL"
+)
+
+TRACKED_TERM_WINDOW_COUNTS = (
+    f"WITH {POINTS},{TERM_HITS}, "
+    r"""tmsg AS """ + first_landed(created_at="created_at") + r""",
+tt AS (SELECT post_id, CASE WHEN regexp_matches(created_at,
+        '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Za-z]{3} [0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$')
+        THEN try_strptime(created_at, '%a %b %d %H:%M:%S %z %Y') END AS ts FROM tmsg)
+SELECT h.term, to_timestamp(floor(epoch_us(tt.ts) / 10000000) * 10) AS window_start, count(*) AS messages
+FROM term_hits h JOIN tt USING (post_id) WHERE tt.ts IS NOT NULL GROUP BY ALL"""
+)
+
+SOURCE_WORD_LIST = "SELECT DISTINCT list_name, line AS word FROM word_lists WHERE line <> ''"
+
+LATEST_AUTHOR_PROFILE = (
+    "SELECT author_id, m.screen_name AS screen_name, m.lang AS lang, m.location AS location, "
+    "m.text AS text, m.post_id AS post_id FROM (SELECT author.id AS author_id, "
+    "arg_max({'screen_name': author.screen_name, 'lang': author.lang, 'location': author.location, "
+    "'text': author.text, 'post_id': post_id}, (post_id, ingested_at)) AS m "
+    "FROM posts WHERE author.id IS NOT NULL GROUP BY author.id)"
+)

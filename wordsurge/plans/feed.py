@@ -49,7 +49,7 @@ def dedupe_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that are not one JSON object, written to a quarantine table and read back."""
-    from wordsurge.plans.workspace import run_dir
+    from wordsurge.workspace import run_dir
 
     path = run_dir(spark, "quarantine")
     Q.corrupt_lines(parsed_feed(spark, data_dir)).write.mode("overwrite").parquet(path)
@@ -63,7 +63,7 @@ def feed_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_or_untimed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages a trending stream leaves out, written to a side table and read back."""
-    from wordsurge.plans.workspace import run_dir
+    from wordsurge.workspace import run_dir
 
     msgs = Q.dedupe_messages(parsed_feed(spark, data_dir))
     path = run_dir(spark, "late_or_untimed")

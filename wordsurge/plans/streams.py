@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordsurge.sources.tables import read_table, table_path
 from wordsurge.sources.word_lists import word_list
-from wordsurge.plans.workspace import run_dir
+from wordsurge.workspace import run_dir
 from wordsurge.streaming import jobs as J
 
 

@@ -9,16 +9,22 @@ from wordsurge.functions.time import parse_created_at
 
 
 def archive_messages(posts: DataFrame, *columns: str | Column, where: Column | None = None) -> DataFrame:
-    """One row per ``post_id`` with only the requested columns.
-
-    The archive lands about one message in a hundred twice, with identical
-    content.  Projecting and filtering first keeps the de-duplicating shuffle
-    narrow; a filter on message content gives the same rows before or after
-    de-duplication because the repeats are identical.
+    """One row per ``post_id``: the earliest landed copy, with the requested columns.
+
+    The archive lands some messages more than once.  The copy with the
+    smallest ``ingested_at`` is the message (ties are broken by the copy's
+    content, so the choice is deterministic).  Only ``post_id``, the landing
+    time and the requested columns enter the de-duplicating aggregate, so the
+    shuffle stays narrow.  ``where`` applies to the chosen copy and may only
+    use the requested columns.
     """
-    cols = [F.col("post_id")] + [F.col(c) if isinstance(c, str) else c for c in columns]
-    df = posts if where is None else posts.where(where)
-    return df.select(*cols).dropDuplicates(["post_id"])
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    chosen = F.struct(*cols)
+    best = posts.groupBy("post_id").agg(
+        F.min_by(chosen, F.struct(F.col("ingested_at"), chosen)).alias("_copy")
+    )
+    out = best.select("post_id", "_copy.*")
+    return out if where is None else out.where(where)
 
 
 def with_ts(df: DataFrame, created_at: str = "created_at") -> DataFrame:

@@ -22,3 +22,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``."""
     return f"{checkpoint_root(spark)}/wordsurge/{job}/{uuid.uuid4().hex}"
+
+
+def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
+    """Points ``DataFrame.checkpoint()`` at the shared checkpoint folder if unset."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{checkpoint_root(spark)}/wordsurge/rdd")
