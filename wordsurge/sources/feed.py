@@ -93,44 +93,57 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     df = lines.withColumn("_doc", doc)
     v = F.col("_doc")
     is_object = F.coalesce(_type(v).startswith("OBJECT"), F.lit(False))
-    df = df.withColumn("_ok", is_object)
     kind = (F.when(_field(v, "$.delete").isNotNull(), "delete")
             .when(_field(v, "$.limit").isNotNull(), "limit")
             .otherwise("message"))
-    df = df.withColumn("kind", F.when(F.col("_ok"), kind))
+    # Each JSON path is extracted once into its own column; the typed
+    # columns below refer to those instead of walking the document again.
+    paths = {
+        "_id": "$.id", "_created": "$.created_at", "_text": "$.text",
+        "_reply": "$.in_reply_to_user_id", "_uid": "$.user.id", "_ulang": "$.user.lang",
+        "_uloc": "$.user.location", "_utext": "$.user.text",
+        "_lon": "$.coordinates.coordinates[0]", "_lat": "$.coordinates.coordinates[1]",
+        "_coords": "$.coordinates.coordinates",
+    }
+    df = df.select(
+        *lines.columns,
+        F.when(is_object, kind).alias("kind"),
+        is_object.alias("_ok"),
+        *[F.when(is_object, _field(v, path)).alias(name) for name, path in paths.items()],
+    )
     msg = F.col("kind") == "message"
 
     def m(c: Column) -> Column:
         return F.when(msg, c)
 
-    text_v = _field(v, "$.text")
-    loc_v = _field(v, "$.user.location")
-    utext_v = _field(v, "$.user.text")
-    coords = _field(v, "$.coordinates.coordinates")
-    two_numbers = (_type(coords).startswith("ARRAY")
-                   & (F.size(F.try_variant_get(coords, "$", "array<variant>")) == 2))
-    lon = _number(_field(coords, "$[0]"))
-    lat = _number(_field(coords, "$[1]"))
-    has_point = two_numbers & lon.isNotNull() & lat.isNotNull()
-    created_at = _string(_field(v, "$.created_at"))
+    coords = F.col("_coords")
+    two = (_type(coords).startswith("ARRAY")
+           & (F.size(F.try_variant_get(coords, "$", "array<variant>")) == 2))
+    df = df.select(
+        *lines.columns, "kind", "_ok", "_text", "_uloc", "_utext",
+        m(_integer(F.col("_id"))).alias("id"),
+        m(_string(F.col("_created"))).alias("created_at"),
+        m(_integer(F.col("_reply"))).alias("reply_to"),
+        m(_integer(F.col("_uid"))).alias("user_id"),
+        m(_string(F.col("_ulang"))).alias("user_lang"),
+        F.when(msg & two, _number(F.col("_lon"))).alias("_lon_n"),
+        F.when(msg & two, _number(F.col("_lat"))).alias("_lat_n"),
+    )
+    has_point = F.col("_lon_n").isNotNull() & F.col("_lat_n").isNotNull()
     out = df.select(
         *lines.columns,
-        "kind",
-        m(_integer(_field(v, "$.id"))).alias("id"),
-        m(created_at).alias("created_at"),
-        m(parse_created_at(created_at)).alias("ts"),
-        m(_string(text_v)).alias("text"),
-        m(_kind_of(text_v)).alias("text_kind"),
-        m(_integer(_field(v, "$.in_reply_to_user_id"))).alias("reply_to"),
-        m(_integer(_field(v, "$.user.id"))).alias("user_id"),
-        m(_string(_field(v, "$.user.lang"))).alias("user_lang"),
-        m(_string(loc_v)).alias("user_location"),
-        m(_string(utext_v)).alias("user_text"),
-        m(F.when(has_point, lon)).alias("lon"),
-        m(F.when(has_point, lat)).alias("lat"),
+        "kind", "id", "created_at",
+        parse_created_at(F.col("created_at")).alias("ts"),
+        m(_string(F.col("_text"))).alias("text"),
+        m(_kind_of(F.col("_text"))).alias("text_kind"),
+        "reply_to", "user_id", "user_lang",
+        m(_string(F.col("_uloc"))).alias("user_location"),
+        m(_string(F.col("_utext"))).alias("user_text"),
+        F.when(has_point, F.col("_lon_n")).alias("lon"),
+        F.when(has_point, F.col("_lat_n")).alias("lat"),
         F.when(~F.col("_ok"), F.col("value")).alias("corrupt_record"),
-        m(_kind_of(loc_v)).alias("user_location_kind"),
-        m(_kind_of(utext_v)).alias("user_text_kind"),
+        m(_kind_of(F.col("_uloc"))).alias("user_location_kind"),
+        m(_kind_of(F.col("_utext"))).alias("user_text_kind"),
     )
     return out
 

@@ -77,7 +77,12 @@ def _message_key(df: DataFrame) -> DataFrame:
 
 
 def _one_line_per_message(df: DataFrame, watermark_col: str, delay: str) -> DataFrame:
-    """Drops repeated lines of one message id (built-in, watermark-bounded state)."""
+    """Drops repeated lines of one message id (built-in, watermark-bounded state).
+
+    Lines without an id are kept each.  A batch input is de-duplicated whole.
+    """
+    if not df.isStreaming:
+        return _message_key(df).dropDuplicates(["id", "_line_if_no_id"]).drop("_line_if_no_id")
     keyed = _message_key(df.withWatermark(watermark_col, delay))
     return keyed.dropDuplicatesWithinWatermark(["id", "_line_if_no_id"]).drop("_line_if_no_id")
 
@@ -86,9 +91,10 @@ def _one_line_per_message(df: DataFrame, watermark_col: str, delay: str) -> Data
 # Raw feed
 
 def capture_feed(spark: SparkSession, feed_path: str, table: str, checkpoint: str,
-                 trigger: str = "available_now") -> StreamingQuery:
+                 trigger: str = "available_now", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Copies feed lines, unchanged, into a table; progress kept in the checkpoint."""
-    lines = source_message_stream(spark, feed_path).select("line_id", "arrival_ts", "value")
+    lines = source_message_stream(spark, feed_path, max_files_per_trigger).select(
+        "line_id", "arrival_ts", "value")
     return _start(lines.writeStream.format("parquet"), trigger, checkpoint, table)
 
 
@@ -136,7 +142,8 @@ def drain_windows(spark: SparkSession, checkpoint: str, table: str, above: int)
 
 def trend_stream_job(spark: SparkSession, feed_path: str, stop: DataFrame, paths: JobPaths,
                      trigger: str = "available_now", late_after: str = "3 hours",
-                     above: int = 10, drain: bool = True) -> str:
+                     above: int = 10, drain: bool = True,
+                     max_files_per_trigger: int | None = None) -> str:
     """Live feed to a table of trending windows, each appended once.
 
     Unparseable lines go to a quarantine table.  Returns the trending table's
@@ -146,7 +153,7 @@ def trend_stream_job(spark: SparkSession, feed_path: str, stop: DataFrame, paths
     table, ckpt = paths.table("trending"), paths.checkpoint("trending")
     if drain and Tb.exists(spark, Tb.commit_path(table, Tb.DRAIN)):
         raise RuntimeError(f"{table} was drained; its input has ended")
-    parsed = parse_lines(source_message_stream(spark, feed_path))
+    parsed = parse_lines(source_message_stream(spark, feed_path, max_files_per_trigger))
     quarantine = quarantine_stream(parsed, paths.table("quarantine"), paths.checkpoint("quarantine"), trigger)
     trending = trending_stream(parsed, stop, late_after, above=above)
     query = _start(trending.writeStream.foreachBatch(Tb.commit_writer(table)).outputMode("append"),
@@ -197,14 +204,14 @@ def read_trending(spark: SparkSession, table: str) -> DataFrame:
 
 
 def stream_window_counts(spark: SparkSession, feed_path: str, stop: DataFrame, paths: JobPaths,
-                         lateness: str = "0 seconds") -> str:
+                         lateness: str = "0 seconds", max_files_per_trigger: int | None = None) -> str:
     """Event-time window counts of the live feed with a fixed allowed lateness.
 
     Rows for windows the watermark has already closed are dropped, as a live
     stream must; the remaining open windows are drained at the end.
     """
     table, ckpt = paths.table("window_counts"), paths.checkpoint("window_counts")
-    parsed = parse_lines(source_message_stream(spark, feed_path))
+    parsed = parse_lines(source_message_stream(spark, feed_path, max_files_per_trigger))
     msgs = parsed.where((F.col("kind") == "message") & F.col("ts").isNotNull())
     msgs = _one_line_per_message(msgs, "ts", lateness)
     words = Tx.explode_words(msgs.where(F.col("user_lang") == "en"), Q.choose_text(msgs, "text"),
@@ -274,7 +281,8 @@ def _english_feed_words(parsed: DataFrame, field: str = "text") -> DataFrame:
 
 
 def totals_job(spark: SparkSession, feed_path: str, paths: JobPaths, name: str, field: str,
-               trigger: str = "available_now", horizon: str = REDELIVERY_HORIZON) -> str:
+               trigger: str = "available_now", horizon: str = REDELIVERY_HORIZON,
+               max_files_per_trigger: int | None = None) -> str:
     """All-time word totals of one field of English feed messages.
 
     Lines of one message id count once (ids redelivered within ``horizon``
@@ -283,7 +291,7 @@ def totals_job(spark: SparkSession, feed_path: str, paths: JobPaths, name: str,
     the current table is the largest total per word.
     """
     table, ckpt = paths.table(name), paths.checkpoint(name)
-    parsed = parse_lines(source_message_stream(spark, feed_path))
+    parsed = parse_lines(source_message_stream(spark, feed_path, max_files_per_trigger))
     msgs = _one_line_per_message(parsed.where(F.col("kind") == "message"), "arrival_ts", horizon)
     totals = _english_feed_words(msgs, field).groupBy("word").count()
     wait(_start(totals.writeStream.foreachBatch(Tb.commit_writer(table)).outputMode("update"),
@@ -297,7 +305,7 @@ def read_totals(spark: SparkSession, table: str) -> DataFrame:
 
 
 def word_seen_job(spark: SparkSession, feed_path: str, paths: JobPaths,
-                  trigger: str = "available_now") -> str:
+                  trigger: str = "available_now", max_files_per_trigger: int | None = None) -> str:
     """Latest occurrence of every word of English feed lines, stop words kept.
 
     Latest is by the line's arrival, then line id, then position.  The
@@ -305,7 +313,7 @@ def word_seen_job(spark: SparkSession, feed_path: str, paths: JobPaths,
     each micro-batch appends the changed rows to a lookup table.
     """
     table, ckpt = paths.table("word_seen"), paths.checkpoint("word_seen")
-    parsed = parse_lines(source_message_stream(spark, feed_path))
+    parsed = parse_lines(source_message_stream(spark, feed_path, max_files_per_trigger))
     words = _english_feed_words(parsed)
     latest = words.groupBy("word").agg(
         F.max_by(F.struct("id", "line_id", "arrival_ts", "ts"),
@@ -389,14 +397,15 @@ def running_word_counts_stream(spark: SparkSession, feed_path: str, paths: JobPa
 # Landing and subscription capture
 
 def land_feed_messages(spark: SparkSession, feed_path: str, paths: JobPaths,
-                       trigger: str = "available_now", horizon: str = REDELIVERY_HORIZON) -> str:
+                       trigger: str = "available_now", horizon: str = REDELIVERY_HORIZON,
+                       max_files_per_trigger: int | None = None) -> str:
     """Lands feed messages into a table keyed by id, earliest arrival kept.
 
     Corrupt lines go to a quarantine table.  Landing the same lines again adds
     nothing: the table reads as one row per id, the earliest landed.
     """
     table, ckpt = paths.table("messages"), paths.checkpoint("messages")
-    parsed = parse_lines(source_message_stream(spark, feed_path))
+    parsed = parse_lines(source_message_stream(spark, feed_path, max_files_per_trigger))
     quarantine = quarantine_stream(parsed, paths.table("quarantine"), paths.checkpoint("quarantine"), trigger)
     first = earliest_line_per_id(parsed.where(F.col("kind") == "message"), horizon)
     cols = ["id", "line_id", "arrival_ts", "created_at", "ts", "text", "text_kind", "reply_to",
@@ -416,7 +425,8 @@ def read_messages(spark: SparkSession, table: str) -> DataFrame:
 
 def subscription_capture_job(spark: SparkSession, feed_path: str, subscriptions: DataFrame,
                              paths: JobPaths, trigger: str = "available_now",
-                             horizon: str = REDELIVERY_HORIZON) -> str:
+                             horizon: str = REDELIVERY_HORIZON,
+                             max_files_per_trigger: int | None = None) -> str:
     """Matches every feed message against all subscriptions and lands the matches.
 
     Messages are de-duplicated by id (earliest line), then each micro-batch
@@ -426,7 +436,7 @@ def subscription_capture_job(spark: SparkSession, feed_path: str, subscriptions:
     from wordsurge.operators.subscriptions import subscription_matches
 
     table, ckpt = paths.table("captures"), paths.checkpoint("captures")
-    parsed = parse_lines(source_message_stream(spark, feed_path))
+    parsed = parse_lines(source_message_stream(spark, feed_path, max_files_per_trigger))
     first = earliest_line_per_id(parsed.where(F.col("kind") == "message"), horizon)
     msgs = first.select("id", "line_id", "text", F.col("user_id").alias("author_id"),
                         F.col("reply_to").alias("in_reply_to_user_id"), "lon", "lat")
