@@ -90,9 +90,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     trimmed = F.expr("trim(BOTH ' \t\r\n' FROM value)")
     whole = trimmed.startswith("{") & trimmed.endswith("}")
     doc = F.when(whole, F.try_parse_json(trimmed))
-    df = lines.withColumn("_doc", doc)
+    # The document is parsed once per line.  A generator is an optimization
+    # barrier: filters on parsed fields stay above it instead of being pushed
+    # down with the parse copied into them.
+    df = lines.select(*lines.columns, F.explode(F.array(doc)).alias("_doc"))
     v = F.col("_doc")
-    is_object = F.coalesce(_type(v).startswith("OBJECT"), F.lit(False))
+    # Text that starts with '{' and parses is an object; no need to derive the
+    # whole document's schema to know it.
+    is_object = v.isNotNull()
     kind = (F.when(_field(v, "$.delete").isNotNull(), "delete")
             .when(_field(v, "$.limit").isNotNull(), "limit")
             .otherwise("message"))
