@@ -7,20 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ estimates.  At 1% the
-# estimates stay well inside a 5% error bound; small sets are counted exactly
-# by the sketch's sparse representation.
-DISTINCT_RSD = 0.01
+# log2 of the number of buckets of the HyperLogLog sketches: 2^14 buckets give
+# a relative standard error near 0.8%.  The sketches keep exact hash lists
+# while a group is small, so small groups are counted exactly.
+HLL_LG_K = 14
+
+
+def distinct_sketch(column: str, lg_k: int = HLL_LG_K):
+    """A mergeable HyperLogLog sketch of ``column`` (an aggregate expression)."""
+    return F.hll_sketch_agg(column, lg_k)
 
 
 def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, out: str,
-                    rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ distinct count of ``column`` per ``keys``, as a DOUBLE.
+                    lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct count of ``column`` per ``keys``, as a DOUBLE.
 
-    The sketch is merged map-side, so each key ships one fixed-size register
-    set through the shuffle however many rows it has.
+    Sketches are built map-side and merged after the shuffle, so each key
+    ships one bounded sketch however many rows it has.
     """
-    return df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).cast("double").alias(out))
+    return df.groupBy(*keys).agg(
+        F.hll_sketch_estimate(distinct_sketch(column, lg_k)).cast("double").alias(out))
 
 
 def heavy_words(words: DataFrame, bucket: str, share: float = 0.002, slack: float = 0.0005) -> DataFrame:

@@ -264,12 +264,12 @@ def distinct_authors_per_trending_word(spark: SparkSession, data_dir: str) -> Da
 def approx_distinct_authors_per_trending_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """As distinct_authors_per_trending_word, with a HyperLogLog++ author estimate."""
     from wordsurge.functions.time import floor_to
-    from wordsurge.operators.sketches import DISTINCT_RSD
+    from wordsurge.operators.sketches import distinct_sketch
 
     words = _author_words(spark, data_dir).where(F.col("ts").isNotNull())
     return (words.groupBy(floor_to(F.col("ts"), 10).alias("window_start"), "word")
             .agg(F.count(F.lit(1)).alias("count"),
-                 F.approx_count_distinct("author_id", DISTINCT_RSD).cast("double").alias("authors"))
+                 F.hll_sketch_estimate(distinct_sketch("author_id")).cast("double").alias("authors"))
             .where(F.col("count") > TREND_ABOVE)
             .select("window_start", "word", "authors"))
 

@@ -29,31 +29,46 @@ def _horizon_micros(horizon: str) -> int:
     return int(float(value) * scale * 1_000_000)
 
 
-def earliest_line_per_id(messages: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """One row per message id (non-null ids only): its earliest line.
+def earliest_per_key(rows: DataFrame, key: str, order: tuple[str, ...], event_col: str | None,
+                     horizon: str = REDELIVERY_HORIZON) -> DataFrame:
+    """One row per non-null ``key``: the first by ``order`` (an append-only stream).
 
-    ``messages`` is a stream of parsed message lines.  The output has the same
-    columns and is append-only.
+    ``event_col`` carries the watermark that expires a key's state after
+    ``horizon``; rows of a key arriving later than that would start anew.
+    Without ``event_col`` the state is kept for the whole run, which suits a
+    bounded replay feeding a downstream aggregation (Spark does not allow an
+    event-time watermark from this operator to reach one).
     """
-    schema = messages.schema
+    schema = rows.schema
     horizon_us = _horizon_micros(horizon)
 
-    def keep_first(key: tuple, pdfs: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    def keep_first(_key: tuple, pdfs: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         frames = [p for p in pdfs if len(p)]
-        if not frames:
+        if not frames or state.exists:
             return
         pdf = pd.concat(frames)
-        if not state.exists:
-            first = pdf.sort_values(["arrival_ts", "line_id"], kind="stable").head(1)
-            state.update((True,))
-            latest = pd.Timestamp(pdf["arrival_ts"].max()).value // 1000
-            state.setTimeoutTimestamp(latest // 1000 + horizon_us // 1000)
-            yield first
-
-    with_id = messages.where(F.col("id").isNotNull()).withWatermark("arrival_ts", horizon)
-    return with_id.groupBy("id").applyInPandasWithState(
-        keep_first, schema, _STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+        first = pdf.sort_values(list(order), kind="stable").head(1)
+        state.update((True,))
+        if event_col is not None:
+            latest_us = pd.Timestamp(pdf[event_col].max()).value // 1000
+            state.setTimeoutTimestamp((latest_us + horizon_us) // 1000)
+        yield first
+
+    keyed = rows.where(F.col(key).isNotNull())
+    if event_col is None:
+        timeout = GroupStateTimeout.NoTimeout
+    else:
+        keyed, timeout = keyed.withWatermark(event_col, horizon), GroupStateTimeout.EventTimeTimeout
+    return keyed.groupBy(key).applyInPandasWithState(keep_first, schema, _STATE, "append", timeout)
+
+
+def earliest_line_per_id(messages: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
+    """One row per message id (non-null ids only): its earliest line.
+
+    ``messages`` is a stream of parsed message lines.  The output has the same
+    columns and is append-only.
+    """
+    return earliest_per_key(messages, "id", ("arrival_ts", "line_id"), "arrival_ts", horizon)

@@ -31,7 +31,7 @@ from wordsurge.operators import text as Tx
 from wordsurge.operators.outputs import encode_count_records
 from wordsurge.sources.feed import parse_lines, source_message_stream
 from wordsurge.streaming import tables as Tb
-from wordsurge.streaming.dedupe import REDELIVERY_HORIZON, earliest_line_per_id
+from wordsurge.streaming.dedupe import REDELIVERY_HORIZON, earliest_line_per_id, earliest_per_key
 from wordsurge.streaming.state import read_state
 
 TREND_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT"
@@ -165,15 +165,15 @@ def trend_stream_job(spark: SparkSession, feed_path: str, stop: DataFrame, paths
 
 
 def archive_replay_job(spark: SparkSession, posts_path: str, stop: DataFrame, paths: JobPaths,
-                       above: int = 10, redelivery: str = "24 hours",
-                       max_files_per_trigger: int | None = None) -> str:
+                       above: int = 10, max_files_per_trigger: int | None = None) -> str:
     """The archive replayed through the trending aggregation as a bounded stream.
 
     Archive rows have no lateness limit: every row counts however late it
     landed, so windows stay open (update mode, changes appended to an update
     log) until the input ends, when the drain appends each window above
-    ``above`` once to the trending table.  Rows repeating a post id within
-    ``redelivery`` of landing count once.
+    ``above`` once to the trending table.  Of the rows repeating a post id,
+    the earliest landed is the message; the replay keeps one flag per post id
+    for its whole run to know that.
     """
     from wordsurge.functions.time import parse_created_at
     from wordsurge.sources.tables import stream_glob
@@ -183,11 +183,15 @@ def archive_replay_job(spark: SparkSession, posts_path: str, stop: DataFrame, pa
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     posts = reader.parquet(stream_glob(posts_path))
-    msgs = posts.where(F.col("author.lang") == "en").select(
-        "post_id", "ingested_at", parse_created_at(F.col("created_at")).alias("ts"),
+    msgs = posts.select(
+        "post_id", "ingested_at", "created_at",
         F.coalesce(F.col("text"), F.col("author.text")).alias("source"),
+        F.col("author.lang").alias("author_lang"),
     )
-    msgs = msgs.withWatermark("ingested_at", redelivery).dropDuplicatesWithinWatermark(["post_id"])
+    # The earliest landed copy of a post id is the message, as in the batch job.
+    msgs = earliest_per_key(msgs, "post_id", ("ingested_at", "created_at", "source", "author_lang"), None)
+    msgs = msgs.where(F.col("author_lang") == "en").withColumn(
+        "ts", parse_created_at(F.col("created_at")))
     words = Tx.explode_words(msgs, F.col("source"), ["ts"], "exact")
     counts = C.window_counts(Tx.remove_stop_words(words, stop), "ts")
     updates = counts.where(F.col("count") > F.lit(above))
