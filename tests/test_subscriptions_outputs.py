@@ -56,7 +56,7 @@ def test_subscription_table(spark, messages):
         [(1, ["spark", "big data"], [(0.0, 40.0, 20.0, 60.0)], [7]),
          (2, None, None, None),
          (3, [], [(170.0, -50.0, -170.0, 10.0)], []),
-         (4, ["#BIG"], None, [12345])],
+         (4, ["#BIG", "big"], None, [12345])],
         "sub_id long, terms array<string>, boxes array<struct<west:double,south:double,east:double,north:double>>, "
         "user_ids array<long>")
     got = sorted((r.sub_id, r.post_id) for r in subscription_matches(messages, subs).collect())

@@ -82,34 +82,42 @@ def term_table(terms: DataFrame, term_col: str = "term", keys: Sequence[str] = (
     A term matches a text when all of its runs occur among the text's runs;
     terms without runs are dropped because they can never match.
     """
-    with_runs = terms.select(*keys, F.col(term_col).alias("term"),
-                             F.array_distinct(term_runs(F.col(term_col))).alias("runs"))
+    distinct_terms = terms.select(*keys, F.col(term_col).alias("term")).distinct()
+    with_runs = distinct_terms.select(*keys, "term", F.array_distinct(term_runs(F.col("term"))).alias("runs"))
     with_runs = with_runs.where(F.size("runs") > 0)
     return with_runs.select(*keys, "term", F.size("runs").alias("n_runs"),
                             F.explode("runs").alias("run"))
 
 
 def term_matches(messages: DataFrame, terms: DataFrame, id_col: str, text_col: str = "text",
-                 keys: Sequence[str] = ()) -> DataFrame:
-    """(``keys``, term, ``id_col``) for each message that contains a term.
+                 keys: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+    """(``keys``, term, ``id_col``, ``carry``) for each message that contains a term.
 
     Each message's distinct runs are joined to the term runs on equality (the
     term side is broadcast after a size check), and a (message, term) pair
-    matches when the number of distinct joined runs equals the term's run
-    count.  Only matching runs are shuffled, keyed by message.
+    matches when the number of joined runs equals the term's run count; runs
+    are distinct on both sides, so a count suffices.  Only matching runs are
+    shuffled, keyed by message.  ``carry`` columns depend on the message only
+    and ride along instead of being joined back.
     """
     runs = messages.select(
-        F.col(id_col), F.explode(F.array_distinct(term_runs(F.col(text_col)))).alias("run")
+        F.col(id_col), *carry, F.explode(F.array_distinct(term_runs(F.col(text_col)))).alias("run")
     )
     joined = runs.join(broadcast_if_small(terms), on="run", how="inner")
     return (
-        joined.groupBy(*keys, "term", id_col, "n_runs")
-        .agg(F.count_distinct("run").alias("hits"))
+        joined.groupBy(*keys, "term", id_col, *carry, "n_runs")
+        .agg(F.count(F.lit(1)).alias("hits"))
         .where(F.col("hits") == F.col("n_runs"))
-        .select(*keys, "term", id_col)
+        .select(*keys, "term", id_col, *carry)
     )
 
 
+def track_term_ids(messages: DataFrame, terms: DataFrame, id_col: str = "post_id",
+                   text_col: str = "text") -> DataFrame:
+    """Distinct ids of messages whose text mentions any term as whole words."""
+    return term_matches(messages, term_table(terms), id_col, text_col).select(id_col).distinct()
+
+
 def filter_track_terms(messages: DataFrame, terms: DataFrame, id_col: str = "post_id",
                        text_col: str = "text") -> DataFrame:
     """Keeps messages whose text mentions any term as whole words, ignoring case.
@@ -117,38 +125,44 @@ def filter_track_terms(messages: DataFrame, terms: DataFrame, id_col: str = "pos
     ``terms`` has a ``term`` column.  'kite' matches '#Kite!' but not 'kites';
     a term of several words needs all of them, in any order.
     """
-    hits = term_matches(messages, term_table(terms), id_col, text_col).select(id_col).distinct()
-    return messages.join(hits, on=id_col, how="left_semi")
+    return messages.join(track_term_ids(messages, terms, id_col, text_col), on=id_col, how="left_semi")
 
 
-def filter_subscription(messages: DataFrame, terms: DataFrame | None = None,
-                        boxes: Sequence[Box] | None = None, ids: Sequence[int] | None = None,
-                        id_col: str = "post_id", text_col: str = "text", lon: str = "lon",
-                        lat: str = "lat", author: str = "author_id",
-                        reply_to: str = "in_reply_to_user_id") -> DataFrame:
-    """Messages matching the terms, boxes or user ids of one subscription, once each.
+def subscription_ids(messages: DataFrame, terms: DataFrame | None = None,
+                     boxes: Sequence[Box] | None = None, ids: Sequence[int] | None = None,
+                     id_col: str = "post_id", text_col: str = "text", lon: str = "lon",
+                     lat: str = "lat", author: str = "author_id",
+                     reply_to: str = "in_reply_to_user_id") -> DataFrame:
+    """Distinct ids of messages matching the terms, boxes or user ids of one subscription.
 
     A part that is None or empty adds nothing; giving no part at all is an
-    error.  Box and user tests are plain predicates; terms are a semi join.
+    error.  Box and user tests are one predicate over the messages; terms
+    are an equi-join on word runs; the two id sets are united.
     """
     if terms is None and not boxes and not ids:
         raise ValueError("a subscription needs terms, boxes or user ids")
     preds = [p for p in (box_predicate(F.col(lon), F.col(lat), boxes or []),
                          user_predicate(ids or [], F.col(author), F.col(reply_to))) if p is not None]
-    pred = None
-    for p in preds:
-        pred = p if pred is None else (pred | p)
-    matched_ids = []
-    if pred is not None:
-        matched_ids.append(messages.where(F.coalesce(pred, F.lit(False))).select(id_col))
+    parts = []
+    if preds:
+        pred = preds[0]
+        for p in preds[1:]:
+            pred = pred | p
+        parts.append(messages.where(F.coalesce(pred, F.lit(False))).select(id_col))
     if terms is not None:
-        matched_ids.append(
-            term_matches(messages, term_table(terms), id_col, text_col).select(id_col)
-        )
-    ids_df = matched_ids[0]
-    for extra in matched_ids[1:]:
-        ids_df = ids_df.unionByName(extra)
-    return messages.join(ids_df.distinct(), on=id_col, how="left_semi")
+        parts.append(term_matches(messages, term_table(terms), id_col, text_col).select(id_col))
+    out = parts[0]
+    for extra in parts[1:]:
+        out = out.unionByName(extra)
+    return out.distinct()
+
+
+def filter_subscription(messages: DataFrame, terms: DataFrame | None = None,
+                        boxes: Sequence[Box] | None = None, ids: Sequence[int] | None = None,
+                        id_col: str = "post_id", **columns: str) -> DataFrame:
+    """Messages matching one subscription's terms, boxes or user ids, once each."""
+    matched = subscription_ids(messages, terms, boxes, ids, id_col, **columns)
+    return messages.join(matched, on=id_col, how="left_semi")
 
 
 def filter_count_above(counts: DataFrame, n: int) -> DataFrame:

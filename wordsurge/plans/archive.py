@@ -109,7 +109,7 @@ def filter_language(spark: SparkSession, data_dir: str, lang: str = "en") -> Dat
 def filter_track_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """post_id of messages mentioning a tracked term as whole words."""
     msgs = archive_messages(posts(spark, data_dir), "text")
-    return Fl.filter_track_terms(msgs, tracked_terms(spark, data_dir)).select("post_id")
+    return Fl.track_term_ids(msgs, tracked_terms(spark, data_dir))
 
 
 def filter_bounding_boxes(spark: SparkSession, data_dir: str, boxes=EXAMPLE_BOXES) -> DataFrame:
@@ -125,8 +125,8 @@ def filter_followed_users(spark: SparkSession, data_dir: str, ids=EXAMPLE_USERS)
 def filter_subscription(spark: SparkSession, data_dir: str, boxes=EXAMPLE_BOXES,
                         ids=EXAMPLE_USERS) -> DataFrame:
     """post_id of messages matching the tracked terms, ``boxes`` or ``ids``."""
-    return Fl.filter_subscription(archive_points(spark, data_dir), tracked_terms(spark, data_dir),
-                                  boxes, ids).select("post_id")
+    return Fl.subscription_ids(archive_points(spark, data_dir), tracked_terms(spark, data_dir),
+                               boxes, ids)
 
 
 # ---------------------------------------------------------------------------
@@ -232,9 +232,9 @@ def tracked_term_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     msgs = with_ts(archive_messages(posts(spark, data_dir), "text", "created_at"))
     msgs = msgs.where(F.col("ts").isNotNull())
-    hits = Fl.term_matches(msgs, Fl.term_table(tracked_terms(spark, data_dir)), "post_id")
-    timed = hits.join(msgs.select("post_id", "ts"), "post_id")
-    return (timed.groupBy("term", floor_to(F.col("ts"), 10).alias("window_start"))
+    hits = Fl.term_matches(msgs, Fl.term_table(tracked_terms(spark, data_dir)), "post_id",
+                           carry=("ts",))
+    return (hits.groupBy("term", floor_to(F.col("ts"), 10).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("messages")))
 
 

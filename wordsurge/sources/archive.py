@@ -12,17 +12,18 @@ def archive_messages(posts: DataFrame, *columns: str | Column, where: Column | N
     """One row per ``post_id``: the earliest landed copy, with the requested columns.
 
     The archive lands some messages more than once.  The copy with the
-    smallest ``ingested_at`` is the message (ties are broken by the copy's
-    content, so the choice is deterministic).  Only ``post_id``, the landing
+    smallest ``ingested_at`` is the message (ties are broken by a hash of the
+    copy, so the choice is deterministic).  Only ``post_id``, the landing
     time and the requested columns enter the de-duplicating aggregate, so the
     shuffle stays narrow.  ``where`` applies to the chosen copy and may only
     use the requested columns.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
     chosen = F.struct(*cols)
-    best = posts.groupBy("post_id").agg(
-        F.min_by(chosen, F.struct(F.col("ingested_at"), chosen)).alias("_copy")
-    )
+    # Earliest landing first; a hash of the copy breaks ties deterministically
+    # without carrying the copy twice through the sort.
+    order = F.struct(F.col("ingested_at"), F.xxhash64(chosen))
+    best = posts.groupBy("post_id").agg(F.min_by(chosen, order).alias("_copy"))
     out = best.select("post_id", "_copy.*")
     return out if where is None else out.where(where)
 
