@@ -42,9 +42,14 @@ def earliest_per_message(parsed: DataFrame) -> DataFrame:
 
 
 def dedupe_messages(parsed: DataFrame) -> DataFrame:
-    """The full parsed row of the earliest line of every message id."""
-    keep = earliest_per_message(parsed).select("line_id")
-    return parsed.join(keep, "line_id", "left_semi")
+    """The full parsed row of the earliest line of every message id.
+
+    One aggregate carries the whole row, so the lines are parsed once.
+    """
+    msgs = parsed.where((F.col("kind") == "message") & F.col("id").isNotNull())
+    others = [c for c in msgs.columns if c != "id"]
+    first = F.min_by(F.struct(*others), F.struct("arrival_ts", "line_id")).alias("_first")
+    return msgs.groupBy("id").agg(first).select("id", "_first.*").select(*parsed.columns)
 
 
 def corrupt_lines(parsed: DataFrame) -> DataFrame:

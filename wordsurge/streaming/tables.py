@@ -23,14 +23,25 @@ def commit_path(table: str, batch_id: int | str) -> str:
 
 def commit_writer(table: str, transform: Callable[[DataFrame], DataFrame] | None = None,
                   partition_by: tuple[str, ...] = ()):
-    """A ``foreachBatch`` function writing each batch as its own commit folder."""
+    """A ``foreachBatch`` function writing each batch as its own commit folder.
+
+    With a ``transform`` that reads the batch more than once, the batch is
+    persisted for the duration of the write, so the micro-batch (and any
+    state it updates) is computed once.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        writer = out.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(commit_path(table, batch_id))
+        if transform is not None:
+            batch = batch.persist()
+        try:
+            out = transform(batch) if transform else batch
+            writer = out.write.mode("overwrite")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(commit_path(table, batch_id))
+        finally:
+            if transform is not None:
+                batch.unpersist()
 
     return write
 
