@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordsurge.functions.time import parse_created_at
@@ -14,17 +14,17 @@ def archive_messages(posts: DataFrame, *columns: str | Column, where: Column | N
     The archive lands some messages more than once.  The copy with the
     smallest ``ingested_at`` is the message (ties are broken by a hash of the
     copy, so the choice is deterministic).  Only ``post_id``, the landing
-    time and the requested columns enter the de-duplicating aggregate, so the
-    shuffle stays narrow.  ``where`` applies to the chosen copy and may only
+    time and the requested columns enter the de-duplicating shuffle.  ``where`` applies to the chosen copy and may only
     use the requested columns.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
-    chosen = F.struct(*cols)
-    # Earliest landing first; a hash of the copy breaks ties deterministically
-    # without carrying the copy twice through the sort.
-    order = F.struct(F.col("ingested_at"), F.xxhash64(chosen))
-    best = posts.groupBy("post_id").agg(F.min_by(chosen, order).alias("_copy"))
-    out = best.select("post_id", "_copy.*")
+    copies = posts.select("post_id", "ingested_at", F.struct(*cols).alias("_copy"))
+    # Earliest landing first; a hash of the copy breaks ties deterministically.
+    # A rank-one window needs one sort after the shuffle, where a min_by
+    # aggregate over the copy would sort on both sides of it.
+    first = Window.partitionBy("post_id").orderBy("ingested_at", F.xxhash64("_copy"))
+    out = (copies.withColumn("_rank", F.row_number().over(first))
+           .where(F.col("_rank") == 1).select("post_id", "_copy.*"))
     return out if where is None else out.where(where)
 
 
