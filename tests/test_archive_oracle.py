@@ -13,7 +13,8 @@ JOBS = [
     "new_words_per_window", "tracked_term_window_counts", "source_word_list",
     "latest_author_profile", "filter_language", "filter_track_terms", "filter_bounding_boxes",
     "filter_followed_users", "filter_subscription", "explode_tokens", "mask_non_letters",
-    "location_counts", "location_counts_clean",
+    "location_counts", "location_counts_clean", "trending_hashtags",
+    "top_author_share_per_trending_word",
 ]
 
 

@@ -487,3 +487,50 @@ def trend_table_export_job(spark: SparkSession, data_dir: str, out: str | None =
     O.sink_csv(table, f"{root}/csv")
     O.sink_json_rows(table, f"{root}/json")
     return O.read_csv(spark, f"{root}/csv", "word STRING, count BIGINT")
+
+
+# ---------------------------------------------------------------------------
+# Further views of trending activity
+
+def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags (as the service extracted them, lower-cased) used more than 10 times
+    in a 10-second window of English-author messages.
+
+    Hashtags are a cleaner signal than words for campaigns: they need no
+    tokenizing, and '#Kite' and '#kite' are one tag.
+    """
+    msgs = english_messages_with(spark, data_dir, "hashtags")
+    tags = msgs.select("ts", F.explode(F.array_distinct(F.transform("hashtags", F.lower))).alias("word"))
+    counts = C.window_counts(tags.where(F.col("word") != ""))
+    return Fl.filter_count_above(counts, TREND_ABOVE).select(
+        "window_start", "window_end", F.col("word").alias("hashtag"), "count")
+
+
+def english_messages_with(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """English-author archive messages with ``ts`` and extra archive columns."""
+    msgs = archive_messages(posts(spark, data_dir), "created_at", *columns,
+                            F.col("author.lang").alias("author_lang"),
+                            where=F.col("author_lang") == F.lit("en"))
+    return with_ts(msgs)
+
+
+def top_author_share_per_trending_word(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each trending window and word, the author with the most occurrences and their share.
+
+    A share near 1 marks a word pushed by one account rather than a broad
+    trend.  Ties go to the smaller author id; occurrences without an author
+    id count toward the total only.
+    """
+    from wordsurge.functions.time import floor_to
+
+    words = _author_words(spark, data_dir).where(F.col("ts").isNotNull())
+    per_author = (words.groupBy(floor_to(F.col("ts"), 10).alias("window_start"), "word", "author_id")
+                  .agg(F.count(F.lit(1)).alias("n")))
+    top = F.max_by(F.struct("author_id", "n"),
+                   F.when(F.col("author_id").isNotNull(), F.struct("n", -F.col("author_id"))))
+    return (per_author.groupBy("window_start", "word")
+            .agg(F.sum("n").alias("count"), top.alias("top"))
+            .where(F.col("count") > TREND_ABOVE)
+            .select("window_start", "word", "count", F.col("top.author_id").alias("top_author_id"),
+                    F.col("top.n").alias("top_author_count"),
+                    (F.col("top.n") / F.col("count")).alias("share")))

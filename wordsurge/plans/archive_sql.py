@@ -282,3 +282,32 @@ LATEST_AUTHOR_PROFILE = (
     "'text': author.text, 'post_id': post_id}, (post_id, ingested_at)) AS m "
     "FROM posts WHERE author.id IS NOT NULL GROUP BY author.id)"
 )
+
+TRENDING_HASHTAGS = (
+    "WITH msgs AS (SELECT * FROM " + first_landed(created_at="created_at", hashtags="hashtags",
+                                                   lang="author.lang") + " WHERE lang = 'en'), "
+    + r"""timed AS (
+    SELECT *, CASE WHEN regexp_matches(created_at,
+        '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Za-z]{3} [0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$')
+        THEN try_strptime(created_at, '%a %b %d %H:%M:%S %z %Y') END AS ts
+    FROM msgs
+),
+tags AS (SELECT post_id, ts, unnest(list_distinct(list_transform(hashtags, lambda h: lower(h)))) AS hashtag
+         FROM timed WHERE ts IS NOT NULL)
+SELECT to_timestamp(floor(epoch_us(ts) / 10000000) * 10) AS window_start,
+       to_timestamp(floor(epoch_us(ts) / 10000000) * 10 + 10) AS window_end, hashtag, count(*) AS count
+FROM tags WHERE hashtag <> '' GROUP BY ALL HAVING count(*) > 10"""
+)
+
+TOP_AUTHOR_SHARE_PER_TRENDING_WORD = (
+    f"WITH {ENGLISH_MESSAGES},{EXACT_WORDS},{STOP}, "
+    "per_author AS (SELECT to_timestamp(floor(epoch_us(ts) / 10000000) * 10) AS window_start, word, "
+    "author_id, count(*) AS n FROM content WHERE ts IS NOT NULL GROUP BY ALL), "
+    "ranked AS (SELECT *, sum(n) OVER (PARTITION BY window_start, word) AS count, "
+    "row_number() OVER (PARTITION BY window_start, word ORDER BY (author_id IS NULL), n DESC, author_id) AS r "
+    "FROM per_author) "
+    "SELECT window_start, word, count, CASE WHEN author_id IS NOT NULL THEN author_id END AS top_author_id, "
+    "CASE WHEN author_id IS NOT NULL THEN n END AS top_author_count, "
+    "CASE WHEN author_id IS NOT NULL THEN n / count END AS share "
+    "FROM ranked WHERE r = 1 AND count > 10"
+)
