@@ -85,6 +85,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     user_lang, user_location, user_text, lon, lat, corrupt_record, and the
     helper kinds user_location_kind and user_text_kind ('value', 'null',
     'missing' or 'other') that select_text_field needs.
+
+    Sets the session option ``spark.sql.variant.allowDuplicateKeys`` so that a
+    repeated key parses, with the last value winning.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     trimmed = F.expr("trim(BOTH ' \t\r\n' FROM value)")
