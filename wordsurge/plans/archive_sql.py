@@ -311,3 +311,8 @@ TOP_AUTHOR_SHARE_PER_TRENDING_WORD = (
     "CASE WHEN author_id IS NOT NULL THEN n / count END AS share "
     "FROM ranked WHERE r = 1 AND count > 10"
 )
+
+SINK_KAFKA_STRINGS = _COUNTS + (
+    "SELECT 'trending-words' AS topic, json_object('word', word, 'count', count, "
+    "'time', epoch_ms(window_end))::VARCHAR AS value FROM counts WHERE count > 10"
+)
