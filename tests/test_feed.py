@@ -149,3 +149,15 @@ def test_parse_never_fails_on_odd(spark, odd):
     df = feed.parse_messages(spark, odd)
     assert df.count() == spark.read.parquet(f"{odd}/feed_lines.parquet").count()
     assert df.where(F.col("corrupt_record").isNotNull() & F.col("kind").isNotNull()).count() == 0
+
+
+def test_on_error_modes(spark):
+    from pyspark.errors import PySparkException
+
+    from wordsurge.sources.feed import parse_messages
+
+    df = spark.createDataFrame([(1, '{"id":1}'), (2, "{bad")], "line_id long, value string")
+    assert parse_messages(df).count() == 2
+    assert [r.line_id for r in parse_messages(df, "drop").collect()] == [1]
+    with pytest.raises(PySparkException):
+        parse_messages(df, "fail").collect()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # CSV options that keep values exactly: Spark trims by default, which would
@@ -14,15 +14,15 @@ CSV_EXACT = {
 }
 
 
-def encode_count_records(counts: DataFrame, time_col: str = "window_end") -> DataFrame:
+def encode_count_records(counts: DataFrame, time_col: str | Column = "window_end") -> DataFrame:
     """JSON record per window count: {"word":…,"count":…,"time":<epoch ms>}.
 
     Keys come in that order with no white space; ``time`` is ``time_col`` in
-    epoch milliseconds, which is stable when a batch is retried.
+    epoch milliseconds.  The default, the window's end, is stable when a
+    batch is retried; pass ``F.current_timestamp()`` for the encoding time.
     """
-    record = F.struct(
-        F.col("word"), F.col("count"), F.unix_millis(F.col(time_col)).alias("time")
-    )
+    when = F.col(time_col) if isinstance(time_col, str) else time_col
+    record = F.struct(F.col("word"), F.col("count"), F.unix_millis(when).alias("time"))
     return counts.select("window_start", "word", F.to_json(record).alias("value"))
 
 

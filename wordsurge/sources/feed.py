@@ -36,13 +36,32 @@ _INTEGER = "BIGINT"
 _NUMBERS = ("BIGINT", "DOUBLE", "FLOAT")
 
 
-def source_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as an unbounded stream of lines with a declared schema.
+def source_message_stream(spark: SparkSession, path: str | None = None,
+                          max_files_per_trigger: int | None = None, format: str = "parquet",
+                          options: dict[str, str] | None = None) -> DataFrame:
+    """The feed as an unbounded stream of lines: line_id, feed_partition, arrival_ts, value.
 
-    ``path`` is a landing folder of Parquet files (or one file); new files are
-    picked up as they land and progress is kept by the query's checkpoint.
+    ``format="parquet"``: ``path`` is a landing folder of Parquet files (or one
+    file) with those columns; new files are picked up as they land.
+
+    ``format="kafka"``: ``options`` are the Kafka source options (servers,
+    topic); the topic partition becomes ``feed_partition``, the record time
+    ``arrival_ts``, and partition and offset together the ``line_id``.  Needs
+    the Spark Kafka connector.
+
+    Read progress is kept by the checkpoint of the query that consumes it.
     """
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    if format == "kafka":
+        raw = spark.readStream.format("kafka").options(**(options or {})).load()
+        return raw.select(
+            (F.col("offset") * F.lit(1 << 16) + F.col("partition")).alias("line_id"),
+            F.col("partition").alias("feed_partition"),
+            F.col("timestamp").alias("arrival_ts"),
+            F.col("value").cast("string").alias("value"),
+        )
+    if format != "parquet":
+        raise ValueError(f"unsupported feed format {format!r}; use 'parquet' or 'kafka'")
+    reader = spark.readStream.schema(FEED_SCHEMA).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_glob(path))
@@ -156,9 +175,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return out
 
 
-def parse_messages(lines: DataFrame) -> DataFrame:
-    """The parsed columns of each line, one row per line (see ``parse_lines``)."""
-    return parse_lines(lines).select(*PARSED_COLUMNS)
+def parse_messages(lines: DataFrame, on_error: str = "keep") -> DataFrame:
+    """The parsed columns of each line, one row per line (see ``parse_lines``).
+
+    ``on_error``: 'keep' holds a malformed line in ``corrupt_record``; 'drop'
+    leaves it out; 'fail' stops the job at the first malformed line.
+    """
+    parsed = parse_lines(lines).select(*PARSED_COLUMNS)
+    bad = F.col("corrupt_record").isNotNull()
+    if on_error == "keep":
+        return parsed
+    if on_error == "drop":
+        return parsed.where(~bad)
+    if on_error == "fail":
+        failed = F.raise_error(F.concat(F.lit("malformed feed line "), F.col("line_id").cast("string")))
+        return parsed.where(F.when(bad, failed.cast("boolean")).otherwise(F.lit(True)))
+    raise ValueError(f"unknown on_error {on_error!r}; use 'keep', 'drop' or 'fail'")
 
 
 def archive_as_json_lines(posts: DataFrame) -> DataFrame:
