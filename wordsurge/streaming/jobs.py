@@ -130,14 +130,14 @@ def drain_windows(spark: SparkSession, checkpoint: str, table: str, above: int)
     """Appends every window still open in the aggregation state, once.
 
     Used when the input has ended: the open windows are complete.  The drain
-    commit is written with overwrite, so repeating it changes nothing.
+    is one commit, so repeating it changes nothing.
     """
     state = read_state(spark, checkpoint)
     open_windows = state.select(
         F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
         F.col("key.word").alias("word"), F.col("value.count").alias("count"),
     ).where(F.col("count") > F.lit(above))
-    open_windows.write.mode("overwrite").parquet(Tb.commit_path(table, Tb.DRAIN))
+    Tb.write_commit(open_windows, table, Tb.DRAIN)
 
 
 def trend_stream_job(spark: SparkSession, feed_path: str, stop: DataFrame, paths: JobPaths,

@@ -1,17 +1,18 @@
 """Tables written by streaming jobs, one folder per commit.
 
-A job's ``foreachBatch`` writes each micro-batch to ``<table>/commit=b<id>``
-with overwrite, so a batch replayed after a failure replaces its own output
-and nothing is written twice.  A bounded job that drains its state at the end
-of input writes ``commit=drain``.  Readers see the union of the commits.
+A job's ``foreachBatch`` writes each micro-batch to ``<table>/commit=b<id>``.
+A commit appears whole (written aside, then renamed into place), and a batch
+replayed after a failure finds its commit already there, so nothing is
+written twice.  A bounded job that drains its state at the end of input
+writes ``commit=drain``.  Readers see the union of the commits.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 DRAIN = "drain"
 
@@ -21,6 +22,34 @@ def commit_path(table: str, batch_id: int | str) -> str:
     return f"{table.rstrip('/')}/commit={name}"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_commit(df: DataFrame, table: str, name: int | str, partition_by: tuple[str, ...] = ()) -> None:
+    """Writes ``df`` as the commit ``name`` of ``table``, all at once.
+
+    The rows go to a hidden in-flight folder first, which is then renamed to
+    the commit folder, so readers (a file stream included) see a commit whole
+    or not at all.  A commit that already exists was completed by an earlier
+    attempt of the same deterministic batch and is left as it is.
+    """
+    spark = df.sparkSession
+    final, fs = _hadoop_path(spark, commit_path(table, name))
+    if fs.exists(final):
+        return
+    inflight = f"{table.rstrip('/')}/_inflight-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(inflight)
+    tmp, _ = _hadoop_path(spark, inflight)
+    if not fs.rename(tmp, final) and not fs.exists(final):
+        raise OSError(f"could not publish commit {commit_path(table, name)}")
+
+
 def commit_writer(table: str, transform: Callable[[DataFrame], DataFrame] | None = None,
                   partition_by: tuple[str, ...] = ()):
     """A ``foreachBatch`` function writing each batch as its own commit folder.
@@ -35,10 +64,7 @@ def commit_writer(table: str, transform: Callable[[DataFrame], DataFrame] | None
             batch = batch.persist()
         try:
             out = transform(batch) if transform else batch
-            writer = out.write.mode("overwrite")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(commit_path(table, batch_id))
+            write_commit(out, table, batch_id, partition_by)
         finally:
             if transform is not None:
                 batch.unpersist()
@@ -47,11 +73,15 @@ def commit_writer(table: str, transform: Callable[[DataFrame], DataFrame] | None
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def has_commits(spark: SparkSession, table: str) -> bool:
+    hpath, fs = _hadoop_path(spark, table)
+    if not fs.exists(hpath):
         return False
+    return any(st.getPath().getName().startswith("commit=") for st in fs.listStatus(hpath))
 
 
 def read_commits(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
@@ -59,7 +89,7 @@ def read_commits(spark: SparkSession, table: str, schema: str | None = None) ->
 
     An empty table (no commit yet) reads as no rows of ``schema``.
     """
-    if not exists(spark, table):
+    if not has_commits(spark, table):
         if schema is None:
             raise FileNotFoundError(table)
         return spark.createDataFrame([], schema)
