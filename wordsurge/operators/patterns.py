@@ -17,9 +17,10 @@ stage share their future: they all take the next row above 20.  Attempts
 waiting for an End depend only on their second row, and because a new row
 resolves every waiting second row with a lower count, those waiting rows form
 a stack with non-increasing counts.  The same step function serves batch
-(``groupBy(word).applyInPandas``, one word's windows per group; a word has at
-most one row per 10-second window of the archive's time span) and streaming
-(``applyInPandasWithState``, with the two lists as per-word state).
+(rows hash-partitioned by word and sorted by window, then one pass per
+partition with ``mapInPandas``; a word has at most one row per 10-second
+window of the input's time span) and streaming (``applyInPandasWithState``,
+with the two lists as per-word state).
 """
 
 from __future__ import annotations
@@ -103,30 +104,54 @@ def _frame(word: str, rows: list, schema: T.StructType) -> pd.DataFrame:
     return out
 
 
-def match_word(pdf: pd.DataFrame, first_above: int, increasing_above: int, stages: int) -> pd.DataFrame:
-    """All matches of one word's windows (batch form)."""
-    pdf = pdf.sort_values("window_start", kind="stable")
-    word = pdf["word"].iloc[0]
-    matcher = RisingMatcher(first_above, increasing_above)
-    pairs: list = []
-    matches: list = []
-    for start, count in zip(_micros(pdf["window_start"]), pdf["count"].astype("int64").tolist()):
-        matcher.step(start, count, pairs, matches)
-    if stages == 2:
-        return _frame(word, pairs, PAIR_SCHEMA)
-    return _frame(word, matches, MATCH_SCHEMA)
+def _match_partition(batches: Iterator[pd.DataFrame], first_above: int, increasing_above: int,
+                     stages: int) -> Iterator[pd.DataFrame]:
+    """Matches every word of one partition, rows sorted by (word, window_start).
+
+    One matcher runs per word; its state carries across Arrow batches, so a
+    word split over batches is matched as one sequence.
+    """
+    schema = PAIR_SCHEMA if stages == 2 else MATCH_SCHEMA
+    word, matcher = None, None
+    for pdf in batches:
+        out: list = []
+        pairs: list = []
+        matches: list = []
+        starts = _micros(pdf["window_start"])
+        for w, start, count in zip(pdf["word"].tolist(), starts, pdf["count"].astype("int64").tolist()):
+            if w != word:
+                word, matcher = w, RisingMatcher(first_above, increasing_above)
+            found = pairs if stages == 2 else matches
+            before = len(found)
+            matcher.step(start, count, pairs, matches)
+            out.extend((w,) + t for t in found[before:])
+        yield _rows_frame(out, schema)
+
+
+def _rows_frame(rows: list, schema: T.StructType) -> pd.DataFrame:
+    names = [f.name for f in schema.fields]
+    out = pd.DataFrame(rows, columns=names)
+    for f in schema.fields[1:]:
+        if isinstance(f.dataType, T.TimestampType):
+            out[f.name] = pd.to_datetime(out[f.name].astype("int64"), unit="us")
+        else:
+            out[f.name] = out[f.name].astype("int64")
+    return out
 
 
 def _match(counts: DataFrame, first_above: int, increasing_above: int, stages: int) -> DataFrame:
+    """Rows of one word go to one partition, sorted by window; a word holds at
+    most one row per window of the input's time span."""
     schema = PAIR_SCHEMA if stages == 2 else MATCH_SCHEMA
     candidates = counts.where(F.col("count") > F.lit(min(first_above, increasing_above))).select(
         "word", "window_start", "count"
     )
+    ordered = candidates.repartition("word").sortWithinPartitions("word", "window_start")
 
-    def per_word(pdf: pd.DataFrame) -> pd.DataFrame:
-        return match_word(pdf, first_above, increasing_above, stages)
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _match_partition(batches, first_above, increasing_above, stages)
 
-    return candidates.groupBy("word").applyInPandas(per_word, schema)
+    return ordered.mapInPandas(per_partition, schema)
 
 
 def match_followed_by(counts: DataFrame, first_above: int = FIRST_ABOVE,
