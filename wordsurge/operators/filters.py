@@ -93,6 +93,8 @@ def term_matches(messages: DataFrame, terms: DataFrame, id_col: str, text_col: s
                  keys: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """(``keys``, term, ``id_col``, ``carry``) for each message that contains a term.
 
+    ``messages`` holds one row per ``id_col``.
+
     Each message's distinct runs are joined to the term runs on equality (the
     term side is broadcast after a size check), and a (message, term) pair
     matches when the number of joined runs equals the term's run count; runs

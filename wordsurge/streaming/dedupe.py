@@ -10,6 +10,7 @@ until the watermark on ``arrival_ts`` passes the redelivery horizon.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -20,6 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 REDELIVERY_HORIZON = "6 hours"
 _STATE = T.StructType([T.StructField("seen", T.BooleanType())])
+_BUCKET_STATE = T.StructType([T.StructField("seen", T.StringType())])
 
 
 def _horizon_micros(horizon: str) -> int:
@@ -29,46 +31,88 @@ def _horizon_micros(horizon: str) -> int:
     return int(float(value) * scale * 1_000_000)
 
 
-def earliest_per_key(rows: DataFrame, key: str, order: tuple[str, ...], event_col: str | None,
-                     horizon: str = REDELIVERY_HORIZON) -> DataFrame:
+def earliest_per_key(rows: DataFrame, key: str, order: tuple[str, ...], event_col: str,
+                     horizon: str = REDELIVERY_HORIZON, buckets: int = 64) -> DataFrame:
     """One row per non-null ``key``: the first by ``order`` (an append-only stream).
 
-    ``event_col`` carries the watermark that expires a key's state after
-    ``horizon``; rows of a key arriving later than that would start anew.
-    Without ``event_col`` the state is kept for the whole run, which suits a
-    bounded replay feeding a downstream aggregation (Spark does not allow an
-    event-time watermark from this operator to reach one).
+    Keys are hashed into ``buckets`` state groups, so one state call handles
+    many keys at once.  A bucket's state remembers the keys it has emitted
+    with their ``event_col`` time and forgets those older than ``horizon``
+    before the latest time it has seen; a repeat arriving later than that
+    would be emitted again.  The expiry is kept in the state itself, so no
+    watermark reaches downstream aggregations (Spark rejects a watermarked
+    keyed state feeding one).  ``buckets`` is fixed for the life of a
+    checkpoint.
     """
     schema = rows.schema
     horizon_us = _horizon_micros(horizon)
+    names = [f.name for f in schema.fields]
+
+    def keep_first(_bucket: tuple, pdfs: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        frames = [p for p in pdfs if len(p)]
+        if not frames:
+            return
+        latest, seen = json.loads(state.get[0]) if state.exists else (None, {})
+        pdf = pd.concat(frames).sort_values(list(order), kind="stable")
+        firsts = pdf.drop_duplicates(subset=[key], keep="first")
+        keys = firsts[key].astype("int64").astype(str)
+        fresh = firsts[~keys.isin(seen.keys()).to_numpy()]
+        times = (pd.to_datetime(fresh[event_col]).astype("int64") // 1000).tolist()
+        seen.update(zip(fresh[key].astype("int64").astype(str).tolist(), times))
+        newest = int(pd.to_datetime(pdf[event_col]).astype("int64").max() // 1000)
+        latest = newest if latest is None else max(latest, newest)
+        seen = {k: t for k, t in seen.items() if t >= latest - horizon_us}
+        state.update((json.dumps([latest, seen]),))
+        yield fresh[names]
+
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).alias("_bucket")
+    keyed = rows.where(F.col(key).isNotNull()).select(bucket, *names)
+    return keyed.groupBy("_bucket").applyInPandasWithState(
+        keep_first, schema, _BUCKET_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def earliest_line_per_id(messages: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
+    """One row per message id (non-null ids only): its earliest line.
+
+    ``messages`` is a stream of parsed message lines.  The output has the same
+    columns and is append-only.
+    """
+    schema = messages.schema
+    horizon_us = _horizon_micros(horizon)
 
     def keep_first(_key: tuple, pdfs: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
+        if state.exists:
+            return
         frames = [p for p in pdfs if len(p)]
-        if not frames or state.exists:
+        if not frames:
             return
-        pdf = pd.concat(frames)
-        first = pdf.sort_values(list(order), kind="stable").head(1)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames)
+        first = pdf if len(pdf) == 1 else pdf.sort_values(["arrival_ts", "line_id"], kind="stable").head(1)
         state.update((True,))
-        if event_col is not None:
-            latest_us = pd.Timestamp(pdf[event_col].max()).value // 1000
-            state.setTimeoutTimestamp((latest_us + horizon_us) // 1000)
+        latest_us = pd.Timestamp(pdf["arrival_ts"].max()).value // 1000
+        state.setTimeoutTimestamp((latest_us + horizon_us) // 1000)
         yield first
 
-    keyed = rows.where(F.col(key).isNotNull())
-    if event_col is None:
-        timeout = GroupStateTimeout.NoTimeout
-    else:
-        keyed, timeout = keyed.withWatermark(event_col, horizon), GroupStateTimeout.EventTimeTimeout
-    return keyed.groupBy(key).applyInPandasWithState(keep_first, schema, _STATE, "append", timeout)
+    keyed = messages.where(F.col("id").isNotNull()).withWatermark("arrival_ts", horizon)
+    return keyed.groupBy("id").applyInPandasWithState(
+        keep_first, schema, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def earliest_line_per_id(messages: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """One row per message id (non-null ids only): its earliest line.
+def earliest_line_updates(messages: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
+    """Per message id, its earliest line so far, as update-mode changes.
 
-    ``messages`` is a stream of parsed message lines.  The output has the same
-    columns and is append-only.
+    A built-in streaming aggregate keeps the smallest (arrival_ts, line_id,
+    row) per id in buckets of ``horizon`` of arrival time, evicted once the
+    watermark passes them.  Every micro-batch that touches an id emits that
+    id's earliest line; a table that keeps, per id, the earliest of the
+    emitted lines (merge on read) holds one exact row per id.  Unlike the
+    keyed state function above, this runs entirely in the JVM.
     """
-    return earliest_per_key(messages, "id", ("arrival_ts", "line_id"), "arrival_ts", horizon)
+    others = [c for c in messages.columns if c not in ("id", "arrival_ts", "line_id")]
+    keyed = messages.where(F.col("id").isNotNull()).withWatermark("arrival_ts", horizon)
+    first = F.min(F.struct("arrival_ts", "line_id", *others)).alias("_first")
+    return keyed.groupBy("id", F.window("arrival_ts", horizon)).agg(first).select(
+        "id", "_first.*").select(*messages.columns)

@@ -13,6 +13,7 @@ end-of-input watermark would.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -31,7 +32,7 @@ from wordsurge.operators import text as Tx
 from wordsurge.operators.outputs import encode_count_records
 from wordsurge.sources.feed import parse_lines, source_message_stream
 from wordsurge.streaming import tables as Tb
-from wordsurge.streaming.dedupe import REDELIVERY_HORIZON, earliest_line_per_id, earliest_per_key
+from wordsurge.streaming.dedupe import REDELIVERY_HORIZON, earliest_line_updates, earliest_per_key
 from wordsurge.streaming.state import read_state
 
 TREND_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT"
@@ -165,15 +166,15 @@ def trend_stream_job(spark: SparkSession, feed_path: str, stop: DataFrame, paths
 
 
 def archive_replay_job(spark: SparkSession, posts_path: str, stop: DataFrame, paths: JobPaths,
-                       above: int = 10, max_files_per_trigger: int | None = None) -> str:
+                       above: int = 10, redelivery: str = "24 hours",
+                       max_files_per_trigger: int | None = None) -> str:
     """The archive replayed through the trending aggregation as a bounded stream.
 
     Archive rows have no lateness limit: every row counts however late it
     landed, so windows stay open (update mode, changes appended to an update
     log) until the input ends, when the drain appends each window above
-    ``above`` once to the trending table.  Of the rows repeating a post id,
-    the earliest landed is the message; the replay keeps one flag per post id
-    for its whole run to know that.
+    ``above`` once to the trending table.  Of the rows repeating a post id
+    within ``redelivery`` of landing, the earliest landed is the message.
     """
     from wordsurge.functions.time import parse_created_at
     from wordsurge.sources.tables import stream_glob
@@ -189,7 +190,8 @@ def archive_replay_job(spark: SparkSession, posts_path: str, stop: DataFrame, pa
         F.col("author.lang").alias("author_lang"),
     )
     # The earliest landed copy of a post id is the message, as in the batch job.
-    msgs = earliest_per_key(msgs, "post_id", ("ingested_at", "created_at", "source", "author_lang"), None)
+    msgs = earliest_per_key(msgs, "post_id", ("ingested_at", "created_at", "source", "author_lang"),
+                            "ingested_at", redelivery)
     msgs = msgs.where(F.col("author_lang") == "en").withColumn(
         "ts", parse_created_at(F.col("created_at")))
     words = Tx.explode_words(msgs, F.col("source"), ["ts"], "exact")
@@ -361,36 +363,50 @@ RUNNING_SCHEMA = T.StructType([
     T.StructField("word", T.StringType()),
     T.StructField("count", T.LongType()),
 ])
-_COUNT_STATE = T.StructType([T.StructField("seen", T.LongType())])
+_COUNT_STATE = T.StructType([T.StructField("seen", T.StringType())])
+# Hash buckets of words for the running-count state.  Each bucket is one
+# state key holding its words' totals; a few buckets per state partition
+# keep the per-key overhead low.  Fixed for the life of a checkpoint.
+WORD_BUCKETS = 64
 
 
 def _running_counter(key: tuple, pdfs: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    seen = state.get[0] if state.exists else 0
+    """Running counts for the words of one hash bucket; state maps word to count so far."""
     frames = [p for p in pdfs if len(p)]
     if not frames:
         return
-    pdf = pd.concat(frames).sort_values(["arrival_ts", "line_id", "pos"], kind="stable")
-    counts = seen + pd.RangeIndex(1, len(pdf) + 1).to_numpy()
-    state.update((int(counts[-1]),))
+    seen = json.loads(state.get[0]) if state.exists else {}
+    pdf = pd.concat(frames).sort_values(["word", "arrival_ts", "line_id", "pos"], kind="stable")
+    words = pdf["word"]
+    rank = words.groupby(words, sort=False).cumcount().to_numpy() + 1
+    base = words.map(lambda w: seen.get(w, 0)).to_numpy(dtype="int64")
+    counts = base + rank
+    last = pd.Series(counts, index=words.to_numpy()).groupby(level=0).max()
+    seen.update({w: int(c) for w, c in last.items()})
+    state.update((json.dumps(seen),))
     yield pd.DataFrame({
         "line_id": pdf["line_id"].to_numpy(), "pos": pdf["pos"].astype("int32").to_numpy(),
-        "word": key[0], "count": counts.astype("int64"),
+        "word": words.to_numpy(), "count": counts.astype("int64"),
     })
 
 
 def running_word_counts_stream(spark: SparkSession, feed_path: str, paths: JobPaths,
                                trigger: str = "available_now",
-                               max_files_per_trigger: int | None = None) -> str:
+                               max_files_per_trigger: int | None = None,
+                               buckets: int = WORD_BUCKETS) -> str:
     """Rolling count per word, one output per occurrence, as the feed arrives.
 
     Occurrences are ordered by their line's arrival, then line id, then
-    position; the per-word total so far is checkpointed keyed state, so the
-    output does not depend on how the feed is cut into micro-batches.
+    position.  Words are grouped into ``buckets`` hash buckets, and each
+    bucket's state maps its words to their totals so far, so one state call
+    handles many words at once; the state is checkpointed, and the output does
+    not depend on how the feed is cut into micro-batches.
     """
     table, ckpt = paths.table("running"), paths.checkpoint("running")
     parsed = parse_lines(source_message_stream(spark, feed_path, max_files_per_trigger))
-    words = _english_feed_words(parsed).select("line_id", "arrival_ts", "pos", "word")
-    out = words.groupBy("word").applyInPandasWithState(
+    words = _english_feed_words(parsed).select(
+        F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket"), "line_id", "arrival_ts", "pos", "word")
+    out = words.groupBy("bucket").applyInPandasWithState(
         _running_counter, RUNNING_SCHEMA, _COUNT_STATE, "append", GroupStateTimeout.NoTimeout
     )
     wait(_start(out.writeStream.format("parquet"), trigger, ckpt, table))
@@ -405,16 +421,19 @@ def land_feed_messages(spark: SparkSession, feed_path: str, paths: JobPaths,
                        max_files_per_trigger: int | None = None) -> str:
     """Lands feed messages into a table keyed by id, earliest arrival kept.
 
-    Corrupt lines go to a quarantine table.  Landing the same lines again adds
-    nothing: the table reads as one row per id, the earliest landed.
+    Corrupt lines go to a quarantine table.  Each micro-batch appends the
+    earliest line of every id it touched; the table is merged on read to one
+    row per id, the earliest, so landing the same lines again changes nothing.
     """
     table, ckpt = paths.table("messages"), paths.checkpoint("messages")
     parsed = parse_lines(source_message_stream(spark, feed_path, max_files_per_trigger))
     quarantine = quarantine_stream(parsed, paths.table("quarantine"), paths.checkpoint("quarantine"), trigger)
-    first = earliest_line_per_id(parsed.where(F.col("kind") == "message"), horizon)
     cols = ["id", "line_id", "arrival_ts", "created_at", "ts", "text", "text_kind", "reply_to",
             "user_id", "user_lang", "user_location", "user_text", "lon", "lat"]
-    query = _start(first.select(*cols).writeStream.foreachBatch(Tb.commit_writer(table)), trigger, ckpt)
+    msgs = parsed.where(F.col("kind") == "message").select(*cols)
+    first = earliest_line_updates(msgs, horizon)
+    query = _start(first.writeStream.foreachBatch(Tb.commit_writer(table)).outputMode("update"),
+                   trigger, ckpt)
     wait(query, quarantine)
     return table
 
@@ -433,28 +452,38 @@ def subscription_capture_job(spark: SparkSession, feed_path: str, subscriptions:
                              max_files_per_trigger: int | None = None) -> str:
     """Matches every feed message against all subscriptions and lands the matches.
 
-    Messages are de-duplicated by id (earliest line), then each micro-batch
-    is matched with the batch subscription matcher and written partitioned by
-    subscription.
+    Each micro-batch carries the earliest line of every id it touched; it is
+    matched with the batch subscription matcher and written partitioned by
+    subscription.  The table is merged on read to one row per (sub_id, id).
     """
     from wordsurge.operators.subscriptions import subscription_matches
 
     table, ckpt = paths.table("captures"), paths.checkpoint("captures")
     parsed = parse_lines(source_message_stream(spark, feed_path, max_files_per_trigger))
-    first = earliest_line_per_id(parsed.where(F.col("kind") == "message"), horizon)
-    msgs = first.select("id", "line_id", "text", F.col("user_id").alias("author_id"),
-                        F.col("reply_to").alias("in_reply_to_user_id"), "lon", "lat")
+    msgs = parsed.where(F.col("kind") == "message").select(
+        "id", "line_id", "arrival_ts", "text", F.col("user_id").alias("author_id"),
+        F.col("reply_to").alias("in_reply_to_user_id"), "lon", "lat")
+    first = earliest_line_updates(msgs, horizon)
 
     def match(batch: DataFrame) -> DataFrame:
-        hits = subscription_matches(batch, subscriptions, id_col="id")
-        return hits.join(batch.select("id", "line_id"), "id").select("sub_id", "id", "line_id")
-
-    query = _start(msgs.writeStream.foreachBatch(Tb.commit_writer(table, match, ("sub_id",))),
-                   trigger, ckpt)
+        # A batch can carry an id twice (its lines fell in two arrival
+        # buckets); the matcher wants one row per message, the earliest.
+        others = [c for c in batch.columns if c != "id"]
+        one = batch.groupBy("id").agg(
+            F.min(F.struct("arrival_ts", "line_id", *[c for c in others if c not in ("arrival_ts", "line_id")]))
+            .alias("m")).select("id", "m.*")
+        hits = subscription_matches(one, subscriptions, id_col="id")
+        return hits.join(one.select("id", "line_id", "arrival_ts"), "id").select(
+            "sub_id", "id", "line_id", "arrival_ts")
+
+    query = _start(first.writeStream.foreachBatch(Tb.commit_writer(table, match, ("sub_id",)))
+                   .outputMode("update"), trigger, ckpt)
     wait(query)
     return table
 
 
 def read_captures(spark: SparkSession, table: str) -> DataFrame:
-    rows = Tb.read_commits(spark, table, "sub_id BIGINT, id BIGINT, line_id BIGINT")
-    return rows.select("sub_id", "id", "line_id")
+    """Captured matches, merged on read: one row per (sub_id, id), earliest line."""
+    rows = Tb.read_commits(spark, table, "sub_id BIGINT, id BIGINT, line_id BIGINT, arrival_ts TIMESTAMP")
+    first = F.min(F.struct("arrival_ts", "line_id")).alias("first")
+    return rows.groupBy("sub_id", "id").agg(first).select("sub_id", "id", F.col("first.line_id").alias("line_id"))
