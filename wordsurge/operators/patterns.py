@@ -92,18 +92,6 @@ def _micros(series: pd.Series) -> list[int]:
     return (series.astype("datetime64[us]").astype("int64")).tolist()
 
 
-def _frame(word: str, rows: list, schema: T.StructType) -> pd.DataFrame:
-    names = [f.name for f in schema.fields]
-    out = pd.DataFrame(rows, columns=names[1:]) if rows else pd.DataFrame(columns=names[1:])
-    for f in schema.fields[1:]:
-        if isinstance(f.dataType, T.TimestampType):
-            out[f.name] = pd.to_datetime(out[f.name].astype("int64"), unit="us")
-        else:
-            out[f.name] = out[f.name].astype("int64")
-    out.insert(0, "word", word)
-    return out
-
-
 def _match_partition(batches: Iterator[pd.DataFrame], first_above: int, increasing_above: int,
                      stages: int) -> Iterator[pd.DataFrame]:
     """Matches every word of one partition, rows sorted by (word, window_start).
@@ -175,35 +163,48 @@ def match_rising(counts: DataFrame, first_above: int = FIRST_ABOVE,
 
 
 def stream_matcher(first_above: int = FIRST_ABOVE, increasing_above: int = INCREASING_ABOVE):
-    """The function for ``applyInPandasWithState`` on a stream of windows keyed by word.
+    """The function for ``applyInPandasWithState`` on a stream of windows keyed by word bucket.
 
-    Each call gets the new windows of one word.  They are sorted and fed after
-    the state's last window; a window not later than that is a repeat and is
-    skipped, so redelivered input changes nothing.
+    Words are hashed into buckets, one state key each; a bucket's state maps
+    each of its words to that word's matcher.  Each call gets the new windows
+    of one bucket; per word they are sorted and fed after the word's last
+    window, and a window not later than that is a repeat and is skipped, so
+    redelivered input changes nothing.
     """
 
     def fn(key: tuple, pdfs: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        word = key[0]
-        if state.exists:
-            matcher = RisingMatcher.from_json(state.get[0], first_above, increasing_above)
-        else:
-            matcher = RisingMatcher(first_above, increasing_above)
         frames = [p for p in pdfs if len(p)]
-        matches: list = []
-        if frames:
-            pdf = pd.concat(frames).sort_values("window_start", kind="stable")
-            pdf = pdf.drop_duplicates(subset=["window_start"])
-            pairs: list = []
-            for start, count in zip(_micros(pdf["window_start"]), pdf["count"].astype("int64").tolist()):
+        if not frames:
+            return
+        words = json.loads(state.get[0]) if state.exists else {}
+        pdf = pd.concat(frames).sort_values(["word", "window_start"], kind="stable")
+        pdf = pdf.drop_duplicates(subset=["word", "window_start"])
+        out: list = []
+        for word, rows in pdf.groupby("word", sort=False):
+            saved = words.get(word)
+            matcher = (RisingMatcher(first_above, increasing_above, *saved) if saved
+                       else RisingMatcher(first_above, increasing_above))
+            matches: list = []
+            for start, count in zip(_micros(rows["window_start"]), rows["count"].astype("int64").tolist()):
                 if matcher.last_start is not None and start <= matcher.last_start:
                     continue
-                matcher.step(start, count, pairs, matches)
-        state.update((matcher.to_json(),))
-        yield _frame(word, matches, MATCH_SCHEMA)
+                matcher.step(start, count, [], matches)
+            out.extend((word,) + m for m in matches)
+            words[word] = [matcher.waiting, matcher.pending, matcher.last_start]
+        state.update((json.dumps(words),))
+        yield _rows_frame(out, MATCH_SCHEMA)
 
     return fn
 
 
+ALERT_BUCKETS = 64
+
+
+def word_bucket(buckets: int = ALERT_BUCKETS):
+    """Hash bucket of a word, the state key of the streaming matcher."""
+    return F.pmod(F.xxhash64("word"), F.lit(buckets))
+
+
 STATE_SCHEMA = T.StructType([T.StructField("matcher", T.StringType())])
 
 

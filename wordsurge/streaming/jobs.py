@@ -249,8 +249,9 @@ def alert_stream_job(spark: SparkSession, trending_table: str, alerts_path: str,
     The per-word matcher state survives restarts in the checkpoint, and the
     text sink's commit log makes every alert line appear once.
     """
-    trend = read_trending_stream(spark, trending_table).select("word", "window_start", "count")
-    matches = trend.groupBy("word").applyInPandasWithState(
+    trend = read_trending_stream(spark, trending_table).select(
+        P.word_bucket().alias("bucket"), "word", "window_start", "count")
+    matches = trend.groupBy("bucket").applyInPandasWithState(
         P.stream_matcher(), P.MATCH_SCHEMA, P.STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     alerts = P.format_alerts(matches).select("value")
