@@ -215,3 +215,44 @@ def test_subscription_capture(spark, sf01, landing, rows):
     got = [(r.sub_id, r.id, r.line_id) for r in J.read_captures(spark, table).collect()]
     assert len(got) == len(set(got))
     assert set(got) == want
+
+
+def test_feed_capture_restart(spark, feed_table):
+    folder = os.path.join(tempfile.mkdtemp(prefix="landing-"), "feed")
+    land(folder, feed_table, range(2))
+    job = paths()
+    table, ckpt = job.table("lines"), job.checkpoint("lines")
+    J.wait(J.capture_feed(spark, folder, table, ckpt))
+    land(folder, feed_table, range(2, CHUNKS))
+    J.wait(J.capture_feed(spark, folder, table, ckpt, max_files_per_trigger=1))
+    got = collections.Counter((r.line_id, r.value) for r in spark.read.parquet(table).collect())
+    want = collections.Counter((r["line_id"], r["value"]) for r in feed_table.to_pylist())
+    assert got == want
+
+
+def test_published_records(spark, trending_table):
+    out = tempfile.mkdtemp(prefix="publish-")
+    J.wait(J.count_records_publish_job(spark, trending_table, f"{out}/ckpt", "trending-words",
+                                       sink_path=f"{out}/records"))
+    got = collections.Counter(r.value for r in spark.read.text(f"{out}/records").collect())
+    from wordsurge.operators.outputs import encode_count_records
+
+    want = collections.Counter(r.value for r in encode_count_records(J.read_trending(spark, trending_table)).collect())
+    assert got == want
+
+
+def test_zero_lateness_counts(spark, landing, stop, rows, stop_set):
+    """With zero lateness, a window's count can only miss rows that came after it closed."""
+    table = J.stream_window_counts(spark, landing, stop, paths(), "0 seconds", max_files_per_trigger=1)
+    got = {(r.window_start, r.word): r["count"] for r in J.read_trending(spark, table).collect()}
+    full = collections.Counter()
+    for r in one_per_message([r for r in rows if r["parsed"].get("ts") is not None]):
+        p = r["parsed"]
+        if p["user_lang"] != "en":
+            continue
+        start = p["ts"].replace(microsecond=0) - datetime.timedelta(seconds=p["ts"].second % 10)
+        for w in R.exact_words(R.chosen_text(p)):
+            if w not in stop_set:
+                full[(start, w)] += 1
+    assert got and all(0 < c <= full[k] for k, c in got.items())
+    assert sum(got.values()) <= sum(full.values())
