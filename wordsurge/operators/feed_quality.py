@@ -64,16 +64,20 @@ def feed_line_audit(parsed: DataFrame) -> DataFrame:
 
     status is 'corrupt' or the line's kind.  A line is a duplicate when an
     earlier-arriving line (by arrival_ts, then line_id) has the same value.
-    Both sides are aggregated by value before they meet, so a value sent many
-    times never gathers its lines in one task.
+    Both sides are aggregated by the line's digest before they meet, so a
+    value sent many times never gathers its lines in one task.
     """
     status = F.when(F.col("corrupt_record").isNotNull(), "corrupt").otherwise(F.col("kind"))
-    lines = parsed.select("value", "feed_partition", "arrival_ts", "line_id", status.alias("status"))
-    per_group = lines.groupBy("value", "feed_partition", "status").agg(F.count(F.lit(1)).alias("n"))
-    first = lines.groupBy("value").agg(
+    # Lines are compared by a SHA-256 digest and their length: 40 bytes per
+    # line cross the shuffles instead of lines of up to tens of kilobytes.
+    digest = F.struct(F.unhex(F.sha2(F.col("value"), 256)).alias("sha"), F.length("value").alias("len"))
+    lines = parsed.select(digest.alias("digest"), "feed_partition", "arrival_ts", "line_id",
+                          status.alias("status"))
+    per_group = lines.groupBy("digest", "feed_partition", "status").agg(F.count(F.lit(1)).alias("n"))
+    first = lines.groupBy("digest").agg(
         F.min_by(F.struct("feed_partition", "status"), F.struct("arrival_ts", "line_id")).alias("first")
     )
-    joined = per_group.join(first, "value")
+    joined = per_group.join(first, "digest")
     holds_first = ((F.col("first.feed_partition") == F.col("feed_partition"))
                    & (F.col("first.status") == F.col("status"))).cast("long")
     return (joined.groupBy("feed_partition", "status")
