@@ -1,6 +1,8 @@
 """Word extraction rules on hand-written texts."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from wordsurge.functions import text as T
@@ -66,3 +68,21 @@ def test_term_runs(spark):
     df = spark.createDataFrame([("#Kite! kites big_data 2x",)], "t string")
     (row,) = df.select(T.term_runs(F.col("t")).alias("w")).collect()
     assert row.w == ["kite", "kites", "big_data", "2x"]
+
+
+# Characters for generated texts: every separator kind, no-break and other
+# spaces, vertical tab, letters of several scripts with their case pairs,
+# digits, punctuation, combining marks, and characters outside the BMP.
+ALPHABET = (" \t\n\r\f\x0b\u00a0\u2003" "aZkIT\u00e9\u00c9\u00df" "\u03a3\u03c3\u0391\u0430\u0416"
+            "\u0130\u0131\u05d0\u4e2d" "09.,#@!'-_" "\u0301\u0308" "\U0001F600\U0001D400")
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.text(alphabet=ALPHABET, max_size=30), min_size=50, max_size=50))
+def test_exact_words_match_step_model(spark, texts):
+    from tests.reference import exact_words as model
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.w for r in df.select("i", T.exact_words(F.col("t")).alias("w")).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == model(text), repr(text)

@@ -81,7 +81,10 @@ def running_word_counts(words: DataFrame, order: tuple[str, ...] = ("ts", "id",
 
     spark = words.sparkSession
     keys = [F.col("word")] + [F.col(c).asc_nulls_first() for c in order]
-    n = partitions or spark.sparkContext.defaultParallelism
+    # As many ranges as the session's shuffle partitions (sized for the data),
+    # and at least one per core.
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                          spark.sparkContext.defaultParallelism)
     # Range bounds come from a sample, so two evaluations of the same plan
     # may cut the rows differently.  Both passes below must see the same
     # partitions: checkpoint the sorted ranges once to the shared folder.
