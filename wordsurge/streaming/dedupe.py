@@ -1,11 +1,13 @@
-"""Earliest line per message id on a stream.
-
-Redelivered lines repeat a message under a new line id, usually a little
-later.  Spark's built-in streaming de-duplication keeps whichever copy it
-meets first inside a micro-batch; where the kept line itself matters (its
-line id and arrival time are reported), this keyed state function keeps the
-earliest arrival (then the smallest line id) instead.  State per id lives
-until the watermark on ``arrival_ts`` passes the redelivery horizon.
+"""Earliest copy per key on a stream.
+
+Redelivered lines repeat a message under a new line id, and an archive lands
+some posts twice, usually a little later.  Spark's built-in streaming
+de-duplication keeps whichever copy it meets first inside a micro-batch.
+Where the kept copy matters (its line id and arrival time are reported, or
+copies may differ), the functions here keep the earliest copy instead: a
+built-in update-mode aggregate merged on read, or, where a downstream
+aggregation needs an append-only input, a keyed state function over hash
+buckets of keys.
 """
 
 from __future__ import annotations
@@ -20,7 +22,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 REDELIVERY_HORIZON = "6 hours"
-_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
 _BUCKET_STATE = T.StructType([T.StructField("seen", T.StringType())])
 
 
@@ -71,36 +72,6 @@ def earliest_per_key(rows: DataFrame, key: str, order: tuple[str, ...], event_co
         keep_first, schema, _BUCKET_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def earliest_line_per_id(messages: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """One row per message id (non-null ids only): its earliest line.
-
-    ``messages`` is a stream of parsed message lines.  The output has the same
-    columns and is append-only.
-    """
-    schema = messages.schema
-    horizon_us = _horizon_micros(horizon)
-
-    def keep_first(_key: tuple, pdfs: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            return
-        frames = [p for p in pdfs if len(p)]
-        if not frames:
-            return
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames)
-        first = pdf if len(pdf) == 1 else pdf.sort_values(["arrival_ts", "line_id"], kind="stable").head(1)
-        state.update((True,))
-        latest_us = pd.Timestamp(pdf["arrival_ts"].max()).value // 1000
-        state.setTimeoutTimestamp((latest_us + horizon_us) // 1000)
-        yield first
-
-    keyed = messages.where(F.col("id").isNotNull()).withWatermark("arrival_ts", horizon)
-    return keyed.groupBy("id").applyInPandasWithState(
-        keep_first, schema, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-
 def earliest_line_updates(messages: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
     """Per message id, its earliest line so far, as update-mode changes.
 
@@ -108,8 +79,8 @@ def earliest_line_updates(messages: DataFrame, horizon: str = REDELIVERY_HORIZON
     row) per id in buckets of ``horizon`` of arrival time, evicted once the
     watermark passes them.  Every micro-batch that touches an id emits that
     id's earliest line; a table that keeps, per id, the earliest of the
-    emitted lines (merge on read) holds one exact row per id.  Unlike the
-    keyed state function above, this runs entirely in the JVM.
+    emitted lines (merge on read) holds one exact row per id.  It runs
+    entirely in the JVM.
     """
     others = [c for c in messages.columns if c not in ("id", "arrival_ts", "line_id")]
     keyed = messages.where(F.col("id").isNotNull()).withWatermark("arrival_ts", horizon)

@@ -26,7 +26,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wordsurge.operators import counts as C
 from wordsurge.operators import feed_quality as Q
-from wordsurge.operators import filters as Fl
 from wordsurge.operators import patterns as P
 from wordsurge.operators import text as Tx
 from wordsurge.operators.outputs import encode_count_records
