@@ -87,3 +87,18 @@ def test_alerts_and_exports(spark, sf01):
     assert exported == sorted(archive.counts_as_table(spark, sf01).collect())
     feed = {r.word: (r["count"], r.height) for r in archive.chart_feed_job(spark, sf01).collect()}
     assert feed == {r.word: (r["count"], r.height) for r in archive.chart_feed(spark, sf01).collect()}
+
+
+def test_versioned_merge(spark):
+    import tempfile
+
+    from wordsurge.operators.state import merge_into_versioned, read_latest_version
+
+    table = tempfile.mkdtemp(prefix="authors-") + "/t"
+    first = spark.createDataFrame([(1, "a", 10), (2, "b", 20)], "author_id long, name string, post_id long")
+    merge_into_versioned(first, table, "author_id", "post_id")
+    later = spark.createDataFrame([(1, "a2", 15), (2, "old", 5), (3, "c", 1)],
+                                  "author_id long, name string, post_id long")
+    merged = merge_into_versioned(later, table, "author_id", "post_id")
+    assert sorted(merged.collect()) == [(1, "a2", 15), (2, "b", 20), (3, "c", 1)]
+    assert sorted(read_latest_version(spark, table).collect()) == sorted(merged.collect())

@@ -37,3 +37,38 @@ def upsert_latest(current: DataFrame | None, updates: DataFrame, key: str, order
     rows = updates if current is None else current.unionByName(updates)
     keep = [c for c in rows.columns if c != key]
     return latest_by_key(rows, key, [F.col(order_col)], keep).select(*rows.columns)
+
+
+def _versions(spark, table: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(path)]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
+
+
+def read_latest_version(spark, table: str) -> DataFrame | None:
+    """The newest version of a versioned table, or None when it has none yet."""
+    versions = _versions(spark, table)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{table.rstrip('/')}/version={versions[-1]}")
+
+
+def merge_into_versioned(updates: DataFrame, table: str, key: str, order_col: str) -> DataFrame:
+    """Upserts ``updates`` into a versioned table keyed by ``key``; returns the new version.
+
+    Rows of the newest version and the updates are merged per key, keeping
+    the row largest by ``order_col``, and written as the next version, so
+    readers of the current version are never disturbed and a failed merge
+    leaves no partial version behind the latest one.
+    """
+    spark = updates.sparkSession
+    current = read_latest_version(spark, table)
+    merged = upsert_latest(current, updates, key, order_col)
+    versions = _versions(spark, table)
+    target = f"{table.rstrip('/')}/version={(versions[-1] + 1) if versions else 0}"
+    merged.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)

@@ -425,8 +425,12 @@ def source_bounded_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_author_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest profile of every author, merged into an author table keyed by author_id."""
-    from wordsurge.operators.state import upsert_latest
+    """Latest profile of every author, merged into an author table keyed by author_id.
+
+    The profile of an author is the one of their largest post id (the latest
+    landed copy of it); merging again with newer posts updates changed rows.
+    """
+    from wordsurge.operators.state import merge_into_versioned
     from wordsurge.workspace import run_dir
 
     profiles = posts(spark, data_dir).where(F.col("author.id").isNotNull()).select(
@@ -435,10 +439,9 @@ def latest_author_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("author.text").alias("text"), "post_id",
         F.struct("post_id", "ingested_at").alias("_version"),
     )
-    path = run_dir(spark, "author_table")
-    upsert_latest(None, profiles, "author_id", "_version").drop("_version") \
-        .write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    table = run_dir(spark, "author_table")
+    merged = merge_into_versioned(profiles, table, "author_id", "_version")
+    return merged.drop("_version")
 
 
 # ---------------------------------------------------------------------------
