@@ -90,10 +90,11 @@ def term_table(terms: DataFrame, term_col: str = "term", keys: Sequence[str] = (
 
 
 def term_matches(messages: DataFrame, terms: DataFrame, id_col: str, text_col: str = "text",
-                 keys: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+                 keys: Sequence[str] = (), carry: Sequence[str] = (), runs_ready: bool = False) -> DataFrame:
     """(``keys``, term, ``id_col``, ``carry``) for each message that contains a term.
 
-    ``messages`` holds one row per ``id_col``.
+    ``messages`` holds one row per ``id_col``; with ``runs_ready``,
+    ``text_col`` already holds each message's distinct runs.
 
     Each message's distinct runs are joined to the term runs on equality (the
     term side is broadcast after a size check), and a (message, term) pair
@@ -102,9 +103,8 @@ def term_matches(messages: DataFrame, terms: DataFrame, id_col: str, text_col: s
     shuffled, keyed by message.  ``carry`` columns depend on the message only
     and ride along instead of being joined back.
     """
-    runs = messages.select(
-        F.col(id_col), *carry, F.explode(F.array_distinct(term_runs(F.col(text_col)))).alias("run")
-    )
+    text_runs = F.col(text_col) if runs_ready else F.array_distinct(term_runs(F.col(text_col)))
+    runs = messages.select(F.col(id_col), *carry, F.explode(text_runs).alias("run"))
     joined = runs.join(broadcast_if_small(terms), on="run", how="inner")
     return (
         joined.groupBy(*keys, "term", id_col, *carry, "n_runs")
@@ -130,6 +130,13 @@ def filter_track_terms(messages: DataFrame, terms: DataFrame, id_col: str = "pos
     return messages.join(track_term_ids(messages, terms, id_col, text_col), on=id_col, how="left_semi")
 
 
+# A stand-in word run that no text produces (runs hold only letters, digits
+# and underscore): messages that meet the box or user test carry it, and a
+# stand-in term made of it matches them, so one join answers all three parts.
+_PREDICATE_RUN = "\u0000"
+_PREDICATE_TERM = "\u0000predicate"
+
+
 def subscription_ids(messages: DataFrame, terms: DataFrame | None = None,
                      boxes: Sequence[Box] | None = None, ids: Sequence[int] | None = None,
                      id_col: str = "post_id", text_col: str = "text", lon: str = "lon",
@@ -138,25 +145,29 @@ def subscription_ids(messages: DataFrame, terms: DataFrame | None = None,
     """Distinct ids of messages matching the terms, boxes or user ids of one subscription.
 
     A part that is None or empty adds nothing; giving no part at all is an
-    error.  Box and user tests are one predicate over the messages; terms
-    are an equi-join on word runs; the two id sets are united.
+    error.  The messages are read once: the box and user tests mark a
+    message with a stand-in run, the terms gain a stand-in term of that run,
+    and one equi-join on runs finds every match.
     """
     if terms is None and not boxes and not ids:
         raise ValueError("a subscription needs terms, boxes or user ids")
     preds = [p for p in (box_predicate(F.col(lon), F.col(lat), boxes or []),
                          user_predicate(ids or [], F.col(author), F.col(reply_to))) if p is not None]
-    parts = []
+    spark = messages.sparkSession
+    none = F.array().cast("array<string>")
+    runs = F.coalesce(F.array_distinct(term_runs(F.col(text_col))), none) if terms is not None else none
+    table = term_table(terms) if terms is not None else None
     if preds:
         pred = preds[0]
         for p in preds[1:]:
             pred = pred | p
-        parts.append(messages.where(F.coalesce(pred, F.lit(False))).select(id_col))
-    if terms is not None:
-        parts.append(term_matches(messages, term_table(terms), id_col, text_col).select(id_col))
-    out = parts[0]
-    for extra in parts[1:]:
-        out = out.unionByName(extra)
-    return out.distinct()
+        runs = F.when(F.coalesce(pred, F.lit(False)),
+                      F.concat(F.array(F.lit(_PREDICATE_RUN)), runs)).otherwise(runs)
+        marker = spark.range(1).select(F.lit(_PREDICATE_TERM).alias("term"), F.lit(1).alias("n_runs"),
+                                       F.lit(_PREDICATE_RUN).alias("run"))
+        table = marker if table is None else table.unionByName(marker)
+    marked = messages.select(F.col(id_col), runs.alias("_runs"))
+    return term_matches(marked, table, id_col, "_runs", runs_ready=True).select(id_col).distinct()
 
 
 def filter_subscription(messages: DataFrame, terms: DataFrame | None = None,
