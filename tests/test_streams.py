@@ -256,3 +256,20 @@ def test_zero_lateness_counts(spark, landing, stop, rows, stop_set):
                 full[(start, w)] += 1
     assert got and all(0 < c <= full[k] for k, c in got.items())
     assert sum(got.values()) <= sum(full.values())
+
+
+def test_arrival_windows_add_up(spark, landing, stop, rows, stop_set):
+    table = J.arrival_window_job(spark, landing, stop, paths(), max_files_per_trigger=1)
+    got = J.read_trending(spark, table).collect()
+    totals = collections.Counter()
+    for r in got:
+        assert r["count"] > 0
+        assert r.window_end - r.window_start == datetime.timedelta(seconds=10)
+        assert r.window_start.timestamp() % 10 == 0
+        totals[r.word] += r["count"]
+    want = collections.Counter()
+    for r in rows:
+        p = r["parsed"]
+        if p["kind"] == "message" and p["user_lang"] == "en":
+            want.update(w for w in R.exact_words(R.chosen_text(p)) if w not in stop_set)
+    assert totals == want

@@ -71,6 +71,14 @@ def wait(*queries: StreamingQuery) -> None:
         q.awaitTermination()
 
 
+def _feed(spark: SparkSession, feed: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed stream: a landing folder path, or a stream of lines already opened
+    (e.g. ``source_message_stream(spark, format="kafka", options=...)``)."""
+    if isinstance(feed, DataFrame):
+        return feed
+    return source_message_stream(spark, feed, max_files_per_trigger)
+
+
 def _message_key(df: DataFrame) -> DataFrame:
     """Adds the de-duplication key: the id, or the line itself when there is no id."""
     return df.withColumn("_line_if_no_id", F.when(F.col("id").isNull(), F.col("line_id")))
@@ -90,11 +98,10 @@ def _one_line_per_message(df: DataFrame, watermark_col: str, delay: str) -> Data
 # ---------------------------------------------------------------------------
 # Raw feed
 
-def capture_feed(spark: SparkSession, feed_path: str, table: str, checkpoint: str,
+def capture_feed(spark: SparkSession, feed_path: str | DataFrame, table: str, checkpoint: str,
                  trigger: str = "available_now", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Copies feed lines, unchanged, into a table; progress kept in the checkpoint."""
-    lines = source_message_stream(spark, feed_path, max_files_per_trigger).select(
-        "line_id", "arrival_ts", "value")
+    lines = _feed(spark, feed_path, max_files_per_trigger).select("line_id", "arrival_ts", "value")
     return _start(lines.writeStream.format("parquet"), trigger, checkpoint, table)
 
 
@@ -140,7 +147,7 @@ def drain_windows(spark: SparkSession, checkpoint: str, table: str, above: int)
     Tb.write_commit(open_windows, table, Tb.DRAIN)
 
 
-def trend_stream_job(spark: SparkSession, feed_path: str, stop: DataFrame, paths: JobPaths,
+def trend_stream_job(spark: SparkSession, feed_path: str | DataFrame, stop: DataFrame, paths: JobPaths,
                      trigger: str = "available_now", late_after: str = "3 hours",
                      above: int = 10, drain: bool = True,
                      max_files_per_trigger: int | None = None) -> str:
@@ -153,7 +160,7 @@ def trend_stream_job(spark: SparkSession, feed_path: str, stop: DataFrame, paths
     table, ckpt = paths.table("trending"), paths.checkpoint("trending")
     if drain and Tb.exists(spark, Tb.commit_path(table, Tb.DRAIN)):
         raise RuntimeError(f"{table} was drained; its input has ended")
-    parsed = parse_lines(source_message_stream(spark, feed_path, max_files_per_trigger))
+    parsed = parse_lines(_feed(spark, feed_path, max_files_per_trigger))
     quarantine = quarantine_stream(parsed, paths.table("quarantine"), paths.checkpoint("quarantine"), trigger)
     trending = trending_stream(parsed, stop, late_after, above=above)
     query = _start(trending.writeStream.foreachBatch(Tb.commit_writer(table)).outputMode("append"),
@@ -203,12 +210,33 @@ def archive_replay_job(spark: SparkSession, posts_path: str, stop: DataFrame, pa
     return table
 
 
+def arrival_window_job(spark: SparkSession, feed_path: str | DataFrame, stop: DataFrame,
+                       paths: JobPaths, trigger: str = "available_now", size: str = C.WINDOW,
+                       max_files_per_trigger: int | None = None) -> str:
+    """Non-stop English words counted in windows of processing time, as they arrive.
+
+    Each occurrence is stamped with the time its micro-batch runs; the
+    watermark on that stamp closes windows as the clock moves, and each
+    closed window is appended once.  The windows are not reproducible, but
+    per word the counts add up to its occurrences.
+    """
+    table, ckpt = paths.table("arrival_windows"), paths.checkpoint("arrival_windows")
+    parsed = parse_lines(_feed(spark, feed_path, max_files_per_trigger))
+    msgs = parsed.where((F.col("kind") == "message") & (F.col("user_lang") == "en"))
+    words = Tx.explode_words(msgs, Q.choose_text(msgs, "text"), [], "exact")
+    stamped = Tx.remove_stop_words(words.select("word"), stop).withColumn("arrived", F.current_timestamp())
+    counts = C.window_counts(stamped.withWatermark("arrived", "0 seconds"), "arrived", size)
+    wait(_start(counts.writeStream.foreachBatch(Tb.commit_writer(table)).outputMode("append"), trigger, ckpt))
+    drain_windows(spark, ckpt, table, 0)
+    return table
+
+
 def read_trending(spark: SparkSession, table: str) -> DataFrame:
     return Tb.read_commits(spark, table, TREND_SCHEMA).select(
         "window_start", "window_end", "word", "count")
 
 
-def stream_window_counts(spark: SparkSession, feed_path: str, stop: DataFrame, paths: JobPaths,
+def stream_window_counts(spark: SparkSession, feed_path: str | DataFrame, stop: DataFrame, paths: JobPaths,
                          lateness: str = "0 seconds", max_files_per_trigger: int | None = None) -> str:
     """Event-time window counts of the live feed with a fixed allowed lateness.
 
@@ -216,7 +244,7 @@ def stream_window_counts(spark: SparkSession, feed_path: str, stop: DataFrame, p
     stream must; the remaining open windows are drained at the end.
     """
     table, ckpt = paths.table("window_counts"), paths.checkpoint("window_counts")
-    parsed = parse_lines(source_message_stream(spark, feed_path, max_files_per_trigger))
+    parsed = parse_lines(_feed(spark, feed_path, max_files_per_trigger))
     msgs = parsed.where((F.col("kind") == "message") & F.col("ts").isNotNull())
     msgs = _one_line_per_message(msgs, "ts", lateness)
     words = Tx.explode_words(msgs.where(F.col("user_lang") == "en"), Q.choose_text(msgs, "text"),
@@ -286,7 +314,7 @@ def _english_feed_words(parsed: DataFrame, field: str = "text") -> DataFrame:
                             ["line_id", "id", "ts", "arrival_ts"], "exact")
 
 
-def totals_job(spark: SparkSession, feed_path: str, paths: JobPaths, name: str, field: str,
+def totals_job(spark: SparkSession, feed_path: str | DataFrame, paths: JobPaths, name: str, field: str,
                trigger: str = "available_now", horizon: str = REDELIVERY_HORIZON,
                max_files_per_trigger: int | None = None) -> str:
     """All-time word totals of one field of English feed messages.
@@ -297,7 +325,7 @@ def totals_job(spark: SparkSession, feed_path: str, paths: JobPaths, name: str,
     the current table is the largest total per word.
     """
     table, ckpt = paths.table(name), paths.checkpoint(name)
-    parsed = parse_lines(source_message_stream(spark, feed_path, max_files_per_trigger))
+    parsed = parse_lines(_feed(spark, feed_path, max_files_per_trigger))
     msgs = _one_line_per_message(parsed.where(F.col("kind") == "message"), "arrival_ts", horizon)
     totals = _english_feed_words(msgs, field).groupBy("word").count()
     wait(_start(totals.writeStream.foreachBatch(Tb.commit_writer(table)).outputMode("update"),
@@ -310,7 +338,7 @@ def read_totals(spark: SparkSession, table: str) -> DataFrame:
     return rows.groupBy("word").agg(F.max("count").alias("count"))
 
 
-def word_seen_job(spark: SparkSession, feed_path: str, paths: JobPaths,
+def word_seen_job(spark: SparkSession, feed_path: str | DataFrame, paths: JobPaths,
                   trigger: str = "available_now", max_files_per_trigger: int | None = None) -> str:
     """Latest occurrence of every word of English feed lines, stop words kept.
 
@@ -319,7 +347,7 @@ def word_seen_job(spark: SparkSession, feed_path: str, paths: JobPaths,
     each micro-batch appends the changed rows to a lookup table.
     """
     table, ckpt = paths.table("word_seen"), paths.checkpoint("word_seen")
-    parsed = parse_lines(source_message_stream(spark, feed_path, max_files_per_trigger))
+    parsed = parse_lines(_feed(spark, feed_path, max_files_per_trigger))
     words = _english_feed_words(parsed)
     latest = words.groupBy("word").agg(
         F.max_by(F.struct("id", "line_id", "arrival_ts", "ts"),
@@ -390,7 +418,7 @@ def _running_counter(key: tuple, pdfs: Iterable[pd.DataFrame], state) -> Iterato
     })
 
 
-def running_word_counts_stream(spark: SparkSession, feed_path: str, paths: JobPaths,
+def running_word_counts_stream(spark: SparkSession, feed_path: str | DataFrame, paths: JobPaths,
                                trigger: str = "available_now",
                                max_files_per_trigger: int | None = None,
                                buckets: int = WORD_BUCKETS) -> str:
@@ -403,7 +431,7 @@ def running_word_counts_stream(spark: SparkSession, feed_path: str, paths: JobPa
     not depend on how the feed is cut into micro-batches.
     """
     table, ckpt = paths.table("running"), paths.checkpoint("running")
-    parsed = parse_lines(source_message_stream(spark, feed_path, max_files_per_trigger))
+    parsed = parse_lines(_feed(spark, feed_path, max_files_per_trigger))
     words = _english_feed_words(parsed).select(
         F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket"), "line_id", "arrival_ts", "pos", "word")
     out = words.groupBy("bucket").applyInPandasWithState(
@@ -416,7 +444,7 @@ def running_word_counts_stream(spark: SparkSession, feed_path: str, paths: JobPa
 # ---------------------------------------------------------------------------
 # Landing and subscription capture
 
-def land_feed_messages(spark: SparkSession, feed_path: str, paths: JobPaths,
+def land_feed_messages(spark: SparkSession, feed_path: str | DataFrame, paths: JobPaths,
                        trigger: str = "available_now", horizon: str = REDELIVERY_HORIZON,
                        max_files_per_trigger: int | None = None) -> str:
     """Lands feed messages into a table keyed by id, earliest arrival kept.
@@ -426,7 +454,7 @@ def land_feed_messages(spark: SparkSession, feed_path: str, paths: JobPaths,
     row per id, the earliest, so landing the same lines again changes nothing.
     """
     table, ckpt = paths.table("messages"), paths.checkpoint("messages")
-    parsed = parse_lines(source_message_stream(spark, feed_path, max_files_per_trigger))
+    parsed = parse_lines(_feed(spark, feed_path, max_files_per_trigger))
     quarantine = quarantine_stream(parsed, paths.table("quarantine"), paths.checkpoint("quarantine"), trigger)
     cols = ["id", "line_id", "arrival_ts", "created_at", "ts", "text", "text_kind", "reply_to",
             "user_id", "user_lang", "user_location", "user_text", "lon", "lat"]
@@ -446,7 +474,7 @@ def read_messages(spark: SparkSession, table: str) -> DataFrame:
     return best.select("id", "m.*")
 
 
-def subscription_capture_job(spark: SparkSession, feed_path: str, subscriptions: DataFrame,
+def subscription_capture_job(spark: SparkSession, feed_path: str | DataFrame, subscriptions: DataFrame,
                              paths: JobPaths, trigger: str = "available_now",
                              horizon: str = REDELIVERY_HORIZON,
                              max_files_per_trigger: int | None = None) -> str:
@@ -459,7 +487,7 @@ def subscription_capture_job(spark: SparkSession, feed_path: str, subscriptions:
     from wordsurge.operators.subscriptions import subscription_matches
 
     table, ckpt = paths.table("captures"), paths.checkpoint("captures")
-    parsed = parse_lines(source_message_stream(spark, feed_path, max_files_per_trigger))
+    parsed = parse_lines(_feed(spark, feed_path, max_files_per_trigger))
     msgs = parsed.where(F.col("kind") == "message").select(
         "id", "line_id", "arrival_ts", "text", F.col("user_id").alias("author_id"),
         F.col("reply_to").alias("in_reply_to_user_id"), "lon", "lat")
