@@ -104,7 +104,10 @@ def term_matches(messages: DataFrame, terms: DataFrame, id_col: str, text_col: s
     and ride along instead of being joined back.
     """
     text_runs = F.col(text_col) if runs_ready else F.array_distinct(term_runs(F.col(text_col)))
-    runs = messages.select(F.col(id_col), *carry, F.explode(text_runs).alias("run"))
+    # explode_outer: a plain explode lets the optimizer infer a "non-empty"
+    # filter below the generator, which would evaluate the run regex twice.
+    # The empty rows it keeps have a null run, which the join drops.
+    runs = messages.select(F.col(id_col), *carry, F.explode_outer(text_runs).alias("run"))
     joined = runs.join(broadcast_if_small(terms), on="run", how="inner")
     return (
         joined.groupBy(*keys, "term", id_col, *carry, "n_runs")
