@@ -14,7 +14,8 @@ JOBS = [
     "latest_author_profile", "filter_language", "filter_track_terms", "filter_bounding_boxes",
     "filter_followed_users", "filter_subscription", "explode_tokens", "mask_non_letters",
     "location_counts", "location_counts_clean", "trending_hashtags",
-    "top_author_share_per_trending_word", "sink_kafka_strings",
+    "top_author_share_per_trending_word", "sink_kafka_strings", "subscription_matches",
+    "subscription_trending_words",
 ]
 
 

@@ -13,6 +13,8 @@ every subscription:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,25 +51,47 @@ def _in_box(lon: Column, lat: Column) -> Column:
     return in_lat & in_lon
 
 
-def subscription_matches(messages: DataFrame, subs: DataFrame, id_col: str = "post_id",
+@dataclass
+class SubscriptionIndex:
+    """The exploded subscription side: term runs, followed ids and box cells."""
+
+    terms: DataFrame
+    users: DataFrame
+    cells: DataFrame
+
+    def persist(self) -> "SubscriptionIndex":
+        """Keeps the three small tables in memory, for a stream that matches every batch."""
+        return SubscriptionIndex(self.terms.persist(), self.users.persist(), self.cells.persist())
+
+    def unpersist(self) -> None:
+        for df in (self.terms, self.users, self.cells):
+            df.unpersist()
+
+
+def index_subscriptions(subs: DataFrame) -> SubscriptionIndex:
+    """Explodes a subscriptions table into the three join sides."""
+    terms = subs.select("sub_id", F.explode("terms").alias("term")).where(F.col("term").isNotNull())
+    users = subs.select("sub_id", F.explode("user_ids").alias("uid")).where(F.col("uid").isNotNull()).distinct()
+    return SubscriptionIndex(term_table(terms, keys=("sub_id",)), users, _box_cells(subs))
+
+
+def subscription_matches(messages: DataFrame, subs: DataFrame | SubscriptionIndex, id_col: str = "post_id",
                          text_col: str = "text", lon: str = "lon", lat: str = "lat",
                          author: str = "author_id", reply_to: str = "in_reply_to_user_id") -> DataFrame:
     """(sub_id, ``id_col``) for every message matching a part of a subscription.
 
-    Null or empty lists add nothing; a subscription with no parts matches
-    nothing.  A message matching several parts appears once per subscription.
+    ``messages`` holds one row per ``id_col``.  Null or empty lists add
+    nothing; a subscription with no parts matches nothing.  A message
+    matching several parts appears once per subscription.
     """
-    terms = subs.select("sub_id", F.explode("terms").alias("term")).where(F.col("term").isNotNull())
-    by_term = term_matches(messages, term_table(terms, keys=("sub_id",)), id_col, text_col,
-                           keys=("sub_id",)).select("sub_id", id_col)
+    index = subs if isinstance(subs, SubscriptionIndex) else index_subscriptions(subs)
+    by_term = term_matches(messages, index.terms, id_col, text_col, keys=("sub_id",)).select("sub_id", id_col)
 
-    users = broadcast_if_small(
-        subs.select("sub_id", F.explode("user_ids").alias("uid")).where(F.col("uid").isNotNull()).distinct()
-    )
+    users = broadcast_if_small(index.users)
     by_author = messages.select(id_col, F.col(author).alias("uid")).join(users, "uid").select("sub_id", id_col)
     by_reply = messages.select(id_col, F.col(reply_to).alias("uid")).join(users, "uid").select("sub_id", id_col)
 
-    cells = broadcast_if_small(_box_cells(subs))
+    cells = broadcast_if_small(index.cells)
     points = messages.where(F.col(lon).isNotNull() & F.col(lat).isNotNull()).select(
         id_col, lon, lat,
         _cell(F.col(lon), -180, 180).alias("lon_cell"), _cell(F.col(lat), -90, 90).alias("lat_cell"),

@@ -316,3 +316,38 @@ SINK_KAFKA_STRINGS = _COUNTS + (
     "SELECT 'trending-words' AS topic, json_object('word', word, 'count', count, "
     "'time', epoch_ms(window_end))::VARCHAR AS value FROM counts WHERE count > 10"
 )
+
+SUB_HITS = r"""
+subs AS (SELECT sub_id, terms, boxes, user_ids FROM subscriptions),
+sub_terms AS (
+    SELECT DISTINCT sub_id, term, list_distinct(""" + RUNS.format("term") + r""") AS runs
+    FROM (SELECT sub_id, unnest(terms) AS term FROM subs) WHERE term IS NOT NULL
+),
+msg_runs AS (SELECT post_id, list_distinct(""" + RUNS.format("text") + r""") AS runs FROM points),
+by_term AS (
+    SELECT DISTINCT t.sub_id, m.post_id FROM msg_runs m JOIN sub_terms t
+      ON len(t.runs) > 0 AND len(list_intersect(t.runs, m.runs)) = len(t.runs)
+),
+sub_boxes AS (SELECT sub_id, unnest(boxes) AS b FROM subs),
+by_box AS (
+    SELECT DISTINCT s.sub_id, p.post_id FROM points p JOIN sub_boxes s
+      ON p.lon IS NOT NULL AND p.lat IS NOT NULL AND p.lat BETWEEN s.b.south AND s.b.north
+     AND CASE WHEN s.b.west <= s.b.east THEN p.lon BETWEEN s.b.west AND s.b.east
+              ELSE p.lon >= s.b.west OR p.lon <= s.b.east END
+),
+sub_users AS (SELECT sub_id, unnest(user_ids) AS uid FROM subs),
+by_user AS (
+    SELECT DISTINCT s.sub_id, p.post_id FROM points p JOIN sub_users s
+      ON p.author_id = s.uid OR p.reply_to = s.uid
+),
+sub_hits AS (SELECT * FROM by_term UNION SELECT * FROM by_box UNION SELECT * FROM by_user)"""
+
+SUBSCRIPTION_MATCHES = f"WITH {POINTS},{SUB_HITS} SELECT sub_id, post_id FROM sub_hits"
+
+SUBSCRIPTION_TRENDING_WORDS = (
+    f"WITH {POINTS},{SUB_HITS},{ENGLISH_MESSAGES},{EXACT_WORDS},{STOP} "
+    "SELECT h.sub_id, to_timestamp(floor(epoch_us(c.ts) / 10000000) * 10) AS window_start, "
+    "to_timestamp(floor(epoch_us(c.ts) / 10000000) * 10 + 10) AS window_end, c.word, count(*) AS count "
+    "FROM content c JOIN sub_hits h ON h.post_id = c.id WHERE c.ts IS NOT NULL "
+    "GROUP BY ALL HAVING count(*) > 10"
+)

@@ -484,9 +484,10 @@ def subscription_capture_job(spark: SparkSession, feed_path: str | DataFrame, su
     matched with the batch subscription matcher and written partitioned by
     subscription.  The table is merged on read to one row per (sub_id, id).
     """
-    from wordsurge.operators.subscriptions import subscription_matches
+    from wordsurge.operators.subscriptions import index_subscriptions, subscription_matches
 
     table, ckpt = paths.table("captures"), paths.checkpoint("captures")
+    index = index_subscriptions(subscriptions).persist()
     parsed = parse_lines(_feed(spark, feed_path, max_files_per_trigger))
     msgs = parsed.where(F.col("kind") == "message").select(
         "id", "line_id", "arrival_ts", "text", F.col("user_id").alias("author_id"),
@@ -500,13 +501,16 @@ def subscription_capture_job(spark: SparkSession, feed_path: str | DataFrame, su
         one = batch.groupBy("id").agg(
             F.min(F.struct("arrival_ts", "line_id", *[c for c in others if c not in ("arrival_ts", "line_id")]))
             .alias("m")).select("id", "m.*")
-        hits = subscription_matches(one, subscriptions, id_col="id")
+        hits = subscription_matches(one, index, id_col="id")
         return hits.join(one.select("id", "line_id", "arrival_ts"), "id").select(
             "sub_id", "id", "line_id", "arrival_ts")
 
     query = _start(first.writeStream.foreachBatch(Tb.commit_writer(table, match, ("sub_id",)))
                    .outputMode("update"), trigger, ckpt)
-    wait(query)
+    try:
+        wait(query)
+    finally:
+        index.unpersist()
     return table
 
 
