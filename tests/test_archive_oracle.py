@@ -15,7 +15,8 @@ JOBS = [
     "filter_followed_users", "filter_subscription", "explode_tokens", "mask_non_letters",
     "location_counts", "location_counts_clean", "trending_hashtags",
     "top_author_share_per_trending_word", "sink_kafka_strings", "subscription_matches",
-    "subscription_trending_words",
+    "subscription_trending_words", "match_followed_by", "match_rising", "match_rising_within",
+    "format_alerts", "trend_alerts_archive", "sink_text",
 ]
 
 

@@ -351,3 +351,48 @@ SUBSCRIPTION_TRENDING_WORDS = (
     "FROM content c JOIN sub_hits h ON h.post_id = c.id WHERE c.ts IS NOT NULL "
     "GROUP BY ALL HAVING count(*) > 10"
 )
+
+# Rising patterns, stated with correlated subqueries: for each window above
+# 15, the next later window above 20, then the next window above that one.
+PATTERNS = r"""
+tw AS (SELECT * FROM counts WHERE count > 10),
+firsts AS (SELECT word, window_start AS first_start, count AS first_count FROM tw WHERE count > 15),
+seconds AS (
+    SELECT f.*, (SELECT min(t.window_start) FROM tw t
+                 WHERE t.word = f.word AND t.window_start > f.first_start AND t.count > 20) AS increasing_start
+    FROM firsts f
+),
+pairs AS (
+    SELECT s.*, t.count AS increasing_count FROM seconds s
+    JOIN tw t ON t.word = s.word AND t.window_start = s.increasing_start
+),
+thirds AS (
+    SELECT p.*, (SELECT min(t.window_start) FROM tw t
+                 WHERE t.word = p.word AND t.window_start > p.increasing_start
+                   AND t.count > p.increasing_count) AS end_start
+    FROM pairs p
+),
+rising AS (
+    SELECT h.*, t.count AS end_count FROM thirds h
+    JOIN tw t ON t.word = h.word AND t.window_start = h.end_start
+)"""
+
+_PATTERNS = _COUNTS + "," + PATTERNS + " "
+
+MATCH_FOLLOWED_BY = _PATTERNS + (
+    "SELECT word, first_start, first_count, increasing_start, increasing_count FROM pairs")
+
+MATCH_RISING = _PATTERNS + (
+    "SELECT word, first_start, first_count, increasing_start, increasing_count, end_start, end_count "
+    "FROM rising")
+
+MATCH_RISING_WITHIN = MATCH_RISING + " WHERE end_start - first_start <= INTERVAL 60 SECOND"
+
+FORMAT_ALERTS = _PATTERNS + (
+    "SELECT word, first_start, 'the word {first=[(' || word || ',' || first_count || ')], increasing=[(' "
+    "|| word || ',' || increasing_count || ')], End=[(' || word || ',' || end_count || ')]}' AS value "
+    "FROM rising")
+
+TREND_ALERTS_ARCHIVE = "SELECT value FROM (" + FORMAT_ALERTS + ")"
+
+SINK_TEXT = TREND_ALERTS_ARCHIVE
