@@ -5,6 +5,8 @@ trimmed of surrounding white space, it is one JSON object; its kind is
 'delete' or 'limit' when it has that top-level key, else 'message'.
 """
 
+from wordsurge.plans.archive_sql import exact_words_of
+
 LINES = r"""
 trimmed AS (
     SELECT *, trim(value, ' ' || chr(9) || chr(13) || chr(10)) AS text_doc FROM feed_lines
@@ -61,3 +63,24 @@ timed AS (
 )
 SELECT id, line_id, CASE WHEN ts IS NULL THEN 'untimed' ELSE 'late' END AS reason
 FROM timed WHERE ts IS NULL OR ts < arrival_ts - INTERVAL 3 HOUR"""
+
+SOURCE_MESSAGE_STREAM = "SELECT line_id, arrival_ts, value FROM feed_lines"
+
+# All-time location words of English authors, one line per message id
+# (lines without an id count each); a JSON-null location is the word 'null'.
+LOCATION_TOTALS_JOB = f"""WITH {LINES},
+located AS (
+    SELECT line_id, raw_id AS id,
+           CASE WHEN json_type(doc, '$.user.lang') = 'VARCHAR' THEN json_extract_string(doc, '$.user.lang') END
+               AS user_lang,
+           CASE json_type(doc, '$.user.location')
+               WHEN 'VARCHAR' THEN json_extract_string(doc, '$.user.location')
+               WHEN 'NULL' THEN 'null' END AS location
+    FROM kinds WHERE kind = 'message'
+),
+one_per_message AS (
+    SELECT * FROM located
+    QUALIFY row_number() OVER (PARTITION BY coalesce(id, -1 - line_id), id IS NULL ORDER BY line_id) = 1
+),
+english AS (SELECT * FROM one_per_message WHERE user_lang = 'en'),""" + exact_words_of("loc", "location", "english") + """
+SELECT word, count(*) AS count FROM words_loc WHERE word <> '' GROUP BY word"""
