@@ -16,7 +16,7 @@ JOBS = [
     "location_counts", "location_counts_clean", "trending_hashtags",
     "top_author_share_per_trending_word", "sink_kafka_strings", "subscription_matches",
     "subscription_trending_words", "match_followed_by", "match_rising", "match_rising_within",
-    "format_alerts", "trend_alerts_archive", "sink_text",
+    "format_alerts", "trend_alerts_archive", "sink_text", "word_burst_scores",
 ]
 
 

@@ -537,3 +537,26 @@ def top_author_share_per_trending_word(spark: SparkSession, data_dir: str) -> Da
             .select("window_start", "word", "count", F.col("top.author_id").alias("top_author_id"),
                     F.col("top.n").alias("top_author_count"),
                     (F.col("top.n") / F.col("count")).alias("share")))
+
+
+def word_burst_scores(spark: SparkSession, data_dir: str, trailing_windows: int = 6) -> DataFrame:
+    """Trending windows scored against the word's own recent activity.
+
+    For each trending (window, word), ``trailing_mean`` is the word's mean
+    count over the ``trailing_windows`` windows before it (a window without
+    the word counts 0), and ``score = count / (trailing_mean + 1)``.  A high
+    score is a sudden burst; a word that is always busy scores low even when
+    it trends.  The frame is per word, ordered by time, and a word has at most
+    one row per window of the input's time span.
+    """
+    from pyspark.sql import Window
+
+    counts = event_window_counts(spark, data_dir).withColumn(
+        "_t", F.unix_seconds(F.col("window_start")))
+    width = 10
+    before = Window.partitionBy("word").orderBy("_t").rangeBetween(-trailing_windows * width, -width)
+    scored = counts.withColumn(
+        "trailing_mean", F.coalesce(F.sum("count").over(before), F.lit(0)) / F.lit(trailing_windows))
+    return (scored.where(F.col("count") > TREND_ABOVE)
+            .select("window_start", "word", "count", "trailing_mean",
+                    (F.col("count") / (F.col("trailing_mean") + 1)).alias("score")))

@@ -396,3 +396,10 @@ FORMAT_ALERTS = _PATTERNS + (
 TREND_ALERTS_ARCHIVE = "SELECT value FROM (" + FORMAT_ALERTS + ")"
 
 SINK_TEXT = TREND_ALERTS_ARCHIVE
+
+WORD_BURST_SCORES = _COUNTS + (
+    "SELECT window_start, word, count, trailing_mean, count / (trailing_mean + 1) AS score FROM ("
+    "SELECT *, coalesce(sum(count) OVER (PARTITION BY word ORDER BY epoch(window_start) "
+    "RANGE BETWEEN 60 PRECEDING AND 10 PRECEDING), 0) / 6 AS trailing_mean FROM counts) "
+    "WHERE count > 10"
+)
