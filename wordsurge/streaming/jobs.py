@@ -502,8 +502,10 @@ def subscription_capture_job(spark: SparkSession, feed_path: str | DataFrame, su
             F.min(F.struct("arrival_ts", "line_id", *[c for c in others if c not in ("arrival_ts", "line_id")]))
             .alias("m")).select("id", "m.*")
         hits = subscription_matches(one, index, id_col="id")
-        return hits.join(one.select("id", "line_id", "arrival_ts"), "id").select(
+        rows = hits.join(one.select("id", "line_id", "arrival_ts"), "id").select(
             "sub_id", "id", "line_id", "arrival_ts")
+        # One file per subscription and batch rather than one per task.
+        return rows.repartition("sub_id")
 
     query = _start(first.writeStream.foreachBatch(Tb.commit_writer(table, match, ("sub_id",)))
                    .outputMode("update"), trigger, ckpt)
