@@ -273,3 +273,18 @@ def test_arrival_windows_add_up(spark, landing, stop, rows, stop_set):
         if p["kind"] == "message" and p["user_lang"] == "en":
             want.update(w for w in R.exact_words(R.chosen_text(p)) if w not in stop_set)
     assert totals == want
+
+
+def test_empty_feed(spark, feed_table, stop, sf01):
+    folder = os.path.join(tempfile.mkdtemp(prefix="landing-"), "feed")
+    os.makedirs(folder)
+    pq.write_table(feed_table.slice(0, 0), os.path.join(folder, "part-0000.parquet"))
+    assert J.read_trending(spark, J.trend_stream_job(spark, folder, stop, paths())).count() == 0
+    job = paths()
+    assert J.read_word_seen(spark, J.word_seen_job(spark, folder, job)).count() == 0
+    keys = spark.createDataFrame([("a",)], "word string")
+    assert J.lookup_state(spark, job.checkpoint("word_seen"), keys).count() == 0
+    assert J.read_messages(spark, J.land_feed_messages(spark, folder, paths())).count() == 0
+    assert J.read_totals(spark, J.totals_job(spark, folder, paths(), "t", "text")).count() == 0
+    subs = spark.read.parquet(f"{sf01}/subscriptions.parquet")
+    assert J.read_captures(spark, J.subscription_capture_job(spark, folder, subs, paths())).count() == 0

@@ -140,6 +140,8 @@ def drain_windows(spark: SparkSession, checkpoint: str, table: str, above: int)
     is one commit, so repeating it changes nothing.
     """
     state = read_state(spark, checkpoint)
+    if state is None:
+        return
     open_windows = state.select(
         F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
         F.col("key.word").alias("word"), F.col("value.count").alias("count"),
@@ -359,8 +361,14 @@ def word_seen_job(spark: SparkSession, feed_path: str | DataFrame, paths: JobPat
     return table
 
 
+WORD_SEEN_SCHEMA = (
+    "word STRING, latest STRUCT<id: BIGINT, line_id: BIGINT, arrival_ts: TIMESTAMP, ts: TIMESTAMP>, "
+    "order STRUCT<arrival_ts: TIMESTAMP, line_id: BIGINT, pos: INT>"
+)
+
+
 def read_word_seen(spark: SparkSession, table: str) -> DataFrame:
-    rows = Tb.read_commits(spark, table)
+    rows = Tb.read_commits(spark, table, WORD_SEEN_SCHEMA)
     best = rows.groupBy("word").agg(F.max_by("latest", "order").alias("latest"))
     return best.select("word", "latest.id", "latest.line_id", "latest.arrival_ts", "latest.ts")
 
@@ -372,6 +380,9 @@ def lookup_state(spark: SparkSession, checkpoint: str, keys: DataFrame) -> DataF
     byte for byte, and a repeated key gives one row.
     """
     state = read_state(spark, checkpoint)
+    if state is None:
+        return spark.createDataFrame(
+            [], "word STRING, id BIGINT, line_id BIGINT, arrival_ts TIMESTAMP, ts TIMESTAMP")
     rows = state.select(
         F.col("key.word").alias("word"),
         F.col("value.valueWithExtremumOrdering.id").alias("id"),
@@ -466,9 +477,16 @@ def land_feed_messages(spark: SparkSession, feed_path: str | DataFrame, paths: J
     return table
 
 
+MESSAGES_SCHEMA = (
+    "id BIGINT, line_id BIGINT, arrival_ts TIMESTAMP, created_at STRING, ts TIMESTAMP, text STRING, "
+    "text_kind STRING, reply_to BIGINT, user_id BIGINT, user_lang STRING, user_location STRING, "
+    "user_text STRING, lon DOUBLE, lat DOUBLE"
+)
+
+
 def read_messages(spark: SparkSession, table: str) -> DataFrame:
     """The landed message table: one row per id, the earliest arrival."""
-    rows = Tb.read_commits(spark, table)
+    rows = Tb.read_commits(spark, table, MESSAGES_SCHEMA)
     best = rows.groupBy("id").agg(F.min_by(F.struct(*[c for c in rows.columns if c != "id"]),
                                            F.struct("arrival_ts", "line_id")).alias("m"))
     return best.select("id", "m.*")

@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 AGGREGATE = "stateStoreSave"
 
 
+def has_state(spark: SparkSession, checkpoint: str) -> bool:
+    """True once the query of ``checkpoint`` has committed a batch with state."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/state")
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+
+
 def operator_id(spark: SparkSession, checkpoint: str, name: str = AGGREGATE) -> int:
     meta = spark.read.format("state-metadata").load(checkpoint)
     ids = meta.where(F.col("operatorName") == name).select("operatorId").distinct()
@@ -22,7 +29,12 @@ def operator_id(spark: SparkSession, checkpoint: str, name: str = AGGREGATE) ->
     return found[0]
 
 
-def read_state(spark: SparkSession, checkpoint: str, name: str = AGGREGATE) -> DataFrame:
-    """Key and value rows of the latest committed state of operator ``name``."""
+def read_state(spark: SparkSession, checkpoint: str, name: str = AGGREGATE) -> DataFrame | None:
+    """Key and value rows of the latest committed state of operator ``name``.
+
+    None when the query has not committed any state yet (no input so far).
+    """
+    if not has_state(spark, checkpoint):
+        return None
     op = operator_id(spark, checkpoint, name)
     return spark.read.format("statestore").option("operatorId", op).load(checkpoint)

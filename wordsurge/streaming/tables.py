@@ -87,11 +87,14 @@ def has_commits(spark: SparkSession, table: str) -> bool:
 def read_commits(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
     """All committed rows of a table, without the commit column.
 
-    An empty table (no commit yet) reads as no rows of ``schema``.
+    With ``schema`` (the table's columns, partition columns included), the
+    table is read with it, so an empty table, or one whose commits hold no
+    rows, reads as no rows.
     """
-    if not has_commits(spark, table):
-        if schema is None:
+    if schema is None:
+        if not has_commits(spark, table):
             raise FileNotFoundError(table)
+        return spark.read.parquet(table).drop("commit")
+    if not has_commits(spark, table):
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(table)
-    return df.drop("commit")
+    return spark.read.schema(f"{schema}, commit STRING").parquet(table).drop("commit")
