@@ -108,3 +108,24 @@ def test_chart_feed(spark):
     df = spark.createDataFrame([("a", 11), ("a", 40), ("b", 9), ("c", 20)], "word string, count long")
     got = {r.word: (r["count"], r.height) for r in O.chart_feed(df).collect()}
     assert got == {"a": (40, 1.0), "b": (9, 9 / 40), "c": (20, 0.5)}
+
+
+def _runs(text):
+    import re
+
+    return set(re.findall(r"[^\W]+", (text or "").replace("İ", "i̇").lower())) if text else set()
+
+
+def test_term_matching_against_sets(spark):
+    """Whole-word term matching equals a set-inclusion model on generated texts."""
+    import random
+
+    rng = random.Random(7)
+    vocab = ["kite", "Kite", "big", "data", "big_data", "x2", "café", "kites", "#kite", "a"]
+    texts = [(i, " ".join(rng.choice(vocab) + rng.choice(["", "!", ",", " "]) for _ in range(rng.randint(0, 6))))
+             for i in range(300)]
+    terms = ["kite", "big data", "#Kite!", "x2", "café a", "", "!!"]
+    msgs = spark.createDataFrame(texts, "post_id long, text string")
+    got = {r.post_id for r in Fl.track_term_ids(msgs, spark.createDataFrame([(t,) for t in terms], "term string")).collect()}
+    want = {i for i, t in texts if any(_runs(term) and _runs(term) <= _runs(t) for term in terms)}
+    assert got == want
