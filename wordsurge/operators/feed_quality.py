@@ -52,6 +52,12 @@ def dedupe_messages(parsed: DataFrame) -> DataFrame:
     return msgs.groupBy("id").agg(first).select("id", "_first.*").select(*parsed.columns)
 
 
+def earliest_lines(messages: DataFrame) -> DataFrame:
+    """Message lines, one per message id (the earliest), plus every line without an id."""
+    with_id = dedupe_messages(messages)
+    return with_id.unionByName(messages.where(F.col("id").isNull()).select(*with_id.columns))
+
+
 def corrupt_lines(parsed: DataFrame) -> DataFrame:
     """Lines that are not exactly one JSON object, with their metadata."""
     return parsed.where(F.col("corrupt_record").isNotNull()).select(

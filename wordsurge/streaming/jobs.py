@@ -115,17 +115,24 @@ def quarantine_stream(parsed: DataFrame, table: str, checkpoint: str,
 # Trending windows
 
 def trending_stream(parsed: DataFrame, stop: DataFrame, late_after: str = "3 hours",
-                    size: str = C.WINDOW, above: int = 10) -> DataFrame:
+                    size: str = C.WINDOW, above: int = 10,
+                    redelivery: str = REDELIVERY_HORIZON) -> DataFrame:
     """Window counts above ``above`` of English non-stop words of a message stream.
 
-    A message counts only when its time is at most ``late_after`` older than
-    its arrival; the watermark on ``ts`` trails by the same amount, so closed
-    windows are emitted once (append mode).  Repeated lines of one message
-    are dropped first; they carry the same time and words, so which copy is
-    kept does not change the counts.
+    Lines sharing a message id are one message, its earliest line (lines
+    without an id count each).  A message counts only when its time is at
+    most ``late_after`` older than that line's arrival; the watermark on
+    ``ts`` trails by the same amount, so closed windows are emitted once
+    (append mode).
     """
-    msgs = parsed.where((F.col("kind") == "message") & Q.in_time(late_after))
-    msgs = _one_line_per_message(msgs, "ts", late_after)
+    msgs = parsed.where(F.col("kind") == "message")
+    if msgs.isStreaming:
+        cols = msgs.columns
+        with_id = earliest_per_key(msgs, "id", ("arrival_ts", "line_id"), "arrival_ts", redelivery)
+        msgs = with_id.unionByName(msgs.where(F.col("id").isNull()).select(*cols))
+        msgs = msgs.where(Q.in_time(late_after)).withWatermark("ts", late_after)
+    else:
+        msgs = Q.earliest_lines(msgs).where(Q.in_time(late_after))
     msgs = msgs.where(F.col("user_lang") == "en")
     words = Tx.explode_words(msgs, Q.choose_text(msgs, "text"), ["ts"], "exact")
     content = Tx.remove_stop_words(words.select("ts", "word"), stop)
