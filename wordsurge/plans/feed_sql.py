@@ -70,7 +70,7 @@ SOURCE_MESSAGE_STREAM = "SELECT line_id, arrival_ts, value FROM feed_lines"
 # (lines without an id count each); a JSON-null location is the word 'null'.
 LOCATION_TOTALS_JOB = f"""WITH {LINES},
 located AS (
-    SELECT line_id, raw_id AS id,
+    SELECT line_id, arrival_ts, raw_id AS id,
            CASE WHEN json_type(doc, '$.user.lang') = 'VARCHAR' THEN json_extract_string(doc, '$.user.lang') END
                AS user_lang,
            CASE json_type(doc, '$.user.location')
@@ -80,7 +80,7 @@ located AS (
 ),
 one_per_message AS (
     SELECT * FROM located
-    QUALIFY row_number() OVER (PARTITION BY coalesce(id, -1 - line_id), id IS NULL ORDER BY line_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY coalesce(id, -1 - line_id), id IS NULL ORDER BY arrival_ts, line_id) = 1
 ),
 english AS (SELECT * FROM one_per_message WHERE user_lang = 'en'),""" + exact_words_of("loc", "location", "english") + """
 SELECT word, count(*) AS count FROM words_loc WHERE word <> '' GROUP BY word"""

@@ -79,6 +79,12 @@ def _feed(spark: SparkSession, feed: str | DataFrame, max_files_per_trigger: int
     return source_message_stream(spark, feed, max_files_per_trigger)
 
 
+def _earliest_lines_stream(msgs: DataFrame, horizon: str) -> DataFrame:
+    """Message lines, one per id (its earliest line), plus every line without an id."""
+    with_id = earliest_per_key(msgs, "id", ("arrival_ts", "line_id"), "arrival_ts", horizon)
+    return with_id.unionByName(msgs.where(F.col("id").isNull()).select(*msgs.columns))
+
+
 def _message_key(df: DataFrame) -> DataFrame:
     """Adds the de-duplication key: the id, or the line itself when there is no id."""
     return df.withColumn("_line_if_no_id", F.when(F.col("id").isNull(), F.col("line_id")))
@@ -127,9 +133,7 @@ def trending_stream(parsed: DataFrame, stop: DataFrame, late_after: str = "3 hou
     """
     msgs = parsed.where(F.col("kind") == "message")
     if msgs.isStreaming:
-        cols = msgs.columns
-        with_id = earliest_per_key(msgs, "id", ("arrival_ts", "line_id"), "arrival_ts", redelivery)
-        msgs = with_id.unionByName(msgs.where(F.col("id").isNull()).select(*cols))
+        msgs = _earliest_lines_stream(msgs, redelivery)
         msgs = msgs.where(Q.in_time(late_after)).withWatermark("ts", late_after)
     else:
         msgs = Q.earliest_lines(msgs).where(Q.in_time(late_after))
@@ -328,14 +332,14 @@ def totals_job(spark: SparkSession, feed_path: str | DataFrame, paths: JobPaths,
                max_files_per_trigger: int | None = None) -> str:
     """All-time word totals of one field of English feed messages.
 
-    Lines of one message id count once (ids redelivered within ``horizon``
-    of arrival); lines without an id count each.  Each micro-batch appends
-    the totals of the words it changed (update mode); totals only grow, so
-    the current table is the largest total per word.
+    A message id counts once, with its earliest line (ids redelivered within
+    ``horizon`` of arrival); lines without an id count each.  Each
+    micro-batch appends the totals of the words it changed (update mode);
+    totals only grow, so the current table is the largest total per word.
     """
     table, ckpt = paths.table(name), paths.checkpoint(name)
     parsed = parse_lines(_feed(spark, feed_path, max_files_per_trigger))
-    msgs = _one_line_per_message(parsed.where(F.col("kind") == "message"), "arrival_ts", horizon)
+    msgs = _earliest_lines_stream(parsed.where(F.col("kind") == "message"), horizon)
     totals = _english_feed_words(msgs, field).groupBy("word").count()
     wait(_start(totals.writeStream.foreachBatch(Tb.commit_writer(table)).outputMode("update"),
                 trigger, ckpt))
