@@ -129,3 +129,12 @@ def test_term_matching_against_sets(spark):
     got = {r.post_id for r in Fl.track_term_ids(msgs, spark.createDataFrame([(t,) for t in terms], "term string")).collect()}
     want = {i for i, t in texts if any(_runs(term) and _runs(term) <= _runs(t) for term in terms)}
     assert got == want
+
+
+def test_kafka_writer_needs_servers_and_checkpoint(spark):
+    frame = O.kafka_string_frame(spark.createDataFrame([("x",)], "value string"), "t")
+    with pytest.raises(ValueError):
+        O.write_kafka(frame, "")
+    stream = spark.readStream.format("rate").load().selectExpr("'t' AS topic", "CAST(value AS STRING) AS value")
+    with pytest.raises(ValueError):
+        O.write_kafka(stream, "localhost:9092")
