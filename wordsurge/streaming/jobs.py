@@ -85,22 +85,6 @@ def _earliest_lines_stream(msgs: DataFrame, horizon: str) -> DataFrame:
     return with_id.unionByName(msgs.where(F.col("id").isNull()).select(*msgs.columns))
 
 
-def _message_key(df: DataFrame) -> DataFrame:
-    """Adds the de-duplication key: the id, or the line itself when there is no id."""
-    return df.withColumn("_line_if_no_id", F.when(F.col("id").isNull(), F.col("line_id")))
-
-
-def _one_line_per_message(df: DataFrame, watermark_col: str, delay: str) -> DataFrame:
-    """Drops repeated lines of one message id (built-in, watermark-bounded state).
-
-    Lines without an id are kept each.  A batch input is de-duplicated whole.
-    """
-    if not df.isStreaming:
-        return _message_key(df).dropDuplicates(["id", "_line_if_no_id"]).drop("_line_if_no_id")
-    keyed = _message_key(df.withWatermark(watermark_col, delay))
-    return keyed.dropDuplicatesWithinWatermark(["id", "_line_if_no_id"]).drop("_line_if_no_id")
-
-
 # ---------------------------------------------------------------------------
 # Raw feed
 
@@ -258,8 +242,8 @@ def stream_window_counts(spark: SparkSession, feed_path: str | DataFrame, stop:
     """
     table, ckpt = paths.table("window_counts"), paths.checkpoint("window_counts")
     parsed = parse_lines(_feed(spark, feed_path, max_files_per_trigger))
-    msgs = parsed.where((F.col("kind") == "message") & F.col("ts").isNotNull())
-    msgs = _one_line_per_message(msgs, "ts", lateness)
+    msgs = _earliest_lines_stream(parsed.where(F.col("kind") == "message"), REDELIVERY_HORIZON)
+    msgs = msgs.where(F.col("ts").isNotNull()).withWatermark("ts", lateness)
     words = Tx.explode_words(msgs.where(F.col("user_lang") == "en"), Q.choose_text(msgs, "text"),
                              ["ts"], "exact")
     counts = C.window_counts(Tx.remove_stop_words(words, stop), "ts")
