@@ -144,9 +144,11 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
         F.min(F.struct("doc_id", "text_key")).alias("copy"), F.min("doc_id").alias("doc_id"),
         F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
     members = nodes.select("node", "size", "copy", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = store(members.join(shared, "bucket"), "near-duplicate-buckets")
-    groups = _groups(members.select("node", "size", "bucket"), _texts(members, keyed), _confirm(shingle_words, percent), percent)
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = members.join(shared, "bucket")
+    company = members.groupBy("node").agg(F.sum("n").alias("company"))
+    members = store(members.drop("n").join(company, "node"), "near-duplicate-buckets")
+    groups = _groups(members.select("node", "size", "company", "bucket"), _texts(members, keyed), _confirm(shingle_words, percent), percent)
     named = groups.join(nodes.select("node", "doc_id"), "node")
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(smallest, "component").select(F.col("node").alias("set_id"), "component_id")
@@ -171,6 +173,8 @@ def _groups(members: DataFrame, texts: DataFrame, confirm, percent: int) -> Data
 
     Every bucket first has its members compared with one hub, then with two
     more, four more and so on; members already in the hub's group are skipped.
+    Hubs are the texts that share buckets with most others, which tend to be
+    the originals that copies were edited from.
     Once the pairs left over are about as few as the members themselves, they
     are all compared.  So no pair of a bucket is left out, and a large group of
     near copies costs a few comparisons a member.
@@ -178,7 +182,7 @@ def _groups(members: DataFrame, texts: DataFrame, confirm, percent: int) -> Data
     groups, labelled, done, hubs = None, members.withColumn("label", F.col("node")), 0, 1
     fits = 100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size")
     while True:
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("company"), "node"))
         hub = labelled.withColumn("rank", rank).where(F.col("rank") <= done + hubs) if hubs else labelled.withColumn("rank", F.lit(done + 1))
         hub = hub.where(F.col("rank") > done).select(
             "bucket", F.col("node").alias("hub"), F.col("size").alias("hub_size"), F.col("label").alias("hub_label"))
@@ -193,7 +197,7 @@ def _groups(members: DataFrame, texts: DataFrame, confirm, percent: int) -> Data
             return groups
         done, hubs = done + hubs, 2 * hubs
         labelled = members.join(groups, "node", "left").select(
-            "bucket", "node", "size", F.coalesce("component", "node").alias("label"))
+            "bucket", "node", "size", "company", F.coalesce("component", "node").alias("label"))
         # Pairs of a bucket that lie in different groups; only those can add a link.
         counts = labelled.groupBy("bucket", "label").count().groupBy("bucket").agg(
             F.sum("count").alias("n"), (F.sum("count") ** 2 - F.sum(F.col("count") ** 2)).alias("pairs")).where("pairs > 0")

@@ -30,7 +30,7 @@ GROUP_WORDS = 4
 # Bytes of text that a bucket's windows cover on average.
 BUCKET_BYTES = 2 << 20
 # Bytes of text within which equal windows are thinned out before they travel.
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -41,7 +41,10 @@ REPEATS = "doc_id long, text_key long, start int, windows int"
 @lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     def powers(base):
-        return np.multiply.accumulate(np.concatenate([[1], np.full(n, base, np.uint64)]).astype(np.uint64))
+        out = np.full(n + 1, base, np.uint64)
+        out[0] = 1
+        return np.multiply.accumulate(out)
+
     return powers(_BASE), powers(_BASE_INVERSE)
 
 
@@ -50,7 +53,7 @@ def _run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     n = len(hashes)
     if n < size:
         return np.zeros(0, np.uint64)
-    up, down = _powers(1 << (n + 1).bit_length())
+    up, down = _powers(1 << n.bit_length())
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[:n])])
     return mix((sums[size:] - sums[:-size]) * down[:n - size + 1])
 
