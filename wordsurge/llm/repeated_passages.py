@@ -26,9 +26,9 @@ from wordsurge.llm.tables import text_key
 from wordsurge.llm.words import Words, mix, pieces, split_words
 
 # Words in the groups whose smallest hash is a window's minimiser.
-GROUP_WORDS = 4
+GROUP_WORDS = 3
 # Bytes of text that a bucket's windows cover on average.
-BUCKET_BYTES = 2 << 20
+BUCKET_BYTES = 3 << 20
 # Bytes of text within which equal windows are thinned out before they travel.
 PIECE_BYTES = 2 << 20
 
@@ -128,7 +128,7 @@ def _lists(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Arra
 
 def _pack(size: int, buckets: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor()
+        packer = zstandard.ZstdCompressor(level=6)
         for batch in batches:
             table = pa.Table.from_batches([batch]).sort_by([("doc_id", "ascending"), ("text_key", "ascending")]).combine_chunks()
             ids, keys = table["doc_id"].combine_chunks(), table["text_key"].to_numpy()
