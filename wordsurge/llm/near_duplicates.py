@@ -9,8 +9,8 @@ stays empty and short texts are sketched as reliably as long ones (Dahlgaard,
 Knudsen and Thorup, "Fast similarity sketching", 2017).
 
 Sketches are cut into bands; texts sharing a band are candidates.  A bucket of
-candidates is never expanded into all its pairs: its members are compared with
-a few hubs first, and members already known to belong together are skipped.
+candidates is never expanded into rows of pairs: its members are compared with a
+hub first, and what that leaves apart is compared in blocks.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordsurge.llm.components import connected_components
@@ -31,8 +31,9 @@ from wordsurge.llm.words import mix, pieces, shingles
 ROWS_PER_BAND = 5
 # Chance that a pair exactly at the threshold shares no band.
 MISS = 1e-6
-# Left-over pairs of a bucket are compared at once when there are at most so many a member.
-PAIRS_PER_MEMBER = 8
+# Texts in a block that is compared with itself or another one, and shingles looked at together.
+BLOCK = 256
+COLUMNS = 4096
 _BAND = np.uint64(0xD6E8FEB86659FD93)
 _ROUNDS = mix(np.arange(1, 4096, dtype=np.uint64))
 
@@ -148,7 +149,7 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     members = members.join(shared, "bucket")
     company = members.groupBy("node").agg(F.sum("n").alias("company"))
     members = store(members.drop("n").join(company, "node"), "near-duplicate-buckets")
-    groups = _groups(members.select("node", "size", "company", "bucket"), _texts(members, keyed), _confirm(shingle_words, percent), percent)
+    groups = _groups(members.select("node", "size", "company", "bucket"), _texts(members, keyed), shingle_words, percent)
     named = groups.join(nodes.select("node", "doc_id"), "node")
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(smallest, "component").select(F.col("node").alias("set_id"), "component_id")
@@ -168,43 +169,65 @@ def _texts(members: DataFrame, keyed: DataFrame) -> DataFrame:
     return store(found.select("node", "text").dropDuplicates(["node"]), "near-duplicate-texts")
 
 
-def _groups(members: DataFrame, texts: DataFrame, confirm, percent: int) -> DataFrame:
+def _groups(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """(node, component) of all nodes joined by confirmed links.
 
-    Every bucket first has its members compared with one hub, then with two
-    more, four more and so on; members already in the hub's group are skipped.
-    Hubs are the texts that share buckets with most others, which tend to be
-    the originals that copies were edited from.
-    Once the pairs left over are about as few as the members themselves, they
-    are all compared.  So no pair of a bucket is left out, and a large group of
-    near copies costs a few comparisons a member.
+    The hub of a bucket is the text that shares buckets with most others, which
+    tends to be the original that copies were edited from.  First every member
+    is compared with its hubs.  Where members of a hub's buckets are then still
+    in different groups, they are all compared, in blocks of bounded size, and
+    only links between groups come out.  So no pair that shares a bucket is
+    left out, and none is ever a row of its own.
     """
-    groups, labelled, done, hubs = None, members.withColumn("label", F.col("node")), 0, 1
+    top = members.groupBy("bucket").agg(F.max(F.struct("company", "node", "size")).alias("top"))
+    tied = store(members.join(top, "bucket").select(
+        "node", "size", F.col("top.node").alias("hub"), F.col("top.size").alias("hub_size")).distinct(), "near-duplicate-hubs")
     fits = 100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size")
-    while True:
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("company"), "node"))
-        hub = labelled.withColumn("rank", rank).where(F.col("rank") <= done + hubs) if hubs else labelled.withColumn("rank", F.lit(done + 1))
-        hub = hub.where(F.col("rank") > done).select(
-            "bucket", F.col("node").alias("hub"), F.col("size").alias("hub_size"), F.col("label").alias("hub_label"))
-        pairs = labelled.join(hub, "bucket").where((F.col("label") != F.col("hub_label")) & fits).select(
-            F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-        found = store(pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-                      .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-                      .mapInArrow(confirm, "a binary, b binary"), "near-duplicate-links")
-        known = found if groups is None else found.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        groups = connected_components(known)
-        if not hubs:
-            return groups
-        done, hubs = done + hubs, 2 * hubs
-        labelled = members.join(groups, "node", "left").select(
-            "bucket", "node", "size", "company", F.coalesce("component", "node").alias("label"))
-        # Pairs of a bucket that lie in different groups; only those can add a link.
-        counts = labelled.groupBy("bucket", "label").count().groupBy("bucket").agg(
-            F.sum("count").alias("n"), (F.sum("count") ** 2 - F.sum(F.col("count") ** 2)).alias("pairs")).where("pairs > 0")
-        labelled = store(labelled.join(counts.where(F.col("n") > done + 1), "bucket"), "near-duplicate-open")
-        each = F.col("n").cast("double")
-        rows, pairs_left, tried = labelled.agg(F.count("*"), F.sum(F.col("pairs") / each), F.sum(each)).first()
-        if not rows:
-            return groups
-        if pairs_left <= PAIRS_PER_MEMBER * rows and tried <= 100 * PAIRS_PER_MEMBER * rows:
-            hubs = 0
+    pairs = tied.where((F.col("node") != F.col("hub")) & fits).select(
+        F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    links = store(pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+                  .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+                  .mapInArrow(_confirm(shingle_words, percent), "a binary, b binary"), "near-duplicate-links")
+    groups = connected_components(links)
+    labelled = tied.join(groups, "node", "left").select("hub", "node", F.coalesce("component", "node").alias("label"))
+    # With two members, the hub is one of them and the pair was compared.
+    mixed = labelled.groupBy("hub").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where(
+        "n > 2 and low != high").select("hub", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    spread = labelled.join(mixed, "hub").select("hub", "node", "label", own.alias("own"), F.explode(
+        F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    blocks = spread.select("hub", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "label")
+    more = store(blocks.join(texts, "node").groupBy("hub", "low", "high").applyInArrow(
+        _compare(shingle_words, percent), "a binary, b binary"), "near-duplicate-links")
+    if more.isEmpty():
+        return groups
+    return connected_components(more.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+
+def _compare(shingle_words: int, percent: int):
+    def compare(block: pa.Table) -> pa.Table:
+        sets = []
+        for _, _, words in pieces(block["text"], lower=True):
+            sets += _distinct(*shingles(words, words.hashes(), shingle_words))
+        size = np.array([len(s) for s in sets])
+        _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        # Shingles of one text only add to no overlap; the others get the columns of a matrix.
+        shared = times > 1
+        keep = shared[column]
+        row, column = np.repeat(np.arange(len(sets)), size)[keep], (np.cumsum(shared) - 1)[column[keep]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        overlap = np.zeros((len(sets), len(sets)), np.float32)
+        for low in range(0, int(shared.sum()), COLUMNS):
+            a, b = np.searchsorted(column, [low, low + COLUMNS])
+            held = np.zeros((len(sets), COLUMNS), np.float32)
+            held[row[a:b], column[a:b] - low] = 1
+            overlap += held @ held.T
+        label = np.unique(np.array(block["label"].to_pylist(), dtype=object), return_inverse=True)[1]
+        x, y = np.nonzero((100 * overlap >= percent * (size[:, None] + size - overlap)) & (label[:, None] < label))
+        # One link between two groups is as good as many.
+        one = np.unique(label[x] * len(sets) + label[y], return_index=True)[1]
+        node = block["node"]
+        return pa.table({"a": node.take(pa.array(x[one])), "b": node.take(pa.array(y[one]))})
+
+    return compare
