@@ -12,9 +12,11 @@ from wordsurge.llm.contamination import find_contamination
 from wordsurge.llm.languages import fit_languages, predict_languages
 from wordsurge.llm.mixing import mix_sources
 from wordsurge.llm.near_duplicates import near_duplicates
+from wordsurge.llm.page_text import extract_text
 from wordsurge.llm.quality import fit_quality, score_quality
 from wordsurge.llm.repeated_passages import remove_repeated_passages
 from wordsurge.llm.url_rules import judge_urls
+from wordsurge.llm.vector_search import quantized, top_inner_products
 from wordsurge.sources.tables import read_table
 
 
@@ -81,3 +83,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block verdict for the URL of every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules)[["page_id", "host", "path", "rule", "verdict"]]
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings of highest inner product for every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantized(F.col("embedding"), 64).alias("vector"))
+    return top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
