@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordsurge.llm.tables import store
 from wordsurge.llm.url_rules import url_parts
 from wordsurge.operators.joins import broadcast_if_small
 
@@ -162,8 +163,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = url_parts(F.col("url"))[0]
     kept = [c for c in pages.columns if c != "text"]
-    slots = broadcast_if_small(article_slots(pages.select(
-        host.alias("host"), F.xxhash64("url", "html").alias("key"), "html")).select(F.col("host").alias("_host"), "slot"))
+    slots = article_slots(pages.select(host.alias("host"), F.xxhash64("url", "html").alias("key"), "html"))
+    slots = broadcast_if_small(store(slots.select(F.col("host").alias("_host"), "slot"), "page-templates"))
     rows = pages.select(*[pages[c].alias(f"c{i}") for i, c in enumerate(kept)], "html", host.alias("_of")).join(
         slots, F.col("_of") == F.col("_host"), "left").select(*[f"c{i}" for i in range(len(kept))], "html", "slot")
 
