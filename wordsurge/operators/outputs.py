@@ -70,12 +70,13 @@ def kafka_json_rows_frame(table: DataFrame, topic: str, partitions: int | None =
     return table.select(*cols)
 
 
-def write_kafka(frame: DataFrame, servers: str, checkpoint: str | None = None):
+def write_kafka(frame: DataFrame, servers: str, checkpoint: str | None = None, trigger: str = "available_now"):
     """Publishes a (topic, [partition,] value) frame to Kafka.
 
     A batch frame is written once and fails on a send error; a streaming frame
     is started with its checkpoint so that delivery progress survives
-    restarts (at least once).  Needs the Spark Kafka connector on the
+    restarts (at least once).  With ``trigger`` "available_now" it stops after
+    what has landed; an interval such as "10 seconds" keeps it running.  Needs the Spark Kafka connector on the
     classpath.
     """
     if not servers:
@@ -83,8 +84,9 @@ def write_kafka(frame: DataFrame, servers: str, checkpoint: str | None = None):
     if frame.isStreaming:
         if not checkpoint:
             raise ValueError("a streaming publish needs a checkpoint location")
+        when = {"availableNow": True} if trigger == "available_now" else {"processingTime": trigger}
         return (
-            frame.writeStream.format("kafka")
+            frame.writeStream.format("kafka").trigger(**when)
             .option("kafka.bootstrap.servers", servers)
             .option("checkpointLocation", checkpoint)
             .start()
@@ -104,7 +106,7 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 
 def sink_csv(table: DataFrame, path: str, header: bool = False, single_file: bool = False) -> None:
     """Writes delimited text without trimming, replacing an earlier run."""
-    out = table.coalesce(1) if single_file else table
+    out = table.repartition(1) if single_file else table
     (out.write.mode("overwrite").options(**CSV_EXACT)
         .option("header", str(header).lower()).csv(path))
 

@@ -39,7 +39,8 @@ def heavy_words(words: DataFrame, bucket: str, share: float = 0.002, slack: floa
     """
     per_word = words.groupBy(bucket, "word").agg(F.count(F.lit(1)).alias("est"))
     totals = per_word.groupBy(bucket).agg(F.sum("est").alias("n"))
-    return (per_word.join(totals, bucket)
+    # The totals are one row per hour or day and small; joined by shuffle, a bucket's vocabulary would meet in one task.
+    return (per_word.join(F.broadcast(totals), bucket)
             .where(F.col("est") >= F.col("n") * F.lit(share - slack))
             .select(bucket, "word", "est"))
 

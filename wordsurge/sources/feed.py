@@ -110,12 +110,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     trimmed = F.expr("trim(BOTH ' \t\r\n' FROM value)")
+    # The parser stops at the end of the first value and ignores what follows.
+    # As the only element of an enclosing list, a line has to be one object and
+    # nothing else; a line that could close that list itself is checked again.
     whole = trimmed.startswith("{") & trimmed.endswith("}")
-    doc = F.when(whole, F.try_parse_json(trimmed))
+    listed = F.when(whole, F.try_parse_json(F.concat(F.lit('{"x":['), trimmed, F.lit("]}"))))
+    closing = trimmed.rlike(r"\]\s*\}\s*\{") & F.try_parse_json(F.concat(F.lit('{"x":'), trimmed, F.lit("}"))).isNull()
     # The document is parsed once per line.  A generator is an optimization
     # barrier: filters on parsed fields stay above it instead of being pushed
     # down with the parse copied into them.
-    df = lines.select(*lines.columns, F.explode(F.array(doc)).alias("_doc"))
+    df = lines.select(*lines.columns, F.explode(F.array(F.when(~closing, listed))).alias("_listed"))
+    only = F.try_variant_get("_listed", "$.x[1]", "variant").isNull()
+    df = df.select(*lines.columns, F.explode(F.array(F.when(only, F.try_variant_get("_listed", "$.x[0]", "variant")))).alias("_doc"))
     v = F.col("_doc")
     # Text that starts with '{' and parses is an object; no need to derive the
     # whole document's schema to know it.

@@ -4,10 +4,9 @@ Redelivered lines repeat a message under a new line id, and an archive lands
 some posts twice, usually a little later.  Spark's built-in streaming
 de-duplication keeps whichever copy it meets first inside a micro-batch.
 Where the kept copy matters (its line id and arrival time are reported, or
-copies may differ), the functions here keep the earliest copy instead: a
-built-in update-mode aggregate merged on read, or, where a downstream
-aggregation needs an append-only input, a keyed state function over hash
-buckets of keys.
+copies may differ), tables merged on read keep the earliest copy instead.
+Where a downstream aggregation needs an append-only input, the keyed state
+function here does, over hash buckets of keys.
 """
 
 from __future__ import annotations
@@ -33,20 +32,21 @@ def _horizon_micros(horizon: str) -> int:
 
 
 def earliest_per_key(rows: DataFrame, key: str, order: tuple[str, ...], event_col: str,
-                     horizon: str = REDELIVERY_HORIZON, buckets: int = 64) -> DataFrame:
+                     horizon: str | None = REDELIVERY_HORIZON, buckets: int = 64) -> DataFrame:
     """One row per non-null ``key``: the first by ``order`` (an append-only stream).
 
     Keys are hashed into ``buckets`` state groups, so one state call handles
     many keys at once.  A bucket's state remembers the keys it has emitted
     with their ``event_col`` time and forgets those older than ``horizon``
     before the latest time it has seen; a repeat arriving later than that
-    would be emitted again.  The expiry is kept in the state itself, so no
+    would be emitted again.  Without a ``horizon`` it forgets none, and the
+    state grows with the number of keys.  The expiry is kept in the state itself, so no
     watermark reaches downstream aggregations (Spark rejects a watermarked
     keyed state feeding one).  ``buckets`` is fixed for the life of a
     checkpoint.
     """
     schema = rows.schema
-    horizon_us = _horizon_micros(horizon)
+    horizon_us = _horizon_micros(horizon) if horizon else None
     names = [f.name for f in schema.fields]
 
     def keep_first(_bucket: tuple, pdfs: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -62,7 +62,8 @@ def earliest_per_key(rows: DataFrame, key: str, order: tuple[str, ...], event_co
         seen.update(zip(fresh[key].astype("int64").astype(str).tolist(), times))
         newest = int(pd.to_datetime(pdf[event_col]).astype("int64").max() // 1000)
         latest = newest if latest is None else max(latest, newest)
-        seen = {k: t for k, t in seen.items() if t >= latest - horizon_us}
+        if horizon_us is not None:
+            seen = {k: t for k, t in seen.items() if t >= latest - horizon_us}
         state.update((json.dumps([latest, seen]),))
         yield fresh[names]
 
@@ -70,20 +71,3 @@ def earliest_per_key(rows: DataFrame, key: str, order: tuple[str, ...], event_co
     keyed = rows.where(F.col(key).isNotNull()).select(bucket, *names)
     return keyed.groupBy("_bucket").applyInPandasWithState(
         keep_first, schema, _BUCKET_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def earliest_line_updates(messages: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Per message id, its earliest line so far, as update-mode changes.
-
-    A built-in streaming aggregate keeps the smallest (arrival_ts, line_id,
-    row) per id in buckets of ``horizon`` of arrival time, evicted once the
-    watermark passes them.  Every micro-batch that touches an id emits that
-    id's earliest line; a table that keeps, per id, the earliest of the
-    emitted lines (merge on read) holds one exact row per id.  It runs
-    entirely in the JVM.
-    """
-    others = [c for c in messages.columns if c not in ("id", "arrival_ts", "line_id")]
-    keyed = messages.where(F.col("id").isNotNull()).withWatermark("arrival_ts", horizon)
-    first = F.min(F.struct("arrival_ts", "line_id", *others)).alias("_first")
-    return keyed.groupBy("id", F.window("arrival_ts", horizon)).agg(first).select(
-        "id", "_first.*").select(*messages.columns)

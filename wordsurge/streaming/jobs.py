@@ -31,7 +31,7 @@ from wordsurge.operators import text as Tx
 from wordsurge.operators.outputs import encode_count_records
 from wordsurge.sources.feed import parse_lines, source_message_stream
 from wordsurge.streaming import tables as Tb
-from wordsurge.streaming.dedupe import REDELIVERY_HORIZON, earliest_line_updates, earliest_per_key
+from wordsurge.streaming.dedupe import REDELIVERY_HORIZON, earliest_per_key
 from wordsurge.streaming.state import read_state
 
 TREND_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT"
@@ -79,7 +79,7 @@ def _feed(spark: SparkSession, feed: str | DataFrame, max_files_per_trigger: int
     return source_message_stream(spark, feed, max_files_per_trigger)
 
 
-def _earliest_lines_stream(msgs: DataFrame, horizon: str) -> DataFrame:
+def _earliest_lines_stream(msgs: DataFrame, horizon: str | None) -> DataFrame:
     """Message lines, one per id (its earliest line), plus every line without an id."""
     with_id = earliest_per_key(msgs, "id", ("arrival_ts", "line_id"), "arrival_ts", horizon)
     return with_id.unionByName(msgs.where(F.col("id").isNull()).select(*msgs.columns))
@@ -169,15 +169,16 @@ def trend_stream_job(spark: SparkSession, feed_path: str | DataFrame, stop: Data
 
 
 def archive_replay_job(spark: SparkSession, posts_path: str, stop: DataFrame, paths: JobPaths,
-                       above: int = 10, redelivery: str = "24 hours",
+                       above: int = 10, redelivery: str | None = None,
                        max_files_per_trigger: int | None = None) -> str:
     """The archive replayed through the trending aggregation as a bounded stream.
 
     Archive rows have no lateness limit: every row counts however late it
     landed, so windows stay open (update mode, changes appended to an update
     log) until the input ends, when the drain appends each window above
-    ``above`` once to the trending table.  Of the rows repeating a post id
-    within ``redelivery`` of landing, the earliest landed is the message.
+    ``above`` once to the trending table.  Of the rows repeating a post id,
+    the earliest landed is the message; ``redelivery`` limits how long ids
+    are remembered.
     """
     from wordsurge.functions.time import parse_created_at
     from wordsurge.sources.tables import stream_glob
@@ -296,7 +297,7 @@ def count_records_publish_job(spark: SparkSession, trending_table: str, checkpoi
     trend = read_trending_stream(spark, trending_table)
     frame = kafka_string_frame(encode_count_records(trend), topic)
     if servers:
-        return write_kafka(frame, servers, checkpoint)
+        return write_kafka(frame, servers, checkpoint, trigger)
     if not sink_path:
         raise ValueError("give Kafka servers or a sink path")
     return _start(frame.select("value").writeStream.format("text"), trigger, checkpoint, sink_path)
@@ -312,12 +313,13 @@ def _english_feed_words(parsed: DataFrame, field: str = "text") -> DataFrame:
 
 
 def totals_job(spark: SparkSession, feed_path: str | DataFrame, paths: JobPaths, name: str, field: str,
-               trigger: str = "available_now", horizon: str = REDELIVERY_HORIZON,
+               trigger: str = "available_now", horizon: str | None = None,
                max_files_per_trigger: int | None = None) -> str:
     """All-time word totals of one field of English feed messages.
 
-    A message id counts once, with its earliest line (ids redelivered within
-    ``horizon`` of arrival); lines without an id count each.  Each
+    A message id counts once, with its earliest line however much later it is
+    redelivered (``horizon`` limits how long ids are remembered); lines
+    without an id count each.  Each
     micro-batch appends the totals of the words it changed (update mode);
     totals only grow, so the current table is the largest total per word.
     """
@@ -450,9 +452,15 @@ def running_word_counts_stream(spark: SparkSession, feed_path: str | DataFrame,
 # ---------------------------------------------------------------------------
 # Landing and subscription capture
 
+def earliest_per_id(messages: DataFrame) -> DataFrame:
+    """One row per id: the line that arrived first."""
+    rest = F.struct(*[c for c in messages.columns if c != "id"])
+    return messages.groupBy("id").agg(F.min_by(rest, F.struct("arrival_ts", "line_id")).alias("m")).select(
+        "id", "m.*").select(*messages.columns)
+
+
 def land_feed_messages(spark: SparkSession, feed_path: str | DataFrame, paths: JobPaths,
-                       trigger: str = "available_now", horizon: str = REDELIVERY_HORIZON,
-                       max_files_per_trigger: int | None = None) -> str:
+                       trigger: str = "available_now", max_files_per_trigger: int | None = None) -> str:
     """Lands feed messages into a table keyed by id, earliest arrival kept.
 
     Corrupt lines go to a quarantine table.  Each micro-batch appends the
@@ -465,8 +473,7 @@ def land_feed_messages(spark: SparkSession, feed_path: str | DataFrame, paths: J
     cols = ["id", "line_id", "arrival_ts", "created_at", "ts", "text", "text_kind", "reply_to",
             "user_id", "user_lang", "user_location", "user_text", "lon", "lat"]
     msgs = parsed.where(F.col("kind") == "message").select(*cols)
-    first = earliest_line_updates(msgs, horizon)
-    query = _start(first.writeStream.foreachBatch(Tb.commit_writer(table)).outputMode("update"),
+    query = _start(msgs.where("id is not null").writeStream.foreachBatch(Tb.commit_writer(table, earliest_per_id)),
                    trigger, ckpt)
     wait(query, quarantine)
     return table
@@ -481,21 +488,18 @@ MESSAGES_SCHEMA = (
 
 def read_messages(spark: SparkSession, table: str) -> DataFrame:
     """The landed message table: one row per id, the earliest arrival."""
-    rows = Tb.read_commits(spark, table, MESSAGES_SCHEMA)
-    best = rows.groupBy("id").agg(F.min_by(F.struct(*[c for c in rows.columns if c != "id"]),
-                                           F.struct("arrival_ts", "line_id")).alias("m"))
-    return best.select("id", "m.*")
+    return earliest_per_id(Tb.read_commits(spark, table, MESSAGES_SCHEMA))
 
 
 def subscription_capture_job(spark: SparkSession, feed_path: str | DataFrame, subscriptions: DataFrame,
                              paths: JobPaths, trigger: str = "available_now",
-                             horizon: str = REDELIVERY_HORIZON,
                              max_files_per_trigger: int | None = None) -> str:
     """Matches every feed message against all subscriptions and lands the matches.
 
-    Each micro-batch carries the earliest line of every id it touched; it is
-    matched with the batch subscription matcher and written partitioned by
-    subscription.  The table is merged on read to one row per (sub_id, id).
+    Of every id in a micro-batch, the earliest line is matched with the batch
+    subscription matcher; matches are written partitioned by subscription.
+    The lines themselves are noted under a null subscription, so that reading
+    can tell which line of an id was the earliest, however late it came.
     """
     from wordsurge.operators.subscriptions import index_subscriptions, subscription_matches
 
@@ -505,23 +509,18 @@ def subscription_capture_job(spark: SparkSession, feed_path: str | DataFrame, su
     msgs = parsed.where(F.col("kind") == "message").select(
         "id", "line_id", "arrival_ts", "text", F.col("user_id").alias("author_id"),
         F.col("reply_to").alias("in_reply_to_user_id"), "lon", "lat")
-    first = earliest_line_updates(msgs, horizon)
 
     def match(batch: DataFrame) -> DataFrame:
-        # A batch can carry an id twice (its lines fell in two arrival
-        # buckets); the matcher wants one row per message, the earliest.
-        others = [c for c in batch.columns if c != "id"]
-        one = batch.groupBy("id").agg(
-            F.min(F.struct("arrival_ts", "line_id", *[c for c in others if c not in ("arrival_ts", "line_id")]))
-            .alias("m")).select("id", "m.*")
+        one = earliest_per_id(batch)
         hits = subscription_matches(one, index, id_col="id")
-        rows = hits.join(one.select("id", "line_id", "arrival_ts"), "id").select(
-            "sub_id", "id", "line_id", "arrival_ts")
+        lines = one.select("id", "line_id", "arrival_ts")
+        rows = hits.join(lines, "id").select("sub_id", "id", "line_id", "arrival_ts").unionByName(
+            lines.withColumn("sub_id", F.lit(None).cast("long")))
         # One file per subscription and batch rather than one per task.
         return rows.repartition("sub_id")
 
-    query = _start(first.writeStream.foreachBatch(Tb.commit_writer(table, match, ("sub_id",)))
-                   .outputMode("update"), trigger, ckpt)
+    query = _start(msgs.where("id is not null").writeStream.foreachBatch(Tb.commit_writer(table, match, ("sub_id",))),
+                   trigger, ckpt)
     try:
         wait(query)
     finally:
@@ -532,5 +531,5 @@ def subscription_capture_job(spark: SparkSession, feed_path: str | DataFrame, su
 def read_captures(spark: SparkSession, table: str) -> DataFrame:
     """Captured matches, merged on read: one row per (sub_id, id), earliest line."""
     rows = Tb.read_commits(spark, table, "sub_id BIGINT, id BIGINT, line_id BIGINT, arrival_ts TIMESTAMP")
-    first = F.min(F.struct("arrival_ts", "line_id")).alias("first")
-    return rows.groupBy("sub_id", "id").agg(first).select("sub_id", "id", F.col("first.line_id").alias("line_id"))
+    first = rows.groupBy("id").agg(F.min(F.struct("arrival_ts", "line_id")).alias("first")).select("id", "first.line_id")
+    return rows.where("sub_id is not null").join(first, ["id", "line_id"]).select("sub_id", "id", "line_id").distinct()

@@ -60,6 +60,11 @@ def commit_writer(table: str, transform: Callable[[DataFrame], DataFrame] | None
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if exists(batch.sparkSession, commit_path(table, batch_id)):
+            # The batch was published before the stream recorded it.  Its rows stay as
+            # they are, but it has to run again for the stream to save its state.
+            batch.write.format("noop").mode("overwrite").save()
+            return
         if transform is not None:
             batch = batch.persist()
         try:
