@@ -118,7 +118,7 @@ def test_trend_stream_equals_reference(spark, trending_table, rows, stop_set):
 
 def test_trend_batch_twin(spark, sf01, stop, rows, stop_set):
     parsed = parse_lines(spark.read.parquet(f"{sf01}/feed_lines.parquet"))
-    got = {(r.window_start, r.word): r["count"] for r in J.trending_stream(parsed, stop).collect()}
+    got = {(r.window_start, r.word): r["count"] for r in J.trending_batch(parsed, stop).collect()}
     assert got == reference_trending(rows, stop_set)
 
 
@@ -153,7 +153,7 @@ def test_running_counts_stream(spark, landing, rows):
                 seen[w] += 1
                 want[(r["line_id"], pos)] = (w, seen[w])
     table = J.running_word_counts_stream(spark, landing, paths(), max_files_per_trigger=1)
-    got = {(r.line_id, r.pos): (r.word, r["count"]) for r in spark.read.parquet(table).collect()}
+    got = {(r.line_id, r.pos): (r.word, r["count"]) for r in J.read_running_counts(spark, table).collect()}
     assert got == want
 
 
@@ -260,7 +260,7 @@ def test_zero_lateness_counts(spark, landing, stop, rows, stop_set):
 
 def test_arrival_windows_add_up(spark, landing, stop, rows, stop_set):
     table = J.arrival_window_job(spark, landing, stop, paths(), max_files_per_trigger=1)
-    got = J.read_trending(spark, table).collect()
+    got = J.read_arrival_windows(spark, table).collect()
     totals = collections.Counter()
     for r in got:
         assert r["count"] > 0

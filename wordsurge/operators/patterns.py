@@ -19,14 +19,14 @@ resolves every waiting second row with a lower count, those waiting rows form
 a stack with non-increasing counts.  The same step function serves batch
 (rows hash-partitioned by word and sorted by window, then one pass per
 partition with ``mapInPandas``; a word has at most one row per 10-second
-window of the input's time span) and streaming (``applyInPandasWithState``,
-with the two lists as per-word state).
+window of the input's time span) and streaming (the same pass over each batch,
+going on from the two lists saved per word).
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -88,10 +88,6 @@ class RisingMatcher:
         return cls(first_above, increasing_above, waiting, pending, last_start)
 
 
-def _micros(series: pd.Series) -> list[int]:
-    return (series.astype("datetime64[us]").astype("int64")).tolist()
-
-
 def _match_partition(batches: Iterator[pd.DataFrame], first_above: int, increasing_above: int,
                      stages: int) -> Iterator[pd.DataFrame]:
     """Matches every word of one partition, rows sorted by (word, window_start).
@@ -105,7 +101,7 @@ def _match_partition(batches: Iterator[pd.DataFrame], first_above: int, increasi
         out: list = []
         pairs: list = []
         matches: list = []
-        starts = _micros(pdf["window_start"])
+        starts = pdf["window_start"].tolist()
         for w, start, count in zip(pdf["word"].tolist(), starts, pdf["count"].astype("int64").tolist()):
             if w != word:
                 word, matcher = w, RisingMatcher(first_above, increasing_above)
@@ -118,13 +114,13 @@ def _match_partition(batches: Iterator[pd.DataFrame], first_above: int, increasi
 
 def _rows_frame(rows: list, schema: T.StructType) -> pd.DataFrame:
     names = [f.name for f in schema.fields]
-    out = pd.DataFrame(rows, columns=names)
-    for f in schema.fields[1:]:
-        if isinstance(f.dataType, T.TimestampType):
-            out[f.name] = pd.to_datetime(out[f.name].astype("int64"), unit="us")
-        else:
-            out[f.name] = out[f.name].astype("int64")
-    return out
+    return pd.DataFrame(rows, columns=names).astype({name: "int64" for name in names[1:]})
+
+
+def _in_micros(schema: T.StructType) -> T.StructType:
+    """``schema`` with times as microseconds: they pass through pandas in any time zone."""
+    return T.StructType([T.StructField(f.name, T.LongType() if isinstance(f.dataType, T.TimestampType) else f.dataType)
+                         for f in schema.fields])
 
 
 def _match(counts: DataFrame, first_above: int, increasing_above: int, stages: int) -> DataFrame:
@@ -132,14 +128,16 @@ def _match(counts: DataFrame, first_above: int, increasing_above: int, stages: i
     most one row per window of the input's time span."""
     schema = PAIR_SCHEMA if stages == 2 else MATCH_SCHEMA
     candidates = counts.where(F.col("count") > F.lit(min(first_above, increasing_above))).select(
-        "word", "window_start", "count"
+        "word", F.unix_micros("window_start").alias("window_start"), "count"
     )
     ordered = candidates.repartition("word").sortWithinPartitions("word", "window_start")
 
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return _match_partition(batches, first_above, increasing_above, stages)
 
-    return ordered.mapInPandas(per_partition, schema)
+    found = ordered.mapInPandas(per_partition, _in_micros(schema))
+    return found.select(*[F.timestamp_micros(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType)
+                          else F.col(f.name) for f in schema.fields])
 
 
 def match_followed_by(counts: DataFrame, first_above: int = FIRST_ABOVE,
@@ -162,50 +160,57 @@ def match_rising(counts: DataFrame, first_above: int = FIRST_ABOVE,
     return out
 
 
-def stream_matcher(first_above: int = FIRST_ABOVE, increasing_above: int = INCREASING_ABOVE):
-    """The function for ``applyInPandasWithState`` on a stream of windows keyed by word bucket.
-
-    Words are hashed into buckets, one state key each; a bucket's state maps
-    each of its words to that word's matcher.  Each call gets the new windows
-    of one bucket; per word they are sorted and fed after the word's last
-    window, and a window not later than that is a repeat and is skipped, so
-    redelivered input changes nothing.
-    """
-
-    def fn(key: tuple, pdfs: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frames = [p for p in pdfs if len(p)]
-        if not frames:
-            return
-        words = json.loads(state.get[0]) if state.exists else {}
-        pdf = pd.concat(frames).sort_values(["word", "window_start"], kind="stable")
-        pdf = pdf.drop_duplicates(subset=["word", "window_start"])
-        out: list = []
-        for word, rows in pdf.groupby("word", sort=False):
-            saved = words.get(word)
-            matcher = (RisingMatcher(first_above, increasing_above, *saved) if saved
-                       else RisingMatcher(first_above, increasing_above))
-            matches: list = []
-            for start, count in zip(_micros(rows["window_start"]), rows["count"].astype("int64").tolist()):
-                if matcher.last_start is not None and start <= matcher.last_start:
-                    continue
-                matcher.step(start, count, [], matches)
-            out.extend((word,) + m for m in matches)
-            words[word] = [matcher.waiting, matcher.pending, matcher.last_start]
-        state.update((json.dumps(words),))
-        yield _rows_frame(out, MATCH_SCHEMA)
-
-    return fn
-
+SAVED_SCHEMA = "word STRING, window_start TIMESTAMP, matcher STRING"
+_CONTINUED_SCHEMA = T.StructType(
+    _in_micros(MATCH_SCHEMA).fields
+    + [T.StructField("end_close", T.LongType()), T.StructField("window_start", T.LongType()),
+       T.StructField("matcher", T.StringType())])
 
-ALERT_BUCKETS = 64
 
+def continue_matches(windows: DataFrame, saved: DataFrame, first_above: int = FIRST_ABOVE,
+                     increasing_above: int = INCREASING_ABOVE) -> DataFrame:
+    """Rising matches of new ``windows``, going on from each word's ``saved`` matcher.
 
-def word_bucket(buckets: int = ALERT_BUCKETS):
-    """Hash bucket of a word, the state key of the streaming matcher."""
-    return F.pmod(F.xxhash64("word"), F.lit(buckets))
-
-
-STATE_SCHEMA = T.StructType([T.StructField("matcher", T.StringType())])
+    ``saved`` has at most one row (word, matcher) per word.  Returns the new
+    matches, with the End window's close, and one row per word whose
+    ``matcher`` is to be saved, with the start of its last window.  A window
+    not later than the word's last one is a repeat and is skipped.
+    """
+    new = windows.select("word", F.unix_micros("window_start").alias("start"),
+                         F.unix_micros("window_end").alias("close"), "count", F.lit(None).cast("string").alias("matcher"))
+    old = saved.select("word", F.lit(None).cast("long").alias("start"), F.lit(None).cast("long").alias("close"),
+                       F.lit(None).cast("long").alias("count"), "matcher")
+    rows = old.unionByName(new).repartition("word").sortWithinPartitions("word", F.col("start").asc_nulls_first())
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        word, matcher = None, None
+        for pdf in batches:
+            out: list = []
+            for w, start, close, count, state in zip(*(pdf[c].tolist() for c in pdf.columns)):
+                if w != word:
+                    if matcher is not None:
+                        out.append(save(word, matcher))
+                    word, matcher = w, RisingMatcher(first_above, increasing_above)
+                if state is not None:
+                    matcher = RisingMatcher.from_json(state, first_above, increasing_above)
+                elif matcher.last_start is None or start > matcher.last_start:
+                    matches: list = []
+                    matcher.step(int(start), int(count), [], matches)
+                    out.extend((w, *m, int(close), None, None) for m in matches)
+            yield frame(out)
+        if matcher is not None:
+            yield frame([save(word, matcher)])
+
+    def save(word: str, matcher: RisingMatcher) -> tuple:
+        return (word, *[None] * 7, matcher.last_start, matcher.to_json())
+
+    def frame(out: list) -> pd.DataFrame:
+        table = pd.DataFrame(out, columns=_CONTINUED_SCHEMA.names)
+        return table.astype({f.name: "Int64" for f in _CONTINUED_SCHEMA if isinstance(f.dataType, T.LongType)})
+
+    found = rows.mapInPandas(run, _CONTINUED_SCHEMA)
+    times = ("first_start", "increasing_start", "end_start", "end_close", "window_start")
+    return found.select(*[F.timestamp_micros(c).alias(c) if c in times else F.col(c) for c in found.columns])
 
 
 def format_alerts(matches: DataFrame) -> DataFrame:

@@ -67,8 +67,12 @@ def merge_into_versioned(updates: DataFrame, table: str, key: str, order_col: st
     """
     spark = updates.sparkSession
     current = read_latest_version(spark, table)
-    merged = upsert_latest(current, updates, key, order_col)
-    versions = _versions(spark, table)
+    return write_version(upsert_latest(current, updates, key, order_col), table)
+
+
+def write_version(rows: DataFrame, table: str) -> DataFrame:
+    """Writes ``rows`` as the next version of a versioned table and reads it back."""
+    versions = _versions(rows.sparkSession, table)
     target = f"{table.rstrip('/')}/version={(versions[-1] + 1) if versions else 0}"
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    rows.write.mode("errorifexists").parquet(target)
+    return rows.sparkSession.read.parquet(target)

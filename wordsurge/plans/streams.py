@@ -8,8 +8,9 @@ landed (``availableNow``), and returns the job's output table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-
+from wordsurge.operators.state import read_latest_version
 from wordsurge.sources.tables import read_table, table_path
 from wordsurge.sources.word_lists import word_list
 from wordsurge.workspace import run_dir
@@ -20,7 +21,7 @@ def _paths(spark: SparkSession, job: str) -> J.JobPaths:
     return J.JobPaths(run_dir(spark, job))
 
 
-def _stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_list(read_table(spark, data_dir, "word_lists"), "stop")
 
 
@@ -39,24 +40,75 @@ def source_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trending windows of the live feed, each appended once to the trending table."""
     paths = _paths(spark, "trend_stream")
-    table = J.trend_stream_job(spark, _feed(data_dir), _stop(spark, data_dir), paths)
+    table = J.trend_stream_job(spark, _feed(data_dir), stop_words(spark, data_dir), paths)
     return J.read_trending(spark, table)
 
 
 def stream_window_counts_no_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window counts of the live feed with zero allowed lateness."""
     paths = _paths(spark, "window_counts")
-    table = J.stream_window_counts(spark, _feed(data_dir), _stop(spark, data_dir), paths, "0 seconds")
+    table = J.stream_window_counts(spark, _feed(data_dir), stop_words(spark, data_dir), paths, "0 seconds")
     return J.read_trending(spark, table)
 
 
+def tracked_trend_stream_job(spark: SparkSession, data_dir: str, boxes=(), user_ids=()) -> DataFrame:
+    """Live trending among the messages that mention a tracked term.
+
+    Messages in one of ``boxes`` or of one of ``user_ids`` are followed too.
+    """
+    paths = _paths(spark, "tracked_trend")
+    terms = word_list(read_table(spark, data_dir, "word_lists"), "track").select(F.col("word").alias("term"))
+    follow = J.Subscription(terms, list(boxes), list(user_ids))
+    table = J.trend_stream_job(spark, _feed(data_dir), stop_words(spark, data_dir), paths, follow=follow)
+    return J.read_trending(spark, table)
+
+
+def trending_words_by_feed_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trending window of the live feed broken down by feed partition.
+
+    ``last_arrival_ts`` far behind the window shows a partition with a backlog.
+    """
+    paths, stop = _paths(spark, "trend_partitions"), stop_words(spark, data_dir)
+    windows = J.trend_windows(stop, paths)
+    table = J.trend_stream_job(spark, _feed(data_dir), stop, paths)
+    return J.trending_by_partition(spark, windows.landed, table, stop)
+
+
+def trend_table_publish_job(spark: SparkSession, data_dir: str, topic: str = "trend-table",
+                            partitions: int = 4) -> DataFrame:
+    """The (topic, partition, value) rows published as the trending table grows.
+
+    No broker is configured here, so a table stands in for the topic.
+    """
+    paths = _paths(spark, "trend_publish")
+    table = J.trend_stream_job(spark, _feed(data_dir), stop_words(spark, data_dir), paths)
+    sink = paths.table("published")
+    J.wait(J.trend_table_publish_job(spark, table, paths.checkpoint("published"), topic, partitions, sink_path=sink))
+    return spark.read.schema("topic STRING, partition INT, value STRING").parquet(sink)
+
+
+def apply_delete_notices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed message table without the messages that their authors deleted."""
+    table = J.land_feed_messages(spark, _feed(data_dir), _paths(spark, "delete_notices"))
+    return J.read_messages(spark, table, deleted=False).select("id", "line_id", "arrival_ts", "ts", "user_id", "text")
+
+
+def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alert of the live feed, the delay from the close of its last window to its writing."""
+    return J.read_alert_delays(spark, _run_alerts(spark, data_dir))
+
+
 def alert_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert lines of a second stream that follows the trending table."""
+    return J.read_alerts(spark, _run_alerts(spark, data_dir))
+
+
+def _run_alerts(spark: SparkSession, data_dir: str) -> str:
     paths = _paths(spark, "alerts")
-    table = J.trend_stream_job(spark, _feed(data_dir), _stop(spark, data_dir), paths)
+    table = J.trend_stream_job(spark, _feed(data_dir), stop_words(spark, data_dir), paths)
     alerts = paths.table("alerts")
     J.wait(J.alert_stream_job(spark, table, alerts, paths.checkpoint("alerts")))
-    return spark.read.text(alerts).select("value")
+    return alerts
 
 
 def count_records_publish_job(spark: SparkSession, data_dir: str, topic: str = "trending-words") -> DataFrame:
@@ -66,7 +118,7 @@ def count_records_publish_job(spark: SparkSession, data_dir: str, topic: str = "
     stands in for the topic.
     """
     paths = _paths(spark, "publish")
-    table = J.trend_stream_job(spark, _feed(data_dir), _stop(spark, data_dir), paths)
+    table = J.trend_stream_job(spark, _feed(data_dir), stop_words(spark, data_dir), paths)
     sink = paths.table("published")
     J.wait(J.count_records_publish_job(spark, table, paths.checkpoint("published"), topic,
                                        sink_path=sink))
@@ -76,8 +128,8 @@ def count_records_publish_job(spark: SparkSession, data_dir: str, topic: str = "
 def archive_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trending windows of the archive replayed as a bounded stream."""
     paths = _paths(spark, "replay")
-    table = J.archive_replay_job(spark, table_path(data_dir, "posts"), _stop(spark, data_dir), paths)
-    return J.read_trending(spark, table)
+    table = J.archive_replay_job(spark, table_path(data_dir, "posts"), stop_words(spark, data_dir), paths)
+    return read_latest_version(spark, table)
 
 
 def location_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,14 +165,16 @@ def running_word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling per-word counts of the live feed, one row per occurrence."""
     paths = _paths(spark, "running")
     table = J.running_word_counts_stream(spark, _feed(data_dir), paths)
-    return spark.read.parquet(table)
+    return J.read_running_counts(spark, table)
 
 
 def land_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed message table: one row per message id, earliest arrival."""
     paths = _paths(spark, "landing")
     table = J.land_feed_messages(spark, _feed(data_dir), paths)
-    return J.read_messages(spark, table)
+    return J.read_messages(spark, table).select(
+        "id", "line_id", "arrival_ts", "created_at", "ts", "text", "text_kind", "reply_to", "user_id", "user_lang",
+        "user_location", "user_text", "lon", "lat")
 
 
 def subscription_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,5 +183,3 @@ def subscription_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
     subs = read_table(spark, data_dir, "subscriptions")
     table = J.subscription_capture_job(spark, _feed(data_dir), subs, paths)
     return J.read_captures(spark, table)
-
-

@@ -101,7 +101,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Parses feed lines; keeps the line's columns and adds the parsed ones.
 
     Added: kind, id, created_at, ts, text, text_kind, reply_to, user_id,
-    user_lang, user_location, user_text, lon, lat, corrupt_record, and the
+    user_lang, user_location, user_text, lon, lat, corrupt_record, deleted_id
+    (the message that a delete notice names), and the
     helper kinds user_location_kind and user_text_kind ('value', 'null',
     'missing' or 'other') that select_text_field needs.
 
@@ -136,7 +137,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "_reply": "$.in_reply_to_user_id", "_uid": "$.user.id", "_ulang": "$.user.lang",
         "_uloc": "$.user.location", "_utext": "$.user.text",
         "_lon": "$.coordinates.coordinates[0]", "_lat": "$.coordinates.coordinates[1]",
-        "_coords": "$.coordinates.coordinates",
+        "_coords": "$.coordinates.coordinates", "_deleted": "$.delete.status.id",
     }
     df = df.select(
         *lines.columns,
@@ -155,6 +156,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     df = df.select(
         *lines.columns, "kind", "_ok", "_text", "_uloc", "_utext",
         m(_integer(F.col("_id"))).alias("id"),
+        F.when(F.col("kind") == "delete", _integer(F.col("_deleted"))).alias("deleted_id"),
         m(_string(F.col("_created"))).alias("created_at"),
         m(_integer(F.col("_reply"))).alias("reply_to"),
         m(_integer(F.col("_uid"))).alias("user_id"),
@@ -177,6 +179,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.when(~F.col("_ok"), F.col("value")).alias("corrupt_record"),
         m(_kind_of(F.col("_uloc"))).alias("user_location_kind"),
         m(_kind_of(F.col("_utext"))).alias("user_text_kind"),
+        "deleted_id",
     )
     return out
 

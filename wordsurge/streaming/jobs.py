@@ -1,37 +1,36 @@
 """Streaming jobs: trending windows, alerts, totals, state lookups and landing.
 
 Each job builds one or more streaming queries from the same DataFrame
-operators as the batch jobs and returns them started.  ``trigger`` is either
-``"available_now"`` (process what has landed, then stop) or a processing-time
-interval such as ``"10 seconds"`` for a job that keeps running.  Every query
-has its own checkpoint, so a restart resumes without loss or repeats.
+operators as the batch jobs.  ``trigger`` is either ``"available_now"``
+(process what has landed, then stop) or a processing-time interval such as
+``"10 seconds"`` for a job that keeps running.  Every query has its own
+checkpoint, so a restart resumes without loss or repeats.
 
+Jobs over messages land the parsed feed first (see ``landing``) and keep
+their totals as a log of changes, which any number of tasks can add up.
 Bounded runs can *drain*: when the input has ended, every window still open
-in the aggregation state is closed and appended once, as a stream with an
-end-of-input watermark would.
+is closed and appended once.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field as dataclass_field
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wordsurge.operators import counts as C
 from wordsurge.operators import feed_quality as Q
+from wordsurge.operators import filters as Fl
 from wordsurge.operators import patterns as P
 from wordsurge.operators import text as Tx
+from wordsurge.operators.joins import broadcast_if_small
 from wordsurge.operators.outputs import encode_count_records
 from wordsurge.sources.feed import parse_lines, source_message_stream
+from wordsurge.streaming import landing as L
 from wordsurge.streaming import tables as Tb
-from wordsurge.streaming.dedupe import REDELIVERY_HORIZON, earliest_per_key
 from wordsurge.streaming.state import read_state
 
 TREND_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT"
@@ -79,10 +78,9 @@ def _feed(spark: SparkSession, feed: str | DataFrame, max_files_per_trigger: int
     return source_message_stream(spark, feed, max_files_per_trigger)
 
 
-def _earliest_lines_stream(msgs: DataFrame, horizon: str | None) -> DataFrame:
-    """Message lines, one per id (its earliest line), plus every line without an id."""
-    with_id = earliest_per_key(msgs, "id", ("arrival_ts", "line_id"), "arrival_ts", horizon)
-    return with_id.unionByName(msgs.where(F.col("id").isNull()).select(*msgs.columns))
+def landing_rows(spark: SparkSession, feed: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The parsed feed stream in the columns of the landed table."""
+    return L.landed_rows(parse_lines(_feed(spark, feed, max_files_per_trigger)))
 
 
 # ---------------------------------------------------------------------------
@@ -95,116 +93,168 @@ def capture_feed(spark: SparkSession, feed_path: str | DataFrame, table: str, ch
     return _start(lines.writeStream.format("parquet"), trigger, checkpoint, table)
 
 
-def quarantine_stream(parsed: DataFrame, table: str, checkpoint: str,
-                      trigger: str = "available_now") -> StreamingQuery:
-    """Appends lines that are not one JSON object to a quarantine table."""
-    return _start(Q.corrupt_lines(parsed).writeStream.format("parquet"), trigger, checkpoint, table)
+def read_quarantine(spark: SparkSession, landed: str) -> DataFrame:
+    """Landed lines that are not one JSON object, with their metadata."""
+    return L.landed(spark, landed, "corrupt").select(
+        "line_id", "feed_partition", "arrival_ts", F.col("corrupt_record").alias("value"))
 
 
 # ---------------------------------------------------------------------------
 # Trending windows
 
-def trending_stream(parsed: DataFrame, stop: DataFrame, late_after: str = "3 hours",
-                    size: str = C.WINDOW, above: int = 10,
-                    redelivery: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Window counts above ``above`` of English non-stop words of a message stream.
+def content_words(msgs: DataFrame, stop: DataFrame, *keep: str) -> DataFrame:
+    """Non-stop words of English messages, one row per occurrence: ``ts``, ``word`` and ``keep``."""
+    english = msgs.where(F.col("user_lang") == "en")
+    words = Tx.explode_words(english, Q.choose_text(english, "text"), ["ts", *keep], "exact")
+    return Tx.remove_stop_words(words.select("ts", "word", *keep), stop)
 
-    Lines sharing a message id are one message, its earliest line (lines
-    without an id count each).  A message counts only when its time is at
-    most ``late_after`` older than that line's arrival; the watermark on
-    ``ts`` trails by the same amount, so closed windows are emitted once
-    (append mode).
-    """
-    msgs = parsed.where(F.col("kind") == "message")
-    if msgs.isStreaming:
-        msgs = _earliest_lines_stream(msgs, redelivery)
-        msgs = msgs.where(Q.in_time(late_after)).withWatermark("ts", late_after)
-    else:
-        msgs = Q.earliest_lines(msgs).where(Q.in_time(late_after))
-    msgs = msgs.where(F.col("user_lang") == "en")
-    words = Tx.explode_words(msgs, Q.choose_text(msgs, "text"), ["ts"], "exact")
-    content = Tx.remove_stop_words(words.select("ts", "word"), stop)
-    counts = C.window_counts(content, "ts", size)
-    return counts.where(F.col("count") > F.lit(above))
 
+def trending_batch(parsed: DataFrame, stop: DataFrame, late_after: str = "3 hours", above: int = 10) -> DataFrame:
+    """The windows that ``trend_stream_job`` finds, computed over a finished feed."""
+    msgs = Q.earliest_lines(parsed.where(F.col("kind") == "message")).where(Q.in_time(late_after))
+    return Fl.filter_count_above(C.window_counts(content_words(msgs, stop)), above)
+
+
+@dataclass
+class Subscription:
+    """What a live job follows: messages that match any of the parts given."""
+
+    terms: DataFrame | None = None
+    boxes: list[tuple[float, float, float, float]] = dataclass_field(default_factory=list)
+    user_ids: list[int] = dataclass_field(default_factory=list)
+
+    def keep(self, messages: DataFrame) -> DataFrame:
+        return Fl.filter_subscription(messages, self.terms, self.boxes, self.user_ids, "line_id",
+                                      author="user_id", reply_to="reply_to")
 
-def drain_windows(spark: SparkSession, checkpoint: str, table: str, above: int) -> None:
-    """Appends every window still open in the aggregation state, once.
 
-    Used when the input has ended: the open windows are complete.  The drain
-    is one commit, so repeating it changes nothing.
+@dataclass
+class WindowCounts:
+    """Word counts per window of event time, kept as a log of changes.
+
+    A window closes once the clock, the latest ``clock`` value landed, has
+    passed its end by ``late_after``; closed windows above ``above`` are then
+    appended to ``table``, and later changes to them are left out.  Without
+    ``late_after`` windows stay open until the input ends.  The clock
+    of arrival times cannot be moved by a message that carries a wrong date.
     """
-    state = read_state(spark, checkpoint)
-    if state is None:
-        return
-    open_windows = state.select(
-        F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
-        F.col("key.word").alias("word"), F.col("value.count").alias("count"),
-    ).where(F.col("count") > F.lit(above))
-    Tb.write_commit(open_windows, table, Tb.DRAIN)
+
+    landed: str
+    table: str
+    stop: DataFrame
+    above: int = 10
+    late_after: str | None = "3 hours"
+    clock: str = "arrival_ts"
+    counted: Column | None = None
+    follow: Subscription | None = None
+
+    @property
+    def log(self) -> str:
+        return f"{self.table}_changes"
+
+    def __call__(self, spark: SparkSession, number: int) -> None:
+        msgs = L.changes(spark, self.landed, number)
+        if self.counted is not None:
+            msgs = msgs.where(self.counted)
+        if self.follow is not None:
+            msgs = self.follow.keep(msgs)
+        words = content_words(msgs, self.stop, "sign")
+        counts = (words.where("ts is not null").groupBy(F.window("ts", C.WINDOW).alias("w"), "word")
+                  .agg(F.sum("sign").alias("count")).where("count != 0"))
+        Tb.write_commit(counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                      "word", "count"), self.log, number)
+        if self.late_after is None:
+            return
+        newest = L.landed(spark, self.landed, "message", number, number).select(F.max(self.clock).alias("clock"))
+        Tb.write_commit(newest, f"{self.table}_clock", number)
+        closed, now = self._closed(spark, number - 1), self._closed(spark, number)
+        if now is not None and (closed is None or now > closed):
+            Tb.write_commit(self._windows(spark, closed, now, number), self.table, number)
+
+    def _closed(self, spark: SparkSession, last: int | None) -> int | None:
+        """Windows that end by this time (in microseconds) are closed after batch ``last``."""
+        clock = Tb.read_commits(spark, f"{self.table}_clock", "clock TIMESTAMP", last=last)
+        end = F.max("clock") - F.expr(f"INTERVAL {self.late_after}")
+        return clock.select(F.unix_micros(end)).first()[0]
+
+    def _windows(self, spark: SparkSession, after: int | None, until: int | None, last: int | None) -> DataFrame:
+        log = Tb.read_commits(spark, self.log, TREND_SCHEMA, last=last)
+        if after is not None:
+            log = log.where(F.col("window_end") > F.timestamp_micros(F.lit(after)))
+        if until is not None:
+            log = log.where(F.col("window_end") <= F.timestamp_micros(F.lit(until)))
+        return self.totals(log)
+
+    def totals(self, log: DataFrame) -> DataFrame:
+        return (log.groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
+                .where(F.col("count") > F.lit(self.above)))
+
+    def drain(self, spark: SparkSession) -> None:
+        """Appends every window still open, once, when the input has ended."""
+        Tb.write_commit(self._windows(spark, self._closed(spark, None), None, None), self.table, Tb.DRAIN)
+
+    def refuse_if_drained(self, spark: SparkSession) -> None:
+        if Tb.exists(spark, Tb.commit_path(self.table, Tb.DRAIN)):
+            raise RuntimeError(f"{self.table} was drained; its input has ended")
+
+
+def trend_windows(stop: DataFrame, paths: JobPaths, late_after: str = "3 hours", above: int = 10,
+                  follow: Subscription | None = None) -> WindowCounts:
+    return WindowCounts(paths.table("lines"), paths.table("trending"), stop, above, late_after,
+                        counted=Q.in_time(late_after), follow=follow)
 
 
 def trend_stream_job(spark: SparkSession, feed_path: str | DataFrame, stop: DataFrame, paths: JobPaths,
                      trigger: str = "available_now", late_after: str = "3 hours",
-                     above: int = 10, drain: bool = True,
+                     above: int = 10, drain: bool = True, follow: Subscription | None = None,
                      max_files_per_trigger: int | None = None) -> str:
     """Live feed to a table of trending windows, each appended once.
 
-    Unparseable lines go to a quarantine table.  Returns the trending table's
+    Windows count the non-stop words of English messages that are at most
+    ``late_after`` older than their arrival; ``follow`` keeps only messages
+    that match its terms, areas or user ids.  Lines that are not one JSON
+    object are quarantined in the landed table.  Returns the trending table's
     path.  With ``drain`` (bounded runs), windows still open when the input
     ends are appended as well.
     """
-    table, ckpt = paths.table("trending"), paths.checkpoint("trending")
-    if drain and Tb.exists(spark, Tb.commit_path(table, Tb.DRAIN)):
-        raise RuntimeError(f"{table} was drained; its input has ended")
-    parsed = parse_lines(_feed(spark, feed_path, max_files_per_trigger))
-    quarantine = quarantine_stream(parsed, paths.table("quarantine"), paths.checkpoint("quarantine"), trigger)
-    trending = trending_stream(parsed, stop, late_after, above=above)
-    query = _start(trending.writeStream.foreachBatch(Tb.commit_writer(table)).outputMode("append"),
-                   trigger, ckpt)
-    wait(query, quarantine)
+    windows = trend_windows(stop, paths, late_after, above, follow)
+    windows.refuse_if_drained(spark)
+    wait(L.follow(landing_rows(spark, feed_path, max_files_per_trigger), windows.landed, [windows],
+                  trigger, paths.checkpoint("trending")))
     if drain:
-        drain_windows(spark, ckpt, table, above)
-    return table
+        windows.drain(spark)
+    return windows.table
 
 
 def archive_replay_job(spark: SparkSession, posts_path: str, stop: DataFrame, paths: JobPaths,
-                       above: int = 10, redelivery: str | None = None,
-                       max_files_per_trigger: int | None = None) -> str:
+                       above: int = 10, max_files_per_trigger: int | None = None) -> str:
     """The archive replayed through the trending aggregation as a bounded stream.
 
     Archive rows have no lateness limit: every row counts however late it
-    landed, so windows stay open (update mode, changes appended to an update
-    log) until the input ends, when the drain appends each window above
-    ``above`` once to the trending table.  Of the rows repeating a post id,
-    the earliest landed is the message; ``redelivery`` limits how long ids
-    are remembered.
+    landed, so no window closes before the input ends.  Each run then writes
+    the windows of all rows so far as the next version of the trending table.
+    Of the rows repeating a post id, the earliest landed is the message.
     """
     from wordsurge.functions.time import parse_created_at
+    from wordsurge.operators.state import write_version
     from wordsurge.sources.tables import stream_glob
 
-    table, ckpt = paths.table("replay_trending"), paths.checkpoint("replay_trending")
     reader = spark.readStream.schema(spark.read.parquet(posts_path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     posts = reader.parquet(stream_glob(posts_path))
+    # Copies landed at the same time are told apart as in the batch jobs, by a hash.
+    copy = F.struct("created_at", "text", F.col("author.text").alias("author_text"),
+                    F.col("author.lang").alias("author_lang"), F.col("author.id").alias("author_id"))
     msgs = posts.select(
-        "post_id", "ingested_at", "created_at",
-        F.coalesce(F.col("text"), F.col("author.text")).alias("source"),
-        F.col("author.lang").alias("author_lang"),
-    )
-    # The earliest landed copy of a post id is the message, as in the batch job.
-    msgs = earliest_per_key(msgs, "post_id", ("ingested_at", "created_at", "source", "author_lang"),
-                            "ingested_at", redelivery)
-    msgs = msgs.where(F.col("author_lang") == "en").withColumn(
-        "ts", parse_created_at(F.col("created_at")))
-    words = Tx.explode_words(msgs, F.col("source"), ["ts"], "exact")
-    counts = C.window_counts(Tx.remove_stop_words(words, stop), "ts")
-    updates = counts.where(F.col("count") > F.lit(above))
-    query = _start(updates.writeStream.foreachBatch(Tb.commit_writer(paths.table("replay_updates")))
-                   .outputMode("update"), "available_now", ckpt)
-    wait(query)
-    drain_windows(spark, ckpt, table, above)
+        F.lit("message").alias("kind"), F.col("post_id").alias("id"), F.xxhash64(copy).alias("line_id"),
+        F.col("ingested_at").alias("arrival_ts"), parse_created_at(F.col("created_at")).alias("ts"),
+        F.coalesce("text", "author.text").alias("text"), F.lit("value").alias("text_kind"),
+        F.col("author.lang").alias("user_lang"))
+    windows = WindowCounts(paths.table("posts"), paths.table("replay"), stop, above, late_after=None)
+    wait(L.follow(L.landed_rows(msgs), windows.landed, [windows], "available_now", paths.checkpoint("replay")))
+    table = paths.table("replay_trending")
+    write_version(windows.totals(Tb.read_commits(spark, windows.log, TREND_SCHEMA)), table)
     return table
 
 
@@ -213,45 +263,56 @@ def arrival_window_job(spark: SparkSession, feed_path: str | DataFrame, stop: Da
                        max_files_per_trigger: int | None = None) -> str:
     """Non-stop English words counted in windows of processing time, as they arrive.
 
-    Each occurrence is stamped with the time its micro-batch runs; the
-    watermark on that stamp closes windows as the clock moves, and each
-    closed window is appended once.  The windows are not reproducible, but
-    per word the counts add up to its occurrences.
+    Each occurrence is stamped with the time its micro-batch runs.  The
+    windows are not reproducible, but per word the counts add up to its
+    occurrences.  A window that several micro-batches fall into has a row for
+    each of them; ``read_arrival_windows`` adds them up.
     """
-    table, ckpt = paths.table("arrival_windows"), paths.checkpoint("arrival_windows")
+    table = paths.table("arrival_windows")
     parsed = parse_lines(_feed(spark, feed_path, max_files_per_trigger))
-    msgs = parsed.where((F.col("kind") == "message") & (F.col("user_lang") == "en"))
-    words = Tx.explode_words(msgs, Q.choose_text(msgs, "text"), [], "exact")
-    stamped = Tx.remove_stop_words(words.select("word"), stop).withColumn("arrived", F.current_timestamp())
-    counts = C.window_counts(stamped.withWatermark("arrived", "0 seconds"), "arrived", size)
-    wait(_start(counts.writeStream.foreachBatch(Tb.commit_writer(table)).outputMode("append"), trigger, ckpt))
-    drain_windows(spark, ckpt, table, 0)
+    words = content_words(parsed.where(F.col("kind") == "message"), stop).select("word")
+    writer = Tb.commit_writer(table, lambda batch: C.arrival_window_counts(batch, size))
+    wait(_start(words.writeStream.foreachBatch(writer), trigger, paths.checkpoint("arrival_windows")))
     return table
 
 
+def read_arrival_windows(spark: SparkSession, table: str) -> DataFrame:
+    rows = Tb.read_commits(spark, table, TREND_SCHEMA)
+    return rows.groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
+
+
 def read_trending(spark: SparkSession, table: str) -> DataFrame:
     return Tb.read_commits(spark, table, TREND_SCHEMA).select(
         "window_start", "window_end", "word", "count")
 
 
+def trending_by_partition(spark: SparkSession, landed: str, trending: str, stop: DataFrame,
+                          late_after: str = "3 hours") -> DataFrame:
+    """Rows of the trending table, with the occurrences that each feed partition brought."""
+    msgs = L.earliest(L.landed(spark, landed, "message")).where(Q.in_time(late_after))
+    words = content_words(msgs, stop, "feed_partition", "arrival_ts")
+    start = F.window("ts", C.WINDOW)["start"].alias("window_start")
+    parts = words.groupBy("feed_partition", start, "word").agg(
+        F.count(F.lit(1)).alias("count"), F.max("arrival_ts").alias("last_arrival_ts"))
+    found = read_trending(spark, trending).select("window_start", "window_end", "word")
+    return parts.join(found, ["window_start", "word"]).select(
+        "feed_partition", "window_start", "window_end", "word", "count", "last_arrival_ts")
+
+
 def stream_window_counts(spark: SparkSession, feed_path: str | DataFrame, stop: DataFrame, paths: JobPaths,
                          lateness: str = "0 seconds", max_files_per_trigger: int | None = None) -> str:
     """Event-time window counts of the live feed with a fixed allowed lateness.
 
-    Rows for windows the watermark has already closed are dropped, as a live
-    stream must; the remaining open windows are drained at the end.
+    The clock is the latest message time seen.  Rows for windows it has
+    already closed are dropped, as a live stream must; the remaining open
+    windows are drained at the end.
     """
-    table, ckpt = paths.table("window_counts"), paths.checkpoint("window_counts")
-    parsed = parse_lines(_feed(spark, feed_path, max_files_per_trigger))
-    msgs = _earliest_lines_stream(parsed.where(F.col("kind") == "message"), REDELIVERY_HORIZON)
-    msgs = msgs.where(F.col("ts").isNotNull()).withWatermark("ts", lateness)
-    words = Tx.explode_words(msgs.where(F.col("user_lang") == "en"), Q.choose_text(msgs, "text"),
-                             ["ts"], "exact")
-    counts = C.window_counts(Tx.remove_stop_words(words, stop), "ts")
-    wait(_start(counts.writeStream.foreachBatch(Tb.commit_writer(table)).outputMode("append"),
-                "available_now", ckpt))
-    drain_windows(spark, ckpt, table, 0)
-    return table
+    windows = WindowCounts(paths.table("lines"), paths.table("window_counts"), stop, 0, lateness, clock="ts")
+    windows.refuse_if_drained(spark)
+    wait(L.follow(landing_rows(spark, feed_path, max_files_per_trigger), windows.landed, [windows],
+                  "available_now", paths.checkpoint("window_counts")))
+    windows.drain(spark)
+    return windows.table
 
 
 # ---------------------------------------------------------------------------
@@ -271,16 +332,50 @@ def alert_stream_job(spark: SparkSession, trending_table: str, alerts_path: str,
                      trigger: str = "available_now") -> StreamingQuery:
     """Matches rising patterns per word across micro-batches and appends alert lines.
 
-    The per-word matcher state survives restarts in the checkpoint, and the
-    text sink's commit log makes every alert line appear once.
+    Each batch continues the matchers that earlier batches saved for its
+    words (one row per word and batch, beside the alerts) and writes its
+    matches with the time of writing, then their lines as a text folder.
     """
-    trend = read_trending_stream(spark, trending_table).select(
-        P.word_bucket().alias("bucket"), "word", "window_start", "count")
-    matches = trend.groupBy("bucket").applyInPandasWithState(
-        P.stream_matcher(), P.MATCH_SCHEMA, P.STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    alerts = P.format_alerts(matches).select("value")
-    return _start(alerts.writeStream.format("text").outputMode("append"), trigger, checkpoint, alerts_path)
+    matches, matchers = f"{alerts_path}_matches", f"{alerts_path}_matchers"
+
+    def write(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        if not Tb.exists(spark, Tb.commit_path(matchers, number)):
+            words = broadcast_if_small(batch.select("word").distinct())
+            saved = Tb.read_commits(spark, matchers, P.SAVED_SCHEMA, last=number - 1).join(words, "word", "left_semi")
+            saved = saved.groupBy("word").agg(F.max_by("matcher", "window_start").alias("matcher"))
+            found = P.continue_matches(batch.select("word", "window_start", "window_end", "count"), saved).persist()
+            try:
+                Tb.write_commit(found.where("matcher is null").drop("matcher", "window_start")
+                                .withColumn("written_at", F.current_timestamp()), matches, number)
+                Tb.write_commit(found.where("matcher is not null").select("word", "window_start", "matcher"),
+                                matchers, number)
+            finally:
+                found.unpersist()
+        lines = P.format_alerts(Tb.read_commits(spark, matches, WRITTEN_MATCHES, number, number)).select("value")
+        Tb.write_commit(lines, alerts_path, number, format="text")
+
+    return _start(read_trending_stream(spark, trending_table).writeStream.foreachBatch(write), trigger, checkpoint)
+
+
+WRITTEN_MATCHES = (
+    "word STRING, first_start TIMESTAMP, first_count BIGINT, increasing_start TIMESTAMP, increasing_count BIGINT, "
+    "end_start TIMESTAMP, end_count BIGINT, end_close TIMESTAMP, written_at TIMESTAMP"
+)
+
+
+def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """The alert lines written so far."""
+    if not Tb.has_commits(spark, alerts_path):
+        return spark.createDataFrame([], "value STRING")
+    return spark.read.text(alerts_path).select("value")
+
+
+def read_alert_delays(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """Per alert, how long after its End window closed its line was written."""
+    rows = Tb.read_commits(spark, f"{alerts_path}_matches", WRITTEN_MATCHES)
+    late = F.floor((F.unix_micros("written_at") - F.unix_micros("end_close")) / 1000).cast("bigint")
+    return rows.select("word", "first_start", "end_close", "written_at", late.alias("delay_ms"))
 
 
 def count_records_publish_job(spark: SparkSession, trending_table: str, checkpoint: str,
@@ -303,6 +398,24 @@ def count_records_publish_job(spark: SparkSession, trending_table: str, checkpoi
     return _start(frame.select("value").writeStream.format("text"), trigger, checkpoint, sink_path)
 
 
+def trend_table_publish_job(spark: SparkSession, trending_table: str, checkpoint: str, topic: str,
+                            partitions: int | None = None, servers: str | None = None,
+                            sink_path: str | None = None, trigger: str = "available_now") -> StreamingQuery:
+    """Publishes the (word, count) rows of the trending table as JSON objects, as it grows.
+
+    Goes to Kafka with ``servers`` (at least once); without a broker, the
+    same rows are appended to ``sink_path``.
+    """
+    from wordsurge.operators.outputs import kafka_json_rows_frame, write_kafka
+
+    frame = kafka_json_rows_frame(read_trending_stream(spark, trending_table).select("word", "count"), topic, partitions)
+    if servers:
+        return write_kafka(frame, servers, checkpoint, trigger)
+    if not sink_path:
+        raise ValueError("give Kafka servers or a sink path")
+    return _start(frame.writeStream.format("parquet"), trigger, checkpoint, sink_path)
+
+
 # ---------------------------------------------------------------------------
 # Totals and latest occurrences, upserted as change logs
 
@@ -312,29 +425,56 @@ def _english_feed_words(parsed: DataFrame, field: str = "text") -> DataFrame:
                             ["line_id", "id", "ts", "arrival_ts"], "exact")
 
 
+@dataclass
+class WordTotals:
+    """All-time word totals of one field of English messages, kept as a log of changes."""
+
+    landed: str
+    table: str
+    field: str
+
+    def __call__(self, spark: SparkSession, number: int) -> None:
+        msgs = L.changes(spark, self.landed, number).where(F.col("user_lang") == "en")
+        words = Tx.explode_words(msgs, Q.choose_text(msgs, self.field), ["sign"], "exact")
+        Tb.write_commit(words.groupBy("word").agg(F.sum("sign").alias("count")).where("count != 0"), self.table, number)
+
+
 def totals_job(spark: SparkSession, feed_path: str | DataFrame, paths: JobPaths, name: str, field: str,
-               trigger: str = "available_now", horizon: str | None = None,
-               max_files_per_trigger: int | None = None) -> str:
+               trigger: str = "available_now", max_files_per_trigger: int | None = None) -> str:
     """All-time word totals of one field of English feed messages.
 
     A message id counts once, with its earliest line however much later it is
-    redelivered (``horizon`` limits how long ids are remembered); lines
-    without an id count each.  Each
-    micro-batch appends the totals of the words it changed (update mode);
-    totals only grow, so the current table is the largest total per word.
+    redelivered; lines without an id count each.
     """
-    table, ckpt = paths.table(name), paths.checkpoint(name)
-    parsed = parse_lines(_feed(spark, feed_path, max_files_per_trigger))
-    msgs = _earliest_lines_stream(parsed.where(F.col("kind") == "message"), horizon)
-    totals = _english_feed_words(msgs, field).groupBy("word").count()
-    wait(_start(totals.writeStream.foreachBatch(Tb.commit_writer(table)).outputMode("update"),
-                trigger, ckpt))
-    return table
+    totals = WordTotals(paths.table(f"{name}_lines"), paths.table(name), field)
+    wait(L.follow(landing_rows(spark, feed_path, max_files_per_trigger), totals.landed, [totals],
+                  trigger, paths.checkpoint(name)))
+    return totals.table
 
 
 def read_totals(spark: SparkSession, table: str) -> DataFrame:
     rows = Tb.read_commits(spark, table, "word STRING, count BIGINT")
-    return rows.groupBy("word").agg(F.max("count").alias("count"))
+    return rows.groupBy("word").agg(F.sum("count").alias("count")).where("count > 0")
+
+
+def _latest_occurrences(words: DataFrame) -> DataFrame:
+    return words.groupBy("word").agg(
+        F.max_by(F.struct("id", "line_id", "arrival_ts", "ts"),
+                 F.struct("arrival_ts", "line_id", "pos")).alias("latest"),
+        F.max(F.struct("arrival_ts", "line_id", "pos")).alias("order"),
+    )
+
+
+@dataclass
+class WordsSeen:
+    """The latest occurrence of every word of English lines, from the landed feed."""
+
+    landed: str
+    table: str
+
+    def __call__(self, spark: SparkSession, number: int) -> None:
+        words = _english_feed_words(L.landed(spark, self.landed, "message", number, number))
+        Tb.write_commit(_latest_occurrences(words), self.table, number)
 
 
 def word_seen_job(spark: SparkSession, feed_path: str | DataFrame, paths: JobPaths,
@@ -346,13 +486,7 @@ def word_seen_job(spark: SparkSession, feed_path: str | DataFrame, paths: JobPat
     each micro-batch appends the changed rows to a lookup table.
     """
     table, ckpt = paths.table("word_seen"), paths.checkpoint("word_seen")
-    parsed = parse_lines(_feed(spark, feed_path, max_files_per_trigger))
-    words = _english_feed_words(parsed)
-    latest = words.groupBy("word").agg(
-        F.max_by(F.struct("id", "line_id", "arrival_ts", "ts"),
-                 F.struct("arrival_ts", "line_id", "pos")).alias("latest"),
-        F.max(F.struct("arrival_ts", "line_id", "pos")).alias("order"),
-    )
+    latest = _latest_occurrences(_english_feed_words(parse_lines(_feed(spark, feed_path, max_files_per_trigger))))
     wait(_start(latest.writeStream.foreachBatch(Tb.commit_writer(table)).outputMode("update"),
                 trigger, ckpt))
     return table
@@ -393,102 +527,74 @@ def lookup_state(spark: SparkSession, checkpoint: str, keys: DataFrame) -> DataF
 # ---------------------------------------------------------------------------
 # Running counts per occurrence
 
-RUNNING_SCHEMA = T.StructType([
-    T.StructField("line_id", T.LongType()),
-    T.StructField("pos", T.IntegerType()),
-    T.StructField("word", T.StringType()),
-    T.StructField("count", T.LongType()),
-])
-_COUNT_STATE = T.StructType([T.StructField("seen", T.StringType())])
-# Hash buckets of words for the running-count state.  Each bucket is one
-# state key holding its words' totals; a few buckets per state partition
-# keep the per-key overhead low.  Fixed for the life of a checkpoint.
-WORD_BUCKETS = 64
-
-
-def _running_counter(key: tuple, pdfs: Iterable[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Running counts for the words of one hash bucket; state maps word to count so far."""
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return
-    seen = json.loads(state.get[0]) if state.exists else {}
-    pdf = pd.concat(frames).sort_values(["word", "arrival_ts", "line_id", "pos"], kind="stable")
-    words = pdf["word"]
-    rank = words.groupby(words, sort=False).cumcount().to_numpy() + 1
-    base = words.map(lambda w: seen.get(w, 0)).to_numpy(dtype="int64")
-    counts = base + rank
-    last = pd.Series(counts, index=words.to_numpy()).groupby(level=0).max()
-    seen.update({w: int(c) for w, c in last.items()})
-    state.update((json.dumps(seen),))
-    yield pd.DataFrame({
-        "line_id": pdf["line_id"].to_numpy(), "pos": pdf["pos"].astype("int32").to_numpy(),
-        "word": words.to_numpy(), "count": counts.astype("int64"),
-    })
+RUNNING_SCHEMA = "line_id BIGINT, arrival_ts TIMESTAMP, pos INT, word STRING, count BIGINT"
 
 
 def running_word_counts_stream(spark: SparkSession, feed_path: str | DataFrame, paths: JobPaths,
                                trigger: str = "available_now",
-                               max_files_per_trigger: int | None = None,
-                               buckets: int = WORD_BUCKETS) -> str:
+                               max_files_per_trigger: int | None = None) -> str:
     """Rolling count per word, one output per occurrence, as the feed arrives.
 
     Occurrences are ordered by their line's arrival, then line id, then
-    position.  Words are grouped into ``buckets`` hash buckets, and each
-    bucket's state maps its words to their totals so far, so one state call
-    handles many words at once; the state is checkpointed, and the output does
-    not depend on how the feed is cut into micro-batches.
+    position.  Each micro-batch is counted like the archive, a frequent word
+    over several tasks, and continues from the totals that earlier batches
+    left, so the output does not depend on how the feed is cut.
     """
-    table, ckpt = paths.table("running"), paths.checkpoint("running")
-    parsed = parse_lines(_feed(spark, feed_path, max_files_per_trigger))
-    words = _english_feed_words(parsed).select(
-        F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("bucket"), "line_id", "arrival_ts", "pos", "word")
-    out = words.groupBy("bucket").applyInPandasWithState(
-        _running_counter, RUNNING_SCHEMA, _COUNT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    wait(_start(out.writeStream.format("parquet"), trigger, ckpt, table))
+    table, totals = paths.table("running"), paths.table("running_totals")
+
+    def write(words: DataFrame, number: int) -> None:
+        spark = words.sparkSession
+        if not Tb.exists(spark, Tb.commit_path(table, number)):
+            before = Tb.read_commits(spark, totals, "word STRING, count BIGINT", last=number - 1)
+            before = before.groupBy("word").agg(F.sum("count").alias("before"))
+            counted = C.running_word_counts(words, ("arrival_ts", "line_id", "pos"))
+            rows = counted.join(broadcast_if_small(before), "word", "left").withColumn(
+                "count", F.col("count") + F.coalesce("before", F.lit(0)))
+            Tb.write_commit(rows.drop("before"), table, number)
+        done = Tb.read_commits(spark, table, RUNNING_SCHEMA, number, number)
+        Tb.write_commit(done.groupBy("word").count(), totals, number)
+
+    words = _english_feed_words(parse_lines(_feed(spark, feed_path, max_files_per_trigger)))
+    wait(_start(words.select("line_id", "arrival_ts", "pos", "word").writeStream.foreachBatch(write),
+                trigger, paths.checkpoint("running")))
     return table
 
 
+def read_running_counts(spark: SparkSession, table: str) -> DataFrame:
+    return Tb.read_commits(spark, table, RUNNING_SCHEMA).select("line_id", "pos", "word", "count")
+
+
 # ---------------------------------------------------------------------------
 # Landing and subscription capture
 
 def earliest_per_id(messages: DataFrame) -> DataFrame:
     """One row per id: the line that arrived first."""
-    rest = F.struct(*[c for c in messages.columns if c != "id"])
-    return messages.groupBy("id").agg(F.min_by(rest, F.struct("arrival_ts", "line_id")).alias("m")).select(
-        "id", "m.*").select(*messages.columns)
+    return L.earliest(messages.where("id is not null"))
 
 
 def land_feed_messages(spark: SparkSession, feed_path: str | DataFrame, paths: JobPaths,
                        trigger: str = "available_now", max_files_per_trigger: int | None = None) -> str:
-    """Lands feed messages into a table keyed by id, earliest arrival kept.
+    """Lands the parsed feed; ``read_messages`` merges it to one row per message id.
 
-    Corrupt lines go to a quarantine table.  Each micro-batch appends the
-    earliest line of every id it touched; the table is merged on read to one
-    row per id, the earliest, so landing the same lines again changes nothing.
+    Corrupt lines and delete notices land beside the messages, and landing
+    the same lines again changes nothing.
     """
-    table, ckpt = paths.table("messages"), paths.checkpoint("messages")
-    parsed = parse_lines(_feed(spark, feed_path, max_files_per_trigger))
-    quarantine = quarantine_stream(parsed, paths.table("quarantine"), paths.checkpoint("quarantine"), trigger)
-    cols = ["id", "line_id", "arrival_ts", "created_at", "ts", "text", "text_kind", "reply_to",
-            "user_id", "user_lang", "user_location", "user_text", "lon", "lat"]
-    msgs = parsed.where(F.col("kind") == "message").select(*cols)
-    query = _start(msgs.where("id is not null").writeStream.foreachBatch(Tb.commit_writer(table, earliest_per_id)),
-                   trigger, ckpt)
-    wait(query, quarantine)
+    table = paths.table("lines")
+    wait(L.follow(landing_rows(spark, feed_path, max_files_per_trigger), table, [], trigger, paths.checkpoint("lines")))
     return table
 
 
-MESSAGES_SCHEMA = (
-    "id BIGINT, line_id BIGINT, arrival_ts TIMESTAMP, created_at STRING, ts TIMESTAMP, text STRING, "
-    "text_kind STRING, reply_to BIGINT, user_id BIGINT, user_lang STRING, user_location STRING, "
-    "user_text STRING, lon DOUBLE, lat DOUBLE"
-)
-
+def read_messages(spark: SparkSession, table: str, deleted: bool = True) -> DataFrame:
+    """The landed messages: one row per id, the earliest arrival.
 
-def read_messages(spark: SparkSession, table: str) -> DataFrame:
-    """The landed message table: one row per id, the earliest arrival."""
-    return earliest_per_id(Tb.read_commits(spark, table, MESSAGES_SCHEMA))
+    ``deleted=False`` leaves out messages that a delete notice names, whether
+    it came before or after them.
+    """
+    msgs = L.landed(spark, table, "message").drop("kind", "deleted_id", "corrupt_record")
+    if not deleted:
+        notices = L.landed(spark, table, "delete").where("deleted_id is not null")
+        msgs = msgs.join(broadcast_if_small(notices.select(F.col("deleted_id").alias("id")).distinct()), "id", "left_anti")
+    return earliest_per_id(msgs)
 
 
 def subscription_capture_job(spark: SparkSession, feed_path: str | DataFrame, subscriptions: DataFrame,

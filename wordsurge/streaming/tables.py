@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DRAIN = "drain"
 
@@ -28,7 +29,8 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def write_commit(df: DataFrame, table: str, name: int | str, partition_by: tuple[str, ...] = ()) -> None:
+def write_commit(df: DataFrame, table: str, name: int | str, partition_by: tuple[str, ...] = (),
+                 format: str = "parquet") -> None:
     """Writes ``df`` as the commit ``name`` of ``table``, all at once.
 
     The rows go to a hidden in-flight folder first, which is then renamed to
@@ -44,7 +46,7 @@ def write_commit(df: DataFrame, table: str, name: int | str, partition_by: tuple
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(inflight)
+    writer.format(format).save(inflight)
     tmp, _ = _hadoop_path(spark, inflight)
     if not fs.rename(tmp, final) and not fs.exists(final):
         raise OSError(f"could not publish commit {commit_path(table, name)}")
@@ -82,16 +84,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def has_commits(spark: SparkSession, table: str) -> bool:
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Creates a table's folder, so that a stream can wait for its first commit."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.mkdirs(hpath)
+
+
+def has_commits(spark: SparkSession, table: str, last: int | None = None) -> bool:
+    """True when the table has a commit, of a batch up to ``last`` if given."""
     hpath, fs = _hadoop_path(spark, table)
     if not fs.exists(hpath):
         return False
-    return any(st.getPath().getName().startswith("commit=") for st in fs.listStatus(hpath))
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    end = None if last is None else commit_path(table, last).rsplit("/", 1)[1]
+    return any(n.startswith("commit=") and (end is None or n <= end) for n in names)
 
 
-def read_commits(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+def read_commits(spark: SparkSession, table: str, schema: str | None = None,
+                 first: int | None = None, last: int | None = None) -> DataFrame:
     """All committed rows of a table, without the commit column.
 
+    ``first`` and ``last`` keep the commits of those batches and between.
+
     With ``schema`` (the table's columns, partition columns included), the
     table is read with it, so an empty table, or one whose commits hold no
     rows, reads as no rows.
@@ -102,4 +116,9 @@ def read_commits(spark: SparkSession, table: str, schema: str | None = None) ->
         return spark.read.parquet(table).drop("commit")
     if not has_commits(spark, table):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, commit STRING").parquet(table).drop("commit")
+    rows = spark.read.schema(f"{schema}, commit STRING").parquet(table)
+    if first is not None:
+        rows = rows.where(F.col("commit") >= f"b{first:012d}")
+    if last is not None:
+        rows = rows.where(F.col("commit") <= f"b{last:012d}")
+    return rows.drop("commit")
