@@ -17,6 +17,7 @@ JOBS = [
     "top_author_share_per_trending_word", "sink_kafka_strings", "subscription_matches",
     "subscription_trending_words", "match_followed_by", "match_rising", "match_rising_within",
     "format_alerts", "trend_alerts_archive", "sink_text", "word_burst_scores",
+    "trend_episodes_job", "trend_context_words",
 ]
 
 

@@ -7,12 +7,14 @@ from the checkpoint.
 
 import collections
 import datetime
+import json
 import os
 import tempfile
 import time
 
 import pyarrow.parquet as pq
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tests import reference as R
@@ -85,21 +87,57 @@ def one_per_message(rows):
     return out
 
 
-def reference_trending(rows, stop_set):
-    in_time = [r for r in rows if r["parsed"]["kind"] == "message" and r["parsed"]["ts"] is not None
-               and r["parsed"]["ts"] >= r["arrival_ts"] - datetime.timedelta(hours=3)]
-    counts = collections.Counter()
-    for r in one_per_message(in_time):
+def occurrences(rows, stop_set):
+    """(window start, word, row) for every word that the trending stream counts."""
+    for r in one_per_message(rows):
         p = r["parsed"]
-        if p["user_lang"] != "en":
+        if p["user_lang"] != "en" or p["ts"] is None or p["ts"] < r["arrival_ts"] - datetime.timedelta(hours=3):
             continue
         start = p["ts"].replace(microsecond=0) - datetime.timedelta(seconds=p["ts"].second % 10)
         for w in R.exact_words(R.chosen_text(p)):
             if w not in stop_set:
-                counts[(start, w)] += 1
+                yield start, w, r
+
+
+def reference_trending(rows, stop_set):
+    counts = collections.Counter((start, w) for start, w, _ in occurrences(rows, stop_set))
     return {k: v for k, v in counts.items() if v > 10}
 
 
+def test_trending_by_partition(spark, landing, stop, rows, stop_set):
+    job = paths()
+    table = J.trend_stream_job(spark, landing, stop, job, max_files_per_trigger=2)
+    got = {(r.feed_partition, r.window_start, r.word): (r["count"], r.last_arrival_ts)
+           for r in J.trending_by_partition(spark, job.table("lines"), table, stop).collect()}
+    trending, want = reference_trending(rows, stop_set), collections.defaultdict(list)
+    for start, w, r in occurrences(rows, stop_set):
+        if (start, w) in trending:
+            want[r["feed_partition"], start, w].append(r["arrival_ts"])
+    assert got == {k: (len(v), max(v)) for k, v in want.items()}
+
+
+def test_trending_among_followed_messages(spark, landing, stop, rows, stop_set):
+    terms = ["THE", "#no_such"]
+    def follows(r):
+        p = r["parsed"]
+        runs = regex.findall(r"[\p{L}\p{N}_]+", (p["text"] or "").lower())
+        return "the" in runs or p["user_id"] == 7700000000000001
+    follow = J.Subscription(spark.createDataFrame([(t,) for t in terms], "term string"), user_ids=[7700000000000001])
+    table = J.trend_stream_job(spark, landing, stop, paths(), above=2, follow=follow, max_files_per_trigger=2)
+    got = {(r.window_start, r.word): r["count"] for r in J.read_trending(spark, table).collect()}
+    counts = collections.Counter((start, w) for start, w, r in occurrences(rows, stop_set) if follows(r))
+    assert got and got == {k: v for k, v in counts.items() if v > 2}
+
+
+def test_published_table_rows(spark, trending_table):
+    out = tempfile.mkdtemp(prefix="publish-")
+    J.wait(J.trend_table_publish_job(spark, trending_table, f"{out}/ckpt", "trends", 4, sink_path=f"{out}/rows"))
+    got = spark.read.parquet(f"{out}/rows").collect()
+    want = collections.Counter((r.word, r["count"]) for r in J.read_trending(spark, trending_table).collect())
+    assert collections.Counter(tuple(json.loads(r.value).values()) for r in got) == want
+    assert all(r.topic == "trends" and 0 <= r.partition < 4 for r in got)
+
+
 def paths():
     return J.JobPaths(tempfile.mkdtemp(prefix="job-"))
 
@@ -202,14 +240,14 @@ def test_land_feed_messages(spark, landing, rows):
 
 def test_subscription_capture(spark, sf01, landing, rows):
     from wordsurge.operators.feed_quality import dedupe_messages
-    from wordsurge.operators.subscriptions import subscription_matches
+    from wordsurge.operators.subscriptions import index_subscriptions, subscription_matches
 
     subs = spark.read.parquet(f"{sf01}/subscriptions.parquet")
     parsed = parse_lines(spark.read.parquet(f"{sf01}/feed_lines.parquet"))
     msgs = dedupe_messages(parsed).select(
         "id", "line_id", "text", F.col("user_id").alias("author_id"),
         F.col("reply_to").alias("in_reply_to_user_id"), "lon", "lat")
-    want = subscription_matches(msgs, subs, id_col="id").join(msgs.select("id", "line_id"), "id")
+    want = subscription_matches(msgs, index_subscriptions(subs), id_col="id").join(msgs.select("id", "line_id"), "id")
     want = {(r.sub_id, r.id, r.line_id) for r in want.collect()}
     table = J.subscription_capture_job(spark, landing, subs, paths(), max_files_per_trigger=1)
     got = [(r.sub_id, r.id, r.line_id) for r in J.read_captures(spark, table).collect()]

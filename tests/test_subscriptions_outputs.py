@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wordsurge.operators import filters as Fl
 from wordsurge.operators import outputs as O
-from wordsurge.operators.subscriptions import subscription_matches
+from wordsurge.operators.subscriptions import index_subscriptions, subscription_matches
 
 MSG_SCHEMA = "post_id long, text string, author_id long, in_reply_to_user_id long, lon double, lat double"
 
@@ -59,7 +59,7 @@ def test_subscription_table(spark, messages):
          (4, ["#BIG", "big"], None, [12345])],
         "sub_id long, terms array<string>, boxes array<struct<west:double,south:double,east:double,north:double>>, "
         "user_ids array<long>")
-    got = sorted((r.sub_id, r.post_id) for r in subscription_matches(messages, subs).collect())
+    got = sorted((r.sub_id, r.post_id) for r in subscription_matches(messages, index_subscriptions(subs)).collect())
     want = sorted([(1, m[0]) for m in MESSAGES if m[6]] + [(4, 3), (4, 4)])
     assert got == want
 

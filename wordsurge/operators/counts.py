@@ -175,3 +175,19 @@ def top_words_per_window(counts: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("window_start", "rank", "word", "count")
     )
+
+
+def episodes(counts: DataFrame) -> DataFrame:
+    """Runs of a word's windows that follow each other without a gap, one row each.
+
+    A word has at most one row per window of the input's time span.
+    """
+    order = Window.partitionBy("word").orderBy("window_start")
+    starts = F.when(F.lag("window_end").over(order) == F.col("window_start"), 0).otherwise(1)
+    runs = counts.withColumn("_new", starts).withColumn("_run", F.sum("_new").over(order))
+    peak = F.max(F.struct("count", (-F.unix_micros("window_start")).alias("before")))
+    return runs.groupBy("word", "_run").agg(
+        F.min("window_start").alias("episode_start"), F.max("window_end").alias("episode_end"),
+        F.count(F.lit(1)).alias("windows"), F.sum("count").alias("total"), peak.alias("peak"),
+    ).select("word", "episode_start", "episode_end", "windows", "total", F.col("peak.count").alias("peak_count"),
+             F.timestamp_micros(-F.col("peak.before")).alias("peak_start"))

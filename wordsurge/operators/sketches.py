@@ -29,20 +29,19 @@ def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, out: str,
         F.hll_sketch_estimate(distinct_sketch(column, lg_k)).cast("double").alias(out))
 
 
-def heavy_words(words: DataFrame, bucket: str, share: float = 0.002, slack: float = 0.0005) -> DataFrame:
+def heavy_words(words: DataFrame, bucket: str, share: float = 0.002, tracked: int = 1 << 14) -> DataFrame:
     """Words whose count in a bucket reaches ``share`` of the bucket's rows.
 
-    Per (bucket, word) counts are partial-aggregated map-side and spill to
-    disk when they outgrow memory, and the bucket totals come from the same
-    counts.  Every word at or above ``share`` is returned and none below
-    ``share - slack``; ``est`` is the exact count.
+    Each bucket keeps a sketch of at most ``tracked`` words, built map-side
+    and merged, however large the vocabulary.  An estimate ``est`` is at most
+    3.5 / ``tracked`` of the bucket's rows away from the true count, so every
+    word at or above ``share`` is returned and none far below it.
     """
-    per_word = words.groupBy(bucket, "word").agg(F.count(F.lit(1)).alias("est"))
-    totals = per_word.groupBy(bucket).agg(F.sum("est").alias("n"))
-    # The totals are one row per hour or day and small; joined by shuffle, a bucket's vocabulary would meet in one task.
-    return (per_word.join(F.broadcast(totals), bucket)
-            .where(F.col("est") >= F.col("n") * F.lit(share - slack))
-            .select(bucket, "word", "est"))
+    slack = 3.5 / tracked
+    top = F.expr(f"approx_top_k(word, {int(1 / (share - slack)) + 1}, {tracked})")
+    found = words.groupBy(bucket).agg(F.count("word").alias("n"), top.alias("top"))
+    return (found.select(bucket, "n", F.inline("top").alias("word", "est"))
+            .where(F.col("est") >= F.col("n") * F.lit(share - slack)).select(bucket, "word", "est"))
 
 
 def count_quantiles(counts: DataFrame, qs: Sequence[float] = (0.5, 0.9, 0.99),

@@ -18,8 +18,8 @@ def ts_order(ts: Column) -> Column:
 def latest_by_key(df: DataFrame, key: str, order: Sequence[Column], keep: Sequence[str]) -> DataFrame:
     """One row per ``key``: the ``keep`` columns of the row that is largest by ``order``.
 
-    ``max_by`` is a hash aggregate with a map-side partial step, so a key
-    holding a large share of the rows is reduced before the shuffle.
+    ``max_by`` has a map-side partial step, so a key holding a large share of
+    the rows is reduced before the shuffle.
     """
     value = F.struct(*[F.col(c) for c in keep])
     best = F.max_by(value, F.struct(*order)).alias("latest")

@@ -1,24 +1,23 @@
 """Matching messages against a table of stored subscriptions.
 
 Each subscription holds tracked terms, geographic boxes and followed user
-ids.  All three are matched with equi-joins against the (small, size-checked
-and broadcast) exploded subscription side, so no message is ever paired with
-every subscription:
+ids.  All three become keys of one equi-join with the (small, size-checked
+and broadcast) subscription side, so no message is ever paired with every
+subscription:
 
-* terms: message word-runs join term runs (see ``filters.term_matches``);
-* users: author id, and separately reply-to id, join the followed ids;
+* terms: the word runs of the text; a term needs all of its runs;
+* users: the author's id and the id that the message replies to;
 * boxes: a coarse grid.  Each box lists the grid cells it overlaps, each point
   names its one cell, and the exact edge test runs on the joined candidates.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordsurge.operators.filters import term_matches, term_table
+from wordsurge.functions.text import term_runs
+from wordsurge.operators.filters import term_table
 from wordsurge.operators.joins import broadcast_if_small
 
 CELL_DEGREES = 10
@@ -51,52 +50,54 @@ def _in_box(lon: Column, lat: Column) -> Column:
     return in_lat & in_lon
 
 
-@dataclass
-class SubscriptionIndex:
-    """The exploded subscription side: term runs, followed ids and box cells."""
-
-    terms: DataFrame
-    users: DataFrame
-    cells: DataFrame
-
-    def persist(self) -> "SubscriptionIndex":
-        """Keeps the three small tables in memory, for a stream that matches every batch."""
-        return SubscriptionIndex(self.terms.persist(), self.users.persist(), self.cells.persist())
+def index_subscriptions(subs: DataFrame) -> DataFrame:
+    """Subscriptions as the keys that matching messages carry.
 
-    def unpersist(self) -> None:
-        for df in (self.terms, self.users, self.cells):
-            df.unpersist()
-
-
-def index_subscriptions(subs: DataFrame) -> SubscriptionIndex:
-    """Explodes a subscriptions table into the three join sides."""
+    One row per key: ``sub_id``, the ``part`` (a term, a user or a box), the
+    number of its keys that a message ``needs``, and for boxes their edges.
+    """
     terms = subs.select("sub_id", F.explode("terms").alias("term")).where(F.col("term").isNotNull())
+    no_box = [F.lit(None).cast("double").alias(c) for c in EDGES]
     users = subs.select("sub_id", F.explode("user_ids").alias("uid")).where(F.col("uid").isNotNull()).distinct()
-    return SubscriptionIndex(term_table(terms, keys=("sub_id",)), users, _box_cells(subs))
+    user = _user_key(F.col("uid"))
+    return (
+        term_table(terms, keys=("sub_id",)).select(
+            "sub_id", F.concat(F.lit("term "), "term").alias("part"), F.col("n_runs").alias("needs"),
+            F.concat(F.lit("run "), "run").alias("key"), *no_box)
+        .unionByName(users.select("sub_id", user.alias("part"), F.lit(1).alias("needs"), user.alias("key"), *no_box))
+        .unionByName(_box_cells(subs).distinct().select(
+            "sub_id", F.concat_ws(" ", F.lit("box"), *EDGES).alias("part"), F.lit(1).alias("needs"),
+            _cell_key(F.col("lon_cell"), F.col("lat_cell")).alias("key"), *EDGES))
+    )
 
 
-def subscription_matches(messages: DataFrame, subs: DataFrame | SubscriptionIndex, id_col: str = "post_id",
+def subscription_matches(messages: DataFrame, index: DataFrame, id_col: str = "post_id",
                          text_col: str = "text", lon: str = "lon", lat: str = "lat",
                          author: str = "author_id", reply_to: str = "in_reply_to_user_id") -> DataFrame:
     """(sub_id, ``id_col``) for every message matching a part of a subscription.
 
-    ``messages`` holds one row per ``id_col``.  Null or empty lists add
+    ``messages`` holds one row per ``id_col`` and is read once: each message
+    lists its distinct keys, and one join with ``index`` (see
+    ``index_subscriptions``) finds all parts.  Null or empty lists add
     nothing; a subscription with no parts matches nothing.  A message
     matching several parts appears once per subscription.
     """
-    index = subs if isinstance(subs, SubscriptionIndex) else index_subscriptions(subs)
-    by_term = term_matches(messages, index.terms, id_col, text_col, keys=("sub_id",)).select("sub_id", id_col)
+    point = _cell_key(_cell(F.col(lon), -180, 180), _cell(F.col(lat), -90, 90))
+    runs = F.transform(term_runs(F.coalesce(text_col, F.lit(""))), lambda run: F.concat(F.lit("run "), run))
+    keys = F.array_distinct(F.concat(runs, F.array(_user_key(F.col(author)), _user_key(F.col(reply_to)), point)))
+    carried = messages.select(id_col, F.col(lon).alias("_lon"), F.col(lat).alias("_lat"), F.explode(keys).alias("key"))
+    found = carried.join(broadcast_if_small(index), "key").where(
+        F.col("west").isNull() | _in_box(F.col("_lon"), F.col("_lat")))
+    return (found.groupBy(id_col, "sub_id", "part", "needs").count().where("count = needs")
+            .select("sub_id", id_col).distinct())
 
-    users = broadcast_if_small(index.users)
-    by_author = messages.select(id_col, F.col(author).alias("uid")).join(users, "uid").select("sub_id", id_col)
-    by_reply = messages.select(id_col, F.col(reply_to).alias("uid")).join(users, "uid").select("sub_id", id_col)
 
-    cells = broadcast_if_small(index.cells)
-    points = messages.where(F.col(lon).isNotNull() & F.col(lat).isNotNull()).select(
-        id_col, lon, lat,
-        _cell(F.col(lon), -180, 180).alias("lon_cell"), _cell(F.col(lat), -90, 90).alias("lat_cell"),
-    )
-    by_box = (points.join(cells, ["lon_cell", "lat_cell"])
-              .where(_in_box(F.col(lon), F.col(lat))).select("sub_id", id_col))
+EDGES = ("west", "south", "east", "north")
+
+
+def _user_key(user: Column) -> Column:
+    return F.concat(F.lit("user "), user.cast("string"))
+
 
-    return by_term.unionByName(by_author).unionByName(by_reply).unionByName(by_box).distinct()
+def _cell_key(lon_cell: Column, lat_cell: Column) -> Column:
+    return F.concat(F.lit("cell "), lon_cell.cast("string"), F.lit(" "), lat_cell.cast("string"))

@@ -264,14 +264,14 @@ def distinct_authors_per_trending_word(spark: SparkSession, data_dir: str) -> Da
 def approx_distinct_authors_per_trending_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """As distinct_authors_per_trending_word, with a HyperLogLog++ author estimate."""
     from wordsurge.functions.time import floor_to
-    from wordsurge.operators.sketches import distinct_sketch
+    from wordsurge.operators.sketches import approx_distinct
 
-    words = _author_words(spark, data_dir).where(F.col("ts").isNotNull())
-    return (words.groupBy(floor_to(F.col("ts"), 10).alias("window_start"), "word")
-            .agg(F.count(F.lit(1)).alias("count"),
-                 F.hll_sketch_estimate(distinct_sketch("author_id")).cast("double").alias("authors"))
-            .where(F.col("count") > TREND_ABOVE)
-            .select("window_start", "word", "authors"))
+    # Few words trend, so only those get a sketch.
+    words = _author_words(spark, data_dir).where(F.col("ts").isNotNull()).select(
+        floor_to(F.col("ts"), 10).alias("window_start"), "word", "author_id")
+    trending = Fl.filter_count_above(words.groupBy("window_start", "word").count(), TREND_ABOVE)
+    return approx_distinct(words.join(trending, ["window_start", "word"], "left_semi"),
+                           ["window_start", "word"], "author_id", "authors")
 
 
 def approx_distinct_words_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +291,7 @@ def approx_heavy_words_per_hour(spark: SparkSession, data_dir: str) -> DataFrame
 
     words = content_words(spark, data_dir).where(F.col("ts").isNotNull())
     words = words.withColumn("hour_start", floor_to(F.col("ts"), 3600))
-    return heavy_words(words, "hour_start", share=0.002, slack=0.0005)
+    return heavy_words(words, "hour_start", share=0.002)
 
 
 def approx_window_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,9 +391,9 @@ def subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """(sub_id, post_id) for every archive message matching a stored subscription."""
-    from wordsurge.operators.subscriptions import subscription_matches as match
+    from wordsurge.operators.subscriptions import index_subscriptions, subscription_matches as match
 
-    return match(archive_points(spark, data_dir), subscriptions(spark, data_dir)).select(
+    return match(archive_points(spark, data_dir), index_subscriptions(subscriptions(spark, data_dir))).select(
         "sub_id", "post_id")
 
 
@@ -424,11 +424,12 @@ def source_bounded_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_as_json_lines(posts(spark, data_dir))
 
 
-def latest_author_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_author_profile(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Latest profile of every author, merged into an author table keyed by author_id.
 
     The profile of an author is the one of their largest post id (the latest
-    landed copy of it); merging again with newer posts updates changed rows.
+    landed copy of it).  Runs that name the same ``table`` merge into it and
+    update changed rows; without it, the run starts a table of its own.
     """
     from wordsurge.operators.state import merge_into_versioned
     from wordsurge.workspace import run_dir
@@ -439,8 +440,7 @@ def latest_author_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("author.text").alias("text"), "post_id",
         F.struct("post_id", "ingested_at").alias("_version"),
     )
-    table = run_dir(spark, "author_table")
-    merged = merge_into_versioned(profiles, table, "author_id", "_version")
+    merged = merge_into_versioned(profiles, table or run_dir(spark, "author_table"), "author_id", "_version")
     return merged.drop("_version")
 
 
@@ -560,3 +560,33 @@ def word_burst_scores(spark: SparkSession, data_dir: str, trailing_windows: int
     return (scored.where(F.col("count") > TREND_ABOVE)
             .select("window_start", "word", "count", "trailing_mean",
                     (F.col("count") / (F.col("trailing_mean") + 1)).alias("score")))
+
+
+def trend_episodes_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Adjacent trending windows of a word joined into episodes: a list of trends to read.
+
+    Written as a table that replaces an earlier run's.
+    """
+    from wordsurge.workspace import run_dir
+
+    root = out or run_dir(spark, "trend_episodes")
+    C.episodes(trend_archive_job(spark, data_dir, f"{root}/trending")).write.mode("overwrite").parquet(f"{root}/episodes")
+    return spark.read.parquet(f"{root}/episodes")
+
+
+def trend_context_words(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each trending word and window, the words most used in the same messages."""
+    from pyspark.sql import Window
+
+    from wordsurge.functions.time import floor_to
+
+    words = content_words(spark, data_dir, mode="clean").where(F.col("ts").isNotNull()).select(
+        "id", floor_to(F.col("ts"), 10).alias("window_start"), "word")
+    trending = Fl.filter_count_above(words.groupBy("window_start", "word").count(), TREND_ABOVE)
+    used = words.distinct()
+    hot = used.join(trending, ["window_start", "word"], "left_semi")
+    pairs = hot.join(used.select("id", F.col("word").alias("context_word")), "id").where("word <> context_word")
+    together = pairs.groupBy("window_start", "word", "context_word").agg(F.count(F.lit(1)).alias("messages"))
+    best = Window.partitionBy("window_start", "word").orderBy(F.desc("messages"), "context_word")
+    return together.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "window_start", "word", "rank", "context_word", "messages")

@@ -403,3 +403,24 @@ WORD_BURST_SCORES = _COUNTS + (
     "RANGE BETWEEN 60 PRECEDING AND 10 PRECEDING), 0) / 6 AS trailing_mean FROM counts) "
     "WHERE count > 10"
 )
+
+TREND_EPISODES_JOB = _COUNTS + (
+    ", t AS (SELECT *, epoch(window_start) - 10 * row_number() OVER (PARTITION BY word ORDER BY window_start) AS run "
+    "FROM counts WHERE count > 10) "
+    "SELECT word, min(window_start) AS episode_start, max(window_end) AS episode_end, count(*) AS windows, "
+    "CAST(sum(count) AS BIGINT) AS total, max(count) AS peak_count, "
+    "arg_min(window_start, (-count, window_start)) AS peak_start FROM t GROUP BY word, run"
+)
+
+TREND_CONTEXT_WORDS = (
+    f"WITH {ENGLISH_MESSAGES}, "
+    "w AS (SELECT post_id, ts, unnest(" + CLEAN_RUNS.format("coalesce(text, author_text)") + ") AS word FROM timed), "
+    "stop AS (SELECT DISTINCT line AS word FROM word_lists WHERE list_name = 'stop' AND line <> ''), "
+    "c AS (SELECT post_id, to_timestamp(floor(epoch_us(ts) / 10000000) * 10) AS window_start, word, count(*) AS n FROM w "
+    "WHERE ts IS NOT NULL AND word <> 'null' AND word NOT IN (SELECT word FROM stop) GROUP BY ALL), "
+    "hot AS (SELECT window_start, word FROM c GROUP BY ALL HAVING sum(n) > 10), "
+    "pairs AS (SELECT a.window_start, a.word, b.word AS context_word, count(*) AS messages FROM hot "
+    "JOIN c a USING (window_start, word) JOIN c b ON a.post_id = b.post_id AND a.word <> b.word GROUP BY ALL) "
+    "SELECT *, CAST(row_number() OVER (PARTITION BY window_start, word ORDER BY messages DESC, context_word COLLATE C) "
+    "AS INTEGER) AS rank FROM pairs QUALIFY rank <= 5"
+)
