@@ -34,7 +34,7 @@ _MARKUP = re.compile(
 _NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 # Elements that never hold the article.
-NOISE_TAGS = frozenset("head nav header footer aside form menu dialog button select object figcaption".split())
+NOISE_TAGS = frozenset("head nav header footer aside form menu dialog button select object".split())
 # Words in a class, id or role that mark such an element.
 NOISE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo sidebar menu nav navbar navigation breadcrumb "
