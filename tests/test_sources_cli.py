@@ -4,7 +4,10 @@ import os
 import tempfile
 
 from wordsurge.__main__ import jobs, main
+from wordsurge.plans import streams
 from wordsurge.sources.word_lists import read_text_word_list, source_word_list
+from wordsurge.streaming import program
+from wordsurge.streaming.jobs import JobPaths
 
 
 def test_text_word_list(spark):
@@ -28,3 +31,16 @@ def test_cli_runs_a_job(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "trending")
     assert main(["trending_words", sf001, out]) == 0
     assert spark.read.parquet(out).columns == ["window_start", "window_end", "word", "count"]
+
+
+def test_live_program_stops_and_resumes(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/feed_lines.parquet")
+    data, root = str(tmp_path / "data"), str(tmp_path / "live")
+    spark.read.parquet(f"{sf001}/word_lists.parquet").write.parquet(f"{data}/word_lists.parquet")
+    for part in ("line_id % 2 = 0", "line_id % 2 = 1"):
+        lines.where(part).write.mode("append").parquet(f"{data}/feed_lines.parquet")
+        assert main(["live", data, root, "--once"]) == 0
+    got = program.outputs(spark, JobPaths(root))
+    want = streams.location_totals_job(spark, sf001).selectExpr("to_json(struct(word, count)) value")
+    assert sorted(got.where("output = 'location'").select("value").collect()) == sorted(want.collect())
+    assert got.where("output = 'seen'").count() == streams.word_seen_job(spark, sf001).count()

@@ -5,6 +5,11 @@
 
 The result is written as Parquet (``--format`` csv or json for others),
 replacing an earlier run at the output path.
+
+    python -m wordsurge live /data/messages /shared/live
+
+starts the live program on the folder's feed and runs it until it is stopped
+(``--once``: until it has read what has landed).  The same command resumes it.
 """
 
 from __future__ import annotations
@@ -15,32 +20,61 @@ import sys
 from pyspark.sql import SparkSession
 
 from wordsurge.plans import archive, feed, streams
+from wordsurge.streaming import program
+from wordsurge.streaming.jobs import JobPaths
 
 MODULES = (archive, feed, streams)
 
 
+HELPERS = {"stop_words", "tracked_terms", "feed_path"}
+
+
 def jobs() -> dict:
     """Public job functions of the plan modules, by name."""
     found = {}
     for module in MODULES:
         for name in dir(module):
             fn = getattr(module, name)
-            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
+            if callable(fn) and name not in HELPERS and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
                 found.setdefault(name, fn)
     return found
 
 
+def live(args: argparse.Namespace) -> None:
+    """Starts or resumes the live program under the folder ``args.out``."""
+    spark = SparkSession.builder.appName("wordsurge-live").getOrCreate()
+    feed, stop = streams.feed_path(args.data_dir), streams.stop_words(spark, args.data_dir)
+    options = {"follow": streams.tracked_terms(spark, args.data_dir) if args.track else None, "servers": args.servers}
+    if args.once:
+        program.run_to_end(spark, feed, stop, JobPaths(args.out), **options)
+        return
+    queries = program.start(spark, feed, stop, JobPaths(args.out), args.trigger, **options)
+    try:
+        # A stream that fails ends the command; its error is raised here.
+        spark.streams.awaitAnyTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="wordsurge", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name, e.g. trending_words")
     parser.add_argument("data_dir", nargs="?", help="folder holding the tables")
     parser.add_argument("out", nargs="?", help="output path")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--trigger", default="10 seconds", help="live: how often to look for new lines")
+    parser.add_argument("--once", action="store_true", help="live: stop after what has landed")
+    parser.add_argument("--track", action="store_true", help="live: follow only messages that mention a tracked term")
+    parser.add_argument("--servers", help="live: Kafka servers for the records, instead of a text folder")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(available)))
+        print("\n".join(sorted([*available, "live"])))
+        return 0
+    if args.job == "live" and args.data_dir and args.out:
+        live(args)
         return 0
     if args.job not in available or not args.data_dir or not args.out:
         parser.error("give a known job, a data folder and an output path")

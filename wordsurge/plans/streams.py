@@ -25,7 +25,12 @@ def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_list(read_table(spark, data_dir, "word_lists"), "stop")
 
 
-def _feed(data_dir: str) -> str:
+def tracked_terms(spark: SparkSession, data_dir: str, boxes=(), user_ids=()) -> J.Subscription:
+    terms = word_list(read_table(spark, data_dir, "word_lists"), "track").select(F.col("word").alias("term"))
+    return J.Subscription(terms, list(boxes), list(user_ids))
+
+
+def feed_path(data_dir: str) -> str:
     return table_path(data_dir, "feed_lines")
 
 
@@ -33,21 +38,21 @@ def source_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines captured by a checkpointed stream, unchanged."""
     paths = _paths(spark, "feed_capture")
     table = paths.table("lines")
-    J.wait(J.capture_feed(spark, _feed(data_dir), table, paths.checkpoint("lines")))
+    J.wait(J.capture_feed(spark, feed_path(data_dir), table, paths.checkpoint("lines")))
     return spark.read.parquet(table)
 
 
 def trend_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trending windows of the live feed, each appended once to the trending table."""
     paths = _paths(spark, "trend_stream")
-    table = J.trend_stream_job(spark, _feed(data_dir), stop_words(spark, data_dir), paths)
+    table = J.trend_stream_job(spark, feed_path(data_dir), stop_words(spark, data_dir), paths)
     return J.read_trending(spark, table)
 
 
 def stream_window_counts_no_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window counts of the live feed with zero allowed lateness."""
     paths = _paths(spark, "window_counts")
-    table = J.stream_window_counts(spark, _feed(data_dir), stop_words(spark, data_dir), paths, "0 seconds")
+    table = J.stream_window_counts(spark, feed_path(data_dir), stop_words(spark, data_dir), paths, "0 seconds")
     return J.read_trending(spark, table)
 
 
@@ -57,9 +62,8 @@ def tracked_trend_stream_job(spark: SparkSession, data_dir: str, boxes=(), user_
     Messages in one of ``boxes`` or of one of ``user_ids`` are followed too.
     """
     paths = _paths(spark, "tracked_trend")
-    terms = word_list(read_table(spark, data_dir, "word_lists"), "track").select(F.col("word").alias("term"))
-    follow = J.Subscription(terms, list(boxes), list(user_ids))
-    table = J.trend_stream_job(spark, _feed(data_dir), stop_words(spark, data_dir), paths, follow=follow)
+    follow = tracked_terms(spark, data_dir, boxes, user_ids)
+    table = J.trend_stream_job(spark, feed_path(data_dir), stop_words(spark, data_dir), paths, follow=follow)
     return J.read_trending(spark, table)
 
 
@@ -70,7 +74,7 @@ def trending_words_by_feed_partition(spark: SparkSession, data_dir: str) -> Data
     """
     paths, stop = _paths(spark, "trend_partitions"), stop_words(spark, data_dir)
     windows = J.trend_windows(stop, paths)
-    table = J.trend_stream_job(spark, _feed(data_dir), stop, paths)
+    table = J.trend_stream_job(spark, feed_path(data_dir), stop, paths)
     return J.trending_by_partition(spark, windows.landed, table, stop)
 
 
@@ -81,7 +85,7 @@ def trend_table_publish_job(spark: SparkSession, data_dir: str, topic: str = "tr
     No broker is configured here, so a table stands in for the topic.
     """
     paths = _paths(spark, "trend_publish")
-    table = J.trend_stream_job(spark, _feed(data_dir), stop_words(spark, data_dir), paths)
+    table = J.trend_stream_job(spark, feed_path(data_dir), stop_words(spark, data_dir), paths)
     sink = paths.table("published")
     J.wait(J.trend_table_publish_job(spark, table, paths.checkpoint("published"), topic, partitions, sink_path=sink))
     return spark.read.schema("topic STRING, partition INT, value STRING").parquet(sink)
@@ -89,7 +93,7 @@ def trend_table_publish_job(spark: SparkSession, data_dir: str, topic: str = "tr
 
 def apply_delete_notices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed message table without the messages that their authors deleted."""
-    table = J.land_feed_messages(spark, _feed(data_dir), _paths(spark, "delete_notices"))
+    table = J.land_feed_messages(spark, feed_path(data_dir), _paths(spark, "delete_notices"))
     return J.read_messages(spark, table, deleted=False).select("id", "line_id", "arrival_ts", "ts", "user_id", "text")
 
 
@@ -105,7 +109,7 @@ def alert_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_alerts(spark: SparkSession, data_dir: str) -> str:
     paths = _paths(spark, "alerts")
-    table = J.trend_stream_job(spark, _feed(data_dir), stop_words(spark, data_dir), paths)
+    table = J.trend_stream_job(spark, feed_path(data_dir), stop_words(spark, data_dir), paths)
     alerts = paths.table("alerts")
     J.wait(J.alert_stream_job(spark, table, alerts, paths.checkpoint("alerts")))
     return alerts
@@ -118,7 +122,7 @@ def count_records_publish_job(spark: SparkSession, data_dir: str, topic: str = "
     stands in for the topic.
     """
     paths = _paths(spark, "publish")
-    table = J.trend_stream_job(spark, _feed(data_dir), stop_words(spark, data_dir), paths)
+    table = J.trend_stream_job(spark, feed_path(data_dir), stop_words(spark, data_dir), paths)
     sink = paths.table("published")
     J.wait(J.count_records_publish_job(spark, table, paths.checkpoint("published"), topic,
                                        sink_path=sink))
@@ -135,28 +139,28 @@ def archive_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time totals of English authors' location words from the live feed."""
     paths = _paths(spark, "location_totals")
-    table = J.totals_job(spark, _feed(data_dir), paths, "location_totals", "location")
+    table = J.totals_job(spark, feed_path(data_dir), paths, "location_totals", "location")
     return J.read_totals(spark, table)
 
 
 def word_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time totals of English feed words, one line per message id."""
     paths = _paths(spark, "word_totals")
-    table = J.totals_job(spark, _feed(data_dir), paths, "word_totals", "text")
+    table = J.totals_job(spark, feed_path(data_dir), paths, "word_totals", "text")
     return J.read_totals(spark, table)
 
 
 def word_seen_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest occurrence of every English feed word, as a lookup table."""
     paths = _paths(spark, "word_seen")
-    table = J.word_seen_job(spark, _feed(data_dir), paths)
+    table = J.word_seen_job(spark, feed_path(data_dir), paths)
     return J.read_word_seen(spark, table)
 
 
 def lookup_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracked terms looked up in the word-seen job's state store."""
     paths = _paths(spark, "word_seen")
-    J.word_seen_job(spark, _feed(data_dir), paths)
+    J.word_seen_job(spark, feed_path(data_dir), paths)
     keys = word_list(read_table(spark, data_dir, "word_lists"), "track")
     return J.lookup_state(spark, paths.checkpoint("word_seen"), keys)
 
@@ -164,14 +168,14 @@ def lookup_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling per-word counts of the live feed, one row per occurrence."""
     paths = _paths(spark, "running")
-    table = J.running_word_counts_stream(spark, _feed(data_dir), paths)
+    table = J.running_word_counts_stream(spark, feed_path(data_dir), paths)
     return J.read_running_counts(spark, table)
 
 
 def land_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed message table: one row per message id, earliest arrival."""
     paths = _paths(spark, "landing")
-    table = J.land_feed_messages(spark, _feed(data_dir), paths)
+    table = J.land_feed_messages(spark, feed_path(data_dir), paths)
     return J.read_messages(spark, table).select(
         "id", "line_id", "arrival_ts", "created_at", "ts", "text", "text_kind", "reply_to", "user_id", "user_lang",
         "user_location", "user_text", "lon", "lat")
@@ -181,5 +185,5 @@ def subscription_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """(sub_id, id, line_id) for every feed message matching a stored subscription."""
     paths = _paths(spark, "captures")
     subs = read_table(spark, data_dir, "subscriptions")
-    table = J.subscription_capture_job(spark, _feed(data_dir), subs, paths)
+    table = J.subscription_capture_job(spark, feed_path(data_dir), subs, paths)
     return J.read_captures(spark, table)
