@@ -84,12 +84,12 @@ def _occurrences(docs: DataFrame, shingles: DataFrame, sizes: list[int], window:
         F.col("doc_id").cast("long").alias("_id"), text_key("text").alias("_key"), F.explode(F.array(_split(F.col("text")))).alias("all"))
     each = F.transform("all", lambda _, i: _shingle("all", i, sizes[-1])) if len(sizes) == 1 else F.flatten(F.transform(
         "all", lambda _, i: F.array(*[_shingle("all", i, k) for k in sizes])))
-    spread = words.select("_id", "_key", "all", F.posexplode(each).alias("nth", "shingle"))
-    known = broadcast_if_small(shingles.select("shingle").distinct())
     place = F.floor(F.col("nth") / len(sizes)).cast("int")
     first = F.greatest(place - window + 1, F.lit(0))
-    found = spread.join(known, "shingle").select(
+    # Only the words around a place go with it into the join, never the whole text.
+    spread = words.select("_id", "_key", "all", F.posexplode(each).alias("nth", "shingle")).select(
         "_id", "_key", "shingle", place.alias("place"), first.alias("first"), F.slice("all", first + 1, 2 * window - 1).alias("near"))
+    found = spread.join(broadcast_if_small(shingles.select("shingle").distinct()), "shingle").select(*spread.columns)
     return store(found, "benchmark-shingles")
 
 
