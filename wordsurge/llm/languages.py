@@ -20,10 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordsurge.llm.words import pieces
+from wordsurge.operators.joins import broadcast_if_small
 
 ORDERS = (2, 3)
 BUCKETS = 1 << 14
 RIDGE = 1e-2
+# How many times the wanted texts pass the first cut, to make up for copies and texts without letters.
+SPARE = 8
 UNKNOWN = "und"
 
 
@@ -60,12 +63,16 @@ def presence(texts: pa.Array) -> Iterator[np.ndarray]:
 def fit_languages(docs: DataFrame, *, per_language: int = 500, landmarks: int = 60) -> LanguageModel:
     """Learns from ``docs`` (text, lang).
 
-    At most ``per_language`` texts of each language are used, chosen by a hash
-    of the text, and ``landmarks`` of those serve as landmarks.  Rows without
-    a language or a letter teach nothing.
+    At most ``per_language`` different texts of each language are used, those
+    of smallest hash, and ``landmarks`` of those serve as landmarks.  Rows
+    without a language or a letter teach nothing.
     """
-    known = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
+    # A first cut by hash keeps a common language's texts from meeting in one task.
+    sizes = docs.where("lang is not null").groupBy("lang").agg((F.lit(SPARE * per_language) / F.count("*")).alias("share"))
+    rank = F.xxhash64("text") / F.lit(2.0**64) + 0.5
+    known = docs.select("lang", "text").join(broadcast_if_small(sizes), "lang").where(
+        (rank <= F.col("share")) & F.col("text").rlike(r"\p{L}")).select("lang", "text").distinct()
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
     table = known.select("lang", "text", nth.alias("nth")).where(
         F.col("nth") <= per_language).orderBy("nth", "lang").toArrow()
     languages = sorted(set(table["lang"].to_pylist()))
