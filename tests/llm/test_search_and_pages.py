@@ -52,3 +52,10 @@ def test_page_texts(spark):
     assert {i: got[i] for i in range(7)} == {i: expected % i for i in range(7)}
     assert [got[i] for i in (10, 11, 12, 13, 14)] == ["", "", "plain text", "left open x", ""]
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_wrappers_named_after_menus_keep_their_text(spark):
+    page = """<body class="menu-open"><main id="main-with-search"><div class="page has-sidebar no-comments"><p>kept</p>
+<div class="right-sidebar">gone</div><div class="comments has-replies">gone</div></div></main></body>"""
+    pages = spark.createDataFrame([(1, "http://a.org", page)], "page_id long, url string, html string")
+    assert extract_text(pages).first().text == "kept"

@@ -40,6 +40,9 @@ NOISE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo sidebar menu nav navbar navigation breadcrumb "
     "breadcrumbs header masthead footer notice cookie cookies consent popup modal newsletter subscribe share sharing "
     "social related recommended comment comments reply replies disqus widget complementary contentinfo search login".split())
+# Names that only say what a wrapper goes with, like "has-sidebar", and elements too wide to be noise.
+_GOES_WITH = re.compile(r"(?<![\w-])(?:has|with|without|no)-[\w-]+", re.I)
+WIDE_TAGS = frozenset(("html", "body", "main"))
 MAIN_TAGS = frozenset(("article", "main"))
 # Elements within a line of text; any other tag ends a block.
 INLINE_TAGS = frozenset(
@@ -53,7 +56,9 @@ OPEN_TAGS = frozenset("p li dt dd tr td th thead tbody tfoot option".split())
 def _element(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's name with its class, id and role, and whether it is noise."""
     names = sorted(f"{m[1].lower()}={m[2] or m[3] or m[4] or ''}" for m in _NAMED.finditer(attributes)) if attributes else []
-    words = re.split(r"[^a-z]+", " ".join(n.partition("=")[2] for n in names).lower()) if names else ()
+    if tag in WIDE_TAGS or not names:
+        return " ".join([tag, *names]), tag in NOISE_TAGS
+    words = re.split(r"[^a-z]+", _GOES_WITH.sub(" ", " ".join(n.partition("=")[2] for n in names)).lower())
     return " ".join([tag, *names]), tag in NOISE_TAGS or not NOISE_NAMES.isdisjoint(words)
 
 
