@@ -82,13 +82,14 @@ def _occurrences(docs: DataFrame, shingles: DataFrame, sizes: list[int], window:
     """Every place in a document where a benchmark shingle stands, with the words around it."""
     words = docs.where(F.length("text") > 0).select(
         F.col("doc_id").cast("long").alias("_id"), text_key("text").alias("_key"), F.explode(F.array(_split(F.col("text")))).alias("all"))
-    each = F.transform("all", lambda _, i: _shingle("all", i, sizes[-1])) if len(sizes) == 1 else F.flatten(F.transform(
-        "all", lambda _, i: F.array(*[_shingle("all", i, k) for k in sizes])))
-    place = F.floor(F.col("nth") / len(sizes)).cast("int")
-    first = F.greatest(place - window + 1, F.lit(0))
+    # Hashing after the explode keeps it in generated code, which a lambda over the array would leave.
+    each = words.select("_id", "_key", "all", F.posexplode("all").alias("place", "word"))
+    hashes = [_shingle("all", F.col("place"), k) for k in sizes]
+    first = F.greatest(F.col("place") - window + 1, F.lit(0))
     # Only the words around a place go with it into the join, never the whole text.
-    spread = words.select("_id", "_key", "all", F.posexplode(each).alias("nth", "shingle")).select(
-        "_id", "_key", "shingle", place.alias("place"), first.alias("first"), F.slice("all", first + 1, 2 * window - 1).alias("near"))
+    spread = each.select(
+        "_id", "_key", (hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes))).alias("shingle"),
+        "place", first.alias("first"), F.slice("all", first + 1, 2 * window - 1).alias("near"))
     found = spread.join(broadcast_if_small(shingles.select("shingle").distinct()), "shingle").select(*spread.columns)
     return store(found, "benchmark-shingles")
 
