@@ -59,3 +59,19 @@ def test_wrappers_named_after_menus_keep_their_text(spark):
 <div class="right-sidebar">gone</div><div class="comments has-replies">gone</div></div></main></body>"""
     pages = spark.createDataFrame([(1, "http://a.org", page)], "page_id long, url string, html string")
     assert extract_text(pages).first().text == "kept"
+
+
+def texts(spark, pages):
+    rows = [(i, f"http://a.org/{i}", page) for i, page in enumerate(pages)]
+    return [r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def story(i, n=3):
+    return [f"Part {k} of story {i} tells what {'abcdefgh'[i]} did on day {k}." for k in range(n)]
+
+
+def test_articles_in_elements_that_differ_between_pages(spark):
+    numbered = [f'<body><div class="top"><h1>Title {i}</h1></div><div id="post-{i}" class="entry">{"".join(f"<p>{p}" for p in story(i))}</div>' for i in range(5)]
+    assert texts(spark, numbered) == ["\n".join([f"Title {i}", *story(i)]) for i in range(5)]
+    several = [f'<body><h1>Title {i}</h1>{"".join(f"<div class=text>{p}</div>" for p in story(i, i + 1))}' for i in range(5)]
+    assert texts(spark, several) == ["\n".join([f"Title {i}", *story(i, i + 1)]) for i in range(5)]

@@ -1,14 +1,12 @@
 """Main text of web pages by the template that a host's pages share.
 
-Elements that occur equally often on every page of a host (equal occurrence
-vectors) form a class; the classes found on most pages nest into the host's
-template, as in Arasu and Garcia-Molina, "Extracting structured data from web
-pages" (2003).  What lies between template elements is a slot.  The slot that
-holds most of the text over all pages, leaving out menus, adverts and the
-like, is where the host puts its articles.
-
-An occurrence vector is never gathered: the sum of a hash of (page, count)
-over all pages identifies it, so a host may hold any share of the pages.
+Elements are told apart by their path.  Those that a good part of a host's
+pages hold form its template and nest as their paths do, after Arasu and
+Garcia-Molina, "Extracting structured data from web pages" (2003).  A page's
+main text is what lies in the innermost template element that encloses the
+bulk of its text and every main headline.
+
+Elements with names such as "sidebar" are clutter.
 """
 
 from __future__ import annotations
@@ -16,7 +14,10 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from functools import lru_cache
+from hashlib import blake2b
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,21 +52,49 @@ INLINE_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that pages often leave open; they never enclose a slot.
 OPEN_TAGS = frozenset("p li dt dd tr td th thead tbody tfoot option".split())
+# Share of a page's text that its main element encloses; an article or main element needs only half.
+BULK = 0.8
+# An element belongs to the template if at least one page in so many holds it, and at least two do.
+ONE_IN = 10
+
+
+class Element(NamedTuple):
+    """An open element; ``path`` is 0 for html and body, ``named`` is 0 without a clutter name."""
+
+    tag: str
+    start: int
+    path: int
+    named: int
+    noise: bool
+
 
+Block = tuple[str, tuple[Element, ...]]
 
+
+@lru_cache(1 << 16)
+def _number(text: str) -> int:
+    """A 64-bit hash that is the same in every process."""
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
+@lru_cache(1 << 14)
 def _element(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's name with its class, id and role, and whether it is noise."""
-    names = sorted(f"{m[1].lower()}={m[2] or m[3] or m[4] or ''}" for m in _NAMED.finditer(attributes)) if attributes else []
-    if tag in WIDE_TAGS or not names:
-        return " ".join([tag, *names]), tag in NOISE_TAGS
-    words = re.split(r"[^a-z]+", _GOES_WITH.sub(" ", " ".join(n.partition("=")[2] for n in names)).lower())
-    return " ".join([tag, *names]), tag in NOISE_TAGS or not NOISE_NAMES.isdisjoint(words)
-
-
-def walk(page: str) -> Iterator[tuple[str, list[tuple[str, str, bool]], bool]]:
-    """Stretches of text with the open elements (tag, element, noise) around
-    them and whether a block ends before the stretch."""
-    stack: list[tuple[str, str, bool]] = []
+    """An element's name with its class, id and role, and whether these have a clutter word.
+
+    Words with digits mostly number the page or its parts, so they are left out.
+    """
+    if tag in WIDE_TAGS or not attributes:
+        return tag, False
+    names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMED.finditer(attributes)}
+    steady = [f"{k}={w}" for k, v in sorted(names.items()) for w in sorted(v.split()) if not re.search(r"\d", w)]
+    words = re.split(r"[^a-z]+", _GOES_WITH.sub(" ", " ".join(names.values())).lower())
+    return " ".join([tag, *steady]), not NOISE_NAMES.isdisjoint(words)
+
+
+def walk(page: str) -> Iterator[tuple[str, list[Element], bool]]:
+    """Stretches of text with the open elements around them and whether a block
+    ends before the stretch."""
+    stack: list[Element] = []
     at, ended = 0, True
     for mark in _MARKUP.finditer(page):
         if mark.start() > at:
@@ -82,100 +111,116 @@ def walk(page: str) -> Iterator[tuple[str, list[tuple[str, str, bool]], bool]]:
         if tag in VOID_TAGS or tag in OPEN_TAGS or tag in INLINE_TAGS:
             continue
         if not mark[2]:
-            stack.append((tag, *_element(tag, mark[4])))
-        elif any(tag == open_[0] for open_ in stack):
-            while stack.pop()[0] != tag:
+            name, named = _element(tag, mark[4])
+            above = stack[-1].path if stack else 0
+            path = above if tag in ("html", "body") else _number(f"{above} {name}")
+            stack.append(Element(tag, at, path, _number(name) if named else 0, tag in NOISE_TAGS))
+        elif any(tag == open_.tag for open_ in stack):
+            while stack.pop().tag != tag:
                 pass
     if at < len(page):
         yield page[at:], stack, ended
 
 
+def read_blocks(page: str) -> list[Block]:
+    """Blocks of text, outside elements that never hold the article, with the open elements around them."""
+    found: list[tuple[list[str], tuple[Element, ...]]] = []
+    for part, stack, new in walk(page):
+        if new:
+            found.append(([], tuple(stack)))
+        found[-1][0].append(part)
+    texts = ((" ".join(html.unescape("".join(parts)).split()), around) for parts, around in found
+             if not any(e.noise or e.named for e in around))
+    return [(text, around) for text, around in texts if text]
+
+
+def _size(blocks: list[Block]) -> int:
+    return sum(len(text) for text, _ in blocks)
+
+
+def _enclosing(blocks: list[Block], share: float) -> list[Element]:
+    """Elements around more than ``share`` of the text and around every main headline, outermost first."""
+    chars: Counter[Element] = Counter()
+    heads: Counter[Element] = Counter()
+    all_heads = 0
+    for text, around in blocks:
+        head = any(e.tag == "h1" for e in around)
+        all_heads += head
+        for e in around:
+            chars[e] += len(text)
+            heads[e] += head
+    least = share * _size(blocks)
+    return sorted((e for e, n in chars.items() if n > least and heads[e] == all_heads), key=lambda e: e.start)
+
+
+def _main_elements(blocks: list[Block]) -> list[Element]:
+    """Elements that may be the page's main one: no other element has their path."""
+    bulk = set(_enclosing(blocks, BULK))
+    places = Counter(e.path for e in {e for _, around in blocks for e in around})
+    return [e for e in _enclosing(blocks, 0.5) if e.path and places[e.path] == 1 and (e in bulk or e.tag in MAIN_TAGS)]
+
+
 def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host and element: pages, a hash of the occurrence vector, and text held directly."""
+    """Per host and element: pages that hold it, and pages on which it encloses the main text."""
     for batch in batches:
-        seen: dict[tuple[str, str], list[int]] = {}
-        for host, key, page in zip(batch.column("host").to_pylist(), batch.column("key").to_pylist(), batch.column("html").to_pylist()):
-            counts: Counter = Counter()
-            text: Counter = Counter()
-            for mark in _MARKUP.finditer(page or ""):
-                if mark[3] and not mark[2] and mark[3].lower() not in INLINE_TAGS:
-                    counts[_element(mark[3].lower(), mark[4])[0]] += 1
-            for part, stack, _ in walk(page or ""):
-                if stack and not any(noise for _, _, noise in stack):
-                    text[stack[-1][1]] += len(part.strip())
-            for element, n in counts.items():
-                total = seen.setdefault((host, element), [0, 0, 0])
+        seen: dict[tuple[str, int], list[int]] = {}
+        for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
+            blocks = read_blocks(page.as_py() or "")
+            main = {e.path for e in _main_elements(blocks)}
+            for path in {e.path for _, around in blocks for e in around if e.path}:
+                total = seen.setdefault((host, path), [0, 0])
                 total[0] += 1
-                # A fixed odd multiplier per count keeps pages apart; the sum wraps at 63 bits.
-                total[1] = (total[1] + (key ^ (n * 0x9E3779B97F4A7C15)) * 0xBF58476D1CE4E5B9) & (2**63 - 1)
-                total[2] += text[element]
+                total[1] += path in main
         rows = list(seen.items())
         yield pa.RecordBatch.from_arrays([
-            pa.array([k[0] for k, _ in rows], pa.string()), pa.array([k[1] for k, _ in rows], pa.string()),
-            *[pa.array([v[i] for _, v in rows], pa.int64()) for i in range(3)]], names=["host", "element", "pages", "vector", "chars"])
+            pa.array([k[0] for k, _ in rows], pa.string()), pa.array([k[1] for k, _ in rows], pa.int64()),
+            *[pa.array([v[i] for _, v in rows], pa.int64()) for i in range(2)],
+        ], names=["host", "item", "pages", "main"])
 
 
-def article_slots(pages: DataFrame) -> DataFrame:
-    """(host, slot): the template element in which a host's pages hold their text.
+def templates(pages: DataFrame) -> DataFrame:
+    """(host, slots): main elements of each host's pages.
 
-    ``pages`` has host, key (a hash of the page) and html.
+    ``pages`` has host and html.
     """
-    seen = pages.mapInArrow(_observe, "host string, element string, pages long, vector long, chars long")
-    # Equal vectors have equal sums; decimal sums cannot overflow.
-    elements = seen.groupBy("host", "element").agg(
-        F.sum("pages").alias("pages"), F.sum(F.col("vector").cast("decimal(19,0)")).alias("vector"), F.sum("chars").alias("chars"))
-    size = pages.groupBy("host").agg(F.count("*").alias("all"))
-    classes = elements.groupBy("host", "vector", "pages").agg(
-        F.count("*").alias("members"), F.max(F.struct("chars", "element")).alias("most"))
-    # A class belongs to the template if it has several elements and most pages hold it.
-    valid = classes.join(size, "host").where((F.col("members") > 1) & (2 * F.col("pages") > F.col("all")))
-    return valid.groupBy("host").agg(F.max("most").alias("most")).where("most.chars > 0").select("host", F.col("most.element").alias("slot"))
-
-
-def main_text(page: str | None, slot: str | None) -> str:
-    """The text of the article element, or of ``slot``, or else of the page, one block a line."""
-    blocks: dict[str, list[list[str]]] = {"article": [], "slot": [], "page": []}
-    ended = dict.fromkeys(blocks, True)
-    for part, stack, new in walk(page or ""):
-        inside = {"page"}
-        if any(tag in MAIN_TAGS or "role=main" in element for tag, element, _ in stack):
-            inside.add("article")
-        if any(element == slot for _, element, _ in stack):
-            inside.add("slot")
-        noise = any(noise for _, _, noise in stack)
-        for kind, found in blocks.items():
-            ended[kind] |= new or noise or kind not in inside
-            if kind in inside and not noise:
-                if ended[kind]:
-                    found.append([])
-                    ended[kind] = False
-                found[-1].append(part)
-    for found in blocks.values():
-        lines = [" ".join(html.unescape("".join(parts)).split()) for parts in found]
-        if text := "\n".join(line for line in lines if line):
-            return text
-    return ""
+    seen = pages.mapInArrow(_observe, "host string, item long, pages long, main long")
+    items = seen.groupBy("host", "item").agg(F.sum("pages").alias("pages"), F.sum("main").alias("main"))
+    size = store(pages.where("length(html) > 0").groupBy("host").agg(F.count("*").alias("all")), "page-hosts")
+    often = (F.col("pages") * ONE_IN >= F.col("all")) & (F.col("pages") >= F.least(F.col("all"), F.lit(2)))
+    known = items.join(broadcast_if_small(size), "host").where(often & (2 * F.col("main") > F.col("pages")))
+    return known.groupBy("host").agg(F.collect_list("item").alias("slots"))
+
+
+def main_text(page: str | None, slots: Collection[int] = ()) -> str:
+    """The main text of a page by its host's template, one block a line."""
+    blocks = read_blocks(page or "")
+    if main := [e for e in _main_elements(blocks) if e.path in slots]:
+        blocks = [block for block in blocks if main[-1] in block[1]]
+    return "\n".join(text for text, _ in blocks)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` with ``text``, the main text of ``html``.
 
     Needs url and html.  Menus, headers, footers, sidebars, notices, adverts,
-    forms, scripts, comments and markup are left out.  White space inside a
-    block becomes one space, character references are decoded, and blocks are
-    joined by line feeds.  A null or empty page has an empty text.  Pages
-    without a host share a template.  A column named text is replaced.
+    forms, scripts, comments and markup are left out.  White space inside a block becomes one space, character
+    references are decoded, and blocks are joined by line feeds.  A null or
+    empty page has an empty text.  Pages without a host share a template.  A
+    column named text is replaced.
     """
     host = url_parts(F.col("url"))[0]
     kept = [c for c in pages.columns if c != "text"]
-    slots = article_slots(pages.select(host.alias("host"), F.xxhash64("url", "html").alias("key"), "html"))
-    slots = broadcast_if_small(store(slots.select(F.col("host").alias("_host"), "slot"), "page-templates"))
+    parts = ["slots"]
+    known = templates(pages.select(host.alias("host"), "html"))
+    known = broadcast_if_small(store(known.select(F.col("host").alias("_host"), *parts), "page-templates"))
     rows = pages.select(*[pages[c].alias(f"c{i}") for i, c in enumerate(kept)], "html", host.alias("_of")).join(
-        slots, F.col("_of") == F.col("_host"), "left").select(*[f"c{i}" for i in range(len(kept))], "html", "slot")
+        known, F.col("_of") == F.col("_host"), "left").select(*[f"c{i}" for i in range(len(kept))], "html", *parts)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page.as_py(), slot) for page, slot in zip(batch.column(len(kept)), batch.column(len(kept) + 1).to_pylist())]
+            template = zip(*[batch.column(len(kept) + 1 + i) for i in range(len(parts))])
+            texts = [main_text(page.as_py(), *[frozenset(part.as_py() or ()) for part in of])
+                     for page, of in zip(batch.column(len(kept)), template)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], pa.array(texts, pa.string())],
                                              names=[str(i) for i in range(len(kept) + 1)])
 
