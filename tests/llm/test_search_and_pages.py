@@ -75,3 +75,9 @@ def test_articles_in_elements_that_differ_between_pages(spark):
     assert texts(spark, numbered) == ["\n".join([f"Title {i}", *story(i)]) for i in range(5)]
     several = [f'<body><h1>Title {i}</h1>{"".join(f"<div class=text>{p}</div>" for p in story(i, i + 1))}' for i in range(5)]
     assert texts(spark, several) == ["\n".join([f"Title {i}", *story(i, i + 1)]) for i in range(5)]
+
+
+def test_names_alone_make_no_clutter(spark):
+    pages = [f'<article class="post category-social tag-ads"><h1>Title {i}</h1><h2 id="search-results">Found {i}</h2><p>{story(i)[0]}</p>'
+             + f'<section id="related-work">Others {i}</section>' * (i == 2) + f'<div class="ad">Buy {i}</div></article>' for i in range(5)]
+    assert texts(spark, pages) == ["\n".join([f"Title {i}", f"Found {i}", story(i)[0], *["Others 2"] * (i == 2)]) for i in range(5)]

@@ -6,7 +6,8 @@ Garcia-Molina, "Extracting structured data from web pages" (2003).  A page's
 main text is what lies in the innermost template element that encloses the
 bulk of its text and every main headline.
 
-Elements with names such as "sidebar" are clutter.
+Names such as "sidebar" mark clutter only where the host's pages repeat the
+element, and never an element that holds most of the text.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ _NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+
 
 # Elements that never hold the article.
 NOISE_TAGS = frozenset("head nav header footer aside form menu dialog button select object".split())
-# Words in a class, id or role that mark such an element.
+# Words in a class, id or role that mark such an element, if the host's pages repeat it.
 NOISE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo sidebar menu nav navbar navigation breadcrumb "
     "breadcrumbs header masthead footer notice cookie cookies consent popup modal newsletter subscribe share sharing "
@@ -45,6 +46,7 @@ NOISE_NAMES = frozenset(
 _GOES_WITH = re.compile(r"(?<![\w-])(?:has|with|without|no)-[\w-]+", re.I)
 WIDE_TAGS = frozenset(("html", "body", "main"))
 MAIN_TAGS = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 # Elements within a line of text; any other tag ends a block.
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
@@ -56,6 +58,8 @@ OPEN_TAGS = frozenset("p li dt dd tr td th thead tbody tfoot option".split())
 BULK = 0.8
 # An element belongs to the template if at least one page in so many holds it, and at least two do.
 ONE_IN = 10
+# What is counted for a host: main elements, elements with a clutter name, sections with one.
+SLOT, CLUTTER, SECTION = range(3)
 
 
 class Element(NamedTuple):
@@ -83,7 +87,7 @@ def _element(tag: str, attributes: str) -> tuple[str, bool]:
 
     Words with digits mostly number the page or its parts, so they are left out.
     """
-    if tag in WIDE_TAGS or not attributes:
+    if tag in WIDE_TAGS or tag in MAIN_TAGS or tag in HEADINGS or not attributes:
         return tag, False
     names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMED.finditer(attributes)}
     steady = [f"{k}={w}" for k, v in sorted(names.items()) for w in sorted(v.split()) if not re.search(r"\d", w)]
@@ -130,7 +134,7 @@ def read_blocks(page: str) -> list[Block]:
             found.append(([], tuple(stack)))
         found[-1][0].append(part)
     texts = ((" ".join(html.unescape("".join(parts)).split()), around) for parts, around in found
-             if not any(e.noise or e.named for e in around))
+             if not any(e.noise for e in around))
     return [(text, around) for text, around in texts if text]
 
 
@@ -161,39 +165,52 @@ def _main_elements(blocks: list[Block]) -> list[Element]:
 
 
 def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host and element: pages that hold it, and pages on which it encloses the main text."""
+    """Per host, kind and item: pages that hold it, and pages on which it encloses the main text."""
     for batch in batches:
-        seen: dict[tuple[str, int], list[int]] = {}
+        seen: dict[tuple[str, int, int], list[int]] = {}
+
+        def count(host: str, kind: int, item: int, main: bool) -> None:
+            total = seen.setdefault((host, kind, item), [0, 0])
+            total[0] += 1
+            total[1] += main
+
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
             blocks = read_blocks(page.as_py() or "")
+            wide = {e.named for e in _enclosing(blocks, 0.5)}
+            named = {e.named: e.tag for _, around in blocks for e in around if e.named}
+            for item, tag in named.items():
+                count(host, SECTION if tag == "section" else CLUTTER, item, item in wide)
+            blocks = [(text, around) for text, around in blocks if all(not e.named or e.named in wide for e in around)]
             main = {e.path for e in _main_elements(blocks)}
             for path in {e.path for _, around in blocks for e in around if e.path}:
-                total = seen.setdefault((host, path), [0, 0])
-                total[0] += 1
-                total[1] += path in main
+                count(host, SLOT, path, path in main)
         rows = list(seen.items())
         yield pa.RecordBatch.from_arrays([
-            pa.array([k[0] for k, _ in rows], pa.string()), pa.array([k[1] for k, _ in rows], pa.int64()),
-            *[pa.array([v[i] for _, v in rows], pa.int64()) for i in range(2)],
-        ], names=["host", "item", "pages", "main"])
+            pa.array([k[0] for k, _ in rows], pa.string()), pa.array([k[1] for k, _ in rows], pa.int32()),
+            pa.array([k[2] for k, _ in rows], pa.int64()), *[pa.array([v[i] for _, v in rows], pa.int64()) for i in range(2)],
+        ], names=["host", "kind", "item", "pages", "main"])
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """(host, slots): main elements of each host's pages.
+    """(host, slots, clutter): main elements and clutter of each host's pages.
 
     ``pages`` has host and html.
     """
-    seen = pages.mapInArrow(_observe, "host string, item long, pages long, main long")
-    items = seen.groupBy("host", "item").agg(F.sum("pages").alias("pages"), F.sum("main").alias("main"))
+    seen = pages.mapInArrow(_observe, "host string, kind int, item long, pages long, main long")
+    items = seen.groupBy("host", "kind", "item").agg(F.sum("pages").alias("pages"), F.sum("main").alias("main"))
     size = store(pages.where("length(html) > 0").groupBy("host").agg(F.count("*").alias("all")), "page-hosts")
-    often = (F.col("pages") * ONE_IN >= F.col("all")) & (F.col("pages") >= F.least(F.col("all"), F.lit(2)))
-    known = items.join(broadcast_if_small(size), "host").where(often & (2 * F.col("main") > F.col("pages")))
-    return known.groupBy("host").agg(F.collect_list("item").alias("slots"))
+    kind, often = F.col("kind"), (F.col("pages") * ONE_IN >= F.col("all")) & (F.col("pages") >= F.least(F.col("all"), F.lit(2)))
+    mostly = 2 * F.col("main") > F.col("pages")
+    # The only page of a host cannot show that a section is repeated.
+    rules = {"slots": (kind == SLOT) & often & mostly,
+             "clutter": ((kind == CLUTTER) | ((kind == SECTION) & (F.col("all") > 1))) & often & ~mostly}
+    known = items.join(broadcast_if_small(size), "host").where(rules["slots"] | rules["clutter"])
+    return known.groupBy("host").agg(*[F.collect_list(F.when(rule, F.col("item"))).alias(name) for name, rule in rules.items()])
 
 
-def main_text(page: str | None, slots: Collection[int] = ()) -> str:
+def main_text(page: str | None, slots: Collection[int] = (), clutter: Collection[int] = ()) -> str:
     """The main text of a page by its host's template, one block a line."""
-    blocks = read_blocks(page or "")
+    blocks = [(text, around) for text, around in read_blocks(page or "") if not any(e.named and e.named in clutter for e in around)]
     if main := [e for e in _main_elements(blocks) if e.path in slots]:
         blocks = [block for block in blocks if main[-1] in block[1]]
     return "\n".join(text for text, _ in blocks)
@@ -210,7 +227,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = url_parts(F.col("url"))[0]
     kept = [c for c in pages.columns if c != "text"]
-    parts = ["slots"]
+    parts = ["slots", "clutter"]
     known = templates(pages.select(host.alias("host"), "html"))
     known = broadcast_if_small(store(known.select(F.col("host").alias("_host"), *parts), "page-templates"))
     rows = pages.select(*[pages[c].alias(f"c{i}") for i, c in enumerate(kept)], "html", host.alias("_of")).join(
