@@ -81,3 +81,9 @@ def test_names_alone_make_no_clutter(spark):
     pages = [f'<article class="post category-social tag-ads"><h1>Title {i}</h1><h2 id="search-results">Found {i}</h2><p>{story(i)[0]}</p>'
              + f'<section id="related-work">Others {i}</section>' * (i == 2) + f'<div class="ad">Buy {i}</div></article>' for i in range(5)]
     assert texts(spark, pages) == ["\n".join([f"Title {i}", f"Found {i}", story(i)[0], *["Others 2"] * (i == 2)]) for i in range(5)]
+
+
+def test_repeated_text_goes_and_teasers_do_not_replace_the_story(spark):
+    pages = [f'<div class="story"><h1>Title {i}</h1><p class="ad">Buy now<ul><li>Sale</ul>{"".join(f"<p>{p}" for p in story(i, 6))}</div>'
+             f'<div class="box">We moved</div><article>More {i}</article><article>Else {i}</article>' for i in range(5)]
+    assert texts(spark, pages) == ["\n".join([f"Title {i}", *story(i, 6)]) for i in range(5)]

@@ -1,10 +1,11 @@
 """Main text of web pages by the template that a host's pages share.
 
 Elements are told apart by their path.  Those that a good part of a host's
-pages hold form its template and nest as their paths do, after Arasu and
-Garcia-Molina, "Extracting structured data from web pages" (2003).  A page's
-main text is what lies in the innermost template element that encloses the
-bulk of its text and every main headline.
+pages hold form its template and nest as their paths do, and so do blocks of
+text that most pages repeat, after Arasu and Garcia-Molina, "Extracting
+structured data from web pages" (2003).  The text between them is what differs
+from page to page.  Of that, a page's main text is what lies in the innermost
+template element that encloses the bulk of it and every main headline.
 
 Names such as "sidebar" mark clutter only where the host's pages repeat the
 element, and never an element that holds most of the text.
@@ -58,8 +59,10 @@ OPEN_TAGS = frozenset("p li dt dd tr td th thead tbody tfoot option".split())
 BULK = 0.8
 # An element belongs to the template if at least one page in so many holds it, and at least two do.
 ONE_IN = 10
-# What is counted for a host: main elements, elements with a clutter name, sections with one.
-SLOT, CLUTTER, SECTION = range(3)
+# Text is repeated if most pages hold it, and at least so many: two pages may share a line by chance.
+REPEATS = 3
+# What is counted for a host: main elements, elements with a clutter name, sections with one, blocks of text.
+SLOT, CLUTTER, SECTION, TEXT = range(4)
 
 
 class Element(NamedTuple):
@@ -184,6 +187,8 @@ def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             main = {e.path for e in _main_elements(blocks)}
             for path in {e.path for _, around in blocks for e in around if e.path}:
                 count(host, SLOT, path, path in main)
+            for text in {text for text, _ in blocks}:
+                count(host, TEXT, _number(text), False)
         rows = list(seen.items())
         yield pa.RecordBatch.from_arrays([
             pa.array([k[0] for k, _ in rows], pa.string()), pa.array([k[1] for k, _ in rows], pa.int32()),
@@ -192,42 +197,53 @@ def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """(host, slots, clutter): main elements and clutter of each host's pages.
+    """(host, slots, clutter, fixed): main elements, clutter and repeated text of each host's pages.
 
     ``pages`` has host and html.
     """
     seen = pages.mapInArrow(_observe, "host string, kind int, item long, pages long, main long")
-    items = seen.groupBy("host", "kind", "item").agg(F.sum("pages").alias("pages"), F.sum("main").alias("main"))
+    # Leaving out here what few pages hold keeps the rows few.
+    items = seen.groupBy("host", "kind", "item").agg(F.sum("pages").alias("pages"), F.sum("main").alias("main")).where(
+        (F.col("kind") != TEXT) | (F.col("pages") >= REPEATS))
     size = store(pages.where("length(html) > 0").groupBy("host").agg(F.count("*").alias("all")), "page-hosts")
     kind, often = F.col("kind"), (F.col("pages") * ONE_IN >= F.col("all")) & (F.col("pages") >= F.least(F.col("all"), F.lit(2)))
     mostly = 2 * F.col("main") > F.col("pages")
     # The only page of a host cannot show that a section is repeated.
     rules = {"slots": (kind == SLOT) & often & mostly,
-             "clutter": ((kind == CLUTTER) | ((kind == SECTION) & (F.col("all") > 1))) & often & ~mostly}
-    known = items.join(broadcast_if_small(size), "host").where(rules["slots"] | rules["clutter"])
+             "clutter": ((kind == CLUTTER) | ((kind == SECTION) & (F.col("all") > 1))) & often & ~mostly,
+             "fixed": (kind == TEXT) & (2 * F.col("pages") > F.col("all"))}
+    known = items.join(broadcast_if_small(size), "host").where(rules["slots"] | rules["clutter"] | rules["fixed"])
     return known.groupBy("host").agg(*[F.collect_list(F.when(rule, F.col("item"))).alias(name) for name, rule in rules.items()])
 
 
-def main_text(page: str | None, slots: Collection[int] = (), clutter: Collection[int] = ()) -> str:
+def _differing(blocks: list[Block], fixed: Collection[int]) -> list[Block]:
+    """``blocks`` without repeated text; pages that repeat most of their text are copies and keep it."""
+    new = [block for block in blocks if _number(block[0]) not in fixed] if fixed else blocks
+    return new if 2 * _size(new) >= _size(blocks) else blocks
+
+
+def main_text(page: str | None, slots: Collection[int] = (), clutter: Collection[int] = (), fixed: Collection[int] = ()) -> str:
     """The main text of a page by its host's template, one block a line."""
     blocks = [(text, around) for text, around in read_blocks(page or "") if not any(e.named and e.named in clutter for e in around)]
-    if main := [e for e in _main_elements(blocks) if e.path in slots]:
-        blocks = [block for block in blocks if main[-1] in block[1]]
-    return "\n".join(text for text, _ in blocks)
+    found = _differing(blocks, fixed)
+    if main := [e for e in _main_elements(found) if e.path in slots]:
+        found = _differing([block for block in blocks if main[-1] in block[1]], fixed)
+    return "\n".join(text for text, _ in found)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` with ``text``, the main text of ``html``.
 
     Needs url and html.  Menus, headers, footers, sidebars, notices, adverts,
-    forms, scripts, comments and markup are left out.  White space inside a block becomes one space, character
+    forms, scripts, comments, markup and text that most pages of a host repeat
+    are left out.  White space inside a block becomes one space, character
     references are decoded, and blocks are joined by line feeds.  A null or
     empty page has an empty text.  Pages without a host share a template.  A
     column named text is replaced.
     """
     host = url_parts(F.col("url"))[0]
     kept = [c for c in pages.columns if c != "text"]
-    parts = ["slots", "clutter"]
+    parts = ["slots", "clutter", "fixed"]
     known = templates(pages.select(host.alias("host"), "html"))
     known = broadcast_if_small(store(known.select(F.col("host").alias("_host"), *parts), "page-templates"))
     rows = pages.select(*[pages[c].alias(f"c{i}") for i, c in enumerate(kept)], "html", host.alias("_of")).join(
