@@ -51,3 +51,14 @@ def test_language_of_unseen_texts(spark):
     assert predict_languages(asked.limit(0), model).count() == 0
     nothing = fit_languages(docs.limit(0))
     assert {(r.lang_pred, r.lang_score) for r in predict_languages(asked, nothing).collect()} == {("und", 0.0)}
+
+
+def test_copies_do_not_crowd_out_a_language(spark):
+    # Invented languages; nearly all rows of the first are copies of one text or hold no letter.
+    words = {"aa": "ka lo mi tu", "bb": "sch ein ung wer"}
+    rows = [(lang, f"{text} {text[:2] * (i % 7 + 1)} {i}") for lang, text in words.items() for i in range(30)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    many = spark.range(60_000).selectExpr("'aa' lang", "if(id % 2 = 0, 'ka lo', cast(id as string)) text")
+    few, all_ = fit_languages(docs.union(many.limit(1)), per_language=20, landmarks=10), fit_languages(docs.union(many), per_language=20, landmarks=10)
+    assert all_.languages == few.languages == ["aa", "bb"]
+    assert abs(all_.weights - few.weights).max() < 1e-5

@@ -25,7 +25,7 @@ from wordsurge.operators.joins import broadcast_if_small
 ORDERS = (2, 3)
 BUCKETS = 1 << 14
 RIDGE = 1e-2
-# How many times the wanted texts pass the first cut, to make up for copies and texts without letters.
+# How many times the wanted texts pass the first cut, to make up for the estimate of how many there are.
 SPARE = 8
 UNKNOWN = "und"
 
@@ -67,11 +67,12 @@ def fit_languages(docs: DataFrame, *, per_language: int = 500, landmarks: int =
     of smallest hash, and ``landmarks`` of those serve as landmarks.  Rows
     without a language or a letter teach nothing.
     """
-    # A first cut by hash keeps a common language's texts from meeting in one task.
-    sizes = docs.where("lang is not null").groupBy("lang").agg((F.lit(SPARE * per_language) / F.count("*")).alias("share"))
+    # A first cut by hash keeps a common language's texts from meeting in one task.  Copies share a hash, so
+    # the share that passes depends on the different texts, not on the rows.
+    usable = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = usable.groupBy("lang").agg((F.lit(SPARE * per_language) / F.approx_count_distinct("text")).alias("share"))
     rank = F.xxhash64("text") / F.lit(2.0**64) + 0.5
-    known = docs.select("lang", "text").join(broadcast_if_small(sizes), "lang").where(
-        (rank <= F.col("share")) & F.col("text").rlike(r"\p{L}")).select("lang", "text").distinct()
+    known = usable.join(broadcast_if_small(sizes), "lang").where(rank <= F.col("share")).select("lang", "text").distinct()
     nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
     table = known.select("lang", "text", nth.alias("nth")).where(
         F.col("nth") <= per_language).orderBy("nth", "lang").toArrow()
