@@ -43,8 +43,11 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold ten consecutive words of a benchmark item."""
-    return find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("not contaminated").select(*docs.columns)
+    """Drops documents that hold ten consecutive words of a benchmark item.
+
+    Shorter items, such as "Yes", also stand in clean documents and drop none.
+    """
+    return find_contamination(docs, read_table(spark, sf_dir, "benchmark"), window=10, shortest=10).where("not contaminated").select(*docs.columns)
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,3 +25,11 @@ def test_stages_take_odd_rows_and_empty_tables(spark, odd):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, odd_rows, odd).count() > 0
         assert stage(spark, docs.limit(0), odd).count() == 0
+
+
+def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
+    ten = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, "Yes"), (2, "42"), (3, ten)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, "yes, 42 of them"), (2, f"so {ten} it is"), (3, ten[:-4])], "doc_id long, text string")
+    kept = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]

@@ -30,27 +30,31 @@ def _shingle(words: str, at: Column, size: int) -> Column:
     return F.xxhash64(F.lit(size), *[F.get(words, at + k) for k in range(size)])
 
 
-def item_windows(items: DataFrame, window: int) -> DataFrame:
-    """(item, words) for every run of ``window`` words of an item, or the whole item if it is shorter."""
+def item_windows(items: DataFrame, window: int, shortest: int = 1) -> DataFrame:
+    """(item, words) for every run of ``window`` words of an item, or the whole item if it is shorter.
+
+    Items of fewer than ``shortest`` words have none.
+    """
     words = F.filter(_split(F.col("text")), lambda w: w != "")
-    cut = items.select(F.col("item_id").cast("string").alias("item"), words.alias("all")).where(F.size("all") > 0)
+    cut = items.select(F.col("item_id").cast("string").alias("item"), words.alias("all")).where(F.size("all") >= max(shortest, 1))
     size = F.least(F.size("all"), F.lit(window))
     starts = F.sequence(F.lit(1), F.size("all") - size + 1)
     return cut.select("item", F.explode(F.transform(starts, lambda s: F.slice("all", s, size))).alias("words")).distinct()
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, *, window: int = 10) -> DataFrame:
+def find_contamination(docs: DataFrame, items: DataFrame, *, window: int = 10, shortest: int = 1) -> DataFrame:
     """``docs`` with n_words, n_hit, items and contaminated.
 
     ``docs`` has doc_id and text, ``items`` has item_id and text.  A word is
     hit if it lies in an occurrence of a window: ``window`` consecutive words
-    of an item, or all of a shorter item's.  ``items`` lists, sorted as
+    of an item, or all of a shorter item's.  Items of fewer than ``shortest``
+    words are not looked for.  ``items`` lists, sorted as
     strings, the ids of items with an occurring window; contaminated means
     that any word is hit.  Null and wordless texts have no words and contain
     nothing; a null item_id counts for hits but is not listed.  Columns of
     ``docs`` with the added names are replaced.
     """
-    windows = store(item_windows(items, window), "benchmark-windows")
+    windows = store(item_windows(items, window, shortest), "benchmark-windows")
     size = F.least(F.size("words"), F.lit(SHINGLE_WORDS))
     sizes = [r[0] for r in windows.select(size).distinct().collect()]
     parts = []
