@@ -15,6 +15,7 @@ from wordsurge.llm.near_duplicates import near_duplicates
 from wordsurge.llm.page_text import extract_text
 from wordsurge.llm.quality import fit_quality, score_quality
 from wordsurge.llm.repeated_passages import remove_repeated_passages
+from wordsurge.llm.sharding import number_in_shards
 from wordsurge.llm.url_rules import judge_urls
 from wordsurge.llm.vector_search import quantized, top_inner_products
 from wordsurge.sources.tables import read_table
@@ -95,3 +96,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return extract_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and place of every document among 24 shards, and its shard once there are 25.
+
+    A document's size is what it takes in a file of length-prefixed texts: its bytes and 8 more.
+    """
+    text = F.coalesce("text", F.lit(""))
+    rows = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + F.lit(8).cast("long")).alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"))
+    return number_in_shards(rows, shards=24).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
