@@ -1,8 +1,11 @@
 """Streams that stop at a bad moment, and feed files that arrive out of order."""
 
+import contextlib
 import datetime as dt
 import json
 import os
+import pathlib
+import time
 from collections import Counter
 
 from wordsurge.operators import patterns as P
@@ -76,6 +79,52 @@ def test_restart_between_publishing_and_recording_a_batch(spark, tmp_path):
     assert J.read_messages(spark, tables["lines"]).count() == 2
 
 
+@contextlib.contextmanager
+def unreadable(folder):
+    """Every Parquet file now in ``folder`` holds junk until the block ends."""
+    kept = {path: path.read_bytes() for path in pathlib.Path(folder).rglob("*.parquet")}
+    sums = {path: path.read_bytes() for path in pathlib.Path(folder).rglob("*.parquet.crc")}
+    for path in kept:
+        path.write_bytes(b"junk")
+    for path in sums:
+        path.unlink()
+    yield
+    for path, content in (kept | sums).items():
+        path.write_bytes(content)
+
+
+def test_batches_do_not_read_history(spark, tmp_path):
+    feed, paths = str(tmp_path / "feed"), J.JobPaths(str(tmp_path / "job"))
+    stop = spark.createDataFrame([], "word string")
+
+    def run(drain=False):
+        return (J.trend_stream_job(spark, feed, stop, paths, above=0, drain=drain), J.totals_job(spark, feed, paths, "totals", "text"),
+                J.running_word_counts_stream(spark, feed, paths))
+
+    for number in range(3):
+        add_lines(spark, feed, [(number, number, number, "kite boat")])
+        run()
+    add_lines(spark, feed, [(10, 10, 3, "kite"), (11, 1, 4, "kite boat")])
+    with unreadable(paths.table("")):
+        run()
+    add_lines(spark, feed, [(12, 2, 1.5, "sail")])  # an earlier line of message 2 takes the later one back
+    trending, totals, running = run(drain=True)
+    assert {(r.word, r["count"]) for r in J.read_totals(spark, totals).collect()} == {("kite", 3), ("boat", 2), ("sail", 1)}
+    assert {(r.word, r["count"]) for r in J.read_trending(spark, trending).collect()} >= {("sail", 1)}
+    assert max(r["count"] for r in J.read_running_counts(spark, running).collect()) == 5
+
+
+def test_old_files_are_read(spark, tmp_path):
+    feed, paths = str(tmp_path / "feed"), J.JobPaths(str(tmp_path / "job"))
+    for line_id, days in ((1, 0), (2, 10), (3, 400)):
+        before = set(pathlib.Path(feed).glob("*.parquet"))
+        add_lines(spark, feed, [(line_id, line_id, 0, "kite")])
+        for path in set(pathlib.Path(feed).glob("*.parquet")) - before:
+            os.utime(path, (time.time() - days * 86400,) * 2)
+    J.wait(J.capture_feed(spark, feed, paths.table("lines"), paths.checkpoint("lines")))
+    assert sorted(r.line_id for r in spark.read.parquet(paths.table("lines")).collect()) == [1, 2, 3]
+
+
 def test_a_future_date_does_not_close_windows(spark, tmp_path):
     feed, paths = str(tmp_path / "feed"), J.JobPaths(str(tmp_path / "job"))
     stop = spark.createDataFrame([], "word string")

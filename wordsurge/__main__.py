@@ -15,6 +15,7 @@ starts the live program on the folder's feed and runs it until it is stopped
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -36,7 +37,9 @@ def jobs() -> dict:
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and name not in HELPERS and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
-                found.setdefault(name, fn)
+                needed = [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty]
+                if needed == ["spark", "data_dir"]:
+                    found.setdefault(name, fn)
     return found
 
 

@@ -32,6 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 FIRST_ABOVE = 15
 INCREASING_ABOVE = 20
@@ -160,56 +161,32 @@ def match_rising(counts: DataFrame, first_above: int = FIRST_ABOVE,
     return out
 
 
-SAVED_SCHEMA = "word STRING, window_start TIMESTAMP, matcher STRING"
-_CONTINUED_SCHEMA = T.StructType(
-    _in_micros(MATCH_SCHEMA).fields
-    + [T.StructField("end_close", T.LongType()), T.StructField("window_start", T.LongType()),
-       T.StructField("matcher", T.StringType())])
+_FOLLOWED_SCHEMA = T.StructType(_in_micros(MATCH_SCHEMA).fields + [T.StructField("end_close", T.LongType())])
 
 
-def continue_matches(windows: DataFrame, saved: DataFrame, first_above: int = FIRST_ABOVE,
-                     increasing_above: int = INCREASING_ABOVE) -> DataFrame:
-    """Rising matches of new ``windows``, going on from each word's ``saved`` matcher.
+def follow_rising(windows: DataFrame, first_above: int = FIRST_ABOVE, increasing_above: int = INCREASING_ABOVE) -> DataFrame:
+    """Rising matches in a stream of windows, with the close of each End window.
 
-    ``saved`` has at most one row (word, matcher) per word.  Returns the new
-    matches, with the End window's close, and one row per word whose
-    ``matcher`` is to be saved, with the start of its last window.  A window
-    not later than the word's last one is a repeat and is skipped.
+    Each word's matcher is kept in keyed state from one batch to the next.  A
+    window not later than the word's last one is a repeat and is skipped.
     """
-    new = windows.select("word", F.unix_micros("window_start").alias("start"),
-                         F.unix_micros("window_end").alias("close"), "count", F.lit(None).cast("string").alias("matcher"))
-    old = saved.select("word", F.lit(None).cast("long").alias("start"), F.lit(None).cast("long").alias("close"),
-                       F.lit(None).cast("long").alias("count"), "matcher")
-    rows = old.unionByName(new).repartition("word").sortWithinPartitions("word", F.col("start").asc_nulls_first())
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        word, matcher = None, None
-        for pdf in batches:
-            out: list = []
-            for w, start, close, count, state in zip(*(pdf[c].tolist() for c in pdf.columns)):
-                if w != word:
-                    if matcher is not None:
-                        out.append(save(word, matcher))
-                    word, matcher = w, RisingMatcher(first_above, increasing_above)
-                if state is not None:
-                    matcher = RisingMatcher.from_json(state, first_above, increasing_above)
-                elif matcher.last_start is None or start > matcher.last_start:
-                    matches: list = []
-                    matcher.step(int(start), int(count), [], matches)
-                    out.extend((w, *m, int(close), None, None) for m in matches)
-            yield frame(out)
-        if matcher is not None:
-            yield frame([save(word, matcher)])
-
-    def save(word: str, matcher: RisingMatcher) -> tuple:
-        return (word, *[None] * 7, matcher.last_start, matcher.to_json())
-
-    def frame(out: list) -> pd.DataFrame:
-        table = pd.DataFrame(out, columns=_CONTINUED_SCHEMA.names)
-        return table.astype({f.name: "Int64" for f in _CONTINUED_SCHEMA if isinstance(f.dataType, T.LongType)})
-
-    found = rows.mapInPandas(run, _CONTINUED_SCHEMA)
-    times = ("first_start", "increasing_start", "end_start", "end_close", "window_start")
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        matcher = RisingMatcher.from_json(state.get[0], first_above, increasing_above) if state.exists else (
+            RisingMatcher(first_above, increasing_above))
+        found: list = []
+        # A word has one row per window at most.
+        for start, close, count in sorted(row for pdf in batches for row in zip(*(pdf[c].tolist() for c in ("start", "close", "count")))):
+            if matcher.last_start is None or start > matcher.last_start:
+                matches: list = []
+                matcher.step(start, count, [], matches)
+                found.extend((key[0], *match, close) for match in matches)
+        state.update((matcher.to_json(),))
+        yield _rows_frame(found, _FOLLOWED_SCHEMA)
+
+    rows = windows.select("word", F.unix_micros("window_start").alias("start"), F.unix_micros("window_end").alias("close"), "count")
+    found = rows.groupBy("word").applyInPandasWithState(
+        run, _FOLLOWED_SCHEMA, T.StructType([T.StructField("matcher", T.StringType())]), "append", GroupStateTimeout.NoTimeout)
+    times = ("first_start", "increasing_start", "end_start", "end_close")
     return found.select(*[F.timestamp_micros(c).alias(c) if c in times else F.col(c) for c in found.columns])
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordsurge.functions.time import parse_created_at
-from wordsurge.sources.tables import stream_glob
+from wordsurge.sources.tables import ANY_AGE, stream_glob
 
 FEED_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -42,7 +42,8 @@ def source_message_stream(spark: SparkSession, path: str | None = None,
     """The feed as an unbounded stream of lines: line_id, feed_partition, arrival_ts, value.
 
     ``format="parquet"``: ``path`` is a landing folder of Parquet files (or one
-    file) with those columns; new files are picked up as they land.
+    file) with those columns; new files are picked up as they land, however old
+    they are.
 
     ``format="kafka"``: ``options`` are the Kafka source options (servers,
     topic); the topic partition becomes ``feed_partition``, the record time
@@ -61,7 +62,7 @@ def source_message_stream(spark: SparkSession, path: str | None = None,
         )
     if format != "parquet":
         raise ValueError(f"unsupported feed format {format!r}; use 'parquet' or 'kafka'")
-    reader = spark.readStream.schema(FEED_SCHEMA).options(**(options or {}))
+    reader = spark.readStream.schema(FEED_SCHEMA).options(**ANY_AGE, **(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_glob(path))

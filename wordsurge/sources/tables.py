@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# File streams skip files much older than the newest one.  Files moved or copied
+# into a folder keep their old time, so streams here accept any age.
+ANY_AGE = {"maxFileAge": "36500d"}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

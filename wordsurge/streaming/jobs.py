@@ -14,11 +14,11 @@ is closed and appended once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field as dataclass_field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wordsurge.operators import counts as C
@@ -30,17 +30,13 @@ from wordsurge.operators.joins import broadcast_if_small
 from wordsurge.operators.outputs import encode_count_records
 from wordsurge.sources.feed import parse_lines, source_message_stream
 from wordsurge.streaming import landing as L
+from wordsurge.streaming import state as St
 from wordsurge.streaming import tables as Tb
 from wordsurge.streaming.state import read_state
 
 TREND_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT"
-TREND_STREAM_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()),
-    T.StructField("word", T.StringType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("commit", T.StringType()),
-])
+# Changes of word counts at a time ``t`` inside their window, and, without a word, the clock.
+WINDOW_LOG_SCHEMA = "t TIMESTAMP, word STRING, count BIGINT"
 
 
 @dataclass
@@ -70,6 +66,15 @@ def wait(*queries: StreamingQuery) -> None:
         q.awaitTermination()
 
 
+def run(trigger: str, *streams: Callable[[], StreamingQuery]) -> None:
+    """Runs streams that follow each other's tables: bounded ones in turn, others side by side."""
+    if trigger == "available_now":
+        for stream in streams:
+            wait(stream())
+    else:
+        wait(*[stream() for stream in streams])
+
+
 def _feed(spark: SparkSession, feed: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed stream: a landing folder path, or a stream of lines already opened
     (e.g. ``source_message_stream(spark, format="kafka", options=...)``)."""
@@ -130,17 +135,20 @@ class Subscription:
 
 @dataclass
 class WindowCounts:
-    """Word counts per window of event time, kept as a log of changes.
-
-    A window closes once the clock, the latest ``clock`` value landed, has
-    passed its end by ``late_after``; closed windows above ``above`` are then
-    appended to ``table``, and later changes to them are left out.  Without
-    ``late_after`` windows stay open until the input ends.  The clock
-    of arrival times cannot be moved by a message that carries a wrong date.
+    """Word counts per window of event time, kept in Spark's keyed state until the window closes.
+
+    As a step, it logs how the changes of a batch alter the counts.  ``close``
+    adds up this log in a stream: a window closes once the clock, the latest
+    ``clock`` value landed, has passed its end by ``late_after``; it is then
+    appended to ``table`` if above ``above``, and later changes to it are left
+    out.  Without ``late_after`` windows stay open until the input ends.  The
+    clock of arrival times cannot be moved by a message that carries a wrong
+    date.
     """
 
     landed: str
     table: str
+    checkpoint: str
     stop: DataFrame
     above: int = 10
     late_after: str | None = "3 hours"
@@ -152,46 +160,41 @@ class WindowCounts:
     def log(self) -> str:
         return f"{self.table}_changes"
 
-    def __call__(self, spark: SparkSession, number: int) -> None:
-        msgs = L.changes(spark, self.landed, number)
-        if self.counted is not None:
-            msgs = msgs.where(self.counted)
+    def __call__(self, changed: DataFrame, number: int) -> None:
+        msgs = changed if self.counted is None else changed.where(self.counted)
         if self.follow is not None:
             msgs = self.follow.keep(msgs)
-        words = content_words(msgs, self.stop, "sign")
-        counts = (words.where("ts is not null").groupBy(F.window("ts", C.WINDOW).alias("w"), "word")
-                  .agg(F.sum("sign").alias("count")).where("count != 0"))
-        Tb.write_commit(counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                                      "word", "count"), self.log, number)
-        if self.late_after is None:
-            return
-        newest = L.landed(spark, self.landed, "message", number, number).select(F.max(self.clock).alias("clock"))
-        Tb.write_commit(newest, f"{self.table}_clock", number)
-        closed, now = self._closed(spark, number - 1), self._closed(spark, number)
-        if now is not None and (closed is None or now > closed):
-            Tb.write_commit(self._windows(spark, closed, now, number), self.table, number)
-
-    def _closed(self, spark: SparkSession, last: int | None) -> int | None:
-        """Windows that end by this time (in microseconds) are closed after batch ``last``."""
-        clock = Tb.read_commits(spark, f"{self.table}_clock", "clock TIMESTAMP", last=last)
-        end = F.max("clock") - F.expr(f"INTERVAL {self.late_after}")
-        return clock.select(F.unix_micros(end)).first()[0]
-
-    def _windows(self, spark: SparkSession, after: int | None, until: int | None, last: int | None) -> DataFrame:
-        log = Tb.read_commits(spark, self.log, TREND_SCHEMA, last=last)
-        if after is not None:
-            log = log.where(F.col("window_end") > F.timestamp_micros(F.lit(after)))
-        if until is not None:
-            log = log.where(F.col("window_end") <= F.timestamp_micros(F.lit(until)))
-        return self.totals(log)
-
-    def totals(self, log: DataFrame) -> DataFrame:
-        return (log.groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
-                .where(F.col("count") > F.lit(self.above)))
+        words = content_words(msgs, self.stop, "sign").where("ts is not null")
+        counts = words.groupBy(F.window("ts", C.WINDOW).alias("w"), "word").agg(F.sum("sign").alias("count")).where("count != 0")
+        last = F.col("w.end") - F.expr("INTERVAL 1 MICROSECOND")
+        clock = changed.select(F.max(self.clock).alias("t"), F.lit(None).cast("string").alias("word"), F.lit(None).cast("long").alias("count"))
+        Tb.write_commit(counts.select(last.alias("t"), "word", "count").unionByName(clock), self.log, number)
+
+    def close(self, spark: SparkSession, trigger: str) -> StreamingQuery:
+        """Starts the stream that appends windows to the table as they close."""
+        log = Tb.stream_commits(spark, self.log, WINDOW_LOG_SCHEMA).drop("batch")
+        # Two watermarks: the slower one counts, so a date ahead of the clock closes nothing.
+        words, clock = [log.where(f"word is {kind}").withWatermark("t", self.late_after) for kind in ("not null", "null")]
+        counts = words.union(clock).groupBy(F.window("t", C.WINDOW), "word").agg(F.sum("count").alias("count"))
+        # Filtered in the batch: the optimizer would take the clock out of the stream.
+        writer = Tb.commit_writer(self.table, lambda closed: self._trending(closed, F.col("window")))
+        return St.start(spark, counts.writeStream.outputMode("append").foreachBatch(writer), trigger, self.checkpoint)
+
+    def _trending(self, counts: DataFrame, window: Column) -> DataFrame:
+        return counts.where(F.col("word").isNotNull() & (F.col("count") > self.above)).select(
+            window["start"].alias("window_start"), window["end"].alias("window_end"), "word", "count")
+
+    def totals(self, spark: SparkSession) -> DataFrame:
+        """All windows of the log above the threshold, closed or not."""
+        log = Tb.read_commits(spark, self.log, WINDOW_LOG_SCHEMA).where("word is not null")
+        return self._trending(log.groupBy(F.window("t", C.WINDOW), "word").agg(F.sum("count").alias("count")), F.col("window"))
 
     def drain(self, spark: SparkSession) -> None:
         """Appends every window still open, once, when the input has ended."""
-        Tb.write_commit(self._windows(spark, self._closed(spark, None), None, None), self.table, Tb.DRAIN)
+        state = read_state(spark, self.checkpoint)
+        rows = spark.createDataFrame([], TREND_SCHEMA) if state is None else self._trending(
+            state.select(F.col("key.window").alias("window"), F.col("key.word").alias("word"), F.col("value.sum").alias("count")), F.col("window"))
+        Tb.write_commit(rows, self.table, Tb.DRAIN)
 
     def refuse_if_drained(self, spark: SparkSession) -> None:
         if Tb.exists(spark, Tb.commit_path(self.table, Tb.DRAIN)):
@@ -200,8 +203,16 @@ class WindowCounts:
 
 def trend_windows(stop: DataFrame, paths: JobPaths, late_after: str = "3 hours", above: int = 10,
                   follow: Subscription | None = None) -> WindowCounts:
-    return WindowCounts(paths.table("lines"), paths.table("trending"), stop, above, late_after,
-                        counted=Q.in_time(late_after), follow=follow)
+    return WindowCounts(paths.table("lines"), paths.table("trending"), paths.checkpoint("trending"), stop, above,
+                        late_after, counted=Q.in_time(late_after), follow=follow)
+
+
+def _count_windows(spark: SparkSession, rows: DataFrame, windows: WindowCounts, trigger: str) -> None:
+    """Lands ``rows``, follows their messages and closes windows."""
+    run(trigger,
+        lambda: L.follow(rows, windows.landed, [], trigger, f"{windows.checkpoint}_lines"),
+        lambda: L.follow_messages(spark, windows.landed, [windows], trigger, f"{windows.checkpoint}_messages"),
+        *([lambda: windows.close(spark, trigger)] if windows.late_after else []))
 
 
 def trend_stream_job(spark: SparkSession, feed_path: str | DataFrame, stop: DataFrame, paths: JobPaths,
@@ -219,8 +230,7 @@ def trend_stream_job(spark: SparkSession, feed_path: str | DataFrame, stop: Data
     """
     windows = trend_windows(stop, paths, late_after, above, follow)
     windows.refuse_if_drained(spark)
-    wait(L.follow(landing_rows(spark, feed_path, max_files_per_trigger), windows.landed, [windows],
-                  trigger, paths.checkpoint("trending")))
+    _count_windows(spark, landing_rows(spark, feed_path, max_files_per_trigger), windows, trigger)
     if drain:
         windows.drain(spark)
     return windows.table
@@ -237,9 +247,9 @@ def archive_replay_job(spark: SparkSession, posts_path: str, stop: DataFrame, pa
     """
     from wordsurge.functions.time import parse_created_at
     from wordsurge.operators.state import write_version
-    from wordsurge.sources.tables import stream_glob
+    from wordsurge.sources.tables import ANY_AGE, stream_glob
 
-    reader = spark.readStream.schema(spark.read.parquet(posts_path).schema)
+    reader = spark.readStream.schema(spark.read.parquet(posts_path).schema).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     posts = reader.parquet(stream_glob(posts_path))
@@ -251,10 +261,10 @@ def archive_replay_job(spark: SparkSession, posts_path: str, stop: DataFrame, pa
         F.col("ingested_at").alias("arrival_ts"), parse_created_at(F.col("created_at")).alias("ts"),
         F.coalesce("text", "author.text").alias("text"), F.lit("value").alias("text_kind"),
         F.col("author.lang").alias("user_lang"))
-    windows = WindowCounts(paths.table("posts"), paths.table("replay"), stop, above, late_after=None)
-    wait(L.follow(L.landed_rows(msgs), windows.landed, [windows], "available_now", paths.checkpoint("replay")))
+    windows = WindowCounts(paths.table("posts"), paths.table("replay"), paths.checkpoint("replay"), stop, above, late_after=None)
+    _count_windows(spark, L.landed_rows(msgs), windows, "available_now")
     table = paths.table("replay_trending")
-    write_version(windows.totals(Tb.read_commits(spark, windows.log, TREND_SCHEMA)), table)
+    write_version(windows.totals(spark), table)
     return table
 
 
@@ -307,10 +317,10 @@ def stream_window_counts(spark: SparkSession, feed_path: str | DataFrame, stop:
     already closed are dropped, as a live stream must; the remaining open
     windows are drained at the end.
     """
-    windows = WindowCounts(paths.table("lines"), paths.table("window_counts"), stop, 0, lateness, clock="ts")
+    windows = WindowCounts(paths.table("lines"), paths.table("window_counts"), paths.checkpoint("window_counts"),
+                           stop, 0, lateness, clock="ts")
     windows.refuse_if_drained(spark)
-    wait(L.follow(landing_rows(spark, feed_path, max_files_per_trigger), windows.landed, [windows],
-                  "available_now", paths.checkpoint("window_counts")))
+    _count_windows(spark, landing_rows(spark, feed_path, max_files_per_trigger), windows, "available_now")
     windows.drain(spark)
     return windows.table
 
@@ -325,37 +335,26 @@ def read_trending_stream(spark: SparkSession, table: str) -> DataFrame:
     commits; commits only add windows later than any committed before, so
     every word's windows arrive in time order.
     """
-    return spark.readStream.schema(TREND_STREAM_SCHEMA).parquet(table)
+    return Tb.stream_commits(spark, table, TREND_SCHEMA).drop("batch")
 
 
 def alert_stream_job(spark: SparkSession, trending_table: str, alerts_path: str, checkpoint: str,
                      trigger: str = "available_now") -> StreamingQuery:
     """Matches rising patterns per word across micro-batches and appends alert lines.
 
-    Each batch continues the matchers that earlier batches saved for its
-    words (one row per word and batch, beside the alerts) and writes its
+    Spark's keyed state holds one matcher per word.  Each batch writes its
     matches with the time of writing, then their lines as a text folder.
     """
-    matches, matchers = f"{alerts_path}_matches", f"{alerts_path}_matchers"
+    matches = f"{alerts_path}_matches"
+    timed = Tb.commit_writer(matches, lambda found: found.withColumn("written_at", F.current_timestamp()))
 
     def write(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
-        if not Tb.exists(spark, Tb.commit_path(matchers, number)):
-            words = broadcast_if_small(batch.select("word").distinct())
-            saved = Tb.read_commits(spark, matchers, P.SAVED_SCHEMA, last=number - 1).join(words, "word", "left_semi")
-            saved = saved.groupBy("word").agg(F.max_by("matcher", "window_start").alias("matcher"))
-            found = P.continue_matches(batch.select("word", "window_start", "window_end", "count"), saved).persist()
-            try:
-                Tb.write_commit(found.where("matcher is null").drop("matcher", "window_start")
-                                .withColumn("written_at", F.current_timestamp()), matches, number)
-                Tb.write_commit(found.where("matcher is not null").select("word", "window_start", "matcher"),
-                                matchers, number)
-            finally:
-                found.unpersist()
-        lines = P.format_alerts(Tb.read_commits(spark, matches, WRITTEN_MATCHES, number, number)).select("value")
-        Tb.write_commit(lines, alerts_path, number, format="text")
-
-    return _start(read_trending_stream(spark, trending_table).writeStream.foreachBatch(write), trigger, checkpoint)
+        timed(batch, number)
+        written = Tb.read_batches(batch.sparkSession, matches, WRITTEN_MATCHES, number, number)
+        Tb.write_commit(P.format_alerts(written).select("value"), alerts_path, number, format="text")
+
+    found = P.follow_rising(read_trending_stream(spark, trending_table))
+    return St.start(spark, found.writeStream.outputMode("append").foreachBatch(write), trigger, checkpoint)
 
 
 WRITTEN_MATCHES = (
@@ -429,12 +428,11 @@ def _english_feed_words(parsed: DataFrame, field: str = "text") -> DataFrame:
 class WordTotals:
     """All-time word totals of one field of English messages, kept as a log of changes."""
 
-    landed: str
     table: str
     field: str
 
-    def __call__(self, spark: SparkSession, number: int) -> None:
-        msgs = L.changes(spark, self.landed, number).where(F.col("user_lang") == "en")
+    def __call__(self, changed: DataFrame, number: int) -> None:
+        msgs = changed.where(F.col("user_lang") == "en")
         words = Tx.explode_words(msgs, Q.choose_text(msgs, self.field), ["sign"], "exact")
         Tb.write_commit(words.groupBy("word").agg(F.sum("sign").alias("count")).where("count != 0"), self.table, number)
 
@@ -446,9 +444,10 @@ def totals_job(spark: SparkSession, feed_path: str | DataFrame, paths: JobPaths,
     A message id counts once, with its earliest line however much later it is
     redelivered; lines without an id count each.
     """
-    totals = WordTotals(paths.table(f"{name}_lines"), paths.table(name), field)
-    wait(L.follow(landing_rows(spark, feed_path, max_files_per_trigger), totals.landed, [totals],
-                  trigger, paths.checkpoint(name)))
+    landed, totals = paths.table(f"{name}_lines"), WordTotals(paths.table(name), field)
+    rows = landing_rows(spark, feed_path, max_files_per_trigger)
+    run(trigger, lambda: L.follow(rows, landed, [], trigger, paths.checkpoint(f"{name}_lines")),
+        lambda: L.follow_messages(spark, landed, [totals], trigger, paths.checkpoint(name)))
     return totals.table
 
 
@@ -537,26 +536,29 @@ def running_word_counts_stream(spark: SparkSession, feed_path: str | DataFrame,
 
     Occurrences are ordered by their line's arrival, then line id, then
     position.  Each micro-batch is counted like the archive, a frequent word
-    over several tasks, and continues from the totals that earlier batches
-    left, so the output does not depend on how the feed is cut.
+    over several tasks.  A second stream keeps the total of every word in
+    Spark's keyed state and adds what came before the batch, so the output
+    does not depend on how the feed is cut.
     """
-    table, totals = paths.table("running"), paths.table("running_totals")
-
-    def write(words: DataFrame, number: int) -> None:
-        spark = words.sparkSession
-        if not Tb.exists(spark, Tb.commit_path(table, number)):
-            before = Tb.read_commits(spark, totals, "word STRING, count BIGINT", last=number - 1)
-            before = before.groupBy("word").agg(F.sum("count").alias("before"))
-            counted = C.running_word_counts(words, ("arrival_ts", "line_id", "pos"))
-            rows = counted.join(broadcast_if_small(before), "word", "left").withColumn(
-                "count", F.col("count") + F.coalesce("before", F.lit(0)))
-            Tb.write_commit(rows.drop("before"), table, number)
-        done = Tb.read_commits(spark, table, RUNNING_SCHEMA, number, number)
-        Tb.write_commit(done.groupBy("word").count(), totals, number)
-
-    words = _english_feed_words(parse_lines(_feed(spark, feed_path, max_files_per_trigger)))
-    wait(_start(words.select("line_id", "arrival_ts", "pos", "word").writeStream.foreachBatch(write),
-                trigger, paths.checkpoint("running")))
+    table, parts = paths.table("running"), paths.table("running_parts")
+
+    def count(words: DataFrame, number: int) -> None:
+        if not Tb.exists(words.sparkSession, Tb.commit_path(parts, number)):
+            Tb.write_commit(C.running_word_counts(words, ("arrival_ts", "line_id", "pos")), parts, number)
+
+    def add(totals: DataFrame, first: int, last: int, number: int) -> None:
+        rows = Tb.read_batches(totals.sparkSession, parts, RUNNING_SCHEMA, first, last)
+        own = rows.groupBy("word", "batch").agg(F.max("count").alias("n"))
+        since = F.sum("n").over(Window.partitionBy("word").orderBy(F.desc("batch")))
+        before = own.withColumn("since", since).join(totals.select("word", "total"), "word").select(
+            "word", "batch", (F.col("total") - F.col("since")).alias("before"))
+        counted = rows.join(broadcast_if_small(before.where("before > 0")), ["word", "batch"], "left")
+        Tb.write_commit(counted.withColumn("count", F.col("count") + F.coalesce("before", F.lit(0))).drop("before", "batch"), table, number)
+
+    words = _english_feed_words(parse_lines(_feed(spark, feed_path, max_files_per_trigger))).select("line_id", "arrival_ts", "pos", "word")
+    run(trigger, lambda: _start(words.writeStream.foreachBatch(count), trigger, paths.checkpoint("running_parts")),
+        lambda: St.follow(Tb.stream_commits(spark, parts, RUNNING_SCHEMA), ["word"], [F.count("*").alias("total")], add,
+                          trigger, paths.checkpoint("running")))
     return table
 
 
@@ -622,8 +624,8 @@ def subscription_capture_job(spark: SparkSession, feed_path: str | DataFrame, su
         lines = one.select("id", "line_id", "arrival_ts")
         rows = hits.join(lines, "id").select("sub_id", "id", "line_id", "arrival_ts").unionByName(
             lines.withColumn("sub_id", F.lit(None).cast("long")))
-        # One file per subscription and batch rather than one per task.
-        return rows.repartition("sub_id")
+        # Few files per subscription and batch; the many rows without one are dealt to several tasks.
+        return rows.hint("rebalance", "sub_id")
 
     query = _start(msgs.where("id is not null").writeStream.foreachBatch(Tb.commit_writer(table, match, ("sub_id",))),
                    trigger, ckpt)

@@ -5,10 +5,11 @@ commit per micro-batch, partitioned by kind (``message``, ``delete``,
 ``limit`` or ``corrupt``).  Landing keeps no state, so a line is never too
 late.  A message is the earliest line of its id, chosen when reading.
 
-Jobs that keep totals follow the table batch by batch.  ``changes`` lists the
-lines that became the earliest of their message (``sign`` 1) and the lines
-that they replace (``sign`` -1), so sums over all changes are exact in
-whatever order lines arrive and however much later they are sent again.
+Jobs that keep totals follow the table.  ``follow_messages`` keeps the
+earliest line of every message id in keyed state and hands on the lines that
+became the earliest of their message (``sign`` 1) and the lines that they
+replace (``sign`` -1), so sums over all changes are exact in whatever order
+lines arrive and however much later they are sent again.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordsurge.operators.joins import broadcast_if_small
+from wordsurge.streaming import state as St
 from wordsurge.streaming import tables as Tb
 
 LANDED_SCHEMA = (
@@ -31,8 +32,10 @@ LANDED_SCHEMA = (
 COLUMNS = [c.split()[0] for c in LANDED_SCHEMA.split(", ")]
 AT = ("arrival_ts", "line_id")
 
-# A step takes the session and the number of the batch that was just landed.
+# A step takes the session and the number of the batch that was just landed;
+# one that follows messages takes the changes instead of the session.
 Step = Callable[[SparkSession, int], None]
+ChangeStep = Callable[[DataFrame, int], None]
 
 
 def landed_rows(parsed: DataFrame) -> DataFrame:
@@ -60,8 +63,10 @@ def follow(rows: DataFrame, table: str, steps: list[Step], trigger: str, checkpo
 
 
 def landed(spark: SparkSession, table: str, kind: str, first: int | None = None, last: int | None = None) -> DataFrame:
-    """Landed lines of one kind, of the batches from ``first`` to ``last`` (both included)."""
-    return Tb.read_commits(spark, table, LANDED_SCHEMA, first, last).where(F.col("kind") == kind)
+    """Landed lines of one kind, of all batches or of those from ``first`` to ``last``."""
+    rows = Tb.read_commits(spark, table, LANDED_SCHEMA) if first is None else (
+        Tb.read_batches(spark, table, LANDED_SCHEMA, first, last).drop("batch"))
+    return rows.where(F.col("kind") == kind)
 
 
 def earliest(messages: DataFrame) -> DataFrame:
@@ -72,25 +77,40 @@ def earliest(messages: DataFrame) -> DataFrame:
     return one.select(*messages.columns).unionByName(messages.where("id is null"))
 
 
-def changes(spark: SparkSession, table: str, number: int) -> DataFrame:
-    """Lines that batch ``number`` made the earliest of their message, and those they replace.
+def follow_messages(spark: SparkSession, table: str, steps: list[ChangeStep], trigger: str, checkpoint: str) -> StreamingQuery:
+    """Starts a stream that runs ``steps`` on the changes that new landed lines make.
 
-    Only ids and arrival times of earlier batches are read, unless a line
-    came out of order and an earlier choice has to be taken back.
+    The state holds, for each message id, the arrival and the batch of its
+    earliest line and the batch in which it first appeared.
     """
-    new = earliest(landed(spark, table, "message", number, number)).withColumn("sign", F.lit(1))
-    before = landed(spark, table, "message", last=number - 1).where("id is not null")
-    if number == 0 or not Tb.has_commits(spark, table, last=number - 1):
-        return new
-    ids = broadcast_if_small(landed(spark, table, "message", number, number).select("id").distinct())
-    known = before.join(ids, "id", "left_semi").groupBy("id").agg(F.min(F.struct(*AT)).alias("known"))
-    marked = new.join(known, "id", "left")
-    fresh = marked.where(F.col("known").isNull() | (F.struct(*AT) < F.col("known")))
-    replaced = fresh.where("known is not null").select("id", "known.*").persist()
-    try:
-        if replaced.isEmpty():
-            return marked.where("known is null").drop("known")
-        old = before.join(broadcast_if_small(replaced), ["id", *AT], "left_semi").dropDuplicates(["id"])
-        return fresh.drop("known").unionByName(old.withColumn("sign", F.lit(-1)))
-    finally:
-        replaced.unpersist()
+    lines = Tb.stream_commits(spark, table, LANDED_SCHEMA).where(F.col("kind") == "message")
+    state = [F.min(F.struct(*AT, "batch")).alias("first"), F.min("batch").alias("since")]
+
+    def write(known: DataFrame, first: int, last: int, number: int) -> None:
+        changed = changes(known, table, first, last).persist()
+        try:
+            for step in steps:
+                step(changed, number)
+        finally:
+            changed.unpersist()
+
+    return St.follow(lines, ["id"], state, write, trigger, checkpoint)
+
+
+def changes(known: DataFrame, table: str, first: int, last: int) -> DataFrame:
+    """Lines of batches ``first`` to ``last`` that are the earliest of their message, and those they replace.
+
+    ``known`` has the state of every message that these batches mention.
+    Earlier lines are read only if one has to be taken back, from the batch on
+    in which its message first appeared.
+    """
+    spark = known.sparkSession
+    new = earliest(landed(spark, table, "message", first, last))
+    fresh = known.where(F.col("id").isNotNull() & (F.col("first.batch") >= first))
+    rows = new.where("id is null").unionByName(new.join(fresh.select("id"), "id", "left_semi")).withColumn("sign", F.lit(1))
+    replaced = fresh.where(F.col("since") < first)
+    since = replaced.agg(F.min("since")).first()[0]
+    if since is None:
+        return rows
+    old = earliest(landed(spark, table, "message", since, first - 1).join(replaced.select("id"), "id", "left_semi"))
+    return rows.unionByName(old.withColumn("sign", F.lit(-1)))

@@ -8,13 +8,14 @@ lies under one root folder, from which the next call goes on.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordsurge.streaming import jobs as J
 from wordsurge.streaming import landing as L
-from wordsurge.streaming import tables as Tb
 
 
 def start(spark: SparkSession, feed: str | DataFrame, stop: DataFrame, paths: J.JobPaths,
@@ -25,34 +26,37 @@ def start(spark: SparkSession, feed: str | DataFrame, stop: DataFrame, paths: J.
     ``follow`` narrows the trending windows to messages that match it.
     Records go to Kafka with ``servers``, else to a text folder.
     """
-    return [_start_feed(spark, feed, stop, paths, trigger, follow), *_start_outputs(spark, paths, trigger, topic, servers)]
+    streams = [*_feed_streams(spark, feed, stop, paths, trigger, follow), *_output_streams(spark, paths, trigger, topic, servers)]
+    return [stream() for stream in streams]
 
 
 def run_to_end(spark: SparkSession, feed: str | DataFrame, stop: DataFrame, paths: J.JobPaths,
                follow: J.Subscription | None = None, ended: bool = False,
                topic: str = "trending-words", servers: str | None = None) -> None:
     """Processes what has landed and stops; with ``ended``, windows still open close as well."""
-    J.wait(_start_feed(spark, feed, stop, paths, "available_now", follow))
+    J.run("available_now", *_feed_streams(spark, feed, stop, paths, "available_now", follow))
     if ended:
         J.trend_windows(stop, paths, follow=follow).drain(spark)
-    J.wait(*_start_outputs(spark, paths, "available_now", topic, servers))
+    J.wait(*[stream() for stream in _output_streams(spark, paths, "available_now", topic, servers)])
 
 
-def _start_feed(spark, feed, stop, paths, trigger, follow) -> StreamingQuery:
+def _feed_streams(spark, feed, stop, paths, trigger, follow) -> list[Callable[[], StreamingQuery]]:
     windows = J.trend_windows(stop, paths, follow=follow)
     windows.refuse_if_drained(spark)
-    steps = [windows, J.WordTotals(windows.landed, paths.table("location_totals"), "location"),
-             J.WordsSeen(windows.landed, paths.table("words_seen"))]
-    return L.follow(J.landing_rows(spark, feed), windows.landed, steps, trigger, paths.checkpoint("feed"))
+    seen = J.WordsSeen(windows.landed, paths.table("words_seen"))
+    totals = J.WordTotals(paths.table("location_totals"), "location")
+    return [
+        lambda: L.follow(J.landing_rows(spark, feed), windows.landed, [seen], trigger, paths.checkpoint("feed")),
+        lambda: L.follow_messages(spark, windows.landed, [windows, totals], trigger, paths.checkpoint("messages")),
+        lambda: windows.close(spark, trigger),
+    ]
 
 
-def _start_outputs(spark, paths, trigger, topic, servers) -> list[StreamingQuery]:
+def _output_streams(spark, paths, trigger, topic, servers) -> list[Callable[[], StreamingQuery]]:
     trending = paths.table("trending")
-    Tb.make_folder(spark, trending)
     return [
-        J.count_records_publish_job(spark, trending, paths.checkpoint("records"), topic, servers,
-                                    paths.table("records"), trigger),
-        J.alert_stream_job(spark, trending, paths.table("alerts"), paths.checkpoint("alerts"), trigger),
+        lambda: J.count_records_publish_job(spark, trending, paths.checkpoint("records"), topic, servers, paths.table("records"), trigger),
+        lambda: J.alert_stream_job(spark, trending, paths.table("alerts"), paths.checkpoint("alerts"), trigger),
     ]
 
 

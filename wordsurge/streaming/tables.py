@@ -12,9 +12,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordsurge.sources.tables import ANY_AGE
+
 DRAIN = "drain"
 
 
@@ -90,35 +92,41 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
-def has_commits(spark: SparkSession, table: str, last: int | None = None) -> bool:
-    """True when the table has a commit, of a batch up to ``last`` if given."""
+def has_commits(spark: SparkSession, table: str) -> bool:
     hpath, fs = _hadoop_path(spark, table)
-    if not fs.exists(hpath):
-        return False
-    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
-    end = None if last is None else commit_path(table, last).rsplit("/", 1)[1]
-    return any(n.startswith("commit=") and (end is None or n <= end) for n in names)
+    return bool(fs.exists(hpath)) and any(st.getPath().getName().startswith("commit=") for st in fs.listStatus(hpath))
 
 
-def read_commits(spark: SparkSession, table: str, schema: str | None = None,
-                 first: int | None = None, last: int | None = None) -> DataFrame:
+def read_commits(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All committed rows of a table, without the commit column.
 
-    ``first`` and ``last`` keep the commits of those batches and between.
-
-    With ``schema`` (the table's columns, partition columns included), the
-    table is read with it, so an empty table, or one whose commits hold no
-    rows, reads as no rows.
+    ``schema`` lists the table's columns, partition columns included, so that
+    an empty table, or one whose commits hold no rows, reads as no rows.
     """
-    if schema is None:
-        if not has_commits(spark, table):
-            raise FileNotFoundError(table)
-        return spark.read.parquet(table).drop("commit")
     if not has_commits(spark, table):
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(f"{schema}, commit STRING").parquet(table)
-    if first is not None:
-        rows = rows.where(F.col("commit") >= f"b{first:012d}")
-    if last is not None:
-        rows = rows.where(F.col("commit") <= f"b{last:012d}")
-    return rows.drop("commit")
+    return spark.read.schema(f"{schema}, commit STRING").parquet(table).drop("commit")
+
+
+def read_batches(spark: SparkSession, table: str, schema: str, first: int, last: int) -> DataFrame:
+    """The rows that batches ``first`` to ``last`` committed, with their ``batch``.
+
+    Only the folders of these commits are listed and read, however many there are.
+    """
+    paths = [path for path in (commit_path(table, n) for n in range(first, last + 1)) if exists(spark, path)]
+    if not paths:
+        return spark.createDataFrame([], f"{schema}, batch BIGINT")
+    rows = spark.read.schema(f"{schema}, commit STRING").option("basePath", table).parquet(*paths)
+    return rows.withColumn("batch", batch_number()).drop("commit")
+
+
+def stream_commits(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The table as a stream of new commits, with the ``batch`` of each row."""
+    make_folder(spark, table)
+    rows = spark.readStream.schema(f"{schema}, commit STRING").options(**ANY_AGE).parquet(table)
+    return rows.withColumn("batch", batch_number()).drop("commit")
+
+
+def batch_number() -> Column:
+    """The number of the batch in a commit's name; null for the commit that ends a table."""
+    return F.regexp_extract("commit", r"^b(\d+)$", 1).try_cast("long")
