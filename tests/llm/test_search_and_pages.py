@@ -87,3 +87,26 @@ def test_repeated_text_goes_and_teasers_do_not_replace_the_story(spark):
     pages = [f'<div class="story"><h1>Title {i}</h1><p class="ad">Buy now<ul><li>Sale</ul>{"".join(f"<p>{p}" for p in story(i, 6))}</div>'
              f'<div class="box">We moved</div><article>More {i}</article><article>Else {i}</article>' for i in range(5)]
     assert texts(spark, pages) == ["\n".join([f"Title {i}", *story(i, 6)]) for i in range(5)]
+
+
+def test_comments_on_one_page_go(spark):
+    pages = [f'<article><h1>Title {i}</h1><p>{"</p><p>".join(story(i % 8))}</p></article>' + '<div class="comments">First!</div>' * (i == 3) for i in range(12)]
+    assert texts(spark, pages) == ["\n".join([f"Title {i}", *story(i % 8)]) for i in range(12)]
+
+
+def test_repeated_subheadings_stay(spark):
+    pages = [f"<article><h1>Dish {i}</h1><h2>Ingredients</h2><p>{story(i)[0]}</p><h2>Method</h2><p>{story(i)[1]}</p></article>" for i in range(6)]
+    assert texts(spark, pages) == ["\n".join([f"Dish {i}", "Ingredients", story(i)[0], "Method", story(i)[1]]) for i in range(6)]
+
+
+def test_long_notice_beside_short_article_goes(spark):
+    notice = "<p>".join(f"Rule {k} of this site is the same for everybody who reads it." for k in range(9))
+    pages = [f'<div class="terms">{notice}</div><article><h1>Title {i}</h1><p>{story(i)[0]}</p></article>' for i in range(6)]
+    assert texts(spark, pages) == [f"Title {i}\n{story(i)[0]}" for i in range(6)]
+    copies = [f"<body><h1>Same</h1><p>{story(1)[0]}</p><p>{story(1)[1]}</p>"] * 5
+    assert texts(spark, copies) == ["\n".join(["Same", *story(1)[:2]])] * 5
+
+
+def test_title_in_the_header_of_an_article(spark):
+    pages = [f'<header>Site</header><article><header class="entry-header"><h1>Title {i}</h1></header><p>{story(i)[0]}</p></article>' for i in range(5)]
+    assert texts(spark, pages) == [f"Title {i}\n{story(i)[0]}" for i in range(5)]

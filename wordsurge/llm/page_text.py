@@ -7,8 +7,9 @@ structured data from web pages" (2003).  The text between them is what differs
 from page to page.  Of that, a page's main text is what lies in the innermost
 template element that encloses the bulk of it and every main headline.
 
-Names such as "sidebar" mark clutter only where the host's pages repeat the
-element, and never an element that holds most of the text.
+Names such as "related" mark clutter only where the host's pages repeat the
+element; those for comments, adverts and cookie notices do so on any page.  No
+name takes out an element that holds most of the text.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ NOISE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo sidebar menu nav navbar navigation breadcrumb "
     "breadcrumbs header masthead footer notice cookie cookies consent popup modal newsletter subscribe share sharing "
     "social related recommended comment comments reply replies disqus widget complementary contentinfo search login".split())
+# Those of them that are never used for a part of an article.
+SURE_NAMES = frozenset("ad ads advert adverts advertisement sponsored comment comments disqus cookie cookies consent".split())
 # Names that only say what a wrapper goes with, like "has-sidebar", and elements too wide to be noise.
 _GOES_WITH = re.compile(r"(?<![\w-])(?:has|with|without|no)-[\w-]+", re.I)
 WIDE_TAGS = frozenset(("html", "body", "main"))
@@ -66,12 +69,13 @@ SLOT, CLUTTER, SECTION, TEXT = range(4)
 
 
 class Element(NamedTuple):
-    """An open element; ``path`` is 0 for html and body, ``named`` is 0 without a clutter name."""
+    """An open element; ``path`` is 0 for html and body, ``named`` is 0 without a clutter name, which may be ``sure``."""
 
     tag: str
     start: int
     path: int
     named: int
+    sure: bool
     noise: bool
 
 
@@ -85,17 +89,18 @@ def _number(text: str) -> int:
 
 
 @lru_cache(1 << 14)
-def _element(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's name with its class, id and role, and whether these have a clutter word.
+def _element(tag: str, attributes: str, inside: bool) -> tuple[str, bool, bool]:
+    """An element's name with its class, id and role, and whether these have a clutter word, or a sure one.
 
-    Words with digits mostly number the page or its parts, so they are left out.
+    Words with digits mostly number the page or its parts, so they are left
+    out.  ``inside`` an article, a header is the article's own.
     """
     if tag in WIDE_TAGS or tag in MAIN_TAGS or tag in HEADINGS or not attributes:
-        return tag, False
+        return tag, False, False
     names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMED.finditer(attributes)}
     steady = [f"{k}={w}" for k, v in sorted(names.items()) for w in sorted(v.split()) if not re.search(r"\d", w)]
-    words = re.split(r"[^a-z]+", _GOES_WITH.sub(" ", " ".join(names.values())).lower())
-    return " ".join([tag, *steady]), not NOISE_NAMES.isdisjoint(words)
+    words = set(re.split(r"[^a-z]+", _GOES_WITH.sub(" ", " ".join(names.values())).lower())) - ({"header"} if inside else set())
+    return " ".join([tag, *steady]), not NOISE_NAMES.isdisjoint(words), not SURE_NAMES.isdisjoint(words)
 
 
 def walk(page: str) -> Iterator[tuple[str, list[Element], bool]]:
@@ -118,10 +123,11 @@ def walk(page: str) -> Iterator[tuple[str, list[Element], bool]]:
         if tag in VOID_TAGS or tag in OPEN_TAGS or tag in INLINE_TAGS:
             continue
         if not mark[2]:
-            name, named = _element(tag, mark[4])
+            inside = any(open_.tag in MAIN_TAGS for open_ in stack)
+            name, named, sure = _element(tag, mark[4], inside)
             above = stack[-1].path if stack else 0
             path = above if tag in ("html", "body") else _number(f"{above} {name}")
-            stack.append(Element(tag, at, path, _number(name) if named else 0, tag in NOISE_TAGS))
+            stack.append(Element(tag, at, path, _number(name) if named else 0, sure, tag in NOISE_TAGS and not (inside and tag == "header")))
         elif any(tag == open_.tag for open_ in stack):
             while stack.pop().tag != tag:
                 pass
@@ -217,14 +223,34 @@ def templates(pages: DataFrame) -> DataFrame:
 
 
 def _differing(blocks: list[Block], fixed: Collection[int]) -> list[Block]:
-    """``blocks`` without repeated text; pages that repeat most of their text are copies and keep it."""
-    new = [block for block in blocks if _number(block[0]) not in fixed] if fixed else blocks
-    return new if 2 * _size(new) >= _size(blocks) else blocks
+    """``blocks`` without repeated text, but with repeated headings of differing text.
+
+    A page that repeats most of its text may be a copy of others.  It loses only
+    what stands in elements without any differing text, such as a long notice,
+    and a page without differing text loses nothing.
+    """
+    if not fixed:
+        return blocks
+    new = [_number(text) not in fixed for text, _ in blocks]
+    if not any(new):
+        return blocks
+    keep = new.copy()
+    for i in range(len(blocks) - 2, -1, -1):
+        # A heading introduces what follows it under the same parent, perhaps after another heading.
+        around = blocks[i][1]
+        parent = next((around[:k] for k, e in enumerate(around) if e.tag in HEADINGS), None)
+        keep[i] |= keep[i + 1] and parent is not None and blocks[i + 1][1][:len(parent)] == parent
+    if 2 * _size([block for block, differs in zip(blocks, new) if differs]) < _size(blocks):
+        holding = {e for (_, around), differs in zip(blocks, new) if differs for e in around}
+        keep = [kept or not around or around[-1] in holding for kept, (_, around) in zip(keep, blocks)]
+    return [block for block, kept in zip(blocks, keep) if kept]
 
 
 def main_text(page: str | None, slots: Collection[int] = (), clutter: Collection[int] = (), fixed: Collection[int] = ()) -> str:
     """The main text of a page by its host's template, one block a line."""
-    blocks = [(text, around) for text, around in read_blocks(page or "") if not any(e.named and e.named in clutter for e in around)]
+    blocks = read_blocks(page or "")
+    wide = set(_enclosing(blocks, 0.5))
+    blocks = [(text, around) for text, around in blocks if not any(e.named and (e.named in clutter or e.sure and e not in wide) for e in around)]
     found = _differing(blocks, fixed)
     if main := [e for e in _main_elements(found) if e.path in slots]:
         found = _differing([block for block in blocks if main[-1] in block[1]], fixed)
