@@ -45,6 +45,10 @@ def chart_feed(counts: DataFrame) -> DataFrame:
     return peaks.select("word", "count", (F.col("count") / overall.scalar()).cast("double").alias("height"))
 
 
+# The data source that delivers to a topic.
+CONNECTOR = "kafka"
+
+
 def kafka_string_frame(values: DataFrame, topic: str, value_col: str = "value") -> DataFrame:
     """The unkeyed (topic, value) rows a Kafka writer publishes."""
     if topic is None:
@@ -86,12 +90,12 @@ def write_kafka(frame: DataFrame, servers: str, checkpoint: str | None = None, t
             raise ValueError("a streaming publish needs a checkpoint location")
         when = {"availableNow": True} if trigger == "available_now" else {"processingTime": trigger}
         return (
-            frame.writeStream.format("kafka").trigger(**when)
+            frame.writeStream.format(CONNECTOR).trigger(**when)
             .option("kafka.bootstrap.servers", servers)
             .option("checkpointLocation", checkpoint)
             .start()
         )
-    frame.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+    frame.write.format(CONNECTOR).mode("append").option("kafka.bootstrap.servers", servers).save()
     return None
 
 

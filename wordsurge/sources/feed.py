@@ -122,23 +122,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # barrier: filters on parsed fields stay above it instead of being pushed
     # down with the parse copied into them.
     df = lines.select(*lines.columns, F.explode(F.array(F.when(~closing, listed))).alias("_listed"))
-    only = F.try_variant_get("_listed", "$.x[1]", "variant").isNull()
-    df = df.select(*lines.columns, F.explode(F.array(F.when(only, F.try_variant_get("_listed", "$.x[0]", "variant")))).alias("_doc"))
-    v = F.col("_doc")
+    v = F.col("_listed")
     # Text that starts with '{' and parses is an object; no need to derive the
     # whole document's schema to know it.
-    is_object = v.isNotNull()
-    kind = (F.when(_field(v, "$.delete").isNotNull(), "delete")
-            .when(_field(v, "$.limit").isNotNull(), "limit")
+    is_object = v.isNotNull() & _field(v, "$.x[1]").isNull()
+    kind = (F.when(_field(v, "$.x[0].delete").isNotNull(), "delete")
+            .when(_field(v, "$.x[0].limit").isNotNull(), "limit")
             .otherwise("message"))
     # Each JSON path is extracted once into its own column; the typed
     # columns below refer to those instead of walking the document again.
     paths = {
-        "_id": "$.id", "_created": "$.created_at", "_text": "$.text",
-        "_reply": "$.in_reply_to_user_id", "_uid": "$.user.id", "_ulang": "$.user.lang",
-        "_uloc": "$.user.location", "_utext": "$.user.text",
-        "_lon": "$.coordinates.coordinates[0]", "_lat": "$.coordinates.coordinates[1]",
-        "_coords": "$.coordinates.coordinates", "_deleted": "$.delete.status.id",
+        "_id": "$.x[0].id", "_created": "$.x[0].created_at", "_text": "$.x[0].text",
+        "_reply": "$.x[0].in_reply_to_user_id", "_uid": "$.x[0].user.id", "_ulang": "$.x[0].user.lang",
+        "_uloc": "$.x[0].user.location", "_utext": "$.x[0].user.text",
+        "_lon": "$.x[0].coordinates.coordinates[0]", "_lat": "$.x[0].coordinates.coordinates[1]",
+        "_coords": "$.x[0].coordinates.coordinates", "_deleted": "$.x[0].delete.status.id",
     }
     df = df.select(
         *lines.columns,
