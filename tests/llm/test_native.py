@@ -17,8 +17,9 @@ def test_mix_reaches_targets(spark):
     sources = {"a": 300, "b": 200, "c": 40, "é": 100, None: 60, "empty": 3}
     rows = [(i, s, " ".join(["w"] * (0 if s == "empty" else rng.randint(1, 90)))) for i, s in enumerate(
         s for s, n in sources.items() for _ in range(n))] + [(9999, "a", None), (None, "a", "one two"), (5, "a", "again"), (5, "a", "again")]
-    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    docs = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, source string, text string, before int, row int")
     got = mix_sources(docs).collect()
+    assert {(r.before, r.row) for r in got} == {(1, 2)}
     assert len(got) == len(rows)
     size = {s: sum(len((t or "").split()) for _, x, t in rows if x == s) for s in sources}
     order = sorted((s for s in sources if s is not None)) + [None]
@@ -104,7 +105,7 @@ def test_conversations_read_back(spark):
     # Invented turns; several imitate the marks, escaped or not.
     odd = ["", None, "</turn>", r"<\/turn>", r"<\\turn:user>", "<turn/>", "a\\", "<", "é\n<turn:x", "</turn", r"\### Assistant: </turn> ok"]
     rng = random.Random(4)
-    rows = [(c, t, rng.choice(["user", "assistant", "assistant", "sys>%25", None]), rng.choice(odd)) for c in range(40) for t in range(rng.randint(1, 7))]
+    rows = [(c, t, rng.choice(["user", "assistant", "assistant", "sys>%25", "x</turn", None]), rng.choice(odd)) for c in range(40) for t in range(rng.randint(1, 7))]
     rows += [(None, None, "user", "x"), (50, 1, "assistant", "twice"), (50, 1, "assistant", "twice")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(3)
     formatted = format_conversations(turns)

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 _MARK = r"<(\\*)(/?turn[:/>])"
 _ESCAPED = r"<\\(\\*)(/?turn[:/>])"
 
+ROLE_CODES = (("%", "%25"), ("<", "%3C"), (">", "%3E"))
+
 
 def _escaped(text: Column) -> Column:
     return F.regexp_replace(text, _MARK, r"<\\$1$2")
@@ -28,8 +30,10 @@ def _plain(text: Column) -> Column:
 
 
 def _role_name(role: Column) -> Column:
-    """Role names in a mark: ``%`` and ``>`` are written as %25 and %3E."""
-    return F.replace(F.replace(role, F.lit("%"), F.lit("%25")), F.lit(">"), F.lit("%3E"))
+    """Role names in a mark: ``%``, ``<`` and ``>`` are written as %25, %3C and %3E."""
+    for plain, coded in ROLE_CODES:
+        role = F.replace(role, F.lit(plain), F.lit(coded))
+    return role
 
 
 def format_conversations(turns: DataFrame, *, learn: str = "assistant") -> DataFrame:
@@ -64,7 +68,9 @@ def read_conversations(formatted: DataFrame) -> DataFrame:
 
     def turns(block: Column) -> Column:
         end = F.locate(">", block)
-        role = F.replace(F.replace(F.substring(block, F.lit(7), end - 7), F.lit("%3E"), F.lit(">")), F.lit("%25"), F.lit("%"))
+        role = F.substring(block, F.lit(7), end - 7)
+        for plain, coded in reversed(ROLE_CODES):
+            role = F.replace(role, F.lit(coded), F.lit(plain))
         return F.transform(F.split(F.substring(block, end + 1, F.length(block)), "<turn/>"),
                            lambda text: F.struct(role.alias("role"), _plain(text).alias("text")))
 

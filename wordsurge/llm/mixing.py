@@ -66,7 +66,8 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float] = (1, 2, 3), most:
     kept = [c for c in docs.columns if c not in added]
     size = word_count(F.col("text"))
     # Sizes are counted behind a generator, which keeps the optimizer from counting again for each use.
-    rows = docs.select(*kept, F.explode(F.array(size)).alias("size")).withColumns({
+    # The caller's columns stay in one struct, where no name can clash with those added here.
+    rows = docs.select(F.struct(*kept).alias("row"), "source", "doc_id", F.explode(F.array(size)).alias("size")).withColumns({
         "_band": F.floor(F.log2(F.col("size") + 1) * BANDS_PER_DOUBLING).cast("int"),
         "_slice": F.pmod(F.xxhash64("doc_id", "size"), F.lit(SLICES)).cast("int")})
     cell = ["source", "_band", "_slice"]
@@ -83,4 +84,4 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float] = (1, 2, 3), most:
     upto = F.col("before") + F.col("_nth")
     copies = F.when(F.col("size") > 0, F.floor(upto * share + offset) - F.floor((upto - 1) * share + offset)).otherwise(0)
     return numbered.join(cells, F.col("_here") == F.col("_cell")).withColumn("copies", copies.cast("long")).select(
-        *kept, "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        "row.*", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
