@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordsurge.llm.tables import store
 from wordsurge.operators.joins import broadcast_if_small
 
 PREFIX_DIGITS = 8
@@ -62,5 +63,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow") ->
     fits = looked_up.withColumn("prefix", F.substring("digest", 1, PREFIX_DIGITS)).join(known, "prefix").where("digest = rule_digest")
     best = fits.groupBy("host", "start").agg(F.max(F.struct(F.length("rule").alias("length"), "verdict", "rule")).alias("best"))
     best = best.select(F.col("host").alias("_host"), F.col("start").alias("_start"), "best.rule", "best.verdict")
+    # One host may hold most pages; while few places match a rule, pages need not be dealt by host.
+    best = broadcast_if_small(store(best, "judged-urls"))
     return parts.join(best, (F.col("host") == F.col("_host")) & (start == F.col("_start")), "left").select(
         *kept, "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
