@@ -165,6 +165,21 @@ def test_deleted_messages_stay_away(spark, tmp_path):
     assert J.read_messages(spark, table).count() == 3
 
 
+def test_recount_adds_late_and_drops_deleted_messages(spark, tmp_path):
+    feed, paths = str(tmp_path / "feed"), J.JobPaths(str(tmp_path / "job"))
+    stop = spark.createDataFrame([("the",)], "word string")
+    notice = [(10, 0, NOON, json.dumps({"delete": {"status": {"id": 2}}}))]
+    spark.createDataFrame(notice, "line_id long, feed_partition int, arrival_ts timestamp, value string").write.parquet(feed)
+    add_lines(spark, feed, [(1, 1, 0, "the kite kite"), (2, 2, 0, "boat boat kite"), (3, 3, 5, "kite sail sail"), (4, None, 0, "kite")])
+    table = J.trend_stream_job(spark, feed, stop, paths, above=1)
+    for _ in range(2):
+        got = J.recount_trending(spark, paths.table("lines"), table, stop, paths.table("corrected"), above=1).collect()
+        assert {(r.word, r.old_count, r.new_count) for r in got} == {("kite", 4, 4), ("boat", 2, None), ("sail", None, 2)}
+        assert all(r.window_end - r.window_start == dt.timedelta(seconds=10) for r in got) and len(got) == 3
+    assert {(r.word, r["count"]) for r in J.read_trending(spark, table).collect()} == {("kite", 4), ("boat", 2)}
+    assert {(r.word, r["count"]) for r in read_latest_version(spark, paths.table("corrected")).collect()} == {("kite", 4), ("sail", 2)}
+
+
 def test_replay_takes_posts_added_after_a_finished_run(spark, tmp_path):
     posts, paths = str(tmp_path / "posts"), J.JobPaths(str(tmp_path / "job"))
     stop = spark.createDataFrame([], "word string")

@@ -78,6 +78,14 @@ def trending_words_by_feed_partition(spark: SparkSession, data_dir: str) -> Data
     return J.trending_by_partition(spark, windows.landed, table, stop)
 
 
+def trend_recount_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live feed's trending windows counted again, with late and without deleted messages."""
+    paths, stop = _paths(spark, "trend_recount"), stop_words(spark, data_dir)
+    windows = J.trend_windows(stop, paths)
+    table = J.trend_stream_job(spark, feed_path(data_dir), stop, paths)
+    return J.recount_trending(spark, windows.landed, table, stop, paths.table("corrected"))
+
+
 def trend_table_publish_job(spark: SparkSession, data_dir: str, topic: str = "trend-table",
                             partitions: int = 4) -> DataFrame:
     """The (topic, partition, value) rows published as the trending table grows.

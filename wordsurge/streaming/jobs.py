@@ -309,6 +309,25 @@ def trending_by_partition(spark: SparkSession, landed: str, trending: str, stop:
         "feed_partition", "window_start", "window_end", "word", "count", "last_arrival_ts")
 
 
+def recount_trending(spark: SparkSession, landed: str, trending: str, stop: DataFrame, corrected: str, above: int = 10) -> DataFrame:
+    """Counts the trending windows again, with late messages and without deleted ones.
+
+    A deleted message is one that a delete notice names, before or after it.
+    Writes the windows still above the threshold as the next version of the
+    ``corrected`` table; the trending table stays as it is, since other streams
+    read it.  Returns every window of either table with ``old_count`` and
+    ``new_count``, null where a table doesn't have it.
+    """
+    from wordsurge.operators.state import write_version
+
+    msgs = L.earliest(without_deleted(spark, landed, L.landed(spark, landed, "message")))
+    new = write_version(Fl.filter_count_above(C.window_counts(content_words(msgs, stop)), above), corrected)
+    new = new.withColumnRenamed("count", "new_count")
+    key = ["window_start", "window_end", "word"]
+    old = read_trending(spark, trending).withColumnRenamed("count", "old_count")
+    return old.join(new, key, "full").select(*key, "old_count", "new_count")
+
+
 def stream_window_counts(spark: SparkSession, feed_path: str | DataFrame, stop: DataFrame, paths: JobPaths,
                          lateness: str = "0 seconds", max_files_per_trigger: int | None = None) -> str:
     """Event-time window counts of the live feed with a fixed allowed lateness.
@@ -593,10 +612,13 @@ def read_messages(spark: SparkSession, table: str, deleted: bool = True) -> Data
     it came before or after them.
     """
     msgs = L.landed(spark, table, "message").drop("kind", "deleted_id", "corrupt_record")
-    if not deleted:
-        notices = L.landed(spark, table, "delete").where("deleted_id is not null")
-        msgs = msgs.join(broadcast_if_small(notices.select(F.col("deleted_id").alias("id")).distinct()), "id", "left_anti")
-    return earliest_per_id(msgs)
+    return earliest_per_id(msgs if deleted else without_deleted(spark, table, msgs))
+
+
+def without_deleted(spark: SparkSession, table: str, messages: DataFrame) -> DataFrame:
+    """``messages`` without those that a landed delete notice names."""
+    notices = L.landed(spark, table, "delete").where("deleted_id is not null")
+    return messages.join(broadcast_if_small(notices.select(F.col("deleted_id").alias("id")).distinct()), "id", "left_anti")
 
 
 def subscription_capture_job(spark: SparkSession, feed_path: str | DataFrame, subscriptions: DataFrame,
