@@ -20,11 +20,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from wordsurge.plans import archive, feed, streams
+from wordsurge.plans import archive, discovery, feed, streams
 from wordsurge.streaming import program
 from wordsurge.streaming.jobs import JobPaths
 
-MODULES = (archive, feed, streams)
+MODULES = (archive, discovery, feed, streams)
 
 
 HELPERS = {"stop_words", "tracked_terms", "feed_path"}

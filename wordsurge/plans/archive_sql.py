@@ -412,12 +412,16 @@ TREND_EPISODES_JOB = _COUNTS + (
     "arg_min(window_start, (-count, window_start)) AS peak_start FROM t GROUP BY word, run"
 )
 
-TREND_CONTEXT_WORDS = (
-    f"WITH {ENGLISH_MESSAGES}, "
+# How often each message uses each clean-mode word, by window.
+MESSAGE_WORDS = (
     "w AS (SELECT post_id, ts, unnest(" + CLEAN_RUNS.format("coalesce(text, author_text)") + ") AS word FROM timed), "
     "stop AS (SELECT DISTINCT line AS word FROM word_lists WHERE list_name = 'stop' AND line <> ''), "
     "c AS (SELECT post_id, to_timestamp(floor(epoch_us(ts) / 10000000) * 10) AS window_start, word, count(*) AS n FROM w "
-    "WHERE ts IS NOT NULL AND word <> 'null' AND word NOT IN (SELECT word FROM stop) GROUP BY ALL), "
+    "WHERE ts IS NOT NULL AND word <> 'null' AND word NOT IN (SELECT word FROM stop) GROUP BY ALL)"
+)
+
+TREND_CONTEXT_WORDS = (
+    f"WITH {ENGLISH_MESSAGES}, {MESSAGE_WORDS}, "
     "hot AS (SELECT window_start, word FROM c GROUP BY ALL HAVING sum(n) > 10), "
     "pairs AS (SELECT a.window_start, a.word, b.word AS context_word, count(*) AS messages FROM hot "
     "JOIN c a USING (window_start, word) JOIN c b ON a.post_id = b.post_id AND a.word <> b.word GROUP BY ALL) "

@@ -15,6 +15,7 @@ from wordsurge.sources.tables import read_table, table_path
 from wordsurge.sources.word_lists import word_list
 from wordsurge.workspace import run_dir
 from wordsurge.streaming import jobs as J
+from wordsurge.streaming.fields import feed_schema_job as keep_fields, read_fields
 
 
 def _paths(spark: SparkSession, job: str) -> J.JobPaths:
@@ -195,3 +196,8 @@ def subscription_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
     subs = read_table(spark, data_dir, "subscriptions")
     table = J.subscription_capture_job(spark, feed_path(data_dir), subs, paths)
     return J.read_captures(spark, table)
+
+
+def feed_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of the live feed's lines by kind and type, with how many lines had them and when."""
+    return read_fields(spark, keep_fields(spark, feed_path(data_dir), _paths(spark, "feed_schema")))
