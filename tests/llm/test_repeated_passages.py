@@ -2,7 +2,11 @@
 
 import random
 
-from wordsurge.llm.repeated_passages import remove_repeated_passages
+import numpy as np
+import pyarrow as pa
+
+from wordsurge.llm.repeated_passages import OVERFULL, _minimisers, _weigh, remove_repeated_passages
+from wordsurge.llm.words import pieces
 
 
 def expected(rows, size):
@@ -55,3 +59,29 @@ def test_repeated_rows_and_missing_ids(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_frequent_word_group_does_not_fill_a_bucket():
+    """Invented texts in which every third word group is the same."""
+    rng = random.Random(3)
+    texts = [" ".join(w for _ in range(200) for w in ("all", "rights", "reserved", *(f"w{rng.randrange(5000)}" for _ in range(6)))) for _ in range(40)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    buckets = 500
+    weights = np.zeros(buckets, np.int64)
+    for part in _weigh(20, buckets)(iter([batch])):
+        np.add.at(weights, part["bucket"].to_numpy(), part["windows"].to_numpy())
+    overfull = np.flatnonzero(weights >= OVERFULL * weights.mean())
+    assert weights.sum() == 40 * (1800 - 19) and len(overfull)
+    (_, _, words), = pieces(batch["text"])
+    spread = np.bincount((_minimisers(words.hashes(), 20, buckets, overfull) % np.uint64(buckets)).astype(np.int64), minlength=buckets)
+    assert spread.max() < 0.5 * weights.max() and spread.max() < 2 * OVERFULL * spread.mean()
+
+
+def test_overfull_buckets_lose_no_repeat(spark, monkeypatch):
+    """With every bucket overfull, windows are dealt by all their words."""
+    rows = made_up_rows()
+    monkeypatch.setattr("wordsurge.llm.repeated_passages.BUCKET_BYTES", 2000)
+    for share in (0, 1, 4):
+        monkeypatch.setattr("wordsurge.llm.repeated_passages.OVERFULL", share)
+        found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), window=20).collect()
+        assert {r.doc_id: (r.n_words, r.n_removed, " ".join((r.text or "").split())) for r in found} == expected(rows, 20)

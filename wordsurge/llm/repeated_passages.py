@@ -8,7 +8,10 @@ its minimiser (a super-k-mer, as in k-mer counting), so equal windows always
 meet, and sorting a bucket's windows finds the repeated ones.
 
 A passage held by a large share of all documents is thinned out first: of the
-equal windows in one piece of input only the earliest travels.
+equal windows in one piece of input only the earliest travels.  A frequent word
+group would draw many different windows into one bucket; the windows of every
+bucket are counted beforehand, and groups of overfull buckets come last when
+minimisers are chosen.
 """
 
 from __future__ import annotations
@@ -22,13 +25,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordsurge.llm.tables import text_key
+from wordsurge.llm.tables import store, text_key
 from wordsurge.llm.words import Words, mix, pieces, split_words
 
 # Words in the groups whose smallest hash is a window's minimiser.
 GROUP_WORDS = 3
 # Bytes of text that a bucket's windows cover on average.
 BUCKET_BYTES = 3 << 20
+# A bucket with this many times the mean number of windows is overfull.
+OVERFULL = 4
 # Bytes of text within which equal windows are thinned out before they travel.
 PIECE_BYTES = 2 << 20
 
@@ -73,6 +78,37 @@ def _window_starts(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(len(text)) + (words.first[:-1] - np.cumsum(count) + count)[text], text
 
 
+_LAST = np.uint64(1 << 63)
+
+
+def _minimisers(hashes: np.ndarray, size: int, buckets: int, overfull: np.ndarray) -> np.ndarray:
+    """The minimiser of every run of ``size`` words; its bucket is the remainder by ``buckets``.
+
+    Groups of buckets in the sorted array ``overfull`` count only where a run has
+    no others, and such a run goes by the hash of all its words.
+    """
+    groups = _run_hashes(hashes, GROUP_WORDS) >> np.uint64(1)
+    if not len(overfull) or len(hashes) < size:
+        return _sliding_min(groups, size - GROUP_WORDS + 1)
+    frequent = np.isin((groups % np.uint64(buckets)).astype(np.int64), overfull)
+    lowest = _sliding_min(np.where(frequent, groups | _LAST, groups), size - GROUP_WORDS + 1)
+    return np.where(lowest >= _LAST, _run_hashes(hashes, size) >> np.uint64(1), lowest)
+
+
+def _weigh(size: int, buckets: int):
+    """Counts the windows of each bucket."""
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, words in pieces(batch.column("text"), limit=PIECE_BYTES):
+                at, _ = _window_starts(words, size)
+                if len(at):
+                    lowest = _minimisers(words.hashes(), size, buckets, np.zeros(0, np.int64))[at]
+                    bucket, windows = np.unique(lowest % np.uint64(buckets), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int64)), pa.array(windows)], names=["bucket", "windows"])
+
+    return weigh
+
+
 def _single_spaced(words: Words) -> Words:
     """The same words with one space between them, so that equal runs have equal bytes."""
     inside = np.zeros(len(words.data) + 1, np.int8)
@@ -126,7 +162,7 @@ def _lists(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Arra
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, kind))
 
 
-def _pack(size: int, buckets: int):
+def _pack(size: int, buckets: int, overfull: np.ndarray):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=6)
         for batch in batches:
@@ -138,7 +174,7 @@ def _pack(size: int, buckets: int):
                 if not len(at):
                     continue
                 hashes = words.hashes()
-                lowest = _sliding_min(_run_hashes(hashes, GROUP_WORDS), size - GROUP_WORDS + 1)[at]
+                lowest = _minimisers(hashes, size, buckets, overfull)[at]
                 nth = at - words.first[text]
                 # Copies of one row have one place.
                 document = np.cumsum(np.concatenate([[0], _differs(ids[row:end], keys[row:end])]))
@@ -242,6 +278,15 @@ def _without(texts: pa.Array, words: Words, gone: np.ndarray, removed: np.ndarra
     return pa.array(out, texts.type)
 
 
+def _overfull(docs: DataFrame, window: int, buckets: int) -> np.ndarray:
+    """The buckets that hold ``OVERFULL`` times the mean or more, so at most one in ``OVERFULL``."""
+    weights = store(docs.select("text").mapInArrow(_weigh(window, buckets), "bucket long, windows long").groupBy("bucket").agg(
+        F.sum("windows").alias("windows")), "passage-buckets")
+    windows = weights.agg(F.sum("windows")).first()[0] or 0
+    found = weights.where(F.col("windows") * buckets >= OVERFULL * windows).select("bucket").toPandas()["bucket"]
+    return np.sort(found.to_numpy(np.int64))
+
+
 def remove_repeated_passages(docs: DataFrame, *, window: int = 50) -> DataFrame:
     """Takes out every passage of ``window`` or more words that also starts earlier.
 
@@ -262,7 +307,8 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 50) -> DataFrame:
         raise ValueError(f"window must be at least {GROUP_WORDS} words")
     keyed = docs.select(F.col("doc_id").cast("long"), text_key("text").alias("text_key"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    packed = keyed.mapInArrow(_pack(window, max(1, size // BUCKET_BYTES)), PACKED)
+    buckets = max(1, size // BUCKET_BYTES)
+    packed = keyed.mapInArrow(_pack(window, buckets, _overfull(docs, window, buckets)), PACKED)
     repeats = packed.groupBy("bucket").applyInArrow(_find(window), REPEATS)
     repeats = repeats.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "windows")).alias("runs"))
     kept = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
