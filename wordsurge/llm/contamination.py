@@ -2,9 +2,10 @@
 
 A document contains a window of a benchmark item only if it contains each of
 the window's shingles, so looking for the rarest one is enough to find every
-candidate (the prefix filter for a containment of 100%).  Its place in the
-document fixes where the window would start and end; what fits is compared
-word by word.
+candidate (the prefix filter for a containment of 100%).  The documents are read
+twice: to count the shingles of all items, and to join each window's rarest one.
+Its place in the document fixes where the window would start and end; what fits
+is compared word by word.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, *, window: int = 10, s
         shingles = parts[0]
         for part in parts[1:]:
             shingles = shingles.union(part)
-        hits = store(_hits(_occurrences(docs, shingles, sorted(sizes), window), shingles), "benchmark-hits")
+        hits = store(_hits(_places(docs, sorted(sizes), window), shingles), "benchmark-hits")
     else:
         hits = docs.sparkSession.createDataFrame([], "_id long, _key long, n_hit long, items array<string>")
     plain = F.split("text", BETWEEN_WORDS)
@@ -82,8 +83,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, *, window: int = 10, s
         F.coalesce("items", F.array().cast("array<string>")).alias("items"), (found > 0).alias("contaminated"))
 
 
-def _occurrences(docs: DataFrame, shingles: DataFrame, sizes: list[int], window: int) -> DataFrame:
-    """Every place in a document where a benchmark shingle stands, with the words around it."""
+def _places(docs: DataFrame, sizes: list[int], window: int) -> DataFrame:
+    """The shingles at every place of the documents, with the words around it."""
     words = docs.where(F.length("text") > 0).select(
         F.col("doc_id").cast("long").alias("_id"), text_key("text").alias("_key"), F.explode(F.array(_split(F.col("text")))).alias("all"))
     # Hashing after the explode keeps it in generated code, which a lambda over the array would leave.
@@ -91,19 +92,18 @@ def _occurrences(docs: DataFrame, shingles: DataFrame, sizes: list[int], window:
     hashes = [_shingle("all", F.col("place"), k) for k in sizes]
     first = F.greatest(F.col("place") - window + 1, F.lit(0))
     # Only the words around a place go with it into the join, never the whole text.
-    spread = each.select(
+    return each.select(
         "_id", "_key", (hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes))).alias("shingle"),
         "place", first.alias("first"), F.slice("all", first + 1, 2 * window - 1).alias("near"))
-    found = spread.join(broadcast_if_small(shingles.select("shingle").distinct()), "shingle").select(*spread.columns)
-    return store(found, "benchmark-shingles")
 
 
 def _hits(places: DataFrame, shingles: DataFrame) -> DataFrame:
     """Hit words and items of each document that contains a window."""
-    counts = places.groupBy("shingle").agg(F.count("*").alias("n"))
-    rarest = shingles.join(counts, "shingle", "left").groupBy("item", "words").agg(
+    wanted = broadcast_if_small(shingles.select("shingle").distinct())
+    counts = places.select("shingle").join(wanted, "shingle").groupBy("shingle").agg(F.count("*").alias("n"))
+    rarest = store(shingles.join(counts, "shingle", "left").groupBy("item", "words").agg(
         F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "at", "shingle")).alias("rare")).where("rare.n > 0").select(
-        "item", "words", "rare.at", "rare.shingle")
+        "item", "words", "rare.at", "rare.shingle"), "benchmark-rarest")
     start = F.col("place") - F.col("at")
     size = F.size("words")
     fits = (start >= F.col("first")) & (start - F.col("first") + size <= F.size("near"))
