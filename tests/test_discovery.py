@@ -60,6 +60,16 @@ def test_influence(spark):
     assert influence(spark.createDataFrame([], "source long, target long")).count() == 0
 
 
+def test_influence_broadcasts_nothing(spark):
+    # No table may be broadcast here, however small: a large graph doesn't fit the driver.
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        pairs = {(1, 2), (2, 3), (3, 1), (4, 1)}
+        assert_influence(influence(spark.createDataFrame(sorted(pairs), "source long, target long")).collect(), pairs)
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_author_influence(spark, request, folder):
     data = request.getfixturevalue(folder)

@@ -61,10 +61,13 @@ def influence(links: DataFrame, follow: float = 0.85, error: float = 5e-4, steps
     Once no node gets more than ``error`` of a start's weight from walks of one
     length, all longer walks together add less than that share to any node.
     ``steps`` lengths are computed between two writes.
+
+    Both sides of each join grow with the graph and there is a join for each
+    length, so none is broadcast: nodes and links only pass between tasks.
     """
     root = run_dir(links.sparkSession, "influence")
     out = links.groupBy("source").agg(F.count(F.lit(1)).alias("out"))
-    links = _stored(links.join(out, "source").select("source", "target", (F.lit(follow) / F.col("out")).alias("weight")), f"{root}/links")
+    links = _stored(links.join(out.hint("merge"), "source").select("source", "target", (F.lit(follow) / F.col("out")).alias("weight")), f"{root}/links")
     ends = links.select(F.explode(F.array(F.struct(F.col("source").alias("node"), F.lit(0).alias("one")),
                                           F.struct(F.col("target").alias("node"), F.lit(1).alias("one")))).alias("e"))
     nodes = _stored(ends.groupBy("e.node").agg(F.sum("e.one").alias("links_in")), f"{root}/nodes")
@@ -75,7 +78,7 @@ def influence(links: DataFrame, follow: float = 0.85, error: float = 5e-4, steps
         turn += 1
         lengths = []
         for step in range(steps):
-            visits = visits.select(F.col("node").alias("source"), F.col("weight").alias("visits")).join(links, "source").groupBy(
+            visits = visits.select(F.col("node").alias("source"), F.col("weight").alias("visits")).join(links.hint("merge"), "source").groupBy(
                 F.col("target").alias("node")).agg(F.sum(F.col("visits") * F.col("weight")).alias("weight"))
             lengths.append(visits.select("node", "weight", F.lit(step).alias("step")))
         done = lengths[0]
@@ -90,4 +93,4 @@ def influence(links: DataFrame, follow: float = 0.85, error: float = 5e-4, steps
         total = total.union(part)
     total = _stored(total.groupBy("node").agg(F.sum("weight").alias("weight")), f"{root}/total")
     everything = total.agg(F.sum("weight")).first()[0] or 1.0
-    return nodes.join(total, "node").select("node", (F.col("weight") / F.lit(everything)).alias("score"), "links_in")
+    return nodes.join(total.hint("merge"), "node").select("node", (F.col("weight") / F.lit(everything)).alias("score"), "links_in")
