@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same, duck
 from tests.test_restarts import NOON, forget_last_batch
 from wordsurge.operators.graphs import influence, linked_groups
-from wordsurge.plans import discovery, discovery_sql, streams
+from wordsurge.plans import archive, discovery, discovery_sql, streams
 from wordsurge.sources.feed import parse_lines
 from wordsurge.streaming import fields
 from wordsurge.streaming import jobs as J
@@ -131,3 +131,18 @@ def test_feed_fields_after_restarts(spark, tmp_path):
     counts = {(r.path, r.type): r.lines for r in fields.read_fields(spark, table).where("kind = 'message'").collect()}
     assert counts == {("id", "string"): 2, ("id", "number"): 2, ("?", "boolean"): 1, ("a", "array"): 1, ("a[]", "array"): 1,
                       ("a[]", "number"): 1, ("a[][]", "object"): 1, ("a[][].b", "null"): 1}
+
+
+def test_context_words_of_more_messages_take_more_tasks(spark, tmp_path, monkeypatch):
+    # In each of 20 windows, eleven messages made up for the test use "kite" and a word of that window.
+    monkeypatch.setattr(archive, "WORDS_PER_TASK", 20, raising=False)
+    own = [chr(97 + i) * 3 for i in range(20)]
+    posts = [(20 * n + i, f"Mon Mar 04 07:{i:02}:00 +0000 2024", f"the kite {word}", ("en", 1, None), NOON)
+             for i, word in enumerate(own) for n in range(11)]
+    spark.createDataFrame(posts, "post_id long, created_at string, text string, author struct<lang string, id long, text string>, "
+                          "ingested_at timestamp").write.parquet(f"{tmp_path}/posts.parquet")
+    spark.createDataFrame([("stop", 1, "the")], "list_name string, line_no int, line string").write.parquet(f"{tmp_path}/word_lists.parquet")
+    found = archive.trend_context_words(spark, str(tmp_path))
+    rows = [(r.window_start.minute, r.word, r["rank"], r.context_word, r.messages) for r in found.collect()]
+    assert sorted(rows) == sorted(row for i, word in enumerate(own) for row in ((i, "kite", 1, word, 11), (i, word, 1, "kite", 11)))
+    assert found.rdd.getNumPartitions() > 20

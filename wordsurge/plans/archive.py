@@ -18,6 +18,8 @@ from wordsurge.sources.tables import read_table
 from wordsurge.sources.word_lists import word_list
 
 TREND_ABOVE = 10
+# Of the words that are paired up with those of their message, about as many go to one task.
+WORDS_PER_TASK = 100_000
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -575,17 +577,29 @@ def trend_episodes_job(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def trend_context_words(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """For each trending word and window, the words most used in the same messages."""
+    """For each trending word and window, the words most used in the same messages.
+
+    The archive is split into words once.  Then each task pairs up the words of
+    a few whole windows, so a larger archive takes more tasks, not larger ones.
+    """
     from pyspark.sql import Window
 
     from wordsurge.functions.time import floor_to
+    from wordsurge.workspace import run_dir
 
-    words = content_words(spark, data_dir, mode="clean").where(F.col("ts").isNotNull()).select(
-        "id", floor_to(F.col("ts"), 10).alias("window_start"), "word")
-    trending = Fl.filter_count_above(words.groupBy("window_start", "word").count(), TREND_ABOVE)
-    used = words.distinct()
-    hot = used.join(trending, ["window_start", "word"], "left_semi")
-    pairs = hot.join(used.select("id", F.col("word").alias("context_word")), "id").where("word <> context_word")
+    path = run_dir(spark, "trend_context")
+    content_words(spark, data_dir, mode="clean").where(F.col("ts").isNotNull()).select(
+        floor_to(F.col("ts"), 10).alias("window_start"), "id", "word").write.parquet(path)
+    words = spark.read.parquet(path)
+    tasks = max(spark.sparkContext.defaultParallelism, words.count() // WORDS_PER_TASK + 1)
+
+    # Everything below groups by window first, so this is the only shuffle.
+    used = words.repartition(tasks, "window_start").groupBy("window_start", "word", "id").agg(F.count(F.lit(1)).alias("n"))
+    count = F.sum("n").over(Window.partitionBy("window_start", "word"))
+    messages = used.select("window_start", "id", "word", F.when(count > TREND_ABOVE, F.col("word")).alias("hot")).groupBy(
+        "window_start", "id").agg(F.collect_list("word").alias("words"), F.collect_list("hot").alias("hot"))
+    pairs = messages.select("window_start", "words", F.explode("hot").alias("word")).select(
+        "window_start", "word", F.explode("words").alias("context_word")).where("word <> context_word")
     together = pairs.groupBy("window_start", "word", "context_word").agg(F.count(F.lit(1)).alias("messages"))
     best = Window.partitionBy("window_start", "word").orderBy(F.desc("messages"), "context_word")
     return together.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
