@@ -146,3 +146,11 @@ def test_context_words_of_more_messages_take_more_tasks(spark, tmp_path, monkeyp
     rows = [(r.window_start.minute, r.word, r["rank"], r.context_word, r.messages) for r in found.collect()]
     assert sorted(rows) == sorted(row for i, word in enumerate(own) for row in ((i, "kite", 1, word, 11), (i, word, 1, "kite", 11)))
     assert found.rdd.getNumPartitions() > 20
+
+
+def test_words_of_one_busy_window_are_paired_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(archive, "WORDS_PER_TASK", 20)
+    words = spark.createDataFrame([(NOON, n, word) for n in range(100) for word in ("kite", "wind")], "window_start timestamp, id long, word string")
+    counts = archive.words_together(words).where("word = 'kite' and context_word = 'wind'").collect()
+    assert sum(r.messages for r in counts) == 100
+    assert len(counts) > 5 and max(r.messages for r in counts) < 50

@@ -576,11 +576,34 @@ def trend_episodes_job(spark: SparkSession, data_dir: str, out: str | None = Non
     return spark.read.parquet(f"{root}/episodes")
 
 
+def words_together(words: DataFrame) -> DataFrame:
+    """How many messages use a trending word of a window together with another word: ``messages``.
+
+    ``words`` has ``window_start``, ``id`` and ``word`` of each occurrence.  The
+    messages of a window are dealt over as many tasks as its words need, and each
+    counts its own: the counts of a pair still have to be added up.
+    """
+    from pyspark.sql import Window
+
+    size = words.groupBy("window_start").count().agg(F.sum("count"), F.max("count")).first()
+    tasks = max(words.sparkSession.sparkContext.defaultParallelism, (size[0] or 0) // WORDS_PER_TASK + 1)
+    share = F.pmod(F.xxhash64("id"), F.lit((size[1] or 0) // WORDS_PER_TASK + 1)).alias("share")
+
+    used = words.repartition(tasks, "window_start", "word").groupBy("window_start", "word", "id").agg(F.count(F.lit(1)).alias("n"))
+    count = F.sum("n").over(Window.partitionBy("window_start", "word"))
+    messages = used.select("window_start", share, "id", "word", F.when(count > TREND_ABOVE, F.col("word")).alias("hot")).repartition(
+        tasks, "window_start", "share").groupBy("window_start", "share", "id").agg(F.collect_list("word").alias("words"), F.collect_list("hot").alias("hot"))
+    pairs = messages.select("window_start", "share", "words", F.explode("hot").alias("word")).select(
+        "window_start", "share", "word", F.explode("words").alias("context_word")).where("word <> context_word")
+    return pairs.groupBy("window_start", "share", "word", "context_word").agg(F.count(F.lit(1)).alias("messages")).drop("share").repartition(
+        tasks, "window_start", "word")
+
+
 def trend_context_words(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For each trending word and window, the words most used in the same messages.
 
-    The archive is split into words once.  Then each task pairs up the words of
-    a few whole windows, so a larger archive takes more tasks, not larger ones.
+    The archive is split into words once.  A larger archive or a busier window
+    takes more tasks, not larger ones.
     """
     from pyspark.sql import Window
 
@@ -590,17 +613,7 @@ def trend_context_words(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     path = run_dir(spark, "trend_context")
     content_words(spark, data_dir, mode="clean").where(F.col("ts").isNotNull()).select(
         floor_to(F.col("ts"), 10).alias("window_start"), "id", "word").write.parquet(path)
-    words = spark.read.parquet(path)
-    tasks = max(spark.sparkContext.defaultParallelism, words.count() // WORDS_PER_TASK + 1)
-
-    # Everything below groups by window first, so this is the only shuffle.
-    used = words.repartition(tasks, "window_start").groupBy("window_start", "word", "id").agg(F.count(F.lit(1)).alias("n"))
-    count = F.sum("n").over(Window.partitionBy("window_start", "word"))
-    messages = used.select("window_start", "id", "word", F.when(count > TREND_ABOVE, F.col("word")).alias("hot")).groupBy(
-        "window_start", "id").agg(F.collect_list("word").alias("words"), F.collect_list("hot").alias("hot"))
-    pairs = messages.select("window_start", "words", F.explode("hot").alias("word")).select(
-        "window_start", "word", F.explode("words").alias("context_word")).where("word <> context_word")
-    together = pairs.groupBy("window_start", "word", "context_word").agg(F.count(F.lit(1)).alias("messages"))
+    together = words_together(spark.read.parquet(path)).groupBy("window_start", "word", "context_word").agg(F.sum("messages").alias("messages"))
     best = Window.partitionBy("window_start", "word").orderBy(F.desc("messages"), "context_word")
     return together.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "window_start", "word", "rank", "context_word", "messages")
