@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tests import reference as R
 from wordsurge.operators import patterns as P
-from wordsurge.sources.feed import parse_lines
+from wordsurge.sources.feed import FEED_SCHEMA, parse_lines
 from wordsurge.sources.word_lists import word_list
 from wordsurge.streaming import jobs as J
 
@@ -255,6 +255,30 @@ def test_subscription_capture(spark, sf01, landing, rows):
     assert set(got) == want
 
 
+def test_subscription_capture_parses_a_batch_once(spark, monkeypatch):
+    # Made-up feed lines: two for message 1, one of them repeated, a message without text and one without an id.
+    at = datetime.datetime(2024, 3, 4, 12)
+    values = [(11, '{"id": 1, "text": "red kite", "user": {"id": 7}}'), (10, '{"id": 1, "text": "kite", "user": {"id": 8}}'),
+              (11, '{"id": 1, "text": "red kite", "user": {"id": 7}}'), (12, '{"id": 2, "text": null, "user": {"id": 7}}'),
+              (13, '{"text": "red kite"}'), (14, '{"id": 3, "text": "a kite, red", "user": {"id": 7}}'), (15, None)]
+    folder = tempfile.mkdtemp(prefix="landing-")
+    spark.createDataFrame([(n, 0, at, value) for n, value in values], FEED_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    subs = spark.createDataFrame(
+        [(1, ["red kite"], None, [7]), (2, ["kite", "kite"], None, None), (3, None, None, None)],
+        "sub_id long, terms array<string>, boxes array<struct<west:double,south:double,east:double,north:double>>, user_ids array<long>")
+    scans, write = [], J.Tb.write_commit
+
+    def watched(df, *args, **kwargs):
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        scans.append(sum("Scan" in line and "arrival_ts" in line for line in plan.splitlines()))
+        write(df, *args, **kwargs)
+
+    monkeypatch.setattr(J.Tb, "write_commit", watched)
+    got = J.read_captures(spark, J.subscription_capture_job(spark, folder, subs, paths()))
+    assert sorted(map(tuple, got.collect())) == [(1, 2, 12), (1, 3, 14), (2, 1, 10), (2, 3, 14)]
+    assert scans == [1]
+
+
 def test_feed_capture_restart(spark, feed_table):
     folder = os.path.join(tempfile.mkdtemp(prefix="landing-"), "feed")
     land(folder, feed_table, range(2))

subscription_capture_job: each batch of the feed is parsed once

Symptom: A batch of 190,031 feed lines was cached and scanned eight times, and the landed captures were read twice to merge them; 797,234 rows were read in all.
Evidence: The plan had 8 scans of the cached batch and 18 shuffles. Tasks that started before the cache was filled parsed the same lines again.
Fix: The earliest lines go straight to the matcher, which carries their line and arrival along and also notes each message once, so no second pass or join is needed. Reading takes the earliest line from these notes only.
Effect: at 1 GB of input CPU 1020 -> 654 s, shuffle 0.98 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 0.31 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 306 -> 327 MB; at 6 GB of input CPU 2565 -> 1749 s, shuffle 5.99 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 22.77 -> 1.82 GB, longest task 45 -> 38 s, peak JVM execution memory of a task 369 -> 654 MB; with hot keys, at 1 GB of input CPU 956 -> 643 s, shuffle 0.98 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 0.31 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 306 -> 327 MB.

@@ -73,23 +73,29 @@ def index_subscriptions(subs: DataFrame) -> DataFrame:
 
 def subscription_matches(messages: DataFrame, index: DataFrame, id_col: str = "post_id",
                          text_col: str = "text", lon: str = "lon", lat: str = "lat",
-                         author: str = "author_id", reply_to: str = "in_reply_to_user_id") -> DataFrame:
-    """(sub_id, ``id_col``) for every message matching a part of a subscription.
+                         author: str = "author_id", reply_to: str = "in_reply_to_user_id",
+                         keep: tuple[str, ...] = (), every: bool = False) -> DataFrame:
+    """(sub_id, ``id_col``, ``keep``) for every message matching a part of a subscription.
 
     ``messages`` holds one row per ``id_col`` and is read once: each message
     lists its distinct keys, and one join with ``index`` (see
     ``index_subscriptions``) finds all parts.  Null or empty lists add
     nothing; a subscription with no parts matches nothing.  A message
-    matching several parts appears once per subscription.
+    matching several parts appears once per subscription.  With ``every``,
+    each message also appears once with a null ``sub_id``.
     """
     point = _cell_key(_cell(F.col(lon), -180, 180), _cell(F.col(lat), -90, 90))
     runs = F.transform(term_runs(F.coalesce(text_col, F.lit(""))), lambda run: F.concat(F.lit("run "), run))
     keys = F.array_distinct(F.concat(runs, F.array(_user_key(F.col(author)), _user_key(F.col(reply_to)), point)))
-    carried = messages.select(id_col, F.col(lon).alias("_lon"), F.col(lat).alias("_lat"), F.explode(keys).alias("key"))
+    if every:
+        keys = F.array_append(keys, F.lit("every"))
+        index = index.unionByName(index.sparkSession.range(1).select(
+            F.lit("every").alias("part"), F.lit(1).alias("needs"), F.lit("every").alias("key")), allowMissingColumns=True)
+    carried = messages.select(id_col, *keep, F.col(lon).alias("_lon"), F.col(lat).alias("_lat"), F.explode(keys).alias("key"))
     found = carried.join(broadcast_if_small(index), "key").where(
         F.col("west").isNull() | _in_box(F.col("_lon"), F.col("_lat")))
-    return (found.groupBy(id_col, "sub_id", "part", "needs").count().where("count = needs")
-            .select("sub_id", id_col).distinct())
+    return (found.groupBy(id_col, *keep, "sub_id", "part", "needs").count().where("count = needs")
+            .select("sub_id", id_col, *keep).distinct())
 
 
 EDGES = ("west", "south", "east", "north")

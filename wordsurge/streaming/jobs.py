@@ -590,7 +590,7 @@ def read_running_counts(spark: SparkSession, table: str) -> DataFrame:
 
 def earliest_per_id(messages: DataFrame) -> DataFrame:
     """One row per id: the line that arrived first."""
-    return L.earliest(messages.where("id is not null"))
+    return L.earliest(messages, without_id=False)
 
 
 def land_feed_messages(spark: SparkSession, feed_path: str | DataFrame, paths: JobPaths,
@@ -631,7 +631,7 @@ def subscription_capture_job(spark: SparkSession, feed_path: str | DataFrame, su
     The lines themselves are noted under a null subscription, so that reading
     can tell which line of an id was the earliest, however late it came.
     """
-    from wordsurge.operators.subscriptions import index_subscriptions, subscription_matches
+    from wordsurge.operators.subscriptions import index_subscriptions
 
     table, ckpt = paths.table("captures"), paths.checkpoint("captures")
     index = index_subscriptions(subscriptions).persist()
@@ -640,17 +640,9 @@ def subscription_capture_job(spark: SparkSession, feed_path: str | DataFrame, su
         "id", "line_id", "arrival_ts", "text", F.col("user_id").alias("author_id"),
         F.col("reply_to").alias("in_reply_to_user_id"), "lon", "lat")
 
-    def match(batch: DataFrame) -> DataFrame:
-        one = earliest_per_id(batch)
-        hits = subscription_matches(one, index, id_col="id")
-        lines = one.select("id", "line_id", "arrival_ts")
-        rows = hits.join(lines, "id").select("sub_id", "id", "line_id", "arrival_ts").unionByName(
-            lines.withColumn("sub_id", F.lit(None).cast("long")))
-        # Few files per subscription and batch; the many rows without one are dealt to several tasks.
-        return rows.hint("rebalance", "sub_id")
-
-    query = _start(msgs.where("id is not null").writeStream.foreachBatch(Tb.commit_writer(table, match, ("sub_id",))),
-                   trigger, ckpt)
+    # Few files per subscription and batch; the many rows without one are dealt to several tasks.
+    writer = Tb.commit_writer(table, lambda batch: captures(batch, index).hint("rebalance", "sub_id"), ("sub_id",), persist=False)
+    query = _start(msgs.where("id is not null").writeStream.foreachBatch(writer), trigger, ckpt)
     try:
         wait(query)
     finally:
@@ -658,8 +650,16 @@ def subscription_capture_job(spark: SparkSession, feed_path: str | DataFrame, su
     return table
 
 
+def captures(messages: DataFrame, index: DataFrame) -> DataFrame:
+    """The earliest line of every id, once for each subscription it matches and once with a null one."""
+    from wordsurge.operators.subscriptions import subscription_matches
+
+    return subscription_matches(earliest_per_id(messages), index, id_col="id", keep=("line_id", "arrival_ts"), every=True)
+
+
 def read_captures(spark: SparkSession, table: str) -> DataFrame:
     """Captured matches, merged on read: one row per (sub_id, id), earliest line."""
     rows = Tb.read_commits(spark, table, "sub_id BIGINT, id BIGINT, line_id BIGINT, arrival_ts TIMESTAMP")
-    first = rows.groupBy("id").agg(F.min(F.struct("arrival_ts", "line_id")).alias("first")).select("id", "first.line_id")
+    lines = rows.where("sub_id is null")
+    first = lines.groupBy("id").agg(F.min(F.struct("arrival_ts", "line_id")).alias("first")).select("id", "first.line_id")
     return rows.where("sub_id is not null").join(first, ["id", "line_id"]).select("sub_id", "id", "line_id").distinct()

@@ -69,12 +69,16 @@ def landed(spark: SparkSession, table: str, kind: str, first: int | None = None,
     return rows.where(F.col("kind") == kind)
 
 
-def earliest(messages: DataFrame) -> DataFrame:
-    """One row per message id, the line that arrived first; lines without an id all stay."""
+def earliest(messages: DataFrame, without_id: bool = True) -> DataFrame:
+    """One row per message id, the line that arrived first; lines without an id all stay.
+
+    ``without_id=False`` leaves those out, and ``messages`` is then read only once.
+    """
     with_id = messages.where("id is not null")
     rest = [c for c in messages.columns if c != "id"]
     one = with_id.groupBy("id").agg(F.min_by(F.struct(*rest), F.struct(*AT)).alias("m")).select("id", "m.*")
-    return one.select(*messages.columns).unionByName(messages.where("id is null"))
+    one = one.select(*messages.columns)
+    return one.unionByName(messages.where("id is null")) if without_id else one
 
 
 def follow_messages(spark: SparkSession, table: str, steps: list[ChangeStep], trigger: str, checkpoint: str) -> StreamingQuery:

@@ -55,13 +55,15 @@ def write_commit(df: DataFrame, table: str, name: int | str, partition_by: tuple
 
 
 def commit_writer(table: str, transform: Callable[[DataFrame], DataFrame] | None = None,
-                  partition_by: tuple[str, ...] = ()):
+                  partition_by: tuple[str, ...] = (), persist: bool = True):
     """A ``foreachBatch`` function writing each batch as its own commit folder.
 
     With a ``transform`` that reads the batch more than once, the batch is
     persisted for the duration of the write, so the micro-batch (and any
-    state it updates) is computed once.
+    state it updates) is computed once.  ``persist=False`` is for one that
+    reads it once.
     """
+    persist = persist and transform is not None
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if exists(batch.sparkSession, commit_path(table, batch_id)):
@@ -69,13 +71,13 @@ def commit_writer(table: str, transform: Callable[[DataFrame], DataFrame] | None
             # they are, but it has to run again for the stream to save its state.
             batch.write.format("noop").mode("overwrite").save()
             return
-        if transform is not None:
+        if persist:
             batch = batch.persist()
         try:
             out = transform(batch) if transform else batch
             write_commit(out, table, batch_id, partition_by)
         finally:
-            if transform is not None:
+            if persist:
                 batch.unpersist()
 
     return write
