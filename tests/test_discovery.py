@@ -154,3 +154,25 @@ def test_words_of_one_busy_window_are_paired_in_several_tasks(spark, monkeypatch
     counts = archive.words_together(words).where("word = 'kite' and context_word = 'wind'").collect()
     assert sum(r.messages for r in counts) == 100
     assert len(counts) > 5 and max(r.messages for r in counts) < 50
+
+
+def test_context_words_of_a_busy_window(spark, tmp_path, monkeypatch):
+    # Made-up messages of one window: "kite" is used 11 times in 10 of them, "wind" 10 times, "alone" 11 times on its own.
+    texts = ["kite wind kite"] + ["kite wind"] * 8 + ["kite wind the sea", None] + ["alone"] * 11
+    posts = [(n, "Mon Mar 04 07:00:00 +0000 2024", text, ("en", 1, None), NOON) for n, text in enumerate(texts)]
+    spark.createDataFrame(posts + posts[:3], "post_id long, created_at string, text string, author struct<lang string, id long, text string>, "
+                          "ingested_at timestamp").write.parquet(f"{tmp_path}/posts.parquet")
+    spark.createDataFrame([("stop", 1, "the")], "list_name string, line_no int, line string").write.parquet(f"{tmp_path}/word_lists.parquet")
+    for words_per_task in (4, 100_000):
+        monkeypatch.setattr(archive, "WORDS_PER_TASK", words_per_task)
+        found = archive.trend_context_words(spark, str(tmp_path)).drop("window_start").collect()
+        assert sorted(map(tuple, found)) == [("kite", 1, "wind", 10), ("kite", 2, "sea", 1)]
+
+
+def test_words_are_shuffled_once_to_be_paired(spark):
+    words = spark.createDataFrame([(NOON, n, word) for n in range(20) for word in ("kite", "wind")], "window_start timestamp, id long, word string")
+    together = archive.words_together(words)
+    together.collect()
+    plan = together._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # One shuffle deals the words by window, the other adds up the pairs.
+    assert plan.count("- Exchange") == 2

@@ -579,23 +579,35 @@ def trend_episodes_job(spark: SparkSession, data_dir: str, out: str | None = Non
 def words_together(words: DataFrame) -> DataFrame:
     """How many messages use a trending word of a window together with another word: ``messages``.
 
-    ``words`` has ``window_start``, ``id`` and ``word`` of each occurrence.  The
-    messages of a window are dealt over as many tasks as its words need, and each
-    counts its own: the counts of a pair still have to be added up.
+    ``words`` has ``window_start``, ``id`` and ``word`` of each occurrence.  Each
+    window goes to one task, a busy one to as many as its words need, which count
+    the messages dealt to them: the counts of a pair still have to be added up.
+    So do the uses of a word, given with the word itself as ``context_word``: in a
+    busy window, only their sum tells whether the word is trending.
     """
     from pyspark.sql import Window
 
-    size = words.groupBy("window_start").count().agg(F.sum("count"), F.max("count")).first()
-    tasks = max(words.sparkSession.sparkContext.defaultParallelism, (size[0] or 0) // WORDS_PER_TASK + 1)
-    share = F.pmod(F.xxhash64("id"), F.lit((size[1] or 0) // WORDS_PER_TASK + 1)).alias("share")
-
-    used = words.repartition(tasks, "window_start", "word").groupBy("window_start", "word", "id").agg(F.count(F.lit(1)).alias("n"))
-    count = F.sum("n").over(Window.partitionBy("window_start", "word"))
-    messages = used.select("window_start", share, "id", "word", F.when(count > TREND_ABOVE, F.col("word")).alias("hot")).repartition(
-        tasks, "window_start", "share").groupBy("window_start", "share", "id").agg(F.collect_list("word").alias("words"), F.collect_list("hot").alias("hot"))
-    pairs = messages.select("window_start", "share", "words", F.explode("hot").alias("word")).select(
-        "window_start", "share", "word", F.explode("words").alias("context_word")).where("word <> context_word")
-    return pairs.groupBy("window_start", "share", "word", "context_word").agg(F.count(F.lit(1)).alias("messages")).drop("share").repartition(
+    from wordsurge.workspace import ensure_rdd_checkpoint_dir
+
+    ensure_rdd_checkpoint_dir(words.sparkSession)
+    sizes = words.groupBy("window_start").count().checkpoint()
+    tasks = max(words.sparkSession.sparkContext.defaultParallelism, (sizes.agg(F.sum("count")).first()[0] or 0) // WORDS_PER_TASK + 1)
+    # There are fewer busy windows than tasks, so their list stays small.
+    busy = sizes.where(F.col("count") > WORDS_PER_TASK).select("window_start", F.expr(f"count div {WORDS_PER_TASK} + 1").alias("shares"))
+    # The shares of a window go to tasks next to each other, never by chance to the same one.
+    share = F.coalesce(F.pmod(F.xxhash64("id"), "shares"), F.lit(0))
+    task = ((F.pmod(F.xxhash64("window_start"), F.lit(tasks)) + share) % tasks).cast("int").alias("task")
+    dealt = words.join(F.broadcast(busy), "window_start", "left").select(
+        task, "window_start", F.col("shares").isNotNull().alias("busy"), "id", "word").repartitionById(tasks, "task")
+
+    uses = F.count(F.lit(1)).over(Window.partitionBy("task", "window_start", "word"))
+    hot = F.when(F.col("busy") | (uses > TREND_ABOVE), F.struct("word", uses.alias("uses")))
+    messages = dealt.select("task", "window_start", "id", "word", hot.alias("hot")).groupBy("task", "window_start", "id").agg(
+        F.collect_set("word").alias("words"), F.collect_set("hot").alias("hot"))
+    pairs = messages.select("task", "window_start", "words", F.explode("hot").alias("hot")).select(
+        "task", "window_start", "hot.*", F.explode("words").alias("context_word"))
+    count = F.when(F.col("word") == F.col("context_word"), F.max("uses")).otherwise(F.count(F.lit(1)))
+    return pairs.groupBy("task", "window_start", "word", "context_word").agg(count.alias("messages")).drop("task").repartition(
         tasks, "window_start", "word")
 
 
@@ -614,6 +626,9 @@ def trend_context_words(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     content_words(spark, data_dir, mode="clean").where(F.col("ts").isNotNull()).select(
         floor_to(F.col("ts"), 10).alias("window_start"), "id", "word").write.parquet(path)
     together = words_together(spark.read.parquet(path)).groupBy("window_start", "word", "context_word").agg(F.sum("messages").alias("messages"))
-    best = Window.partitionBy("window_start", "word").orderBy(F.desc("messages"), "context_word")
-    return together.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "window_start", "word", "rank", "context_word", "messages")
+    # The word's own uses come first, then the other words.
+    best = Window.partitionBy("window_start", "word").orderBy("other", F.desc("messages"), "context_word")
+    ranked = together.withColumn("other", F.expr("word <> context_word")).select(
+        "*", F.first("messages").over(best).alias("uses"), F.row_number().over(best).alias("place"))
+    return ranked.where(F.col("place").between(2, k + 1) & (F.col("uses") > TREND_ABOVE)).select(
+        "window_start", "word", (F.col("place") - 1).alias("rank"), "context_word", "messages")
