@@ -598,10 +598,10 @@ def words_together(words: DataFrame) -> DataFrame:
     share = F.coalesce(F.pmod(F.xxhash64("id"), "shares"), F.lit(0))
     task = ((F.pmod(F.xxhash64("window_start"), F.lit(tasks)) + share) % tasks).cast("int").alias("task")
     dealt = words.join(F.broadcast(busy), "window_start", "left").select(
-        task, "window_start", F.col("shares").isNotNull().alias("busy"), "id", "word").repartitionById(tasks, "task")
+        task, "window_start", "id", "word").repartitionById(tasks, "task").join(F.broadcast(busy), "window_start", "left")
 
     uses = F.count(F.lit(1)).over(Window.partitionBy("task", "window_start", "word"))
-    hot = F.when(F.col("busy") | (uses > TREND_ABOVE), F.struct("word", uses.alias("uses")))
+    hot = F.when(F.col("shares").isNotNull() | (uses > TREND_ABOVE), F.struct("word", uses.alias("uses")))
     messages = dealt.select("task", "window_start", "id", "word", hot.alias("hot")).groupBy("task", "window_start", "id").agg(
         F.collect_set("word").alias("words"), F.collect_set("hot").alias("hot"))
     pairs = messages.select("task", "window_start", "words", F.explode("hot").alias("hot")).select(
